@@ -1,0 +1,73 @@
+"""Durable storage for checkpoints and job outputs, so that losing an executor never loses a result."""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_SUCCESS_MARKER = "_SUCCESS"
+_checkpoint_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, which is also made the context's checkpoint folder.
+
+    It is the one named in ``spark.checkpoint.dir``. Only a local session falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    with _checkpoint_lock:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+            folder = tempfile.mkdtemp(prefix="tillcast-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    """Where a job keeps its outputs: ``output_dir`` if given, else a new folder in the shared folder."""
+    return output_dir or f"{shared_folder(spark)}/tillcast/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute the frame once into a reliable checkpoint and cut its lineage."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def replacing(frame: DataFrame) -> DataFrameWriter:
+    """A writer that replaces an earlier output and leaves a marker once the new one is whole."""
+    return frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def save_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write the frame as Parquet and return the stored rows."""
+    replacing(frame).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def save_report(frame: DataFrame, path: str) -> None:
+    """Write the frame as UTF-8 JSON records, with nulls spelled out."""
+    replacing(frame).json(path, encoding="UTF-8", ignoreNullFields=False)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ran to its end. A half-written output has no marker."""
+    file_system, marker = _locate(spark, f"{path}/{_SUCCESS_MARKER}")
+    return file_system.exists(marker)
+
+
+def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the finished outputs directly inside ``folder``."""
+    file_system, pattern = _locate(spark, f"{folder}/*/{_SUCCESS_MARKER}")
+    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
