@@ -14,6 +14,7 @@ Z_95 = 1.959964
 Z_99 = 2.575829
 
 _PERFECT_CORRELATION = 1 - 1e-12
+_CHI_SQUARED_RATIO = 1e6
 
 
 def _special_function(owner: str, method: str, *arguments: Column) -> Column:
@@ -26,8 +27,10 @@ def f_tail(statistic: Column, df1: Column, df2: Column) -> Column:
     scaled = df1 * statistic
     below = _special_function("Beta", "regularizedBeta", scaled / (scaled + df2), df1 / 2, df2 / 2)
     above = _special_function("Beta", "regularizedBeta", df2 / (scaled + df2), df2 / 2, df1 / 2)
-    # Small statistics keep their digits in the lower tail and large ones in the upper tail.
-    tail = F.when(statistic < 1, 1 - below).otherwise(above)
+    limit = chi_squared_tail((df2 + df1 / 2 - 1) * F.log1p(scaled / df2), df1)
+    # With very many rows per group the beta function's argument runs out of digits, and Bartlett's chi-squared
+    # limit is the more exact. Otherwise small statistics keep their digits in the lower tail.
+    tail = F.when(df2 > _CHI_SQUARED_RATIO * df1, limit).when(statistic < 1, 1 - below).otherwise(above)
     return F.when((statistic >= 0) & (df1 > 0) & (df2 > 0), tail)
 
 
@@ -38,6 +41,6 @@ def correlation_p_value(r: Column, n: Column) -> Column:
     return F.when(n >= 3, tail)
 
 
-def chi_squared_tail(statistic: Column, df: int) -> Column:
+def chi_squared_tail(statistic: Column, df: Column | int) -> Column:
     """P(X > statistic) for a chi-squared variable with ``df`` degrees of freedom."""
     return F.when(statistic >= 0, _special_function("Gamma", "regularizedGammaQ", F.lit(df / 2), statistic / 2))

@@ -17,11 +17,6 @@ from tillcast.operators.monthly import as_arrays, in_month_order
 KPSS_CRITICAL_VALUE = 0.463
 
 
-def _of_min_length(series: DataFrame, keys: Keys, min_months: int) -> DataFrame:
-    n_months = F.count("*").over(Window.partitionBy(*keys))
-    return series.withColumn("n_months", n_months).where(F.col("n_months") >= min_months)
-
-
 def _lags(first: int, last: Column) -> Column:
     return F.sequence(F.lit(first), last.cast("int"))
 
@@ -118,27 +113,29 @@ def seasonal_decomposition(series: DataFrame, keys: Keys) -> DataFrame:
 
     The trend is the centred 2x12 moving average, so it is null for the first and last six months.
     """
-    months, half_year = in_month_order(keys), MONTHS_PER_YEAR // 2
-    sales, trend_level = F.col("sales"), F.col("trend_level")
+    months, half_year, total_weight = in_month_order(keys), MONTHS_PER_YEAR // 2, 2 * MONTHS_PER_YEAR
+    sales = F.col("sales")
     outer = F.lag(sales, half_year).over(months) + F.lead(sales, half_year).over(months)
-    inner = F.sum(sales).over(months.rowsBetween(1 - half_year, half_year - 1))
-    month_effect = F.avg(sales - trend_level).over(Window.partitionBy(*keys, F.month("month_end")))
+    weighted_sum = outer + 2 * F.sum(sales).over(months.rowsBetween(1 - half_year, half_year - 1))
+    month_effect = F.avg("detrended").over(Window.partitionBy(*keys, F.month("month_end")))
     # The first twelve rows hold every month of the year exactly once.
     in_first_year = F.col("position") <= MONTHS_PER_YEAR
     mean_effect = F.avg(F.when(in_first_year, F.col("effect"))).over(Window.partitionBy(*keys))
     return (
-        _of_min_length(series, keys, 2 * MONTHS_PER_YEAR)
+        series.withColumn("n_months", F.count("*").over(Window.partitionBy(*keys)))
+        .where(F.col("n_months") >= 2 * MONTHS_PER_YEAR)
         .select(
             *keys,
             "month_end",
             sales.cast("double").alias("sales"),
-            ((outer + inner + inner).cast("double") / (2 * MONTHS_PER_YEAR)).alias("trend_level"),
+            (weighted_sum.cast("double") / total_weight).alias("trend_level"),
+            ((total_weight * sales - weighted_sum).cast("double") / total_weight).alias("detrended"),
             F.row_number().over(months).alias("position"),
         )
         .withColumn("effect", month_effect)
         .withColumn("seasonal", F.col("effect") - mean_effect)
-        .withColumn("remainder", sales - trend_level - F.col("seasonal"))
-        .drop("position", "effect")
+        .withColumn("remainder", F.col("detrended") - F.col("seasonal"))
+        .drop("detrended", "position", "effect")
     )
 
 
