@@ -111,6 +111,21 @@ def kpss(series: list) -> float | None:
     return float(np.sum(e.cumsum() ** 2) / (m * m * long_run))
 
 
+def residual_checks(residuals: list[float]) -> dict:
+    n, z = len(residuals), _deviations(residuals) / np.std(residuals)
+    ljung_box = n * (n + 2) * autocorrelations(residuals)[1] ** 2 / (n - 1)
+    jarque_bera = n / 6 * (np.mean(z**3) ** 2 + (np.mean(z**4) - 3) ** 2 / 4)
+    return {
+        "n": n,
+        "ljung_box": ljung_box,
+        "ljung_box_p": math.erfc(math.sqrt(ljung_box / 2)),
+        "skewness": np.mean(z**3),
+        "kurtosis": np.mean(z**4),
+        "jarque_bera": jarque_bera,
+        "jarque_bera_p": math.exp(-jarque_bera / 2),
+    }
+
+
 def scores(rows: list[dict]) -> dict:
     """MAE, MAPE and RMSE of rows with ``actual`` and ``predicted``, under their keys in a saved scores file."""
     errors = [row["actual"] - row["predicted"] for row in rows]

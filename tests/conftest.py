@@ -27,12 +27,15 @@ def configure(spark):
 
     def change(settings):
         for key, value in settings.items():
-            originals.setdefault(key, spark.conf.get(key))
+            originals.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in originals.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

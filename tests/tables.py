@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillcast.sources.exports import HEADER_NAMES
+from tillcast.sources.raw_files import HEADER_NAMES
 from tillcast.sources.tables import TABLE_COLUMNS
 
 ARROW_TYPES = {
@@ -70,8 +70,8 @@ def priced_lines(areas: range, months: int, seed: int = 1) -> list[dict]:
         for month in range(months):
             for category, price in PRICES.items():
                 quantity = chance.randint(1, 10 * area)
-                place = {"postal_code": area, "state": f"State {area}"}
-                lines.append(line(len(lines), month, price * quantity, sub_category=category, quantity=quantity, **place))
+                place = {"postal_code": area, "state": f"State {area}", "sub_category": category}
+                lines.append(line(len(lines), month, price * quantity, quantity=quantity, **place))
     return lines
 
 
@@ -98,7 +98,7 @@ def record(**fields: str) -> str:
 
 def export_files(texts: dict[str, str]) -> list[dict]:
     return [
-        {"file_name": name, "exported_at": datetime(2024, 1, 1) + timedelta(days=day), "content": text.encode("latin-1")}
+        {"file_name": name, "exported_at": datetime(2024, 1, 1) + timedelta(day), "content": text.encode("latin-1")}
         for day, (name, text) in enumerate(texts.items())
     ]
 
@@ -272,7 +272,7 @@ def _awkward_exports(chance: random.Random) -> list[dict]:
 
 
 def awkward_tables() -> dict[str, list[dict]]:
-    """Small tables full of edge cases: nulls, NaNs, odd text, ties, gaps, constants, and one line on a third of rows."""
+    """Small tables of edge cases: nulls, NaNs, odd text, ties, gaps, constants, and one line on a third of rows."""
     chance = random.Random(7)
     lines = _awkward_lines(chance)
     body = '{"n_estimators": 4, "learning_rate": 0.5, "max_depth": 2, "random_state": -1, "result_graphname": "a.png"}'

@@ -90,7 +90,7 @@ def test_spearman_matrix(spark, data_dir):
 
 def test_spearman_matrix_with_heavy_ties_constants_and_little_overlap(spark):
     rows = spark.range(5000).selectExpr(
-        "id", "if(id < 4990, 0, id) AS mostly_zero", "if(id < 20, -id, NULL) AS sparse", "1 AS flat", "int(NULL) AS blank"
+        "id", "if(id < 4990, 0, id) AS mostly_zero", "if(id < 20, -id, NULL) AS rare", "1 AS flat", "int(NULL) AS none"
     )
     assert_close_to_spearman(approx_spearman_matrix(rows, rows.columns).collect(), rows_of(rows))
 

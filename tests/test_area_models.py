@@ -10,11 +10,12 @@ from tests.comparing import assert_same_rows, grouped, rows_of, run_sql, saved_j
 from tests.tables import money, nth_month, priced_lines, write_tables
 from tillcast.models import early_stopping
 from tillcast.models.early_stopping import StoppingRule
-from tillcast.operators.features import MODEL_FEATURES
+from tillcast.models.series_boosting import boosted_forecaster
+from tillcast.models.settings import BoostingSettings
+from tillcast.operators.features import LAG_FEATURES, MODEL_FEATURES
 from tillcast.plans import area_models, inputs_sql
 from tillcast.plans.features_sql import AREA_MONTHLY_FEATURES
 from tillcast.sources.model_store import load_model
-from tillcast.sources.settings import BoostingSettings
 
 SMALL = BoostingSettings(n_estimators=3, learning_rate=0.2, max_depth=3)
 
@@ -110,6 +111,16 @@ def test_early_stopping_beats_the_training_mean_in_every_fold(spark, sample_dir,
     assert means["mean_rmse"] == pytest.approx(mean(by_hand.scores(rows)["rmse"] for rows in folds.values()))
 
 
+def test_boosting_in_blocks_is_about_as_accurate_as_boosting_tree_by_tree(spark, sample_dir, table):
+    rule = StoppingRule(max_trees=100, patience=100)
+    found = rows_of(area_models.early_stopping_backtest(spark, sample_dir, rule=rule).where("fold = 3"))
+    training, tests = split(table, 3, n_folds=3)
+    features = np.array([[row[name] for row in training + tests] for name in MODEL_FEATURES])
+    tree_by_tree = boosted_forecaster(BoostingSettings(100, rule.learning_rate), "squared", rule.max_leaves)
+    errors = tree_by_tree(features, np.array([row["sales"] for row in training])) - [row["sales"] for row in tests]
+    assert by_hand.scores(found)["rmse"] < 1.1 * np.sqrt(np.mean(errors**2))
+
+
 def test_early_stopping_keeps_the_best_of_the_trees_it_tried(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(early_stopping, "STEPS_PER_BLOCK", 4)
     data_dir = write_tables(tmp_path, order_lines=priced_lines(range(1, 9), 30))
@@ -135,7 +146,7 @@ def test_test_rows_never_shape_an_early_stopped_tree(spark, tmp_path):
 
 
 def test_settings_sweep(spark, awkward_dir, tmp_path):
-    twin, default, invalid = area_models.settings_sweep(spark, awkward_dir, str(tmp_path)).sort("settings_name").collect()
+    twin, default, invalid = sorted(area_models.settings_sweep(spark, awkward_dir, str(tmp_path)).collect())
     training, tests = split(run_sql(AREA_MONTHLY_FEATURES, awkward_dir).to_pylist())
     assert tuple(default[:7]) == ("default", True, 4, 0.5, 2, len(training), len(tests))
     assert 0 < twin.mae == default.mae <= default.rmse and (twin.is_best, default.is_best) == (True, False)
@@ -154,7 +165,9 @@ def test_the_model_relies_on_a_quantity_most(spark, sample_dir, table):
 def test_masking_an_unused_feature_changes_nothing(spark, awkward_dir):
     stump = BoostingSettings(n_estimators=1, max_depth=1)
     found = area_models.boosted_feature_importance(spark, awkward_dir, stump).collect()
-    assert sum(row.mae_increase != 0 for row in found) <= 1
+    used = {row.feature for row in found if row.mae_increase != 0}
+    # The lags set every row's scale, and the stump reads one feature.
+    assert used >= set(LAG_FEATURES) and len(used - set(LAG_FEATURES)) <= 1
 
 
 def test_the_recursive_forecast_feeds_on_its_own_predictions(spark, sample_dir):

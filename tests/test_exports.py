@@ -7,17 +7,16 @@ import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
-import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, grouped, rows_of, run_sql, saved_json
+from tests.comparing import assert_same_rows, grouped, rows_of, run_sql
 from tests.tables import HEADER, export_files, read_rows, record, write_tables
 from tillcast.plans import features_sql, ingest, stages
 from tillcast.sources import exports
-from tillcast.sources.tables import ORDER_LINE_COLUMNS
+from tillcast.sources.raw_files import HEADER_NAMES
+from tillcast.sources.tables import ORDER_LINE_COLUMNS, read_table
 from tillcast.streaming.jobs import stream_export_ingest
 
-NAMES = exports.HEADER_NAMES
-
 
 def split(text):
     if text.count('"') % 2:
@@ -54,12 +53,12 @@ def read_by_hand(data_dir):
     for file in read_rows(data_dir, "export_files"):
         first, *rest = re.split("\r?\n", file["content"].decode("latin-1"))
         header = [name.strip('"') for name in first.split(",")]
-        is_complete = all(header.count(name) == 1 for name in NAMES.values())
+        is_complete = all(header.count(name) == 1 for name in HEADER_NAMES.values())
         records, well_formed = [(number, text) for number, text in enumerate(rest, 2) if text], []
         for number, text in records if is_complete else []:
             try:
                 fields = dict(zip(header, split(text), strict=True))
-                typed = {name: convert(name, fields[title]) for name, title in NAMES.items()}
+                typed = {name: convert(name, fields[title]) for name, title in HEADER_NAMES.items()}
             except (csv.Error, ValueError):
                 continue
             well_formed.append({"file_name": file["file_name"], "line_no": number, **typed})
@@ -69,7 +68,7 @@ def read_by_hand(data_dir):
             {
                 "file_name": file["file_name"],
                 "is_complete": is_complete,
-                "missing_columns": ",".join(sorted(set(NAMES.values()) - set(header))),
+                "missing_columns": ",".join(sorted(set(HEADER_NAMES.values()) - set(header))),
                 "n_records": len(records),
                 "n_malformed": len(records) - len(well_formed) if is_complete else 0,
                 "n_bad_date": len(well_formed) - len(accepted),
@@ -93,21 +92,23 @@ def test_every_record_is_loaded_or_quarantined_once_even_after_a_rerun(spark, da
     places = [(row["file_name"], row["line_no"]) for row in quarantined + accepted]
     assert len(places) == len(set(places)) == sum(report["n_records"] for report in reports)
     assert all(row["reason"] and row["line"] for row in quarantined)
-    rejected = sorted(row["file_name"] for row in saved_json(tmp_path / "rejected_files"))
-    assert rejected == sorted(report["file_name"] for report in reports if not report["is_complete"])
+    rejected = spark.read.parquet(f"{tmp_path}/records/outcome=rejected_file").select("file_name", "missing_columns")
+    incomplete = [(report["file_name"], report["missing_columns"]) for report in reports if not report["is_complete"]]
+    assert sorted(rejected.collect()) == sorted(incomplete)
 
 
 def test_quarantine_names_the_fault(spark, tmp_path):
     # Deliberately damaged records, made up for the test.
     damaged = [record(city='"Open'), record() + ",", record(quantity="two"), record(order_date="tbd"), record()]
     files = export_files({"a.csv": "\n".join([HEADER, *damaged]), "b.csv": "Sales\n1"})
-    parsed = exports.parse_records(spark.read.parquet(f"{write_tables(tmp_path, export_files=files)}/export_files.parquet"))
-    reasons = [row.reason for row in parsed.orderBy("file_name", "line_no").collect()]
+    parsed = exports.parse_lines(read_table(spark, write_tables(tmp_path, export_files=files), "export_files"))
+    reasons = [row.reason for row in parsed.where("line_no > 1").orderBy("file_name", "line_no").collect()]
     assert reasons == ["broken_quote", "wrong_field_count", "bad_number", "bad_order_date", None, "incomplete_file"]
 
 
 def test_features_of_the_exports(spark, data_dir, tmp_path):
-    lines = [{**row, "order_date": f"{row['order_date']:%m/%d/%Y}", "ship_date": None} for row in read_by_hand(data_dir)[1]]
+    _, accepted = read_by_hand(data_dir)
+    lines = [{**row, "order_date": f"{row['order_date']:%m/%d/%Y}", "ship_date": None} for row in accepted]
     expected = run_sql(features_sql.COMPANY_MONTHLY_FEATURES, write_tables(tmp_path / "lines", order_lines=lines))
     assert_same_rows(stages.preprocess_export_to_features(spark, data_dir, str(tmp_path)), expected.to_pylist())
     (saved,) = (tmp_path / "features").glob("part-*.csv")
@@ -132,9 +133,9 @@ def test_streamed_exports(spark, data_dir):
     assert_same_rows(stream_export_ingest(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_files_on_disk_keep_accents_and_quotes(spark, tmp_path, line_end):
-    text = line_end.join([HEADER, record(product_name='"café, 36"" x"', profit="1.5"), ""])
-    (tmp_path / "orders.csv").write_bytes(text.encode("latin-1"))
-    (row,) = exports.parse_records(exports.read_export_folder(spark, str(tmp_path))).collect()
-    assert (row.product_name, row.profit, row.reason) == ('café, 36" x', 1.5, None)
+def test_one_huge_file_is_parsed_by_all_tasks_and_keeps_its_line_numbers(spark, tmp_path):
+    text = "\n".join([HEADER, *(record(row_id=str(number)) for number in range(2, 30_001))])
+    files = read_table(spark, write_tables(tmp_path, export_files=export_files({"huge.csv": text})), "export_files")
+    tasks = exports.parse_lines(files).groupBy(F.spark_partition_id()).agg(F.expr("count_if(row_id = line_no) AS n"))
+    sizes = [row.n for row in tasks.collect()]
+    assert sum(sizes) == 29_999 and max(sizes) < 30_000 / 4

@@ -18,7 +18,7 @@ from tillcast.operators.ordering import SLICE, with_position
 from tillcast.operators.quantiles import quantile, sliced_counts, summarize
 from tillcast.plans import features, profiles, stages
 from tillcast.sources.tables import read_order_lines
-from tillcast.sources.workspace import shared_folder
+from tillcast.workspace import shared_folder
 
 
 @pytest.mark.parametrize("policy", ["CORRECTED", "LEGACY", "EXCEPTION"])
@@ -33,7 +33,7 @@ def test_only_real_days_written_month_first_are_dates(spark, configure, policy):
 def test_a_lag_skips_an_empty_month_unless_gaps_are_filled(spark):
     rows = [("1/15/2020", 10), ("1/31/2020", 5), ("12/31/2019", 7), ("2/29/2020", 20), ("4/1/2020", 40)]
     totals = monthly_totals(with_order_month(spark.createDataFrame(rows, "order_date string, sales int")), [])
-    observed, filled = (with_history(months, []).sort("month_end").collect() for months in (totals, fill_gaps(totals, [])))
+    observed, filled = (sorted(with_history(months, []).collect()) for months in (totals, fill_gaps(totals, [])))
     assert [(row.month_end.day, row.sales) for row in filled] == [(31, 7), (31, 15), (29, 20), (31, 0), (30, 40)]
     assert [(months[-1].sales_lag_1, months[-1].trend) for months in (observed, filled)] == [(20, 3), (0, 4)]
 
@@ -65,7 +65,8 @@ def test_positions_run_on_across_ranges(spark, many_partitions):
 def test_group_stats_reach_every_row_whatever_fits_a_broadcast(spark, many_partitions, broadcast_bytes):
     rows = spark.range(900).selectExpr("id", "string(if(id < 300, 0, id % 100)) AS key")
     stats = rows.groupBy("key").count()
-    assert_same_rows(attach_group_stats(rows, stats, ["key"], "count", broadcast_bytes), rows_of(rows.join(stats, "key")))
+    expected = rows_of(rows.join(stats, "key"))
+    assert_same_rows(attach_group_stats(rows, stats, ["key"], "count", broadcast_bytes), expected)
 
 
 def test_dropping_an_unknown_column_fails(spark):

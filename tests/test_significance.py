@@ -113,23 +113,7 @@ def test_forecast_residual_checks(spark, data_dir):
     scored = run_sql(f"FROM {SCORED_FORECASTS} ORDER BY month_end, fold", data_dir).to_pylist()
     expected = []
     for (area, model), rows in grouped(scored, "postal_code", "model_name").items():
-        residuals, n = np.array([row["actual"] - row["predicted"] for row in rows]), len(rows)
-        if n < 3 or np.ptp(residuals) <= 1e-6:
-            continue
-        z = (residuals - residuals.mean()) / residuals.std()
-        ljung_box = n * (n + 2) * by_hand.autocorrelations(residuals)[1] ** 2 / (n - 1)
-        jarque_bera = n / 6 * (np.mean(z**3) ** 2 + (np.mean(z**4) - 3) ** 2 / 4)
-        expected.append(
-            {
-                "postal_code": area,
-                "model_name": model,
-                "n": n,
-                "ljung_box": ljung_box,
-                "ljung_box_p": math.erfc(math.sqrt(ljung_box / 2)),
-                "skewness": np.mean(z**3),
-                "kurtosis": np.mean(z**4),
-                "jarque_bera": jarque_bera,
-                "jarque_bera_p": math.exp(-jarque_bera / 2),
-            }
-        )
+        residuals = [row["actual"] - row["predicted"] for row in rows]
+        if len(residuals) >= 3 and np.ptp(residuals) > 1e-6:
+            expected.append({"postal_code": area, "model_name": model, **by_hand.residual_checks(residuals)})
     assert_same_rows(accuracy.forecast_residual_checks(spark, data_dir), expected)

@@ -7,9 +7,9 @@ import pytest
 from tests import by_hand
 from tests.comparing import assert_same_rows, files_in, rows_of, saved_json
 from tests.tables import line, priced_lines, read_rows, write_tables
-from tillcast import cli
+from tillcast.models.settings import BoostingSettings, InvalidSettings, parse_settings
 from tillcast.plans import features, stages
-from tillcast.sources.settings import BoostingSettings, InvalidSettings, load_settings, parse_settings
+from tillcast.sources.settings import load_settings
 
 VALID = {"n_estimators": 5, "learning_rate": 1, "max_depth": 30, "random_state": -3, "result_graphname": ""}
 
@@ -37,7 +37,8 @@ def test_invalid_settings_name_their_fault(field, value):
 @pytest.mark.parametrize("body", ["", "null", "{}", json.dumps(VALID)[:-1], json.dumps(VALID) + "}", "[" * 100_000])
 def test_unusable_settings_give_way_to_the_built_in_ones(spark, tmp_path, body):
     data_dir = write_tables(tmp_path, model_settings=[{"settings_name": "default", "body": body}])
-    assert load_settings(spark, data_dir) == load_settings(spark, data_dir, "absent") == BoostingSettings(3500, 0.03, 19, 42)
+    for name in ("default", "absent"):
+        assert load_settings(spark, data_dir, name) == BoostingSettings(3500, 0.03, 19, 42)
 
 
 def test_every_latin1_character_survives_the_feature_file(spark, tmp_path):
@@ -88,6 +89,14 @@ def test_half_written_features_are_made_again(spark, awkward_dir, tmp_path):
     assert stages.resume_run_from_checkpoint(spark, awkward_dir, str(tmp_path), "run").count() == 64
 
 
+def test_a_stopped_rerun_does_not_keep_the_earlier_scores(spark, awkward_dir, sample_dir, tmp_path):
+    (earlier,) = stages.run_all_stages(spark, awkward_dir, str(tmp_path), "run").collect()
+    stages.Run.named(spark, str(tmp_path), "run").preprocess(sample_dir)
+    tests = rows_of(stages.resume_run_from_checkpoint(spark, sample_dir, str(tmp_path), "run").where("role = 'test'"))
+    assert_same_rows(saved_json(tmp_path / "run" / "scores"), [by_hand.scores(tests)])
+    assert by_hand.scores(tests)["MAE"] != pytest.approx(earlier.mae)
+
+
 def test_the_full_size_backtest(spark, tmp_path):
     data_dir = write_tables(tmp_path / "tables", order_lines=priced_lines(range(3, 4), 48))
     folds = stages.backtest_fixed_settings(spark, data_dir, str(tmp_path)).orderBy("fold").toPandas()
@@ -96,10 +105,3 @@ def test_the_full_size_backtest(spark, tmp_path):
     assert folds.mae.mean() < folds.baseline_mae.mean()
     chart = rows_of(spark.read.parquet(f"{tmp_path}/predictions"))
     assert by_hand.scores(chart)["MAE"] == pytest.approx(folds.mae[5])
-
-
-def test_a_job_runs_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
-    cli.main(["run_all_stages", "--data", awkward_dir, "--output", str(tmp_path), "--run-id", "nightly"])
-    assert "baseline_mae" in capsys.readouterr().out
-    (scores,) = saved_json(tmp_path / "nightly" / "scores")
-    assert spark.read.parquet(f"{tmp_path}/result").first().mae == scores["MAE"]

@@ -12,8 +12,8 @@ from tests.comparing import assert_same_rows, grouped, rows_of, run_sql, saved_j
 from tests.tables import money, priced_lines, write_tables
 from tillcast.models.kernels import trees
 from tillcast.models.series_boosting import boosted_forecaster
+from tillcast.models.settings import BoostingSettings
 from tillcast.plans import inputs_sql, state_models
-from tillcast.sources.settings import BoostingSettings
 
 
 def test_a_stump_makes_the_best_of_all_splits():
@@ -23,7 +23,7 @@ def test_a_stump_makes_the_best_of_all_splits():
     def score(moves):
         return sum(target[side].sum() ** 2 / (side.sum() + trees.LEAF_PENALTY) for side in (moves, ~moves))
 
-    splits = trees.grow_tree(features, trees.presort(features), target, max_depth=1, max_leaves=40)
+    splits = trees.grow_tree(trees.bin_features(features), target, max_depth=1, max_leaves=40)
     best = max(score(row > cut) for row in features for cut in range(5))
     assert len(splits) == 1 and score(trees.assign_leaves(splits, features) == 1) == pytest.approx(best)
 
@@ -31,7 +31,7 @@ def test_a_stump_makes_the_best_of_all_splits():
 def test_a_tree_respects_its_limits():
     chance = np.random.default_rng(2)
     features, target = chance.normal(size=(3, 300)), chance.normal(size=300)
-    splits = trees.grow_tree(features, trees.presort(features), target, max_depth=20, max_leaves=12, min_leaf=10)
+    splits = trees.grow_tree(trees.bin_features(features), target, max_depth=20, max_leaves=12, min_leaf=10)
     sizes = np.bincount(trees.assign_leaves(splits, features))
     assert len(sizes) == 12 and sizes.min() >= 10
 

@@ -28,10 +28,24 @@ def noise(seed, n=120):
     return np.random.default_rng(seed).normal(0, 50, n)
 
 
+def fit_with_mean(many_series, orders):
+    samples = [np.vstack([np.ones(len(values)), values]) for values in many_series]
+    return sarima.refit(samples, [sarima.regress(sample)._replace(orders=orders) for sample in samples], True)
+
+
+def test_a_fit_is_the_same_to_the_last_digit_alone_and_in_company():
+    many_series = [simulate(noise(seed, 40 + 9 * seed), {1: 0.9, 12: 0.1}, {1: -0.5}) for seed in range(16)]
+    orders = sarima.Orders(3, 2, 1, 2)
+    for values, fit in zip(many_series, fit_with_mean(many_series, orders)):
+        (alone,) = fit_with_mean([values], orders)
+        assert (alone.aic, list(alone.values)) == (fit.aic, list(fit.values))
+        assert all(np.abs(np.roots(part.polynomial())).max(initial=0) < 1 for part in sarima.filters(fit.values))
+
+
 def test_the_fit_recovers_known_coefficients():
     values = 300 + simulate(noise(1, 2000), ar={1: 0.6, 12: 0.5, 13: -0.3}, ma={1: 0.3, 12: 0.2, 13: 0.06})
-    fit = sarima.fit(values, np.ones((1, 2000)), sarima.Orders(1, 1, 1, 1), constrained=True)
-    assert fit.terms == pytest.approx([0.6, 0.3, 0.5, 0.2], abs=0.07)
+    (fit,) = fit_with_mean([values], sarima.Orders(1, 1, 1, 1))
+    assert fit.values[fit.is_estimated][:-1] == pytest.approx([0.6, 0.3, 0.5, 0.2], abs=0.07)
     assert (fit.weights[0], fit.sigma2) == pytest.approx((300, 2500), rel=0.1)
 
 
@@ -39,7 +53,8 @@ def test_a_forecast_is_the_process_without_further_shocks():
     shocks = np.concatenate([noise(2, 60), np.zeros(15)])
     process = {"ar": {1: 1.5, 2: -0.5}, "ma": {1: 0.3, 12: -0.4, 13: -0.12}}
     values = simulate(shocks, **process)
-    model = sarima.Fit(sarima.Orders(1, 1, 0, 1), np.array([0.5, 0.3, -0.4]), np.empty(0), shocks[1:60])
+    terms = np.array([{"ar_1": 0.5, "ma_1": 0.3, "seasonal_ma_1": -0.4}.get(name, 0) for name in sarima.TERMS])
+    model = sarima.Fit(sarima.Orders(1, 1, 0, 1), terms, shocks[1:60], sigma2=2500)
     predicted, spread = sarima.forecast(model, values[:60], sarima.differencing(1, 0), 15)
     assert predicted == pytest.approx(values[60:])
     assert spread == pytest.approx(np.sqrt(model.sigma2 * np.cumsum(simulate(np.eye(15)[0], **process) ** 2)))
@@ -112,6 +127,45 @@ def test_held_out_months_and_other_stores_do_not_affect_a_forecast(spark, tmp_pa
     assert_same_rows(forecast("alone", {1: values}), forecast("other", {1: values[:-12] + [0] * 12, 2: noise(8)}))
 
 
+def test_the_outlook_from_saved_models_is_the_forecast_of_the_following_months(spark, tmp_path):
+    stores = {1: list(900 + simulate(noise(9), {1: 0.7})), 2: [5] * 60, 3: list(noise(10, 47))}
+    known = write_tables(tmp_path / "known", store_ledger=ledger({key: sales[:-12] for key, sales in stores.items()}))
+    store_models.store_auto_arima(spark, known, str(tmp_path))
+    later = write_tables(tmp_path / "later", store_ledger=ledger(stores))
+    expected = rows_of(store_models.store_arima_forecast(spark, later).drop("actual"))
+    assert len(expected) == 24
+    assert_same_rows(store_models.store_sales_outlook(spark, known), expected)
+    assert_same_rows(store_models.store_sales_outlook(spark, "unused", models_dir=str(tmp_path)), expected)
+
+
+def test_standard_errors_match_the_scatter_of_the_estimates():
+    many_series = [simulate(noise(seed), {1: 0.6}, {12: 0.3}) for seed in range(200)]
+    fits = fit_with_mean(many_series, sarima.Orders(p=1, seasonal_q=1))
+    stated = [sarima.standard_errors(np.vstack([np.ones(120), values]), fit) for values, fit in zip(many_series, fits)]
+    scatter, estimated = np.std([fit.values for fit in fits], axis=0), fits[0].is_estimated
+    assert np.mean(stated, axis=0)[estimated] == pytest.approx(scatter[estimated], rel=0.2)
+
+
+def test_term_tests_and_error_checks_describe_the_saved_models(spark, data_dir, tmp_path):
+    store_models.store_auto_arima(spark, data_dir, str(tmp_path))
+    models = spark.read.parquet(f"{tmp_path}/models").where("status = 'fitted'").collect()
+    terms = store_models.store_arima_term_tests(spark, data_dir).collect()
+    estimates = [(model.store_id, *term) for model in models for term in model.terms.items()]
+    assert sorted(row[:3] for row in terms) == sorted(estimates)
+    for row in (row for row in terms if row.std_error):
+        assert row.p_value == pytest.approx(math.erfc(abs(row.estimate / row.std_error) / math.sqrt(2)), abs=1e-9)
+        assert (row.p_value < 0.05) == (row.lower_95 * row.upper_95 > 0)
+
+    expected = []
+    for model in (model for model in models if np.ptp(model.errors) > 1e-6):
+        squares, third = np.square(model.errors), round(len(model.errors) / 3)
+        ratio = squares[-third:].sum() / squares[:third].sum() if squares[:third].any() else None
+        tail = None if ratio is None else by_hand.f_tail(ratio, third, third)
+        spread = {"variance_ratio": ratio, "variance_ratio_p": None if ratio is None else 2 * min(tail, 1 - tail)}
+        expected.append({"store_id": model.store_id, **by_hand.residual_checks(model.errors), **spread})
+    assert_same_rows(store_models.store_arima_error_checks(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_the_least_absolute_fit_is_as_good_as_the_best_exact_fit_through_four_months(seed):
     chance, t = np.random.default_rng(seed), np.arange(24)
@@ -125,7 +179,8 @@ def test_the_least_absolute_fit_is_as_good_as_the_best_exact_fit_through_four_mo
 
 
 def test_median_trend_ignores_outliers(spark, tmp_path):
-    clean = [500 + 4 * t + 80 * math.sin((t + 1) * math.pi / 6) - 30 * math.cos((t + 1) * math.pi / 6) for t in range(48)]
+    angles = [(t + 1) * math.pi / 6 for t in range(48)]
+    clean = [500 + 4 * t + 80 * math.sin(angle) - 30 * math.cos(angle) for t, angle in enumerate(angles)]
     spiked = [value + 9000 * (t in (5, 30, 41)) for t, value in enumerate(clean)]
     data_dir = write_tables(tmp_path, store_ledger=ledger({1: spiked, 2: [3] * 24, 3: [None] * 30, 4: clean[:23]}))
     fits = store_models.store_median_trend_fit(spark, data_dir).orderBy("store_id").collect()

@@ -1,6 +1,7 @@
 """Stored tables and streams give the same result whatever the batches, their order, repeats and failures."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, files_in, run_sql
 from tillcast.plans import maintenance, maintenance_sql
+from tillcast.session import CLUSTER_DEFAULTS
 from tillcast.sources.forecast_store import ForecastStore
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.line_store import LineStore
 from tillcast.sources.tables import read_order_lines, read_table
-from tillcast.streaming import jobs, jobs_sql
+from tillcast.streaming import consumers, jobs, jobs_sql
+from tillcast.streaming.inbox import drain_inbox
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
@@ -27,15 +30,17 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         assert sorted(table.read().collect()) == sorted(expected.items())
         assert dict(table.written_by(f"batch-{batch}").collect()) == written
         if batch:
-            replaced = table.read(matching=rows.select("key"), before=f"batch-{batch}")
+            replaced = table.lookup(rows.select("key"), before=f"batch-{batch}")
             assert dict(replaced.collect()) == {key: value for key, value in earlier.items() if key in written}
 
 
 def test_a_failed_batch_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path):
     table, amounts = KeyedTable(spark, str(tmp_path), ["id"]), spark.range(2).withColumn("amount", F.lit(5))
     table.accumulate("first", amounts)
-    with pytest.raises(Exception, match="lost"):
-        table.accumulate("second", amounts.withColumn("amount", F.when(amounts.id > 0, F.raise_error("lost")).otherwise(1)))
+    failing = amounts.withColumn("amount", F.when(amounts.id > 0, F.raise_error("lost")).otherwise(1))
+    for write in (table.accumulate, table.upsert):
+        with pytest.raises(Exception, match="lost"):
+            write("second", failing)
     assert dict(table.read().collect()) == {0: 5, 1: 5}
     for batch in ("second", "first", "second"):
         table.accumulate(batch, amounts)
@@ -101,6 +106,29 @@ def test_a_stream_that_fails_between_sink_and_checkpoint_recovers(spark, awkward
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), run_sql(sql, awkward_dir).to_pylist())
 
 
+def deliver(spark, folder, deliveries, consume):
+    for number, rows in enumerate(deliveries):
+        rows.write.parquet(f"{folder}/inbox/{number}")
+        drain_inbox(spark, str(folder), rows.schema, consume)
+
+
+def test_a_change_counts_once_however_far_apart_its_copies_arrive(spark, awkward_dir, tmp_path, configure):
+    configure(CLUSTER_DEFAULTS)
+    changes = read_table(spark, awkward_dir, "order_line_changes")
+    days = KeyedTable(spark, f"{tmp_path}/days", ["change_date"])
+    deliveries = [changes.where("change_id % 2 = 0"), changes.where("change_id % 3 = 0"), changes, changes]
+    deliver(spark, tmp_path, deliveries, partial(consumers.keep_lateness, days=days))
+    assert_same_rows(days.read(), run_sql(jobs_sql.STREAM_LATE_CHANGES, awkward_dir).to_pylist())
+
+
+def test_store_lags_do_not_depend_on_the_order_of_arrival(spark, awkward_dir, tmp_path):
+    entries = read_table(spark, awkward_dir, "store_ledger")
+    coming = KeyedTable(spark, f"{tmp_path}/coming", ["store_id"])
+    deliveries = [entries.where(F.pmod(F.hash("entry_id"), 4) == part) for part in range(4)]
+    deliver(spark, tmp_path, deliveries, partial(consumers.keep_store_lags, coming=coming))
+    assert_same_rows(coming.read().drop("basis"), run_sql(jobs_sql.STREAM_STORE_LAGS, awkward_dir).to_pylist())
+
+
 def test_a_backfill_refuses_a_folder_filled_from_other_data(spark, awkward_dir, empty_dir, tmp_path):
     jobs.stream_late_changes(spark, empty_dir, str(tmp_path))
     with pytest.raises(ValueError, match="other data"):

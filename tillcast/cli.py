@@ -1,12 +1,15 @@
-"""Running a job from the command line: ``python -m tillcast JOB --data DIR [--output DIR]``."""
+"""Running a job from the command line: ``python -m tillcast JOB --data DIR [--output DIR] [job options]``."""
 
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tillcast.models.settings import BoostingSettings, InvalidSettings, parse_settings
 from tillcast.plans import (
     accuracy,
     area_models,
@@ -22,8 +25,10 @@ from tillcast.plans import (
     store_models,
 )
 from tillcast.session import build_session
-from tillcast.sources.workspace import save_table
 from tillcast.streaming import jobs as streams
+from tillcast.workspace import save_table
+
+logger = logging.getLogger(__name__)
 
 JOB_MODULES = (
     ingest,
@@ -52,6 +57,23 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _settings_file(path: str) -> BoostingSettings:
+    try:
+        return parse_settings(Path(path).read_text(encoding="utf-8"))
+    except (OSError, InvalidSettings) as fault:
+        raise argparse.ArgumentTypeError(str(fault)) from fault
+
+
+# A job's parameter becomes an option if its type is one of these.
+_OPTION_STYLES = {
+    int: {"type": int, "help": "default: %(default)s"},
+    float: {"type": float, "help": "default: %(default)s"},
+    str | None: {},
+    Sequence[str]: {"nargs": "+", "metavar": "NAME", "help": "default: %(default)s"},
+    BoostingSettings: {"type": _settings_file, "metavar": "JSON_FILE", "help": "default: %(default)s"},
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillcast", description="Retail sales analytics and forecasting on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
@@ -59,10 +81,12 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--data", required=True, help="folder of the input tables")
+        command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
         command.add_argument("--output", dest="output_dir", help="folder for the job's files and its result")
-        if "run_id" in inspect.signature(job).parameters:
-            command.add_argument("--run-id", help="the run to write, resume or load")
+        for option in inspect.signature(job).parameters.values():
+            if option.annotation in _OPTION_STYLES and option.name != "output_dir":
+                flag = "--" + option.name.replace("_", "-")
+                command.add_argument(flag, default=option.default, **_OPTION_STYLES[option.annotation])
         command.set_defaults(job=job)
     return parser
 
@@ -73,8 +97,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
     accepted = inspect.signature(options.job).parameters
-    extras = {name: getattr(options, name) for name in ("output_dir", "run_id") if name in accepted}
-    result = options.job(build_session(), options.data, **extras)
+    spark, start = build_session(), time.monotonic()
+    result = options.job(spark, **{name: value for name, value in vars(options).items() if name in accepted})
     if options.output_dir:
         result = save_table(result, f"{options.output_dir}/result")
     result.show()
+    logger.info("%s took %.1f s.", options.job.__name__, time.monotonic() - start)

@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,)|(?!")[^,]*+)'
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_BARE_FIELD = r'(?!")[^",]*+(?:"[^",]*+"[^",]*+)*+'
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted. A field with a broken quote runs to the next comma."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}|[^,]*+),"), 1)
+    """The line's fields, still quoted. A field with a broken quote runs to the next comma and comes out empty."""
+    pattern = f"(?:({_BARE_FIELD}|{_QUOTED_FIELD})|[^,]*+),"
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(pattern), 1)
 
 
-def quotes_close(line: Column) -> Column:
-    """Whether the quotes pair up and every quoted field ends where its quote closes."""
-    paired = line.rlike(r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+\z')
-    return paired & F.concat(line, F.lit(",")).rlike(rf"\A(?:{_FIELD},)*+\z")
+def quotes_close(line: Column, fields: Column) -> Column:
+    """Whether ``split_fields`` lost nothing of the line, so that every quote closes where it should."""
+    return F.concat_ws(",", fields) == line
 
 
 def unquote(field: Column) -> Column:

@@ -33,6 +33,11 @@ def deviations(values: Column) -> Column:
     return _bind(shifted, lambda x: _bind(_total(x) / F.size(x), lambda mean: F.transform(x, lambda v: v - mean)))
 
 
+def sum_of_squares(values: Column) -> Column:
+    """The sum of the squared elements."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
+
+
 def lagged_product(centred: Column, lag: Column) -> Column:
     """The sum over t of e[t] * e[t + lag]."""
     return _total(F.transform(F.slice(centred, lag + 1, F.size(centred)), lambda later, t: later * centred[t]))
@@ -42,7 +47,7 @@ def autocorrelations(values: Column, lags: Column) -> Column:
     """The autocorrelation at each of ``lags``, by the whole series' mean and variance; null if constant."""
 
     def ratios(centred: Column) -> Column:
-        squares = lagged_product(centred, F.lit(0))
+        squares = sum_of_squares(centred)
         return _bind(squares, lambda scale: F.transform(lags, lambda lag: lagged_product(centred, lag) / scale))
 
     return F.when(~is_constant(values), _bind(deviations(values), ratios))
@@ -82,7 +87,7 @@ def kpss_statistic(values: Column) -> Column:
         n_lags = F.floor(4 * F.pow(size / 100, 0.25)).cast("int")
         long_run_squares = F.aggregate(
             F.sequence(F.lit(1), n_lags),
-            lagged_product(centred, F.lit(0)),
+            sum_of_squares(centred),
             lambda total, lag: total + 2 * (1 - lag / (n_lags + 1)) * lagged_product(centred, lag),
         )
         walk = F.aggregate(

@@ -1,52 +1,45 @@
-"""Seasonal ARIMA models of period 12 for many series at once.
+"""Automatically chosen seasonal ARIMA models of period 12 for many series at once.
 
-Inputs named ``arrays`` have one row per series, as ``operators.monthly.as_arrays`` makes them.
+Inputs named ``arrays`` have one row per series, as ``operators.monthly.as_arrays`` makes them. Inputs named
+``models`` come from ``auto_arima``, or from a table to which its result was saved.
 """
 
-from typing import Any
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import shift_month
-from tillcast.functions.series import difference, is_constant
-from tillcast.functions.tails import Z_95
+from tillcast.functions.numeric import finite, square
+from tillcast.functions.series import difference, is_constant, sum_of_squares
+from tillcast.functions.tails import Z_95, chi_squared_tail, f_tail
 from tillcast.models.kernels import sarima
 from tillcast.models.kernels.regressions import ocsb_statistic
-from tillcast.models.kernels.sarima import PERIOD, Orders
-from tillcast.models.per_series import map_series, predict_folds
+from tillcast.models.kernels.sarima import MAX_ORDERS, PERIOD, TERMS, Fit, Orders
+from tillcast.models.per_series import Outcome, Series, map_chunks, map_series
 from tillcast.operators.columns import Keys
 from tillcast.operators.diagnostics import with_differencing_order
-from tillcast.operators.features import MODEL_FEATURES
+from tillcast.operators.evaluation import residual_checks
 
 MIN_MONTHS = 3 * PERIOD
-SHORT, CONSTANT, FITTED, FAILED = "short", "constant", "fitted", "failed"
+SHORT, CONSTANT, FITTED = "short", "constant", "fitted"
 ORDER_COLUMNS = ("p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q")
 
 # The 5% critical value of the OCSB test for monthly data.
 OCSB_CRITICAL_VALUE = -1.803
 
-# The stepwise search of Hyndman and Khandakar (2008): its limits, starting points and moves.
-MAX_ORDERS = Orders(5, 5, 2, 2)
-_NULL_ORDERS = Orders(0, 0, 0, 0)
-_STARTS = (_NULL_ORDERS, Orders(1, 0, 1, 0), Orders(0, 1, 0, 1), Orders(2, 2, 1, 1))
+# The stepwise search of Hyndman and Khandakar (2008): its starting points and its moves.
+_STARTS = (Orders(1, 0, 1, 0), Orders(0, 1, 0, 1), Orders(2, 2, 1, 1))
 _MOVES = ((0, 0, 1, 0), (0, 0, 0, 1), (1, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 1), (1, 1, 0, 0))
 
-# The regression model has ARIMA (1,2,1)(2,1,0) errors. Differencing uses 14 months and it has 18 parameters.
-SARIMAX_ORDERS = Orders(p=1, q=1, seasonal_p=2, seasonal_q=0)
-SARIMAX_DIFFERENCES = {"d": 2, "seasonal_d": 1}
-SARIMAX_MIN_MONTHS = 33
-
 _MODEL_COLUMNS = {
     **dict.fromkeys(Orders._fields, "int"),
-    "terms": "array<double>",
+    "terms": "map<string, double>",
     "errors": "array<double>",
     **dict.fromkeys(("mean", "intercept", "sigma2", "log_likelihood", "aic", "null_aic"), "double"),
 }
 
 
-def _test_seasonal_root(series: Any) -> dict[str, Any]:
+def _test_seasonal_root(series: Series) -> Outcome:
     if series.status != FITTED:
         return {}
     return dict(zip(("ocsb_statistic", "ocsb_lags"), ocsb_statistic(series.values.astype(float))))
@@ -68,66 +61,77 @@ def with_seasonal_order(arrays: DataFrame) -> DataFrame:
     return tested.withColumn("seasonal_d", F.when(F.col("status") == FITTED, has_root.cast("int")))
 
 
+def _sample(series: Series) -> np.ndarray:
+    """The differenced series under a constant regressor, which after two differences would imply a parabola."""
+    d, seasonal_d = int(series.d), int(series.seasonal_d)
+    differenced = np.convolve(series.values.astype(float), sarima.differencing(d, seasonal_d), "valid")
+    return np.vstack([np.ones((int(d + seasonal_d < 2), len(differenced))), differenced])
+
+
 def _neighbours(orders: Orders) -> list[Orders]:
     moved = (Orders(*(own + sign * step for own, step in zip(orders, move))) for move in _MOVES for sign in (-1, 1))
     return [other for other in moved if all(0 <= own <= most for own, most in zip(other, MAX_ORDERS))]
 
 
-def _search_orders(series: Any) -> dict[str, Any]:
-    if series.status != FITTED:
-        return {}
-    d, seasonal_d = int(series.d), int(series.seasonal_d)
-    differenced = np.convolve(series.values.astype(float), sarima.differencing(d, seasonal_d), "valid")
-    # After two differences a constant would imply a quadratic trend.
-    constant = np.ones((int(d + seasonal_d < 2), len(differenced)))
-    fits = {orders: sarima.fit(differenced, constant, orders, constrained=True) for orders in _STARTS}
-    while True:
-        best = min(fits.values(), key=lambda fit: fit.aic)
-        untried = next((orders for orders in _neighbours(best.orders) if orders not in fits), None)
-        if untried is None:
-            break
-        fits[untried] = sarima.fit(differenced, constant, untried, constrained=True)
-    model = {name: getattr(best, name) for name in ("terms", "errors", "sigma2", "log_likelihood", "aic")}
-    if len(constant):
-        ar, _, seasonal_ar, _ = sarima.factors(best.orders, best.terms)
-        model.update(mean=best.weights[0], intercept=best.weights[0] * ar.sum() * seasonal_ar.sum())
-    return {**best.orders._asdict(), **model, "null_aic": fits[_NULL_ORDERS].aic}
+def _model_columns(best: Fit, null_model: Fit) -> Outcome:
+    columns = {name: getattr(best, name) for name in ("errors", "sigma2", "log_likelihood", "aic")}
+    terms = {name: value for name, value, estimated in zip(TERMS, best.values, best.is_estimated) if estimated}
+    if len(best.weights):
+        ar, _, seasonal_ar, _ = (part.polynomial() for part in sarima.filters(best.values))
+        columns.update(mean=best.weights[0], intercept=best.weights[0] * ar.sum() * seasonal_ar.sum())
+    return {**best.orders._asdict(), **columns, "terms": terms, "null_aic": null_model.aic}
+
+
+def _restored(model: Series) -> Fit:
+    values = [model.terms.get(name, 0.0) for name in TERMS] + ([] if np.isnan(model.mean) else [model.mean])
+    orders = Orders(*(int(getattr(model, name)) for name in Orders._fields))
+    return Fit(orders, np.array(values), model.errors, model.sigma2)
+
+
+def _search_orders(chunk: list[Series]) -> list[Outcome]:
+    """Move every series to the best neighbour of its orders until none has a lower AIC."""
+    samples = {number: _sample(series) for number, series in enumerate(chunk) if series.status == FITTED}
+    null_models = {number: sarima.regress(sample) for number, sample in samples.items()}
+    best, tried = dict(null_models), {(number, Orders()) for number in samples}
+    wanted = [(number, orders) for number in samples for orders in _STARTS]
+    while wanted:
+        tried.update(wanted)
+        numbers = [number for number, _ in wanted]
+        starts = [best[number]._replace(orders=orders) for number, orders in wanted]
+        for number, fit in zip(numbers, sarima.refit([samples[number] for number in numbers], starts, True)):
+            best[number] = fit if fit.aic < best[number].aic else best[number]
+        nearby = ((number, orders) for number in sorted(set(numbers)) for orders in _neighbours(best[number].orders))
+        wanted = [candidate for candidate in nearby if candidate not in tried]
+    return [_model_columns(best[number], null_models[number]) if number in best else {} for number in range(len(chunk))]
 
 
 def auto_arima(arrays: DataFrame) -> DataFrame:
     """Choose and fit a model per series: ``seasonal_d`` by OCSB, then ``d`` by KPSS, then the orders by AIC.
 
-    Adds ``status``, the ``ORDER_COLUMNS``, the ARMA ``terms``, the ``mean`` of the differenced series and the
-    ``intercept`` it implies, the one-step ``errors``, ``sigma2``, ``log_likelihood``, ``aic`` and ``null_aic``
-    (that of the model without ARMA terms). All but ``status`` are null for short and constant series.
+    Adds ``status``, the ``ORDER_COLUMNS``, the ARMA ``terms`` by name, the ``mean`` of the differenced series
+    and the ``intercept`` it implies, the one-step ``errors``, ``sigma2``, ``log_likelihood``, ``aic`` and
+    ``null_aic`` (that of the model without ARMA terms). All but ``status`` are null unless it is ``fitted``.
     """
     values = F.col("values")
     deseasoned = F.when(F.col("seasonal_d") == 1, difference(values, PERIOD)).otherwise(values)
     differenced = with_differencing_order(with_seasonal_order(arrays), deseasoned)
     ready = differenced.withColumn("d", F.when(F.col("status") == FITTED, F.col("d")))
-    return map_series(ready, _search_orders, _MODEL_COLUMNS)
+    return map_chunks(ready, _search_orders, _MODEL_COLUMNS)
 
 
-def _numbered(prefix: str, count: str) -> Column:
-    return F.transform(F.array_repeat(F.lit(prefix), F.col(count)), lambda name, index: F.concat(name, index + 1))
+def _fitted(models: DataFrame) -> DataFrame:
+    return models.where(F.col("status") == FITTED)
 
 
 def arima_summary(models: DataFrame, keys: Keys) -> DataFrame:
     """One row per fitted series and estimated ``term``, with the model's likelihood, AIC and BIC."""
-    names = F.concat(
-        _numbered("ar_", "p"),
-        _numbered("ma_", "q"),
-        _numbered("seasonal_ar_", "seasonal_p"),
-        _numbered("seasonal_ma_", "seasonal_q"),
-        F.lit(["intercept", "sigma2"]),
-    )
-    estimates = F.concat("terms", F.array("intercept", "sigma2"))
-    fitted_terms = F.map_filter(F.map_from_arrays(names, estimates), lambda _, estimate: estimate.isNotNull())
+    others = F.create_map(F.lit("intercept"), "intercept", F.lit("sigma2"), "sigma2")
+    estimates = F.map_filter(F.map_concat("terms", others), lambda _, estimate: estimate.isNotNull())
     n_used = F.size("errors").cast("bigint")
-    bic = F.size(fitted_terms) * F.log(n_used) - 2 * F.col("log_likelihood")
-    return models.where(F.col("status") == FITTED).select(
+    bic = F.size(estimates) * F.log(n_used) - 2 * F.col("log_likelihood")
+    return _fitted(models).select(
         *keys,
-        F.explode(fitted_terms).alias("term", "estimate"),
+        F.explode(estimates).alias("term", "estimate"),
         "n_months",
         n_used.alias("n_used"),
         "log_likelihood",
@@ -136,19 +140,62 @@ def arima_summary(models: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
+def _standard_errors(model: Series) -> Outcome:
+    return {"std_errors": sarima.standard_errors(_sample(model), _restored(model))[: len(TERMS)]}
+
+
+def term_tests(models: DataFrame, keys: Keys) -> DataFrame:
+    """Per fitted series and ARMA ``term``: its standard error, the two-sided z test of 0, and a 95% interval."""
+    estimate, std_error = F.col("estimate"), finite("std_error")
+    z = F.try_divide(estimate, std_error)
+    return (
+        map_series(_fitted(models), _standard_errors, {"std_errors": "array<double>"})
+        .select(*keys, "std_errors", F.explode("terms").alias("term", "estimate"))
+        .withColumn("std_error", F.map_from_arrays(F.lit(list(TERMS)), "std_errors")[F.col("term")])
+        .select(
+            *keys,
+            "term",
+            estimate,
+            std_error.alias("std_error"),
+            z.alias("z"),
+            chi_squared_tail(square(z), 1).alias("p_value"),
+            (estimate - Z_95 * std_error).alias("lower_95"),
+            (estimate + Z_95 * std_error).alias("upper_95"),
+        )
+    )
+
+
+def error_checks(models: DataFrame, keys: Keys) -> DataFrame:
+    """``residual_checks`` on each fitted series' one-step errors, and a test of whether their spread has changed.
+
+    ``variance_ratio`` compares the squared errors of the last third of the months with those of the first third.
+    """
+    errors, third = F.col("errors"), F.round(F.size("errors") / 3).cast("int")
+    ratio = F.try_divide(sum_of_squares(F.slice(errors, -third, third)), sum_of_squares(F.slice(errors, 1, third)))
+    tail = f_tail(F.col("variance_ratio"), third, third)
+    spread = ["variance_ratio", "variance_ratio_p"]
+    residuals = (
+        _fitted(models)
+        .withColumn("variance_ratio", ratio)
+        .withColumn("variance_ratio_p", 2 * F.least(tail, 1 - tail))
+        .select(*keys, *spread, F.posexplode(errors).alias("month_no", "residual"))
+    )
+    checks = residual_checks(residuals, [*keys, *spread], ["month_no"])
+    return checks.select(*checks.drop(*spread).columns, *spread)
+
+
 def arima_forecast(models: DataFrame, keep: Keys, steps: int) -> DataFrame:
-    """Forecast ``steps`` months from ``auto_arima``'s models, with 95% intervals; a constant series stays put."""
+    """Forecast ``steps`` months with 95% intervals. A constant series stays put, and a short one has no rows."""
 
-    def extend(model: Any) -> dict[str, np.ndarray]:
+    def extend(model: Series) -> Outcome:
         values = model.values.astype(float)
         if model.status == CONSTANT:
             return {"predicted": np.full(steps, values[0]), "spread": np.zeros(steps)}
         d, seasonal_d = int(model.d), int(model.seasonal_d)
         # The path whose differences equal the fitted mean: a level, or a drift after one difference.
         path = np.nan_to_num(model.mean) * (np.arange(len(values) + steps) / PERIOD**seasonal_d) ** (d + seasonal_d)
-        orders = Orders(*(int(getattr(model, name)) for name in Orders._fields))
-        fit = sarima.Fit(orders, model.terms, np.empty(0), model.errors)
-        remainder, spread = sarima.forecast(fit, values - path[:-steps], sarima.differencing(d, seasonal_d), steps)
+        differences = sarima.differencing(d, seasonal_d)
+        remainder, spread = sarima.forecast(_restored(model), values - path[:-steps], differences, steps)
         return {"predicted": path[-steps:] + remainder, "spread": spread}
 
     added = {"predicted": "array<double>", "spread": "array<double>"}
@@ -177,42 +224,3 @@ def holdout_forecast(arrays: DataFrame, keys: Keys, steps: int = PERIOD) -> Data
     actual = F.element_at("held_out", F.col("horizon")).alias("actual")
     forecasts = arima_forecast(auto_arima(history), [*keys, "held_out"], steps)
     return forecasts.select(*keys, "horizon", "month_end", actual, "predicted", "lower_95", "upper_95")
-
-
-def _independent_regressors(features: np.ndarray, differenced: np.ndarray) -> np.ndarray:
-    """Mixing weights that turn the features into orthonormal regressors, leaving out the redundant directions.
-
-    Differencing wipes out the trend and the season, and other features may be constant or collinear.
-    """
-    size = np.abs(features).max(axis=1, keepdims=True).clip(min=1.0)
-    directions, strengths, _ = np.linalg.svd(differenced / size, full_matrices=False)
-    useful = strengths > 1e-8
-    return (directions[:, useful] / strengths[useful] / size).T
-
-
-def sarimax_forecaster(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Regress on the features with seasonal ARIMA errors, enforcing neither stationarity nor invertibility."""
-    n_train, steps = len(labels), features.shape[1] - len(labels)
-    nothing = np.full(steps, np.nan)
-    if n_train < SARIMAX_MIN_MONTHS:
-        return nothing
-    differences = sarima.differencing(**SARIMAX_DIFFERENCES)
-    differenced = np.array([np.convolve(row, differences, "valid") for row in features[:, :n_train]])
-    try:
-        with np.errstate(over="ignore", invalid="ignore"):
-            mixing = _independent_regressors(features[:, :n_train], differenced)
-            target = np.convolve(labels, differences, "valid")
-            fit = sarima.fit(target, mixing @ differenced, SARIMAX_ORDERS, constrained=False)
-            explained = fit.weights @ mixing @ features
-            remainder, _ = sarima.forecast(fit, labels - explained[:n_train], differences, steps)
-    except np.linalg.LinAlgError:
-        return nothing
-    predicted = explained[n_train:] + remainder
-    return predicted if np.isfinite(predicted).all() else nothing
-
-
-def sarimax_backtest(folds: DataFrame, keys: Keys) -> DataFrame:
-    """Test-month forecasts of ``sarimax_forecaster`` per series and fold, with each fit's ``status``."""
-    is_short = F.col("n_train") < SARIMAX_MIN_MONTHS
-    status = F.when(is_short, SHORT).when(F.isnull("predicted"), FAILED).otherwise(FITTED)
-    return predict_folds(folds, keys, MODEL_FEATURES, sarimax_forecaster).withColumn("status", status)

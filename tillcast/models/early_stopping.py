@@ -1,12 +1,12 @@
 """Pooled squared-error boosting that stops when the test error no longer improves.
 
 MLlib can neither wait for a patience nor continue a model, and it scans the data once per tree level, which
-adds up to thousands of scans for a slow learner. Here a block of boosting steps takes three Spark jobs:
+adds up to thousands of scans for a slow learner. Here a block of boosting steps takes three scans:
 
 1. Every partition nominates tree shapes that suit its own training rows, and the best go into a pool.
 2. One aggregation over all rows counts how the leaves of the pooled trees overlap and sums their residuals.
    Under squared loss these totals decide everything: which tree gains most at each step, its leaf values,
-   and the test error after it.
+   and the test error after it. Their number depends on the size of the pool alone.
 3. The block's trees are taken off the residuals, and the rows are checkpointed.
 """
 
@@ -29,11 +29,14 @@ from tillcast.operators.features import MODEL_FEATURES
 from tillcast.operators.folds import CalendarFold
 from tillcast.operators.ordering import head_rows
 from tillcast.session import concurrently
-from tillcast.sources.workspace import materialize
+from tillcast.workspace import materialize
 
 STEPS_PER_BLOCK = 100
 STRIDES_PER_BLOCK = 16
-WINNERS_PER_STRIDE = 3
+WINNERS_PER_STRIDE = 2
+
+# Residuals on a binary grid add up exactly, so the order in which tasks finish cannot change a tree.
+_RESIDUAL_RESOLUTION = 1024
 
 Pool = list[list[trees.Split]]
 
@@ -48,6 +51,13 @@ class StoppingRule(NamedTuple):
     patience: int = 50
 
 
+class _LeafTotals(NamedTuple):
+    """The number of rows that any two pooled leaves share, and every leaf's sum of residuals."""
+
+    overlap: np.ndarray
+    sums: np.ndarray
+
+
 def _matrix(rows: pd.DataFrame) -> np.ndarray:
     return np.ascontiguousarray(rows[list(MODEL_FEATURES)].to_numpy(float).T).round(FEATURE_DECIMALS)
 
@@ -68,23 +78,24 @@ def _nominate_trees(training: DataFrame, rule: StoppingRule) -> Pool:
             return
         rows = pd.concat(parts)
         features, residuals = _matrix(rows), rows["residual"].to_numpy()
-        order, nominations = trees.presort(features), []
+        bins, nominations = trees.bin_features(features), []
         for stride in range(STRIDES_PER_BLOCK):
-            splits = trees.grow_tree(features, order, residuals, rule.max_leaves, rule.max_leaves, rule.min_leaf_rows)
+            splits = trees.grow_tree(bins, residuals, rule.max_leaves, rule.max_leaves, rule.min_leaf_rows)
             leaves = trees.assign_leaves(splits, features)
             explained = trees.leaf_means(leaves, residuals, rule.max_leaves)[leaves]
             nominations.append((stride, explained @ explained, np.ravel(splits).astype(float)))
             residuals = residuals - rate * explained
         yield pd.DataFrame(nominations, columns=["stride", "gain", "splits"])
 
-    nominated = training.mapInPandas(nominate, "stride int, gain double, splits array<double>")
+    schema = "stride int, gain double, splits array<double>"
+    nominated = training.select(*MODEL_FEATURES, "residual").mapInPandas(nominate, schema)
     winners = head_rows(nominated, ["stride"], [F.desc("gain"), "splits"], WINNERS_PER_STRIDE, "place")
     shapes = [np.reshape(row.splits, (-1, 3)) for row in sorted(winners.select("stride", "place", "splits").collect())]
     return [[(int(parent), int(feature), threshold) for parent, feature, threshold in shape] for shape in shapes]
 
 
-def _leaf_totals(rows: DataFrame, pool: Pool, width: int) -> list[np.ndarray]:
-    """For training and for test rows: the number of rows shared by any two leaves, then a column of residual sums."""
+def _leaf_totals(rows: DataFrame, pool: Pool, width: int) -> list[_LeafTotals]:
+    """The totals of the training rows and those of the test rows."""
     n_leaves = len(pool) * width
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,31 +104,33 @@ def _leaf_totals(rows: DataFrame, pool: Pool, width: int) -> list[np.ndarray]:
             for is_test, part in batch.groupby("is_test"):
                 leaves, member = _pooled_leaves(part, pool, width), np.zeros((n_leaves, len(part)), np.float32)
                 member[leaves, np.arange(len(part))] = 1
-                sums = np.bincount(leaves.ravel(), np.tile(part["residual"], len(pool)), n_leaves)
+                residuals = np.rint(part["residual"].to_numpy() * _RESIDUAL_RESOLUTION) / _RESIDUAL_RESOLUTION
+                sums = np.bincount(leaves.ravel(), np.tile(residuals, len(pool)), n_leaves)
                 totals[is_test] = totals.get(is_test, 0) + np.column_stack([member @ member.T, sums])
         for is_test, total in totals.items():
             cells = list(total.reshape(len(pool), -1))
             yield pd.DataFrame({"is_test": is_test, "tree": range(len(pool)), "cells": cells})
 
     summed = (
-        rows.mapInPandas(tally, "is_test boolean, tree int, cells array<double>")
+        rows.select(*MODEL_FEATURES, "residual", "is_test")
+        .mapInPandas(tally, "is_test boolean, tree int, cells array<double>")
         .groupBy("is_test", "tree")
         .agg(vector_to_array(Summarizer.sum(array_to_vector("cells"))).alias("cells"))
     )
     ordered = summed.toArrow().to_pandas().sort_values(["is_test", "tree"])
-    return list(np.stack(ordered["cells"]).reshape(2, n_leaves, -1))
+    return [_LeafTotals(side[:, :-1], side[:, -1]) for side in np.stack(ordered["cells"]).reshape(2, n_leaves, -1)]
 
 
-def _boost_block(training: np.ndarray, test: np.ndarray, rule: StoppingRule) -> Iterator[tuple[np.ndarray, float]]:
+def _boost_block(training: _LeafTotals, test: _LeafTotals, rule: StoppingRule) -> Iterator[tuple[np.ndarray, float]]:
     """After each step: the block's value of every pooled leaf so far, and the step's change in test squares."""
-    overlap, sums, test_overlap, test_sums = training[:, :-1], training[:, -1], test[:, :-1], test[:, -1]
-    sizes, values = np.maximum(overlap.diagonal(), 1), np.zeros(len(sums))
+    sums, test_sums = training.sums, test.sums
+    sizes, values = np.maximum(training.overlap.diagonal(), 1), np.zeros(len(sums))
     for _ in range(STEPS_PER_BLOCK):
         tree = int((sums**2 / sizes).reshape(-1, rule.max_leaves).sum(axis=1).argmax())
         own = slice(tree * rule.max_leaves, (tree + 1) * rule.max_leaves)
         move = rule.learning_rate * sums[own] / sizes[own]
-        change = move @ (test_overlap[own, own] @ move - 2 * test_sums[own])
-        sums, test_sums = sums - move @ overlap[own], test_sums - move @ test_overlap[own]
+        change = move @ (test.overlap[own, own] @ move - 2 * test_sums[own])
+        sums, test_sums = sums - move @ training.overlap[own], test_sums - move @ test.overlap[own]
         values[own] += move
         yield values.copy(), float(change)
 
@@ -135,30 +148,32 @@ def _apply_block(rows: DataFrame, pool: Pool, values: np.ndarray, best_values: n
     return materialize(rows.mapInPandas(apply, rows.schema))
 
 
-def _run_fold(table: DataFrame, keys: Keys, fold: CalendarFold, rule: StoppingRule) -> DataFrame:
-    labelled = table.withColumnRenamed("sales", "actual")
-    training = labelled.where(fold.is_train)
-    n_rows, mean = training.agg(F.count("*"), F.avg(F.col("actual").cast("decimal(28,4)")).cast("double")).first()
-    spread = stable_partitions(training, [*keys, "month_end"], n_rows, at_least=WINNERS_PER_STRIDE)
+def _starting_rows(table: DataFrame, keys: Keys, fold: CalendarFold) -> DataFrame:
+    """The fold's rows, all predicted by the training mean."""
+    exact_mean = F.avg(F.col("sales").cast("decimal(28,4)")).cast("double")
+    n_rows, mean = table.where(fold.is_train).agg(F.count("*"), exact_mean).first()
+    rows = table.where(fold.is_train | fold.is_test).withColumnRenamed("sales", "actual")
+    spread = stable_partitions(rows, [*keys, "month_end"], n_rows, at_least=WINNERS_PER_STRIDE)
     start = {"is_test": fold.is_test, "residual": F.col("actual") - mean, "predicted": F.lit(mean)}
-    rows = materialize(spread.unionByName(labelled.where(fold.is_test)).withColumns(start))
-    n_trees, best_size, squares, best_squares = 0, 0, 0.0, np.inf
+    return materialize(spread.withColumns(start))
 
-    def is_over() -> bool:
-        return n_trees == rule.max_trees or n_trees - best_size >= rule.patience
 
-    while not is_over():
+def _run_fold(table: DataFrame, keys: Keys, fold: CalendarFold, rule: StoppingRule) -> DataFrame:
+    rows = _starting_rows(table, keys, fold)
+    n_trees, best_size, squares, best_squares, is_over = 0, 0, 0.0, np.inf, False
+    while not is_over:
         pool = _nominate_trees(rows.where(~F.col("is_test")), rule)
         best_values = None
         for values, change in _boost_block(*_leaf_totals(rows, pool, rule.max_leaves), rule):
             n_trees, squares = n_trees + 1, squares + change
             if squares < best_squares:
                 best_size, best_squares, best_values = n_trees, squares, values
-            if is_over():
+            is_over = n_trees == rule.max_trees or n_trees - best_size >= rule.patience
+            if is_over:
                 break
-        rows = _apply_block(rows, pool, values, best_values)
+        rows = _apply_block(rows.where("is_test") if is_over else rows, pool, values, best_values)
     stamps = [F.lit(fold.number).alias("fold"), F.lit(best_size).alias("best_round")]
-    return rows.where("is_test").select(*keys, "month_end", *stamps, "actual", "predicted")
+    return rows.select(*keys, "month_end", *stamps, "actual", "predicted")
 
 
 def early_stopped_backtest(

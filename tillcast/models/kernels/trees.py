@@ -1,52 +1,70 @@
-"""Growing one regression tree.
+"""Growing one regression tree from histograms. ``features`` always has one row per feature.
 
-A tree is its list of splits. Split k moves the rows of leaf ``parent`` whose ``feature`` exceeds ``threshold``
+A tree is its list of splits. Split k moves the samples of leaf ``parent`` whose ``feature`` exceeds ``threshold``
 into a new leaf numbered k + 1.
 """
 
 import heapq
+from typing import NamedTuple
 
 import numpy as np
 
 Split = tuple[int, int, float]
 
-# Added to a leaf's row count when a split is scored, which discourages tiny leaves.
+MAX_BINS = 256
+
+# Added to a leaf's sample count when a split is scored, which discourages tiny leaves.
 LEAF_PENALTY = 1.0
 
 
-def presort(features: np.ndarray) -> np.ndarray:
-    """For each feature (a row of ``features``), the sample numbers in ascending order of its values."""
-    return np.argsort(features, axis=1, kind="stable")
+class Bins(NamedTuple):
+    """Each feature's upper bin ``edges``, and per sample and feature its place in those edges laid end to end."""
+
+    edges: np.ndarray
+    places: np.ndarray
+
+
+def bin_features(features: np.ndarray) -> Bins:
+    """Cut every feature halfway between its values, at evenly spaced ranks where there are too many."""
+    width = min(features.shape[1], MAX_BINS)
+    edges = np.full((len(features), width), np.inf)
+    for own, values in zip(edges, features):
+        kept = np.unique(np.sort(values)[np.linspace(0, len(values) - 1, width).round().astype(int)])
+        own[: len(kept) - 1] = (kept[:-1] + kept[1:]) / 2
+    places = np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, features)])
+    return Bins(edges, places + width * np.arange(len(features)))
 
 
-def grow_tree(
-    features: np.ndarray, order: np.ndarray, target: np.ndarray, max_depth: int, max_leaves: int, min_leaf: int = 1
-) -> list[Split]:
+def grow_tree(bins: Bins, target: np.ndarray, max_depth: int, max_leaves: int, min_leaf: int = 1) -> list[Split]:
     """Fit ``target`` by least squares, always making the most rewarding split next."""
-    each_feature = np.arange(len(features))[:, None]
     splits, candidates = [], []
 
     def consider(leaf: int, members: np.ndarray, depth: int) -> None:
-        size = members.shape[1]
-        if depth >= max_depth or size < 2 * min_leaf:
+        size, own = len(members), target[members]
+        if depth >= max_depth or size < 2 * min_leaf or (own == own[0]).all():
             return
-        values, running = features[each_feature, members], target[members].cumsum(axis=1)
-        total, left, n_left = running[0, -1], running[:, :-1], np.arange(1, size)
-        unsplit = total**2 / (size + LEAF_PENALTY)
-        score = left**2 / (n_left + LEAF_PENALTY) + (total - left) ** 2 / (n_left[::-1] + LEAF_PENALTY)
-        score = (score * (values[:, 1:] > values[:, :-1]))[:, min_leaf - 1 : size - min_leaf]
-        feature, place = divmod(int(score.argmax()), score.shape[1])
-        if score[feature, place] > unsplit:
-            threshold = (values[feature, place + min_leaf - 1] + values[feature, place + min_leaf]) / 2
-            heapq.heappush(candidates, (unsplit - score[feature, place], leaf, feature, threshold, depth, members))
-
-    consider(0, order, 0)
+        places, total = bins.places[members].ravel(), own.sum()
+        n_left, left = (
+            np.bincount(places, weights, bins.edges.size).reshape(bins.edges.shape).cumsum(axis=1)
+            for weights in (None, own.repeat(len(bins.edges)))
+        )
+        n_right = size - n_left
+        score = left**2 / (n_left + LEAF_PENALTY) + (total - left) ** 2 / (n_right + LEAF_PENALTY)
+        score[np.minimum(n_left, n_right) < min_leaf] = 0
+        feature, first = divmod(int(score.argmax()), score.shape[1])
+        gain = score[feature, first] - total**2 / (size + LEAF_PENALTY)
+        if gain > 0:
+            # All edges up to the next occupied bin split the members alike; the middle one generalises best.
+            middle = (first + n_left[feature].searchsorted(n_left[feature, first], "right") - 1) // 2
+            heapq.heappush(candidates, (-gain, leaf, feature, middle, depth, members))
+
+    consider(0, np.arange(len(target)), 0)
     while candidates and len(splits) + 1 < max_leaves:
-        _, leaf, feature, threshold, depth, members = heapq.heappop(candidates)
-        splits.append((leaf, feature, float(threshold)))
-        moves = features[feature][members] > threshold
-        consider(leaf, members[~moves].reshape(len(features), -1), depth + 1)
-        consider(len(splits), members[moves].reshape(len(features), -1), depth + 1)
+        _, leaf, feature, edge, depth, members = heapq.heappop(candidates)
+        splits.append((leaf, feature, float(bins.edges[feature, edge])))
+        moves = bins.places[members, feature] > feature * bins.edges.shape[1] + edge
+        consider(leaf, members[~moves], depth + 1)
+        consider(len(splits), members[moves], depth + 1)
     return splits
 
 

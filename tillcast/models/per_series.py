@@ -15,25 +15,39 @@ from tillcast.session import task_count
 # Features are cut to this many decimals, so that sines which differ only by floating point noise are equal.
 FEATURE_DECIMALS = 9
 
+# Enough series to fill array operations, few enough for a task's working set to stay under 100 MB.
+SERIES_PER_CHUNK = 256
+
+Series = Any
+Outcome = Mapping[str, Any]
 Forecaster = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def map_series(rows: DataFrame, compute: Callable[[Any], Mapping[str, Any]], added: Mapping[str, str]) -> DataFrame:
-    """Add the ``added`` columns (name to type), which ``compute`` returns by name for each row.
+def map_chunks(
+    rows: DataFrame, compute: Callable[[list[Series]], list[Outcome]], added: Mapping[str, str]
+) -> DataFrame:
+    """Add the ``added`` columns (name to type), which ``compute`` returns by name for each row of a chunk.
 
     Names that it leaves out are null. The rows are few bytes but much work, so they are first spread evenly.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            results = [compute(row) for row in batch.itertuples(index=False)]
-            columns = {name: pd.Series([result.get(name) for result in results], dtype=object) for name in added}
-            yield batch.assign(**columns)
+            for start in range(0, len(batch), SERIES_PER_CHUNK):
+                chunk = batch[start : start + SERIES_PER_CHUNK]
+                outcomes = compute(list(chunk.itertuples(index=False)))
+                columns = {name: [outcome.get(name) for outcome in outcomes] for name in added}
+                yield chunk.assign(**{name: pd.Series(values, chunk.index, object) for name, values in columns.items()})
 
     schema = ", ".join(f"`{name}` {data_type}" for name, data_type in [*rows.dtypes, *added.items()])
     return rows.repartition(task_count(rows.sparkSession)).mapInPandas(run, schema)
 
 
+def map_series(rows: DataFrame, compute: Callable[[Series], Outcome], added: Mapping[str, str]) -> DataFrame:
+    """``map_chunks`` for a computation that takes one row at a time."""
+    return map_chunks(rows, lambda chunk: [compute(series) for series in chunk], added)
+
+
 def predict_folds(folds: DataFrame, keys: Keys, features: Sequence[str], forecaster: Forecaster) -> DataFrame:
     """Fit a fresh model for every series and fold, and return the test months' ``actual`` and ``predicted``.
 
@@ -53,7 +67,7 @@ def predict_folds(folds: DataFrame, keys: Keys, features: Sequence[str], forecas
         tests["sales"].alias("actual"),
     )
 
-    def predict(row: Any) -> dict[str, np.ndarray]:
+    def predict(row: Series) -> Outcome:
         matrix = np.ascontiguousarray(row.features.reshape(-1, len(features)).T)
         return {"predicted": forecaster(matrix.round(FEATURE_DECIMALS), row.labels)}
 

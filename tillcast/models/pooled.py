@@ -1,33 +1,71 @@
-"""One absolute-error boosted-tree model for all series, trained across the cluster by MLlib."""
+"""One absolute-error boosted-tree model for all series, trained across the cluster by MLlib.
+
+Under absolute loss MLlib moves a prediction by at most the learning rate per tree, which means nothing for
+amounts in the thousands, and series differ in size a thousandfold. Each row is therefore measured against its
+own recent sales: label, quantities and lags are divided by that size, and the row is weighted by it. The two
+cancel, so the loss is still the absolute error in money, while one tree serves small and large series alike.
+"""
 
 import math
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.scores import residual
-from tillcast.operators.columns import Keys
-from tillcast.operators.features import MODEL_FEATURES, step_ahead
+from tillcast.models.settings import BoostingSettings
+from tillcast.operators.columns import Keys, melt_numbers
+from tillcast.operators.features import LAG_FEATURES, MODEL_FEATURES, QUANTITY_FEATURES, step_ahead
 from tillcast.operators.folds import CalendarFold
-from tillcast.operators.profiling import melt_numbers
 from tillcast.operators.quantiles import quantile, summarize
 from tillcast.session import concurrently
-from tillcast.sources.settings import BoostingSettings
-from tillcast.sources.workspace import shared_folder
+from tillcast.workspace import shared_folder
+
+POOLED_SETTINGS = BoostingSettings(n_estimators=10, learning_rate=0.25, max_depth=4)
 
-POOLED_SETTINGS = BoostingSettings(n_estimators=12, learning_rate=0.15, max_depth=6)
+MAX_BINS = 64
 
-MAX_BINS = 256
+# A row's size is a whole number: this much for a typical month's sales, on top of a minimum for idle series.
+_TYPICAL_SIZE = 16
+_MIN_SIZE = 4
 
-_SMALL_PARTITION_ROWS = 5_000
-_MAX_SMALL_PARTITIONS = 16
+# With whole weights and labels on a binary grid sums are exact, so the order of tasks cannot change a split.
+_LABEL_RESOLUTION = 256
+
+_SMALL_PARTITION_ROWS = 15_000
+_MAX_SMALL_PARTITIONS = 8
 _LARGE_PARTITION_ROWS = 250_000
-_LABEL_RESOLUTION = 1024
+
+
+def _rescaled(rows: DataFrame, features: Sequence[str], typical_sales: float) -> DataFrame:
+    """Add each row's ``_size``, its ``_features`` relative to that, and the money that a label of 1 stands for.
+
+    That ``_unit`` is half the recent sales, about the error that the first tree leaves.
+    """
+    lags = [F.abs(name) for name in features if name in LAG_FEATURES]
+    recent_sales = sum(lags, F.lit(0.0)) / max(len(lags), 1)
+    size = F.col("_size")
+    relative = [F.col(name) / (size if name in (*QUANTITY_FEATURES, *LAG_FEATURES) else 1) for name in features]
+    sized = rows.withColumn("_size", F.rint(recent_sales / typical_sales * _TYPICAL_SIZE) + _MIN_SIZE)
+    unit = size * (typical_sales / _TYPICAL_SIZE / 2)
+    return sized.withColumns({"_features": array_to_vector(F.array(*relative)), "_unit": unit})
+
+
+class PooledModel(NamedTuple):
+    """Fitted trees, with what is needed to rescale new rows as the training rows were."""
+
+    trees: GBTRegressionModel
+    features: list[str]
+    typical_sales: float
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted``, in money."""
+        scored = self.trees.transform(_rescaled(rows, self.features, self.typical_sales))
+        return scored.select(*rows.columns, (F.col("_prediction") * F.col("_unit")).alias("predicted"))
 
 
 def stable_partitions(rows: DataFrame, columns: Sequence[str], n_rows: int, at_least: int = 2) -> DataFrame:
@@ -39,24 +77,18 @@ def stable_partitions(rows: DataFrame, columns: Sequence[str], n_rows: int, at_l
 
 def fit_pooled(
     training: DataFrame, keys: Keys, settings: BoostingSettings, features: Sequence[str] = MODEL_FEATURES
-) -> PipelineModel:
-    """Fit ``sales`` of a non-empty, materialized feature table. The model adds ``predicted``, in money.
-
-    Under absolute loss MLlib moves a prediction by at most the learning rate per tree, which means nothing
-    for amounts in the thousands. It therefore learns asinh(sales / typical amount), where a step is relative
-    and suits small and large series alike. The function is monotone, so the signs of the errors, and the
-    median that absolute loss aims at, stay the same.
-    """
+) -> PooledModel:
+    """Fit ``sales`` of a non-empty, materialized feature table."""
     shared_folder(training.sparkSession)
     n_rows, magnitude = training.agg(F.count("*"), F.avg(F.log2(1 + F.abs("sales")))).first()
-    scale = 2.0 ** round(magnitude)
-    # Labels on a binary grid add up exactly, so the order in which tasks finish cannot change a split.
-    label = F.rint(F.asinh(F.col("sales") / scale) * _LABEL_RESOLUTION) / _LABEL_RESOLUTION
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    typical_sales = 2.0 ** round(magnitude)
+    rows = _rescaled(stable_partitions(training, [*keys, "month_end"], n_rows), features, typical_sales)
+    label = F.rint(F.col("sales") / F.col("_unit") * _LABEL_RESOLUTION) / _LABEL_RESOLUTION
     regressor = GBTRegressor(
         featuresCol="_features",
         labelCol="_label",
-        predictionCol="_margin",
+        weightCol="_size",
+        predictionCol="_prediction",
         lossType="absolute",
         maxIter=settings.n_estimators,
         stepSize=settings.learning_rate,
@@ -65,12 +97,10 @@ def fit_pooled(
         maxBins=MAX_BINS,
         checkpointInterval=25,
     )
-    rows = stable_partitions(training, [*keys, "month_end"], n_rows).withColumn("_label", label)
-    to_money = f"SELECT * EXCEPT (_features, _margin), sinh(_margin) * {scale}D AS predicted FROM __THIS__"
-    return PipelineModel([assembler, regressor.fit(assembler.transform(rows)), SQLTransformer(statement=to_money)])
+    return PooledModel(regressor.fit(rows.withColumn("_label", label)), list(features), typical_sales)
 
 
-def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+def predict(model: PooledModel | None, rows: DataFrame) -> DataFrame:
     """Score feature rows: ``sales`` becomes ``actual``, beside ``predicted``. Without a model there are no rows."""
     labelled = rows.withColumnRenamed("sales", "actual")
     return model.transform(labelled) if model else labelled.withColumn("predicted", F.lit(0.0)).limit(0)
@@ -93,28 +123,34 @@ def pooled_backtest(
     return reduce(DataFrame.unionByName, concurrently(table.sparkSession, run, folds), nothing)
 
 
-def masking_importance(model: PipelineModel, training: DataFrame, tests: DataFrame) -> DataFrame:
-    """Per feature: how the test MAE changes when the feature is replaced by its exact training median."""
-    features = model.stages[0].getInputCols()
-    values = melt_numbers(training, [], features)
-    medians = dict(summarize(values, ["column_name"], "value", quantile(0.5)).collect())
-    masked = F.col("masked")
-    variants = tests.withColumn("masked", F.explode(F.lit(["", *features]))).withColumns(
-        {name: F.when(masked == name, medians[name]).otherwise(F.col(name)) for name in features}
+def feature_medians(training: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> dict[str, float]:
+    """The exact median of every feature."""
+    return dict(summarize(melt_numbers(training, [], features), ["column_name"], "value", quantile(0.5)).collect())
+
+
+def masking_importance(model: PooledModel, tests: DataFrame, masks: dict[str, float]) -> DataFrame:
+    """Per feature: how the test MAE changes when the feature is replaced by its value in ``masks``."""
+    masked, variants = F.col("masked"), ["", *model.features]
+    rows = tests.withColumn("masked", F.explode(F.lit(variants))).withColumns(
+        {name: F.when(masked == name, masks[name]).otherwise(F.col(name)) for name in model.features}
     )
     # All errors are summed in one aggregation and so in the same order: an unused feature scores exactly 0.
-    errors = {name: F.avg(F.when(masked == name, F.abs(residual()))) for name in ["", *features]}
-    totals = predict(model, variants).agg(
-        F.count_if(masked == "").alias("n_test"),
-        errors.pop("").alias("model_mae"),
-        F.map_from_arrays(F.lit(features), F.array(*errors.values())).alias("errors"),
+    unmasked, *errors = (F.avg(F.when(masked == name, F.col("error"))) for name in variants)
+    return (
+        predict(model, rows)
+        .withColumn("error", F.abs(residual()))
+        .agg(
+            F.count_if(masked == "").alias("n_test"),
+            unmasked.alias("model_mae"),
+            F.map_from_arrays(F.lit(model.features), F.array(*errors)).alias("errors"),
+        )
+        .select(F.explode("errors").alias("feature", "masked_mae"), "n_test", "model_mae")
+        .select("feature", "n_test", "model_mae", "masked_mae")
+        .withColumn("mae_increase", F.col("masked_mae") - F.col("model_mae"))
     )
-    increase = (F.col("masked_mae") - F.col("model_mae")).alias("mae_increase")
-    per_feature = totals.select("*", F.explode("errors").alias("feature", "masked_mae"))
-    return per_feature.select("feature", "n_test", "model_mae", "masked_mae", increase)
 
 
-def recursive_forecast(model: PipelineModel, coming: DataFrame, keys: Keys, steps: int) -> DataFrame:
+def recursive_forecast(model: PooledModel, coming: DataFrame, keys: Keys, steps: int) -> DataFrame:
     """Forecast ``steps`` months from each series' ``coming`` feature row, each prediction becoming the next lag.
 
     All steps are columns of the same row, so the whole recursion is one pass without a shuffle.

@@ -5,15 +5,16 @@ model, so the models are spread over the cluster instead and each is fitted insi
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tillcast.models.kernels import trees
 from tillcast.models.per_series import Forecaster, predict_folds
+from tillcast.models.settings import BoostingSettings
 from tillcast.operators.columns import Keys
 from tillcast.operators.features import MODEL_FEATURES
-from tillcast.sources.settings import BoostingSettings
 
 # Per loss: the best constant, what a tree is grown on given the residuals, and the best value of a leaf.
 _LOSSES = {
@@ -28,13 +29,19 @@ def boosted_forecaster(settings: BoostingSettings, loss: str = "absolute", max_l
 
     def forecast(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
         n_train = len(labels)
-        order = trees.presort(features[:, :n_train])
+        bins = trees.bin_features(features[:, :n_train])
+
+        # Under absolute loss the same signs come up again and again, and with them the same tree.
+        @cache
+        def leaves_for(target: bytes) -> np.ndarray:
+            splits = trees.grow_tree(bins, np.frombuffer(target), settings.max_depth, max_leaves or n_train)
+            return trees.assign_leaves(splits, features)
+
         predicted = np.full(features.shape[1], best_constant(labels))
         for _ in range(settings.n_estimators):
             residuals = labels - predicted[:n_train]
-            splits = trees.grow_tree(features, order, descent(residuals), settings.max_depth, max_leaves or n_train)
-            leaves = trees.assign_leaves(splits, features)
-            predicted += settings.learning_rate * leaf_values(leaves[:n_train], residuals, len(splits) + 1)[leaves]
+            leaves = leaves_for(descent(residuals).tobytes())
+            predicted += settings.learning_rate * leaf_values(leaves[:n_train], residuals, n_train)[leaves]
         return predicted[n_train:]
 
     return forecast

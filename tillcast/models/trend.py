@@ -1,19 +1,17 @@
 """An outlier-resistant trend and yearly cycle for every series."""
 
-from typing import Any
-
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tillcast.functions.dates import MONTHS_PER_YEAR
 from tillcast.models.kernels.regressions import least_absolute_fit
-from tillcast.models.per_series import map_series
+from tillcast.models.per_series import Outcome, Series, map_series
 from tillcast.operators.columns import Keys
 
 _COEFFICIENTS = ("intercept", "slope", "sin_weight", "cos_weight")
 
 
-def _fit_trend(series: Any) -> dict[str, float]:
+def _fit_trend(series: Series) -> Outcome:
     sales, months = series.values, np.arange(series.n_months)
     angle = 2 * np.pi * (series.first_month.month + months) / MONTHS_PER_YEAR
     design = np.column_stack([np.ones(len(months)), months, np.sin(angle), np.cos(angle)])

@@ -2,9 +2,12 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.numeric import finite
+
 Keys = Sequence[str]
 
 
@@ -59,7 +62,14 @@ def melt_factors(frame: DataFrame, factors: Sequence[str], value: str) -> DataFr
     return melt(frame, [value], {name: F.col(name).cast("string") for name in factors}, "factor", "group_value")
 
 
-def with_all_labels(summary: DataFrame, label: str, labels: Iterable[str], counts: Sequence[str]) -> DataFrame:
-    """Give a summary a row for every expected label; those without data get zero ``counts`` and nulls."""
-    expected = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(label))
-    return expected.join(summary, label, "left").fillna(0, list(counts))
+def melt_numbers(frame: DataFrame, keys: Keys, columns: Sequence[str]) -> DataFrame:
+    """The finite values of numeric columns as rows of (keys, ``column_name``, ``value``)."""
+    values = {name: finite(name) for name in columns}
+    return melt(drop_incomplete(frame, keys), keys, values, "column_name", "value").where("value IS NOT NULL")
+
+
+def with_all_labels(summary: DataFrame, labels: Sequence[Mapping[str, object]], counts: Sequence[str]) -> DataFrame:
+    """Give a summary a row for each of the expected ``labels``; those without data get zero ``counts`` and nulls."""
+    expected = summary.sparkSession.createDataFrame(pa.Table.from_pylist(labels))
+    shared = [name for name in expected.columns if name in summary.columns]
+    return expected.join(summary, shared, "left").fillna(0, list(counts))

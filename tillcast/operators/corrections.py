@@ -33,11 +33,16 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest_rows(changes, LINE_KEY, CHANGE_VERSION)
 
 
-def newer_than(winners: DataFrame, stored: DataFrame) -> DataFrame:
-    """The winners that outrank the stored version of their line, or whose line is unknown."""
-    known = stored.where(F.col("change_id").isNotNull()).select(*LINE_KEY, F.struct(*CHANGE_VERSION).alias("_known"))
-    is_newer = F.isnull("_known") | (F.struct(*CHANGE_VERSION) > F.col("_known"))
-    return winners.join(known, list(LINE_KEY), "left").where(is_newer).drop("_known")
+def newer_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The winning changes that outrank all ``stored`` versions of their line.
+
+    Original lines outrank nothing, so the files that hold only those are skipped.
+    """
+    line, version = list(LINE_KEY), F.struct(*CHANGE_VERSION)
+    rivals = stored.where(F.col("change_id").isNotNull()).join(changes.select(*line).distinct(), line, "left_semi")
+    newest = rivals.groupBy(*line).agg(F.max(version).alias("_newest"))
+    is_newer = F.isnull("_newest") | (version > F.col("_newest"))
+    return winning_changes(changes).join(newest, line, "left").where(is_newer).drop("_newest")
 
 
 def live_lines(versions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement, product
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import correlation_from_moments, finite, pearson, square, sum_or_zero
 from tillcast.functions.tails import correlation_p_value
-from tillcast.operators.columns import Keys, drop_incomplete, melt
+from tillcast.operators.columns import Keys, drop_incomplete, melt, with_all_labels
 from tillcast.operators.ordering import range_slices
 from tillcast.operators.quantiles import with_ranks
 
@@ -22,22 +22,24 @@ def _finite_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.select(*(finite(name).alias(name) for name in columns))
 
 
-def _paired_with(own: str, other: str) -> Column:
-    """The value of ``own`` in the rows that also have a value of ``other``."""
-    return F.when(F.col(other).isNotNull(), F.col(own))
+def _stack_pairs(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows of (``pair``, ``a``, ``b``): the number of each pair of columns and its values, where it has both."""
+    stacked = [part for number, pair in enumerate(pairs) for part in (F.lit(number), *pair)]
+    return frame.select(F.stack(F.lit(len(pairs)), *stacked).alias("pair", "a", "b")).dropna()
+
+
+def _name_pairs(summary: DataFrame, numbers: dict[tuple[str, str], int]) -> DataFrame:
+    """Replace ``pair`` by ``column_a`` and ``column_b``. A pair without rows has ``n`` = 0."""
+    names = [{"pair": number, "column_a": a, "column_b": b} for (a, b), number in numbers.items()]
+    return with_all_labels(summary, names, ["n"]).drop("pair")
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` and its row count ``n`` for every ordered pair of columns, on rows where both are finite."""
-    cells = {}
-    for a, b in combinations_with_replacement(columns, 2):
-        x, y = _paired_with(a, b), _paired_with(b, a)
-        cells[a, b] = cells[b, a] = (F.count(x).alias("n"), pearson(x, y).alias("r"))
-    rows = [
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), *cells[a, b])
-        for a, b in product(columns, repeat=2)
-    ]
-    matrix = _finite_columns(frame, columns).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    pairs = list(combinations_with_replacement(columns, 2))
+    per_pair = _stack_pairs(_finite_columns(frame, columns), pairs).groupBy("pair")
+    triangle = per_pair.agg(F.count("*").alias("n"), pearson(F.col("a"), F.col("b")).alias("r"))
+    matrix = _name_pairs(triangle, {both: number for number, pair in enumerate(pairs) for both in (pair, pair[::-1])})
     on_diagonal = F.col("column_a") == F.col("column_b")
     return matrix.withColumn("r", F.when(on_diagonal, F.signum("r")).otherwise(F.col("r")))
 
@@ -91,33 +93,36 @@ def _cell_edges(quantiles: Sequence[float]) -> list[float]:
     return sorted({-math.inf, *points, *(math.nextafter(point, math.inf) for point in points), math.inf})
 
 
+def _quantile_cells(values: DataFrame, n_cuts: int) -> DataFrame:
+    """Replace every value by the number of its cell between ``n_cuts`` approximate quantiles of its column."""
+    quantiles = values.approxQuantile(values.columns, [cut / n_cuts for cut in range(n_cuts + 1)], 0.25 / n_cuts)
+    cells = [f"cell_{name}" for name in values.columns]
+    bucketizer = Bucketizer(splitsArray=list(map(_cell_edges, quantiles)), inputCols=values.columns, outputCols=cells)
+    return bucketizer.transform(values).select(*cells).toDF(*values.columns)
+
+
 def approx_spearman_matrix(frame: DataFrame, columns: Sequence[str], n_cuts: int = 64) -> DataFrame:
     """An estimate ``rho`` of the rank correlation, and the exact ``n``, for every pair of columns.
 
-    Values are replaced by their cell between ``n_cuts`` approximate quantiles and the cells are ranked. That
-    takes two scans and no sort, and a pair's table of cells has at most (2 * n_cuts + 3) ** 2 rows.
+    Quantile cells are ranked in place of the values. That takes two scans and no sort, and a pair's table of
+    cells has at most (2 * n_cuts + 3) ** 2 rows. Each pair has its own cells, cut on the rows with both values.
     """
     pairs = list(combinations(columns, 2))
-    sides = {f"{own}_with_{other}": _paired_with(own, other) + 0.0 for a, b in pairs for own, other in ((a, b), (b, a))}
-    values = _finite_columns(frame, columns).select(*(value.alias(name) for name, value in sides.items()))
-    quantiles = values.approxQuantile(list(sides), [cut / n_cuts for cut in range(n_cuts + 1)], 0.25 / n_cuts)
-    cells = Bucketizer(
-        splitsArray=[_cell_edges(points) for points in quantiles],
-        inputCols=list(sides),
-        outputCols=[f"cell_{name}" for name in sides],
-    ).transform(values)
-    per_pair = [F.struct(F.lit(a), F.lit(b), F.col(f"cell_{a}_with_{b}").alias("a"), F.col(f"cell_{b}_with_{a}").alias("b")) for a, b in pairs]
-    pair = ["column_a", "column_b"]
-    table = cells.select(F.inline(F.array(*per_pair)).alias(*pair, "a", "b")).dropna().groupBy(*pair, "a", "b").count()
+    sides = [
+        F.when(F.isnotnull(other), F.col(own) + 0.0).alias(f"{own}_with_{other}")
+        for pair in pairs
+        for own, other in (pair, pair[::-1])
+    ]
+    cells = _quantile_cells(_finite_columns(frame, columns).select(*sides), n_cuts)
+    stacked = _stack_pairs(cells, [(f"{a}_with_{b}", f"{b}_with_{a}") for a, b in pairs])
+    table = stacked.groupBy("pair", "a", "b").count()
 
     def centred_rank(side: str) -> Column:
-        rows = F.sum("count")
-        of_pair = Window.partitionBy(*pair)
+        rows, of_pair = F.sum("count"), Window.partitionBy("pair")
         return (rows.over(of_pair.orderBy(side)) - rows.over(of_pair.orderBy(F.desc(side)))) / 2
 
     a, b, weight = F.col("a"), F.col("b"), F.col("count")
     rho = correlation_from_moments(F.sum(weight * a * b), F.sum(weight * a * a), F.sum(weight * b * b))
     ranked = table.withColumns({"a": centred_rank("a"), "b": centred_rank("b")})
-    found = ranked.groupBy(*pair).agg(F.sum(weight).alias("n"), rho.alias("rho"))
-    expected = frame.sparkSession.createDataFrame(pairs, "column_a string, column_b string")
-    return expected.join(found, pair, "left").fillna(0, ["n"])
+    found = ranked.groupBy("pair").agg(F.sum(weight).alias("n"), rho.alias("rho"))
+    return _name_pairs(found, {pair: number for number, pair in enumerate(pairs)})

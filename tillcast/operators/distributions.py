@@ -11,7 +11,7 @@ from tillcast.functions.numeric import finite, square, varies
 from tillcast.operators.columns import Keys, drop_incomplete
 from tillcast.operators.lookup import attach_group_stats
 from tillcast.operators.quantiles import quantile, summarize
-from tillcast.sources.workspace import materialize
+from tillcast.workspace import materialize
 
 GRID_POINTS = 200
 
@@ -45,14 +45,18 @@ def grouped_histogram(frame: DataFrame, keys: Keys, group: str, value: str) -> D
     extent = [F.sum("weight").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")]
     bins = materialize(summarize(rows, keys, value, *extent, _bin_count().alias("n_bins")))
     n_bins, low, span = F.col("n_bins"), F.col("low"), F.col("high") - F.col("low")
-    exact_bin = F.call_function("div", (F.col(value) - low) * n_bins, span)
+    # Decimal division is slow, so floating point finds the nearest edge and decimals tell on which side of it.
+    offset = F.col(value) - low
+    nearest_edge = F.rint(offset.cast("double") * n_bins / span.cast("double")).cast("bigint")
+    exact_bin = F.col("edge_no") - (offset * n_bins < span * F.col("edge_no")).cast("int")
 
     def edge(number: Column) -> Column:
         return (low * n_bins + span * number).cast("double") / n_bins
 
     return (
         attach_group_stats(rows, bins, keys, "n")
-        .withColumn("bin_no", F.when(n_bins > 1, F.least(exact_bin, n_bins - 1)).otherwise(0))
+        .withColumn("edge_no", F.when(n_bins > 1, nearest_edge).otherwise(0))
+        .withColumn("bin_no", F.least(exact_bin, n_bins - 1))
         .groupBy(*keys, group, "bin_no", "n_bins", "low", "high")
         .agg(F.count("*").alias("n_lines"))
         .withColumns({"bin_low": edge(F.col("bin_no")), "bin_high": edge(F.col("bin_no") + 1)})
@@ -134,14 +138,12 @@ def pairwise_bins(frame: DataFrame, group: str, columns: Sequence[str], n_bins:
     rows = drop_incomplete(frame, [group]).select(group, *(finite(name).alias(name) for name in columns))
     extremes = rows.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in columns)).first()
     bins = [_equal_bin(F.col(name), *extremes[name], n_bins).alias(name) for name in columns]
-    pairs = [
-        F.struct(F.lit(x).alias("column_x"), F.lit(y).alias("column_y"), F.col(x).alias("bin_x"), F.col(y).alias("bin_y"))
-        for x, y in combinations(columns, 2)
-    ]
+    pairs = [part for x, y in combinations(columns, 2) for part in (F.lit(x), F.lit(y), x, y)]
+    stacked = F.stack(F.lit(math.comb(len(columns), 2)), *pairs).alias("column_x", "column_y", "bin_x", "bin_y")
     return (
         rows.groupBy(group, *bins)
         .count()
-        .select(group, "count", F.inline(F.array(*pairs)))
+        .select(group, "count", stacked)
         .dropna()
         .groupBy("column_x", "column_y", group, "bin_x", "bin_y")
         .agg(F.sum("count").alias("n_lines"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_end
 from tillcast.functions.numeric import finite, square
-from tillcast.functions.scores import SCORE_NAMES, error_scores, mae, residual
+from tillcast.functions.scores import SCORE_NAMES, error_scores, mae
 from tillcast.functions.tails import chi_squared_tail
 from tillcast.operators.columns import Keys, melt
 from tillcast.operators.folds import TEST, TRAIN
@@ -96,15 +96,14 @@ def baseline_predictions(folds: DataFrame, keys: Keys) -> DataFrame:
     return melt(tests, [*keys, "fold", "month_end", "n_train", "n_test", "actual"], rules, "rule_name", "predicted")
 
 
-def residual_checks(scored: DataFrame, keys: Keys, order: Keys, min_range: float = 1e-6) -> DataFrame:
-    """Per series: the lag-1 Ljung-Box test, skewness, kurtosis and the Jarque-Bera test of its residuals.
+def residual_checks(residuals: DataFrame, keys: Keys, order: Keys, min_range: float = 1e-6) -> DataFrame:
+    """Per series: the lag-1 Ljung-Box test, skewness, kurtosis and the Jarque-Bera test of its ``residual``.
 
     Series with under three residuals, or with residuals ranging over no more than ``min_range``, have no row.
     """
     centred = F.col("centred")
     moments = (
-        scored.withColumn("residual", residual())
-        .withColumn("centred", F.col("residual") - F.avg("residual").over(Window.partitionBy(*keys)))
+        residuals.withColumn("centred", F.col("residual") - F.avg("residual").over(Window.partitionBy(*keys)))
         .withColumn("previous", F.lag(centred).over(Window.partitionBy(*keys).orderBy(*order)))
         .groupBy(*keys)
         .agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import cyclic_encode, shift_month
+from tillcast.functions.dates import cyclic_encode, months_apart, shift_month
 from tillcast.functions.numeric import sum_or_zero
 from tillcast.operators.columns import Keys, as_doubles
 from tillcast.operators.monthly import in_month_order, monthly_totals, with_order_month
@@ -89,8 +89,28 @@ def step_ahead(value: Column) -> dict[str, Column]:
     return {"month_end": month, "month_sin": month_sin, "month_cos": month_cos, **lags, "trend": F.col("trend") + 1}
 
 
-def coming_month_features(series: DataFrame, keys: Keys) -> DataFrame:
-    """One row per gap-free series with the history features of the month after its last."""
-    is_last = F.lead("month_end").over(in_month_order(keys)).isNull()
-    latest = with_history(series, keys).withColumn("is_last", is_last).where("is_last")
-    return latest.withColumns(step_ahead(F.col("sales"))).select(*keys, "month_end", *HISTORY_FEATURES)
+def coming_month_features(totals: DataFrame, keys: Keys) -> DataFrame:
+    """One row per series with the history features of the month after its last; empty months count as 0.
+
+    ``basis`` maps the months that the row depends on, the first and the last six, to their exact sales. Totals
+    of those months and of any new sales give the next version of the row.
+    """
+    first, month, basis = F.col("first_month"), F.col("month_end"), F.col("basis")
+
+    def sales_before(lag: int) -> Column:
+        earlier = shift_month(month, -lag)
+        return F.when(earlier >= first, F.coalesce(basis[earlier].cast("double"), F.lit(0.0)))
+
+    series = totals.groupBy(*keys).agg(
+        F.min("month_end").alias("first_month"),
+        shift_month(F.max("month_end"), 1).alias("month_end"),
+        F.map_from_entries(F.collect_list(F.struct("month_end", "sales"))).alias("basis"),
+    )
+    return series.select(
+        *keys,
+        month,
+        *cyclic_encode(month),
+        *(sales_before(lag).alias(name) for lag, name in enumerate(LAG_FEATURES, 1)),
+        months_apart(month, first).cast("bigint").alias("trend"),
+        F.map_filter(basis, lambda own, _: (own == first) | (months_apart(month, own) <= N_LAGS)).alias("basis"),
+    )

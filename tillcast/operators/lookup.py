@@ -1,4 +1,4 @@
-"""Joining per-group statistics back to the rows of groups that may be huge, very many, or both."""
+"""Joins whose smaller side is broadcast only after it has been measured."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +10,32 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 24
 
 
+def _measure(frame: DataFrame) -> tuple[int, int]:
+    """Upper bounds on the bytes of all rows and of the widest row, for columns of text and single numbers."""
+    text_bytes = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
+    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_FIELD * len(frame.columns)))
+    total_bytes, widest_row = frame.agg(F.sum(row_bytes), F.max(row_bytes)).first()
+    return total_bytes or 0, widest_row or 0
+
+
+def broadcast_if_small(frame: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a materialized frame for broadcast if it fits ``broadcast_bytes``; a larger one takes a shuffle join."""
+    total_bytes, _ = _measure(frame)
+    return F.broadcast(frame) if total_bytes <= broadcast_bytes else frame
+
+
 def attach_group_stats(
     rows: DataFrame, stats: DataFrame, keys: Keys, size: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Inner-join ``stats``, a materialized frame with one row per group, to ``rows`` without skew.
+    """Inner-join ``stats``, a materialized frame with one row per group, to groups that are huge, many, or both.
 
-    ``stats`` is measured first and broadcast if it fits ``broadcast_bytes``. Otherwise only the largest
-    groups by the column ``size`` are broadcast, as many as fit, and the others take a shuffle join. With k
-    groups broadcast, no shuffled group holds more than 1/k of the rows.
+    ``stats`` is broadcast if it fits ``broadcast_bytes``. Otherwise only the largest groups by the column
+    ``size`` are broadcast, as many as fit, and the others take a shuffle join. With k groups broadcast, no
+    shuffled group holds more than 1/k of the rows.
     """
-    text_bytes = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in stats.dtypes if kind == "string"]
-    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_FIELD * len(stats.columns)))
-    total_bytes, widest_row = stats.agg(F.sum(row_bytes), F.max(row_bytes)).first()
+    total_bytes, widest_row = _measure(stats)
     on = list(keys)
-    if (total_bytes or 0) <= broadcast_bytes:
+    if total_bytes <= broadcast_bytes:
         return rows.join(F.broadcast(stats), on)
     largest = stats.orderBy(F.desc(size), *keys).limit(max(1, broadcast_bytes // widest_row))
     other_rows = rows.join(F.broadcast(largest.select(*keys)), on, "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.columns import Keys
-from tillcast.sources.workspace import materialize
+from tillcast.workspace import materialize
 
 SLICE = "_slice"
 

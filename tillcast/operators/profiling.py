@@ -1,14 +1,13 @@
 """Shape, missing values, summaries and frequencies of a table."""
 
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillcast.functions.numeric import finite, square, sum_or_zero, varies
-from tillcast.operators.columns import Keys, drop_incomplete, melt, present_values, with_all_labels
+from tillcast.functions.numeric import square, sum_or_zero, varies
+from tillcast.operators.columns import Keys, drop_incomplete, melt, melt_numbers, present_values, with_all_labels
 from tillcast.operators.ordering import head_rows
 from tillcast.operators.quantiles import counts_with_summary, quantile, summarize
 
@@ -34,7 +33,7 @@ def missing_values(frame: DataFrame) -> DataFrame:
 
 
 def describe(frame: DataFrame, keys: Keys, value: str) -> DataFrame:
-    """Count ``n``, mean, sample standard deviation, extremes and exact quartiles of each group with values."""
+    """Count ``n``, mean, sample standard deviation, extremes and exact quartiles of each group's values."""
     n = F.sum("weight")
     squares = F.sum(F.col("weight") * square(F.col("value") - F.col("mean")))
     return summarize(
@@ -50,12 +49,6 @@ def describe(frame: DataFrame, keys: Keys, value: str) -> DataFrame:
     )
 
 
-def melt_numbers(frame: DataFrame, keys: Keys, columns: Sequence[str]) -> DataFrame:
-    """The finite values of numeric columns as rows of (keys, ``column_name``, ``value``)."""
-    values = {name: finite(name) for name in columns}
-    return melt(drop_incomplete(frame, keys), keys, values, "column_name", "value").where("value IS NOT NULL")
-
-
 def table_profile(frame: DataFrame) -> DataFrame:
     """One row per column: missing values for all, and a summary of the finite values for the numeric ones."""
     numeric = [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
@@ -104,7 +97,8 @@ def column_cardinalities(frame: DataFrame) -> DataFrame:
     summary = counts.groupBy("column_name").agg(
         F.sum("count").alias("n_values"), F.count("*").alias("n_distinct"), F.max("count").alias("top_count")
     )
-    return with_all_labels(summary, "column_name", frame.columns, summary.columns[1:]).withColumns(
+    every_column = [{"column_name": name} for name in frame.columns]
+    return with_all_labels(summary, every_column, summary.columns[1:]).withColumns(
         {"distinct_share": F.try_divide("n_distinct", "n_values"), "is_constant": F.col("n_distinct") <= 1}
     )
 

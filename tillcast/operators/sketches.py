@@ -2,46 +2,72 @@
 
 import math
 from collections.abc import Sequence
+from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillcast.operators.columns import Keys, drop_incomplete, melt, present_values, with_all_labels
-from tillcast.operators.profiling import QUARTILES, melt_numbers
+from tillcast.functions.numeric import finite, sum_or_zero
+from tillcast.operators.columns import Keys, drop_incomplete, present_values
+from tillcast.operators.profiling import QUARTILES
+from tillcast.workspace import materialize
+
+MERGE_GROUPS = 1024
+
+# A theta sketch of 2 ** 14 hashes is exact up to that many values, and has a standard error of 0.8% beyond.
+THETA_SIZE = 14
+
+
+def _in_merge_groups(frame: DataFrame) -> GroupedData:
+    """Group whole input partitions, so that no single task has to merge the sketches of all of them."""
+    return frame.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_merge_group")
 
 
 def approx_quartiles(frame: DataFrame, keys: Keys, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
     """Per group and column: exact count and extremes, and quartiles within ``rank_error`` * n ranks."""
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), math.ceil(1 / rank_error))
-    return (
-        melt_numbers(frame, keys, columns)
-        .groupBy(*keys, "column_name")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("min_value"),
-            *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
-            F.max("value").alias("max_value"),
+
+    def summary(name: str) -> Column:
+        quartiles = F.percentile_approx(name, list(QUARTILES.values()), math.ceil(1 / rank_error))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("n"),
+            F.min(name).alias("min_value"),
+            *(quartiles[index].alias(label) for index, label in enumerate(QUARTILES)),
+            F.max(name).alias("max_value"),
         )
-    )
+
+    values = drop_incomplete(frame, keys).select(*keys, *(finite(name).alias(name) for name in columns))
+    summaries = values.groupBy(*keys).agg(F.array(*map(summary, columns)).alias("summaries"))
+    return summaries.select(*keys, F.inline("summaries")).where(F.col("n") > 0)
 
 
-def approx_cardinalities(frame: DataFrame, relative_error: float = 0.012) -> DataFrame:
+def _constant_columns(frame: DataFrame, suspects: Sequence[str]) -> list[str]:
+    """Those of the suspects that have at most one different value."""
+    tests = [F.min(name).eqNullSafe(F.max(name)) for name in suspects]
+    return list(compress(suspects, frame.agg(*tests).first())) if suspects else []
+
+
+def approx_cardinalities(frame: DataFrame) -> DataFrame:
     """Per column: the exact number of values, an estimate of the different ones, and an exact constant test.
 
-    The estimate is HyperLogLog++ with standard deviation ``relative_error``; repeating or reordering rows
-    cannot change it.
+    The estimate rests on the column's smallest hashes, so repeating or reordering rows cannot change it. Only
+    columns with a single hash, which take next to no space, are read again to compare their values.
     """
-    columns = present_values(frame)
-    hashes = {name: F.when(value.isNotNull(), F.xxhash64(value)) for name, value in columns.items()}
-    estimates = (
-        melt(frame, [], hashes, "column_name", "hash")
-        .groupBy("column_name")
-        .agg(F.count("hash").alias("n_values"), F.approx_count_distinct("hash", relative_error).alias("approx_distinct"))
-    )
-    constant = F.array(*(F.min(value).eqNullSafe(F.max(value)) for value in columns.values()))
-    tests = frame.agg(F.map_from_arrays(F.lit(list(columns)), constant).alias("tests"))
-    exact = tests.select(F.explode("tests").alias("column_name", "is_constant"))
-    return with_all_labels(estimates, "column_name", columns, ["n_values", "approx_distinct"]).join(exact, "column_name")
+
+    def sketched(name: str) -> Column:
+        sketch = F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), THETA_SIZE)
+        return F.struct(F.count(name).alias("n"), sketch.alias("sketch")).alias(name)
+
+    def merged(name: str) -> Column:
+        estimate = F.theta_sketch_estimate(F.theta_union_agg(F.col(name)["sketch"], THETA_SIZE))
+        return F.struct(F.lit(name), sum_or_zero(F.col(name)["n"]), estimate)
+
+    values = frame.withColumns(present_values(frame))
+    sketches = _in_merge_groups(values).agg(*map(sketched, frame.columns))
+    per_column = F.inline("summaries").alias("column_name", "n_values", "approx_distinct")
+    estimates = materialize(sketches.agg(F.array(*map(merged, frame.columns)).alias("summaries")).select(per_column))
+    suspects = [row.column_name for row in estimates.where(F.col("approx_distinct") <= 1).collect()]
+    return estimates.withColumn("is_constant", F.col("column_name").isin(_constant_columns(values, suspects)))
 
 
 def frequent_values(frame: DataFrame, column: str, share: float, error: float) -> DataFrame:
@@ -50,12 +76,14 @@ def frequent_values(frame: DataFrame, column: str, share: float, error: float) -
     No value on fewer than ``share - error`` of the rows is reported. The sketch errs by at most 3.5 / tracked
     items, and is sized to use half of the allowed error on each side of the cut-off.
     """
-    cut_off = share - error / 2
-    most_reported, tracked = math.ceil(1 / (share - error)), math.ceil(7 / error)
-    top = F.call_function("approx_top_k", F.col(column), F.lit(most_reported), F.lit(tracked))
-    return (
-        drop_incomplete(frame, [column])
-        .agg(top.alias("top"), F.count("*").alias("n_total"))
-        .select(F.inline("top").alias(column, "approx_lines"), "n_total")
-        .where(F.col("approx_lines") >= cut_off * F.col("n_total"))
+    most_reported, tracked = F.lit(math.ceil(1 / (share - error))), F.lit(math.ceil(7 / error))
+    sketches = _in_merge_groups(drop_incomplete(frame, [column])).agg(
+        F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"), F.count("*").alias("n")
+    )
+    # Spark cannot combine no sketches at all, which an ungrouped aggregate asks of every empty partition.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("n").alias("n_total")
     )
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
+    found = merged.select(F.inline(top).alias(column, "approx_lines"), "n_total")
+    return found.where(F.col("approx_lines") >= (share - error / 2) * F.col("n_total"))

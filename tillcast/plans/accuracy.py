@@ -14,7 +14,7 @@ from tillcast.operators.folds import expanding_folds
 from tillcast.plans.inputs import feature_table, order_totals
 from tillcast.sources.stage_files import read_metrics_json, write_metrics_json
 from tillcast.sources.tables import AREA, read_table
-from tillcast.sources.workspace import job_folder
+from tillcast.workspace import job_folder
 
 AREA_MODEL = (*AREA, "model_name")
 
@@ -80,7 +80,8 @@ def company_rollup_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_residual_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leftover autocorrelation, skew and normality of the residuals of every area and model."""
-    return evaluation.residual_checks(_scored_log(spark, data_dir), AREA_MODEL, ["month_end", "fold"])
+    residuals = _scored_log(spark, data_dir).withColumn("residual", residual())
+    return evaluation.residual_checks(residuals, AREA_MODEL, ["month_end", "fold"])
 
 
 def naive_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,24 +13,26 @@ from tillcast.functions.scores import mae, rmse
 from tillcast.models.early_stopping import StoppingRule, early_stopped_backtest
 from tillcast.models.pooled import (
     POOLED_SETTINGS,
+    feature_medians,
     fit_pooled,
     masking_importance,
     pooled_backtest,
     predict,
     recursive_forecast,
 )
+from tillcast.models.settings import BoostingSettings
 from tillcast.operators.evaluation import fold_metrics, last_fold_metrics, mean_fold_metrics
 from tillcast.operators.features import HISTORY_FEATURES, N_LAGS, coming_month_features, has_all_lags, with_history
 from tillcast.operators.folds import calendar_folds, holdout_fold
 from tillcast.operators.monthly import resample_monthly
 from tillcast.operators.quantiles import quantile, summarize
 from tillcast.plans.inputs import feature_table, order_totals
-from tillcast.session import concurrently
+from tillcast.session import concurrently, together
 from tillcast.sources.model_store import load_model, save_model
-from tillcast.sources.settings import BoostingSettings, load_all_settings
+from tillcast.sources.settings import load_all_settings
 from tillcast.sources.stage_files import write_metrics_json
 from tillcast.sources.tables import AREA, COMPANY
-from tillcast.sources.workspace import job_folder, materialize, save_report, save_table
+from tillcast.workspace import job_folder, materialize, save_report, save_table
 
 HELD_OUT_MONTHS = 6
 
@@ -167,7 +169,8 @@ def boosted_feature_importance(
     if not folds:
         return spark.createDataFrame([], _IMPORTANCE_SCHEMA)
     training, tests = table.where(folds[-1].is_train), table.where(folds[-1].is_test)
-    return masking_importance(fit_pooled(training, AREA, settings), training, tests)
+    model, medians = together(spark, lambda: fit_pooled(training, AREA, settings), lambda: feature_medians(training))
+    return masking_importance(model, tests, medians)
 
 
 def recursive_area_forecast(
@@ -184,5 +187,5 @@ def recursive_area_forecast(
     training = materialize(with_history(series, AREA).where(has_all_lags()))
     if training.isEmpty():
         return spark.createDataFrame([], _FORECAST_SCHEMA)
-    coming = coming_month_features(series, AREA).where(F.col("trend") > N_LAGS)
+    coming = coming_month_features(series, AREA).drop("basis").where(F.col("trend") > N_LAGS)
     return recursive_forecast(fit_pooled(training, AREA, settings, HISTORY_FEATURES), coming, AREA, steps)

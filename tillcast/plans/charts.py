@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import distributions
-from tillcast.operators.columns import melt_factors
-from tillcast.operators.profiling import even_sample, melt_numbers
+from tillcast.operators.columns import melt_factors, melt_numbers
+from tillcast.operators.profiling import even_sample
 from tillcast.sources.tables import NUMERIC_COLUMNS, read_order_lines
 
 # The columns by which the line amounts are split.

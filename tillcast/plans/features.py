@@ -1,6 +1,6 @@
 """Feature tables and regular series made from order lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.csv_text import fits_latin1
@@ -25,7 +25,18 @@ from tillcast.operators.profiling import value_counts
 from tillcast.plans.inputs import feature_table, order_totals
 from tillcast.sources.stage_files import read_features_csv, write_features_csv
 from tillcast.sources.tables import AREA, COMPANY, PRODUCT, STATE, read_order_lines
-from tillcast.sources.workspace import job_folder, materialize, save_report, save_table
+from tillcast.workspace import job_folder, materialize, save_report, save_table
+
+
+def _count_lines(lines: DataFrame, lacks_value: Column, **conditions: str) -> DataFrame:
+    """One row with ``n_lines`` and the lines that meet each condition on ``lacks_value`` and ``lacks_date``.
+
+    Lines are first counted per date text, so each text is parsed once.
+    """
+    texts = lines.groupBy("order_date", lacks_value.alias("lacks_value")).count()
+    counts = [sum_or_zero(F.when(F.expr(test), F.col("count"))).alias(name) for name, test in conditions.items()]
+    checked = texts.withColumn("lacks_date", parse_date("order_date").isNull())
+    return checked.agg(sum_or_zero("count").alias("n_lines"), *counts)
 
 
 def company_monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +51,7 @@ def area_monthly_features(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = job_folder(spark, "area_features", output_dir)
     lines = read_order_lines(spark, data_dir, *AREA, *SOURCE_COLUMNS)
-    unused = lines.agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(F.isnull("postal_code")).alias("n_without_area"),
-        F.count_if(parse_date("order_date").isNull()).alias("n_without_valid_date"),
-    )
+    unused = _count_lines(lines, F.isnull(*AREA), n_without_area="lacks_value", n_without_valid_date="lacks_date")
     save_report(unused, f"{folder}/unused_lines")
     return save_table(monthly_features(lines, AREA), f"{folder}/features")
 
@@ -76,14 +83,13 @@ def line_calendar_features(spark: SparkSession, data_dir: str, output_dir: str |
     """
     required = ["state", "sub_category", "sales", "quantity"]
     lines = read_order_lines(spark, data_dir, "row_id", "order_date", *required)
-    dated = lines.withColumn("order_date", parse_date("order_date"))
     has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in required))
-    dropped = dated.agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(F.isnull("order_date")).alias("n_dropped_for_date"),
-        F.count_if(F.isnotnull("order_date") & has_null).alias("n_dropped_for_nulls"),
+    dropped = _count_lines(
+        lines, has_null, n_dropped_for_date="lacks_date", n_dropped_for_nulls="lacks_value AND NOT lacks_date"
     )
     save_report(dropped, f"{job_folder(spark, 'calendar_features', output_dir)}/dropped_lines")
+    # The filter cannot move past a generator, so each date is parsed once.
+    dated = lines.withColumn("order_date", F.explode(F.array(parse_date("order_date"))))
     complete = with_order_month(drop_incomplete(dated, ["order_date", *required]))
     return complete.select("*", *calendar_parts("order_date"), *cyclic_encode("order_date"))
 

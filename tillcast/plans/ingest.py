@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.sources.exports import load_exports, validation_report
 from tillcast.sources.tables import read_table
-from tillcast.sources.workspace import job_folder, save_table
+from tillcast.workspace import job_folder, save_table
 
 
 def ingest_order_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw exports into a typed order-line table, setting bad files and records aside.
 
-    Every record is either accepted or quarantined with its file, line and reason. Repeated records and resent
-    files all stay. Running again replaces the output.
+    Under ``records``, every record is either accepted or quarantined with its file, line and reason, and the
+    files that lack a column are listed. Repeated records and resent files all stay. A rerun replaces the output.
     """
-    return load_exports(read_table(spark, data_dir, "export_files"), job_folder(spark, "ingest", output_dir))
+    path = f"{job_folder(spark, 'ingest', output_dir)}/records"
+    return load_exports(read_table(spark, data_dir, "export_files"), path)
 
 
 def validate_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

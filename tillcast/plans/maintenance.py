@@ -17,7 +17,7 @@ from tillcast.sources.arrivals import N_BATCHES, in_arrival_order
 from tillcast.sources.forecast_store import ForecastStore
 from tillcast.sources.line_store import LineStore
 from tillcast.sources.tables import AREA, read_order_lines, read_table
-from tillcast.sources.workspace import job_folder
+from tillcast.workspace import job_folder
 
 
 def _change_batches(spark: SparkSession, data_dir: str, n_batches: int) -> dict[str, DataFrame]:

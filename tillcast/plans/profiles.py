@@ -22,9 +22,7 @@ def screen_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_sales_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of every area's line amounts; null for an area without amounts."""
-    lines = read_order_lines(spark, data_dir, *AREA, "sales")
-    areas = lines.select(*AREA).dropna().distinct()
-    return areas.join(profiling.describe(lines, AREA, "sales"), list(AREA), "left").fillna(0, ["n"])
+    return profiling.describe(read_order_lines(spark, data_dir, *AREA, "sales"), AREA, "sales")
 
 
 def sales_skew_and_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +35,8 @@ def first_order_lines(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
     """The first ``n`` dated order lines of every area, by date and then by id."""
     shown = ["row_id", "order_date", "sub_category", "sales", "quantity"]
     lines = read_order_lines(spark, data_dir, *AREA, *shown).withColumn("order_date", parse_date("order_date"))
-    first = head_rows(drop_incomplete(lines, [*AREA, "order_date"]), AREA, ["order_date", "row_id"], n)
-    return first.select(*AREA, "seq_no", *shown)
+    first = head_rows(drop_incomplete(lines, AREA), AREA, [F.asc_nulls_last("order_date"), "row_id"], n)
+    return drop_incomplete(first, ["order_date"]).select(*AREA, "seq_no", *shown)
 
 
 def sales_in_date_order(spark: SparkSession, data_dir: str) -> DataFrame:

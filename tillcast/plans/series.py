@@ -21,7 +21,7 @@ from tillcast.operators.monthly import (
 from tillcast.operators.ordering import tail_rows
 from tillcast.plans.inputs import STUDIED_CATEGORIES, order_totals, store_series, studied_series
 from tillcast.sources.tables import AREA, COMPANY, PRODUCT, STORE, read_order_lines
-from tillcast.sources.workspace import job_folder, materialize, save_report
+from tillcast.workspace import job_folder, materialize, save_report
 
 MAX_BAND_LAG = 40
 

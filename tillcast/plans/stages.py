@@ -7,16 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.scores import SCORE_NAMES
 from tillcast.models.series_boosting import boosted_backtest
+from tillcast.models.settings import BoostingSettings
 from tillcast.operators.evaluation import fold_metrics, with_training_median
 from tillcast.operators.features import SOURCE_COLUMNS, monthly_features
 from tillcast.operators.folds import N_FOLDS, TEST, TRAIN, expanding_folds
 from tillcast.plans.inputs import feature_table
 from tillcast.sources.exports import load_exports
-from tillcast.sources.settings import BoostingSettings, load_settings
+from tillcast.sources.settings import load_settings
 from tillcast.sources.stage_files import read_features_csv, read_metrics_json, write_features_csv, write_metrics_json
 from tillcast.sources.tables import COMPANY, read_order_lines, read_table
-from tillcast.sources.workspace import is_finished, job_folder, materialize, save_table
+from tillcast.workspace import finished_in_order, job_folder, materialize, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -37,9 +39,9 @@ class Run:
         logger.info("The run's outputs are in %s.", run.folder)
         return run
 
-    def has(self, output: str) -> bool:
-        """Whether ``features``, ``predictions`` or ``scores`` has been written to its end."""
-        return is_finished(self.spark, f"{self.folder}/{output}")
+    def has(self, *outputs: str) -> bool:
+        """Whether these outputs were written to their end, in this order. A rerun that stopped leaves stale ones."""
+        return finished_in_order(self.spark, *(f"{self.folder}/{output}" for output in outputs))
 
     def features(self) -> DataFrame:
         """The saved monthly features."""
@@ -63,7 +65,8 @@ class Run:
 
     def preprocess(self, data_dir: str) -> None:
         """The first stage: validate the raw exports and save the features of the accepted records."""
-        self.save_features(load_exports(read_table(self.spark, data_dir, "export_files"), self.folder))
+        files = read_table(self.spark, data_dir, "export_files")
+        self.save_features(load_exports(files, f"{self.folder}/records", SOURCE_COLUMNS))
 
     def model(self, data_dir: str) -> None:
         """The second stage: backtest on the saved features, then save the chart data and lastly the scores."""
@@ -75,10 +78,9 @@ class Run:
 
     def resume(self, data_dir: str, stop_after_features: bool = False) -> None:
         """Run the stages that have not finished, leaving the others' outputs as they are."""
-        is_fresh = not self.has("features")
-        if is_fresh:
+        if not self.has("features"):
             self.preprocess(data_dir)
-        if not stop_after_features and (is_fresh or not (self.has("predictions") and self.has("scores"))):
+        if not stop_after_features and not self.has("features", "predictions", "scores"):
             self.model(data_dir)
 
 
@@ -120,8 +122,9 @@ def run_all_stages(
     run = Run.named(spark, output_dir, run_id)
     run.preprocess(data_dir)
     run.model(data_dir)
-    scores = run.scores().withColumn("fold", F.lit(N_FOLDS))
-    return _fold_overview(run.last_fold()).join(scores, "fold").drop("fold")
+    saved = run.scores().first() or dict.fromkeys(SCORE_NAMES)
+    scores = {name: F.lit(saved[name]).cast("double") for name in SCORE_NAMES}
+    return _fold_overview(run.last_fold()).drop("fold").withColumns(scores)
 
 
 def resume_run_from_checkpoint(

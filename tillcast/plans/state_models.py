@@ -5,17 +5,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.models.arima import sarimax_backtest, sarimax_forecaster
 from tillcast.models.per_series import predict_folds
+from tillcast.models.sarimax import sarimax_backtest, sarimax_forecaster
 from tillcast.models.series_boosting import boosted_backtest, boosted_forecaster
+from tillcast.models.settings import BoostingSettings
 from tillcast.operators import evaluation
 from tillcast.operators.features import MODEL_FEATURES
 from tillcast.operators.folds import expanding_folds
 from tillcast.plans.inputs import feature_table
-from tillcast.sources.settings import BoostingSettings
 from tillcast.sources.stage_files import write_metrics_json
 from tillcast.sources.tables import STATE
-from tillcast.sources.workspace import job_folder, materialize, save_report
+from tillcast.workspace import job_folder, materialize, save_report
 
 STATE_SETTINGS = BoostingSettings(n_estimators=60, learning_rate=0.1, max_depth=3)
 SQUARED_LOSS_SETTINGS = BoostingSettings(n_estimators=80, learning_rate=0.05)

@@ -8,7 +8,7 @@ from tillcast.models.trend import median_trend_fit
 from tillcast.operators.monthly import as_arrays
 from tillcast.plans.inputs import store_series
 from tillcast.sources.tables import STORE
-from tillcast.sources.workspace import job_folder, save_table
+from tillcast.workspace import job_folder, save_table
 
 MIN_TREND_MONTHS = 24
 
@@ -48,11 +48,36 @@ def store_arima_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return arima.arima_summary(arima.auto_arima(_store_arrays(spark, data_dir)), STORE)
 
 
+def store_arima_term_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which terms of every store's chosen seasonal ARIMA differ from 0: standard errors, z tests and intervals."""
+    return arima.term_tests(arima.auto_arima(_store_arrays(spark, data_dir)), STORE)
+
+
+def store_arima_error_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the errors of every store's chosen seasonal ARIMA are uncorrelated, normal and of steady spread.
+
+    The forecast intervals assume all three, so small p-values mark the stores whose intervals deserve doubt.
+    """
+    return arima.error_checks(arima.auto_arima(_store_arrays(spark, data_dir)), STORE)
+
+
 def store_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last twelve months of every store with four years of history from the months before them."""
     return arima.holdout_forecast(_store_arrays(spark, data_dir), STORE)
 
 
+def store_sales_outlook(
+    spark: SparkSession, data_dir: str, steps: int = 12, models_dir: str | None = None
+) -> DataFrame:
+    """Forecast every store with three years of history ``steps`` months beyond its last, with 95% intervals.
+
+    ``models_dir`` is an output folder of ``store_auto_arima``; without it the models are fitted afresh.
+    """
+    if models_dir:
+        return arima.arima_forecast(spark.read.parquet(f"{models_dir}/models"), STORE, steps)
+    return arima.arima_forecast(arima.auto_arima(_store_arrays(spark, data_dir)), STORE, steps)
+
+
 def store_median_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an outlier-resistant trend and yearly cycle to every store with two years of history."""
     return median_trend_fit(_store_arrays(spark, data_dir).where(F.col("n_months") >= MIN_TREND_MONTHS), STORE)

@@ -9,15 +9,16 @@ N_BATCHES = 3
 def in_arrival_order(backlog: DataFrame, arrival: str, n_batches: int = N_BATCHES) -> dict[str, DataFrame]:
     """Cut a backlog into equal spans of its never-null ``arrival`` column, a timestamp or a serial number.
 
-    A batch's name includes a fingerprint of the backlog's first column and arrivals. The same backlog gives
-    the same names, so a batch applied before a stop is recognised, while another backlog gives new ones.
+    The spans are plain ranges, so a scan skips the parts of the files that lie outside them. A batch's name
+    includes a fingerprint of the backlog's first column and arrivals. The same backlog gives the same names,
+    so a batch applied before a stop is recognised, while another backlog gives new ones.
     """
-    is_time = dict(backlog.dtypes)[arrival].startswith("timestamp")
-    since_epoch = F.col(arrival) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    clock = (since_epoch.cast("bigint") if is_time else F.col(arrival)).cast("double")
     first, last, n_rows, checksum = backlog.agg(
-        F.min(clock), F.max(clock), F.count("*"), F.sum(F.hash(backlog.columns[0], arrival).cast("decimal(20,0)"))
+        F.min(arrival), F.max(arrival), F.count("*"), F.hex(F.bit_xor(F.xxhash64(backlog.columns[0], arrival)))
     ).first()
-    span = (last - first if n_rows else 0) or 1
-    number = F.least(F.floor((clock - first) / span * n_batches), F.lit(n_batches - 1))
-    return {f"{n_rows}_{abs(checksum or 0)}_part{index}": backlog.where(number == index) for index in range(n_batches)}
+    if not n_rows:
+        return {"empty": backlog}
+    starts = [first + (last - first) * number // n_batches for number in range(n_batches)]
+    has_begun = [F.col(arrival) >= F.lit(str(start)).cast(backlog.schema[arrival].dataType) for start in starts]
+    spans = enumerate(zip(has_begun, [*has_begun[1:], F.lit(False)]), 1)
+    return {f"{n_rows}_{checksum}_{number}of{n_batches}": backlog.where(own & ~later) for number, (own, later) in spans}

@@ -1,43 +1,18 @@
 """Raw order exports: Latin-1 CSV files whose columns are matched by header name."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import csv_text
 from tillcast.functions.dates import parse_date
 from tillcast.session import task_count
+from tillcast.sources.raw_files import ENCODING, HEADER_NAMES
 from tillcast.sources.tables import ORDER_LINE_COLUMNS
-from tillcast.sources.workspace import replacing, save_report
-
-ENCODING = "ISO-8859-1"
-
-# The header name of each order-line column in an export.
-HEADER_NAMES = {
-    "row_id": "Row ID",
-    "order_id": "Order ID",
-    "order_date": "Order Date",
-    "ship_date": "Ship Date",
-    "ship_mode": "Ship Mode",
-    "customer_id": "Customer ID",
-    "customer_name": "Customer Name",
-    "segment": "Segment",
-    "country": "Country",
-    "city": "City",
-    "state": "State",
-    "postal_code": "Postal Code",
-    "region": "Region",
-    "product_id": "Product ID",
-    "category": "Category",
-    "sub_category": "Sub-Category",
-    "product_name": "Product Name",
-    "sales": "Sales",
-    "quantity": "Quantity",
-    "discount": "Discount",
-    "profit": "Profit",
-}
+from tillcast.workspace import replacing
 
 # Why a record is set aside.
 INCOMPLETE_FILE = "incomplete_file"
@@ -47,60 +22,51 @@ BAD_NUMBER = "bad_number"
 BAD_DATE = "bad_order_date"
 MALFORMED = (BROKEN_QUOTE, WRONG_FIELD_COUNT, BAD_NUMBER)
 
+# Where a load puts a line. The first line of an incomplete file stands for that file.
+ACCEPTED, QUARANTINED, REJECTED_FILE = "accepted", "quarantined", "rejected_file"
+
 LINES_PER_BLOCK = 256
 
 _DATE_COLUMNS = ("order_date", "ship_date")
 _NUMBER_COLUMNS = tuple(name for name, data_type in ORDER_LINE_COLUMNS.items() if data_type != "string")
 
 
-def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files on disk as rows of the ``export_files`` table."""
-    return spark.read.load(path, format="binaryFile").select(
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
-        "content",
-    )
-
-
-def _with_header(files: DataFrame) -> DataFrame:
-    """Each file's decoded ``text``, the names in its first line as ``header``, and ``is_complete``."""
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Each file's decoded ``text``, and as ``layout`` what its first line says about the others."""
     first_line = F.regexp_extract("text", r"(?s)\A(.*?)(?:\r?\n|\z)", 1)
-    known_names = F.filter("header", lambda name: name.isin(*HEADER_NAMES.values()))
+    expected = F.lit(list(HEADER_NAMES.values()))
+    known = F.filter("header", lambda name: F.array_contains(expected, name))
+    layout = F.struct(
+        (F.sort_array(known) == F.sort_array(expected)).alias("is_complete"),
+        F.array_join(F.sort_array(F.array_except(expected, "header")), ",").alias("missing_columns"),
+        F.size("header").alias("n_fields"),
+        F.transform(expected, lambda name: F.array_position("header", name).cast("int") - 1).alias("places"),
+    )
     return (
         files.select("file_name", F.decode("content", ENCODING).alias("text"))
         .withColumn("header", F.transform(csv_text.split_fields(first_line), csv_text.unquote))
-        .withColumn("is_complete", F.sort_array(known_names) == F.lit(sorted(HEADER_NAMES.values())))
-    )
-
-
-def check_headers(files: DataFrame) -> DataFrame:
-    """Per file: ``is_complete`` (line 1 holds every expected name exactly once) and ``missing_columns``."""
-    missing = F.array_except(F.lit(sorted(HEADER_NAMES.values())), "header")
-    return _with_header(files).select(
-        "file_name", "is_complete", F.array_join(missing, ",").alias("missing_columns")
+        .select("file_name", "text", layout.alias("layout"))
     )
 
 
-def _record_lines(files: DataFrame) -> DataFrame:
-    """Every non-empty line after the header, with its number and its file's layout.
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    """Every file's first line and all non-empty lines after it, with ``line_no`` and the file's layout.
 
     Files are cut into blocks of lines that are dealt out to all tasks, so a huge export is parsed by the
     whole cluster. The layout travels once per block.
     """
     lines = F.col("lines")
-    places = [F.array_position("header", name).cast("int") - 1 for name in HEADER_NAMES.values()]
     block_starts = F.sequence(F.lit(1), F.size(lines), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(block_starts, lambda start: F.slice(lines, start, LINES_PER_BLOCK))
-    layout = ["file_name", "is_complete", "n_fields", "places"]
     line_no = F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("offset") + 1
     return (
-        _with_header(files)
-        .withColumns({"n_fields": F.size("header"), "places": F.array(*places), "lines": F.split("text", r"\r?\n")})
-        .select(*layout, F.posexplode(blocks).alias("block_no", "block"))
+        _with_layout(files)
+        .withColumn("lines", F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n"))
+        .select("file_name", "layout", F.posexplode(blocks).alias("block_no", "block"))
         .repartition(task_count(files.sparkSession), "file_name", "block_no")
-        .select(*layout, "block_no", F.posexplode("block").alias("offset", "line"))
-        .select(*layout, line_no.alias("line_no"), "line")
-        .where((F.col("line_no") > 1) & (F.col("line") != ""))
+        .select("file_name", "layout", "block_no", F.posexplode("block").alias("offset", "line"))
+        .select("file_name", "layout.*", line_no.alias("line_no"), "line")
+        .where((F.col("line_no") == 1) | (F.col("line") != ""))
     )
 
 
@@ -110,71 +76,75 @@ def _typed(name: str, text: Column) -> Column:
     return csv_text.parse_number(text, ORDER_LINE_COLUMNS[name]) if name in _NUMBER_COLUMNS else text
 
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """One row per record: ``file_name``, ``line_no``, the raw ``line``, the typed fields and ``reason``.
+def parse_lines(files: DataFrame, columns: Sequence[str] = tuple(ORDER_LINE_COLUMNS)) -> DataFrame:
+    """One row per header and per record, with the raw ``line``, the typed ``columns`` and a ``reason``.
 
-    ``reason`` is null for a record that can be loaded and otherwise says what is wrong with it.
+    ``reason`` is null for a record that can be loaded and otherwise says what is wrong with it. All fields are
+    checked, whichever are asked for. ``is_complete`` and ``missing_columns`` describe the line's file.
     """
-    line = F.col("line")
-    in_table_order = F.transform("places", lambda place: csv_text.field_value(F.get("fields", place)))
-    texts = {name: F.col("texts")[index] for index, name in enumerate(ORDER_LINE_COLUMNS)}
+    line, fields = F.col("line"), F.col("fields")
+    needed = {*columns, *_NUMBER_COLUMNS, "order_date"}
+    places = {name: F.col("places")[index] for index, name in enumerate(HEADER_NAMES) if name in needed}
+    texts = {name: F.col("texts")[index] for index, name in enumerate(places)}
+    values = F.transform(F.array(*places.values()), lambda place: csv_text.field_value(F.get(fields, place)))
     line_fault = (
         F.when(~F.col("is_complete"), INCOMPLETE_FILE)
-        .when(~csv_text.quotes_close(line), BROKEN_QUOTE)
-        .when(F.size("fields") != F.col("n_fields"), WRONG_FIELD_COUNT)
+        .when(~csv_text.quotes_close(line, fields), BROKEN_QUOTE)
+        .when(F.size(fields) != F.col("n_fields"), WRONG_FIELD_COUNT)
     )
     bad_number = reduce(or_, (texts[name].isNotNull() & F.isnull(name) for name in _NUMBER_COLUMNS))
     value_fault = F.when(bad_number, BAD_NUMBER).when(F.isnull("order_date"), BAD_DATE)
-    # A filter on the reason cannot pass the one-row generator, so each line is split only once.
-    split_line = F.inline(F.array(F.struct(in_table_order.alias("texts"), line_fault.alias("reason"))))
-    origin = ["file_name", "line_no", "line"]
     return (
-        _record_lines(files)
+        _numbered_lines(files)
         .withColumn("fields", csv_text.split_fields(line))
-        .select(*origin, split_line)
+        .withColumns({"texts": values, "reason": line_fault})
         .withColumns({name: _typed(name, text) for name, text in texts.items()})
-        .select(*origin, *ORDER_LINE_COLUMNS, F.coalesce("reason", value_fault).alias("reason"))
+        .withColumn("reason", F.coalesce("reason", value_fault))
+        .select("file_name", "is_complete", "missing_columns", "line_no", "line", *columns, "reason")
     )
 
 
-def load_records(files: DataFrame, path: str) -> DataFrame:
-    """Write every record to ``outcome=accepted`` or ``outcome=quarantined`` under ``path``; return the former.
+def sort_out(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The lines that a load keeps, each with its ``outcome``. Only those set aside keep their raw text."""
+    is_header, is_faulty = F.col("line_no") == 1, F.col("reason").isNotNull()
+    outcome = F.when(is_header, REJECTED_FILE).when(is_faulty, QUARANTINED).otherwise(ACCEPTED)
+    return (
+        parse_lines(files, columns)
+        .where(~(is_header & F.col("is_complete")))
+        .withColumns({"line": F.when(is_faulty, F.col("line")), "outcome": outcome})
+        .drop("is_complete")
+    )
+
 
-    One partitioned write serves both, so the files are parsed once and the two sides always belong together.
-    Quarantined records keep their raw line.
+def save_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Write the lines of ``sort_out`` to a folder per outcome under ``path``, and return the accepted ones.
+
+    One write serves all outcomes, so the files are parsed once and no record can end up in two or in none.
     """
-    rejected = F.col("reason").isNotNull()
-    records = parse_records(files).withColumns(
-        {"line": F.when(rejected, F.col("line")), "outcome": F.when(rejected, "quarantined").otherwise("accepted")}
-    )
-    replacing(records).partitionBy("outcome").option("partitionOverwriteMode", "static").parquet(path)
-    stored = files.sparkSession.read.schema(records.schema).parquet(path)
-    return stored.where(F.col("outcome") == "accepted").select("file_name", "line_no", *ORDER_LINE_COLUMNS)
+    replacing(lines).partitionBy("outcome").option("partitionOverwriteMode", "static").parquet(path)
+    stored = lines.sparkSession.read.schema(lines.schema).parquet(path)
+    return stored.where(F.col("outcome") == ACCEPTED).drop("missing_columns", "line", "reason", "outcome")
 
 
-def load_exports(files: DataFrame, folder: str) -> DataFrame:
-    """Write ``records`` (accepted and quarantined) and the report ``rejected_files``; return the accepted lines."""
-    save_report(check_headers(files).where("NOT is_complete"), f"{folder}/rejected_files")
-    return load_records(files, f"{folder}/records")
+def load_exports(files: DataFrame, path: str, columns: Sequence[str] = tuple(ORDER_LINE_COLUMNS)) -> DataFrame:
+    """Store accepted records, quarantined records and rejected files under ``path``; return the accepted ones."""
+    return save_lines(sort_out(files, columns), path)
 
 
 def validation_report(files: DataFrame) -> DataFrame:
     """Per file: the header check, how many records a load would reject or accept, and the dates covered."""
-    reason = F.col("reason")
-    counts = {
-        "n_records": F.count("*"),
-        "n_malformed": F.count_if(reason.isin(*MALFORMED)),
-        "n_bad_date": F.count_if(reason == BAD_DATE),
-        "n_accepted": F.count_if(reason.isNull()),
-    }
-    accepted_date = F.when(reason.isNull(), F.col("order_date"))
-    per_file = (
-        parse_records(files)
-        .groupBy("file_name")
+    verdict = F.col("verdict")
+    accepted_date = F.when(verdict == ACCEPTED, F.col("order_date"))
+    return (
+        parse_lines(files, ["order_date"])
+        .withColumn("verdict", F.when(F.col("line_no") > 1, F.coalesce("reason", F.lit(ACCEPTED))))
+        .groupBy("file_name", "is_complete", "missing_columns")
         .agg(
-            *(count.alias(name) for name, count in counts.items()),
+            F.count(verdict).alias("n_records"),
+            F.count_if(verdict.isin(*MALFORMED)).alias("n_malformed"),
+            F.count_if(verdict == BAD_DATE).alias("n_bad_date"),
+            F.count_if(verdict == ACCEPTED).alias("n_accepted"),
             F.min(accepted_date).alias("first_date"),
             F.max(accepted_date).alias("last_date"),
         )
     )
-    return check_headers(files).join(per_file, "file_name", "left").fillna(0, list(counts))

@@ -17,5 +17,5 @@ class ForecastStore:
     def log(self, batch: str, rows: DataFrame) -> None:
         """Take in log rows. Touched predictions are recounted from their versions, so overlaps do no harm."""
         self.versions.upsert(batch, rows)
-        touched = self.versions.read(matching=rows.select(*FORECAST_KEY).distinct())
+        touched = self.versions.lookup(rows.select(*FORECAST_KEY).distinct())
         self.current.upsert(batch, current_forecasts(touched, F.count("*").alias("n_versions")))

@@ -5,19 +5,33 @@ is changed in place, so a batch costs what it holds, a stop at any moment leaves
 batch that is applied again is recognised by its name. A table has one writer at a time.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.columns import Keys
+from tillcast.operators.lookup import broadcast_if_small
 from tillcast.operators.ordering import latest_rows
-from tillcast.sources.workspace import finished_outputs, replacing
+from tillcast.workspace import finished_outputs, materialize, replacing
 
 _FULL, _DELTA = "full", "delta"
 _DELETED, _NUMBER = "_deleted", "_number"
 
 
+class _Folder(NamedTuple):
+    """The parts of a folder's name."""
+
+    number: str
+    kind: str
+    batch: str
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_DELETED)).drop(_DELETED, _NUMBER)
+
+
 class KeyedTable:
     """The table at ``path`` with one row per ``keys``, which are never null.
 
@@ -28,21 +42,57 @@ class KeyedTable:
         self.spark, self.path, self.keys, self.compact_every = spark, path, list(keys), compact_every
         self._schema = None
 
-    def _folders(self, before: str | None = None) -> list[str]:
-        folders = finished_outputs(self.spark, self.path)
-        names = [folder.split("-", 2)[2] for folder in folders]
-        return folders[: names.index(before)] if before in names else folders
-
-    def batches(self) -> list[str]:
-        """The names of the applied batches, oldest first."""
-        return [folder.split("-", 2)[2] for folder in self._folders()]
+    def _folders(self) -> list[_Folder]:
+        return [_Folder(*name.split("-", 2)) for name in finished_outputs(self.spark, self.path)]
+
+    def _live_folders(self, before: str | None = None) -> list[_Folder]:
+        """The latest full copy and the batches after it, as of now or of just ``before`` a batch."""
+        live = []
+        for folder in self._folders():
+            if folder.batch == before:
+                break
+            live = [folder] if folder.kind == _FULL else [*live, folder]
+        if not live:
+            raise FileNotFoundError(f"No batch has been applied to {self.path}.")
+        return live
 
-    def _scan(self, folder: str) -> DataFrame:
+    def _scan(self, *folders: _Folder) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(f"{self.path}/{folder}")
+        rows = reader.parquet(*(f"{self.path}/{'-'.join(folder)}" for folder in folders))
         self._schema = rows.schema
         return rows
 
+    def _merged(self) -> DataFrame:
+        full, *deltas = self._live_folders()
+        if not deltas:
+            return self._scan(full)
+        base, changes = self._scan(full), self._scan(*deltas)
+        untouched = base.join(changes, self.keys, "left_anti").select(*base.columns)
+        return untouched.unionByName(latest_rows(changes, self.keys, [_NUMBER]))
+
+    def batches(self) -> list[str]:
+        """The names of the applied batches, oldest first."""
+        return [folder.batch for folder in self._folders()]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return _visible(self._merged())
+
+    def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows that match ``wanted`` on some key columns, as they are now or were just ``before`` a batch."""
+        folders = self._live_folders(before)
+        rows = self._scan(*folders).join(wanted, wanted.columns, "left_semi")
+        return _visible(latest_rows(rows, self.keys, [_NUMBER]) if len(folders) > 1 else rows)
+
+    def history(self) -> DataFrame:
+        """The current rows together with those they replaced since the last full copy. Filters reach the files."""
+        return _visible(self._scan(*self._live_folders()))
+
+    def written_by(self, batch: str) -> DataFrame:
+        """The rows that an applied batch replaced or added."""
+        folder = next(folder for folder in self._folders() if folder.batch == batch)
+        return _visible(self._scan(folder).where(F.col(_NUMBER) == int(folder.number)))
+
     def upsert(self, batch: str, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Replace or add ``rows``, at most one per key, and remove ``deleted_keys``, unless ``batch`` is applied."""
         applied = self.batches()
@@ -56,41 +106,20 @@ class KeyedTable:
         changes = changes.withColumn(_NUMBER, F.lit(number))
         kind = _DELTA if number % self.compact_every else _FULL
         if kind == _FULL and applied:
+            changes = materialize(changes)
             changes = changes.unionByName(self._merged().join(changes, self.keys, "left_anti")).where(~F.col(_DELETED))
         replacing(changes).parquet(f"{self.path}/{number:08d}-{kind}-{batch}")
         self._schema = self._schema or changes.schema
 
-    def _merged(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
-        folders = self._folders(before)
-        if not folders:
-            raise FileNotFoundError(f"No batch has been applied to {self.path}.")
-        start = max(index for index, folder in enumerate(folders) if folder.split("-")[1] == _FULL)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        base, *deltas = map(self._scan, folders[start:])
-        if not deltas:
-            return wanted(base).select(*base.columns)
-        changes = reduce(DataFrame.unionByName, deltas)
-        untouched = wanted(base).join(changes, self.keys, "left_anti")
-        return untouched.unionByName(latest_rows(wanted(changes), self.keys, [_NUMBER])).select(*base.columns)
-
-    def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
-        """The current rows, or those just ``before`` a batch; ``matching`` narrows them to some key values."""
-        return self._merged(matching, before).where(~F.col(_DELETED)).drop(_DELETED, _NUMBER)
-
-    def written_by(self, batch: str) -> DataFrame:
-        """The rows that an applied batch replaced or added."""
-        number = self.batches().index(batch)
-        rows = self._scan(self._folders()[number])
-        return rows.where((F.col(_NUMBER) == number) & ~F.col(_DELETED)).drop(_DELETED, _NUMBER)
-
-    def accumulate(self, batch: str, amounts: DataFrame) -> None:
-        """Add ``amounts``, one row per key, to the stored sums of all other columns, once per ``batch``."""
+    def accumulate(self, batch: str, amounts: DataFrame, maxima: Sequence[str] = ()) -> None:
+        """Add ``amounts``, one row per key, to the stored ones, once per ``batch``; ``maxima`` keep the larger."""
         applied = self.batches()
-        if batch in applied:
-            return
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in amounts.dtypes if name not in self.keys]
-        parts = amounts.unionByName(self.read(matching=amounts.select(*self.keys))) if applied else amounts
-        self.upsert(batch, parts.groupBy(*self.keys).agg(*sums))
+        if applied and batch not in applied:
+            amounts = materialize(amounts)
+            stored = self.lookup(broadcast_if_small(amounts.select(*self.keys)))
+            combined = [
+                (F.max if name in maxima else F.sum)(name).cast(data_type).alias(name)
+                for name, data_type in amounts.drop(*self.keys).dtypes
+            ]
+            amounts = amounts.unionByName(stored).groupBy(*self.keys).agg(*combined)
+        self.upsert(batch, amounts)

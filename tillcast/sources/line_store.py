@@ -8,7 +8,7 @@ from tillcast.operators.corrections import LINE_KEY
 from tillcast.operators.features import category_totals, features_from_totals
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.tables import AREA
-from tillcast.sources.workspace import materialize
+from tillcast.workspace import materialize
 
 INITIAL_LOAD = "initial_load"
 
@@ -41,14 +41,13 @@ class LineStore:
 
     def merge_changes(self, batch: str, changes: DataFrame) -> None:
         """Store the changes that are newer than the stored version of their line."""
-        stored = self.versions.read(matching=changes.select(*LINE_KEY).distinct())
-        winners = corrections.winning_changes(changes.select(*stored.columns))
-        self.versions.upsert(batch, corrections.newer_than(winners, stored))
+        stored = self.versions.history()
+        self.versions.upsert(batch, corrections.newer_changes(changes.select(*stored.columns), stored))
 
     def update_totals(self, batch: str) -> None:
         """Move the totals by what the merged batch replaced and added; unchanged lines are not summed again."""
         replacements = self.versions.written_by(batch)
-        replaced = self.versions.read(matching=replacements.select(*LINE_KEY), before=batch)
+        replaced = self.versions.lookup(replacements.select(*LINE_KEY), before=batch)
         self.totals.accumulate(batch, corrections.total_changes(replaced, replacements, AREA))
 
     def update_features(self, batch: str) -> None:
@@ -59,8 +58,8 @@ class LineStore:
         if batch in self.features.batches():
             return
         areas = self.totals.written_by(batch).select(*AREA).distinct()
-        fresh = materialize(features_from_totals(self.totals.read(matching=areas), AREA))
-        stored = self.features.read(matching=areas)
+        fresh = materialize(features_from_totals(self.totals.lookup(areas), AREA))
+        stored = self.features.lookup(areas)
         changed = fresh.join(stored, fresh.columns, "left_anti")
         self.features.upsert(batch, changed, deleted_keys=stored.join(fresh, _AREA_MONTH, "left_anti"))
 

@@ -2,24 +2,27 @@
 
 from dataclasses import asdict
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.sources.settings import BoostingSettings
-from tillcast.sources.workspace import is_finished, save_report
+from tillcast.models.pooled import PooledModel
+from tillcast.models.settings import BoostingSettings
+from tillcast.workspace import is_finished, save_report
 
 
-def save_model(spark: SparkSession, model: PipelineModel, settings: BoostingSettings, folder: str, run_id: str) -> None:
-    """Save a plain MLlib model and then a JSON manifest of its settings and features, which marks it as whole."""
-    model.write().overwrite().save(f"{folder}/{run_id}/model")
-    manifest = {"run_id": run_id, "features": model.stages[0].getInputCols(), **asdict(settings)}
+def save_model(spark: SparkSession, model: PooledModel, settings: BoostingSettings, folder: str, run_id: str) -> None:
+    """Save the trees in MLlib's format and then a JSON manifest of features and settings, which marks them whole."""
+    model.trees.write().overwrite().save(f"{folder}/{run_id}/model")
+    manifest = {"run_id": run_id, "features": model.features, "typical_sales": model.typical_sales, **asdict(settings)}
     record = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in manifest.items()))
     save_report(record, f"{folder}/{run_id}/manifest")
 
 
-def load_model(spark: SparkSession, folder: str, run_id: str) -> PipelineModel:
+def load_model(spark: SparkSession, folder: str, run_id: str) -> PooledModel:
     """The model saved under ``run_id``."""
-    if not is_finished(spark, f"{folder}/{run_id}/manifest"):
+    run = f"{folder}/{run_id}"
+    if not is_finished(spark, f"{run}/manifest"):
         raise FileNotFoundError(f"No completely saved model has the run id {run_id!r} in {folder}.")
-    return PipelineModel.load(f"{folder}/{run_id}/model")
+    manifest = spark.read.json(f"{run}/manifest", schema="features array<string>, typical_sales double").first()
+    return PooledModel(GBTRegressionModel.load(f"{run}/model"), *manifest)

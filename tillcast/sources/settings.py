@@ -1,79 +1,15 @@
-"""Settings of the boosted trees, kept as JSON documents in the ``model_settings`` table."""
+"""Loading settings of the boosted trees from the ``model_settings`` table."""
 
-import json
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.models.settings import BoostingSettings, InvalidSettings, parse_settings
 from tillcast.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-MAX_DEPTH = 30
-MAX_TREES = 2**31 - 1
-
-
-class InvalidSettings(ValueError):
-    """A settings document that cannot be used; the message says why."""
-
-
-@dataclass(frozen=True)
-class BoostingSettings:
-    """Size and pace of a boosted-tree model. The defaults are those of the full-size company model."""
-
-    n_estimators: int = 3500
-    learning_rate: float = 0.03
-    max_depth: int = 19
-    random_state: int = 42
-    result_graphname: str = "actual_vs_predicted.png"
-
-
-def _is_number(value: object) -> bool:
-    return type(value) in (int, float)
-
-
-def _is_whole(value: object) -> bool:
-    return _is_number(value) and value % 1 == 0
-
-
-_RULES = {
-    "n_estimators": (f"a whole number from 1 to {MAX_TREES}", lambda v: _is_whole(v) and 1 <= v <= MAX_TREES),
-    "learning_rate": ("a number above 0 and at most 1", lambda v: _is_number(v) and 0 < v <= 1),
-    "max_depth": (f"a whole number from 1 to {MAX_DEPTH}", lambda v: _is_whole(v) and 1 <= v <= MAX_DEPTH),
-    "random_state": ("a whole number", _is_whole),
-    "result_graphname": ("a string", lambda v: isinstance(v, str)),
-}
-
-
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not a JSON value")
-
-
-def parse_settings(body: str) -> BoostingSettings:
-    """Validate a JSON settings document. Unknown fields are ignored and all faults are reported at once."""
-    try:
-        document = json.loads(body, parse_constant=_reject_constant)
-    except (ValueError, RecursionError) as error:
-        raise InvalidSettings(f"not valid JSON: {error}") from error
-    if not isinstance(document, dict):
-        raise InvalidSettings("not a JSON object")
-    faults = [
-        f"{field} must be {expected}" if field in document else f"{field} is missing"
-        for field, (expected, holds) in _RULES.items()
-        if not holds(document.get(field))
-    ]
-    if faults:
-        raise InvalidSettings("; ".join(faults))
-    return BoostingSettings(
-        n_estimators=int(document["n_estimators"]),
-        learning_rate=float(document["learning_rate"]),
-        max_depth=int(document["max_depth"]),
-        random_state=int(document["random_state"]),
-        result_graphname=document["result_graphname"],
-    )
-
 
 def load_settings(spark: SparkSession, data_dir: str, name: str = "default") -> BoostingSettings:
     """The settings stored under ``name``, or the built-in ones if they are absent or invalid."""

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.features import FEATURE_TABLE_COLUMNS
-from tillcast.sources.exports import ENCODING
-from tillcast.sources.workspace import replacing, save_report
+from tillcast.sources.raw_files import ENCODING
+from tillcast.workspace import replacing, save_report
 
 # The JSON key of each score.
 SCORE_KEYS = {"mae": "MAE", "mape_pct": "MAPE(en %)", "rmse": "rmse"}

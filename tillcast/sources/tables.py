@@ -1,8 +1,14 @@
-"""The input tables, stored as ``<data_dir>/<name>.parquet``, and their declared schemas."""
+"""The input tables and their declared schemas.
+
+A table is read from ``<data_dir>/<name>.parquet``. Where that does not exist, order lines, exports and settings
+are read from the raw files in the folder ``<data_dir>/<name>``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.columns import require_columns
+from tillcast.sources.raw_files import RAW_READERS
+from tillcast.workspace import exists
 
 ORDER_LINE_COLUMNS = {
     "row_id": "bigint",
@@ -28,16 +34,17 @@ ORDER_LINE_COLUMNS = {
     "profit": "double",
 }
 
+CHANGE_FIELDS = {
+    "change_id": "bigint",
+    "changed_at": "timestamp_ntz",
+    "received_at": "timestamp_ntz",
+    "is_deleted": "boolean",
+}
+
 TABLE_COLUMNS = {
     "order_lines": ORDER_LINE_COLUMNS,
     "export_files": {"file_name": "string", "exported_at": "timestamp_ntz", "content": "binary"},
-    "order_line_changes": {
-        "change_id": "bigint",
-        "changed_at": "timestamp_ntz",
-        "received_at": "timestamp_ntz",
-        "is_deleted": "boolean",
-        **ORDER_LINE_COLUMNS,
-    },
+    "order_line_changes": {**CHANGE_FIELDS, **ORDER_LINE_COLUMNS},
     "store_ledger": {
         "entry_id": "bigint",
         "store_id": "bigint",
@@ -69,9 +76,11 @@ PRODUCT = ("product_id",)
 STORE = ("store_id",)
 
 
-def table_schema(name: str) -> str:
-    """The declared schema of an input table as DDL."""
-    return ", ".join(f"{column} {data_type}" for column, data_type in TABLE_COLUMNS[name].items())
+def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    table, raw_folder = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"
+    if name in RAW_READERS and exists(spark, raw_folder) and not exists(spark, table):
+        return RAW_READERS[name](spark, raw_folder)
+    return spark.read.parquet(table)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -82,7 +91,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     """
     declared = TABLE_COLUMNS[name]
     wanted = columns or tuple(declared)
-    table = require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), wanted, f"table {name}")
+    table = require_columns(_open(spark, data_dir, name), wanted, f"table {name}")
     return table.selectExpr(*(f"CAST({column} AS {declared[column]}) AS {column}" for column in wanted))
 
 

@@ -10,13 +10,13 @@ from tillcast.functions.dates import month_end, months_apart, parse_date
 from tillcast.functions.numeric import sum_or_zero
 from tillcast.functions.scores import error_scores
 from tillcast.operators.evaluation import current_forecasts, with_actuals
-from tillcast.operators.features import category_quantities, coming_month_features
-from tillcast.operators.monthly import fill_gaps, monthly_totals, with_order_month
-from tillcast.sources.exports import load_exports
+from tillcast.operators.features import SOURCE_COLUMNS, category_quantities, coming_month_features
+from tillcast.operators.monthly import monthly_totals, with_order_month
+from tillcast.sources.exports import save_lines, sort_out
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.line_store import LineStore
-from tillcast.sources.tables import AREA, STORE
-from tillcast.sources.workspace import materialize
+from tillcast.sources.tables import AREA, CHANGE_FIELDS, STORE
+from tillcast.workspace import materialize
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
@@ -40,10 +40,10 @@ def keep_export_totals(files: DataFrame, totals: KeyedTable, folder: str) -> Dat
     """Load arriving export files under ``folder`` and add the accepted records to the monthly ``totals``."""
 
     def handle(batch: str, arrived: DataFrame) -> None:
-        lines = with_order_month(load_exports(arrived, f"{folder}/{batch}"))
+        lines = with_order_month(save_lines(arrived, f"{folder}/{batch}"))
         totals.accumulate(batch, monthly_totals(lines, ["sub_category"], sum_or_zero("quantity").alias("quantity")))
 
-    return _each_batch(files, handle)
+    return _each_batch(sort_out(files, SOURCE_COLUMNS), handle)
 
 
 def keep_monthly_sales(lines: DataFrame, totals: KeyedTable) -> DataStreamWriter:
@@ -62,32 +62,40 @@ def keep_corrected_totals(changes: DataFrame, store: LineStore) -> DataStreamWri
 
 
 def keep_lateness(changes: DataFrame, days: KeyedTable) -> DataStreamWriter:
-    """Count per day of change how many changes came late or reopened an earlier month, each change once."""
+    """Count per day of change how many changes came late or reopened an earlier month, each change once.
+
+    The stream's state holds the times of the first and last micro-batch that brought each change, so a change
+    is new while the two agree. Unlike ``dropDuplicates``, this combines copies before they are shuffled.
+    """
     delay = (F.col("received_at") - F.col("changed_at")).cast("decimal(20,6)")
     reopens = ~F.col("is_deleted") & (months_apart("received_at", parse_date("order_date")) > 0)
-    per_day = (
-        changes.dropDuplicates(["change_id"])
-        .groupBy(F.col("changed_at").cast("date").alias("change_date"))
-        .agg(
+
+    def handle(batch: str, seen: DataFrame) -> None:
+        per_day = seen.where("is_new").groupBy(F.col("changed_at").cast("date").alias("change_date"))
+        counts = per_day.agg(
             F.count("*").alias("n_changes"),
             F.count_if("is_deleted").alias("n_deleted"),
             F.count_if(delay > LATE_AFTER_SECONDS).alias("n_late"),
             F.max(F.floor(delay).cast("bigint")).alias("max_delay_seconds"),
             F.count_if(reopens).alias("n_reopening"),
         )
-    )
-    return _each_update(per_day, days.upsert)
+        days.accumulate(batch, counts, maxima=["max_delay_seconds"])
+
+    copies = changes.withColumn("batch_time", F.current_timestamp()).groupBy(*CHANGE_FIELDS, "order_date")
+    return _each_update(copies.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")), handle)
 
 
-def keep_store_lags(entries: DataFrame, months: KeyedTable, coming: KeyedTable) -> DataStreamWriter:
-    """Add arriving ledger entries to the stores' ``months`` and rebuild the ``coming`` row of each store touched."""
+def keep_store_lags(entries: DataFrame, coming: KeyedTable) -> DataStreamWriter:
+    """Rebuild the ``coming`` row of every store with new ledger entries, from those and the row's own basis."""
 
     def handle(batch: str, arrived: DataFrame) -> None:
-        months.accumulate(batch, monthly_totals(arrived.withColumn("month_end", month_end("month_end")), STORE))
-        touched = months.read(matching=months.written_by(batch).select(*STORE).distinct())
-        coming.upsert(batch, coming_month_features(fill_gaps(touched, STORE), STORE))
+        if coming.batches():
+            stored = coming.lookup(arrived.select(*STORE).distinct())
+            arrived = arrived.unionByName(stored.select(*STORE, F.explode("basis").alias("month_end", "sales")))
+        coming.upsert(batch, coming_month_features(monthly_totals(arrived, STORE), STORE))
 
-    return _each_batch(entries, handle)
+    sales = F.col("sales").cast("decimal(38,4)")
+    return _each_batch(entries.select(*STORE, month_end("month_end").alias("month_end"), sales), handle)
 
 
 def keep_forecast_errors(
@@ -101,7 +109,7 @@ def keep_forecast_errors(
 
     def handle(batch: str, latest: DataFrame) -> None:
         scored.upsert(batch, with_actuals(latest, actuals, AREA))
-        touched = scored.read(matching=latest.select(*scores.keys).distinct())
+        touched = scored.lookup(latest.select(*scores.keys).distinct())
         scores.upsert(batch, touched.groupBy(*scores.keys).agg(F.count("predicted").alias("n"), *error_scores()))
 
     return _each_update(current_forecasts(log), handle)

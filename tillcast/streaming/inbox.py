@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillcast.sources.arrivals import N_BATCHES, in_arrival_order
-from tillcast.sources.workspace import finished_outputs, replacing
+from tillcast.workspace import finished_outputs, replacing
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 

@@ -15,12 +15,10 @@ from tillcast.operators.features import QUANTITY_FEATURES, SOURCE_COLUMNS
 from tillcast.plans.inputs import order_totals
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.line_store import LineStore
-from tillcast.sources.tables import AREA, STORE, read_order_lines, read_table
-from tillcast.sources.workspace import job_folder, save_table
+from tillcast.sources.tables import AREA, CHANGE_FIELDS, STORE, read_order_lines, read_table
 from tillcast.streaming import consumers
 from tillcast.streaming.inbox import backfill
-
-_CHANGE_FIELDS = ("change_id", "changed_at", "received_at", "is_deleted")
+from tillcast.workspace import job_folder, save_table
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +47,7 @@ def stream_corrected_totals(spark: SparkSession, data_dir: str, output_dir: str
     store = LineStore(spark, folder)
     store.load_lines(read_order_lines(spark, data_dir, *columns))
     store.load_totals()
-    changes = read_table(spark, data_dir, "order_line_changes", *_CHANGE_FIELDS, *columns)
+    changes = read_table(spark, data_dir, "order_line_changes", *CHANGE_FIELDS, *columns)
     backfill(changes, "received_at", folder, partial(consumers.keep_corrected_totals, store=store))
     return as_doubles(store.current_totals(), "sales").select(*AREA, "month_end", "n_lines", "sales")
 
@@ -58,7 +56,7 @@ def stream_late_changes(spark: SparkSession, data_dir: str, output_dir: str | No
     """Watch the changes day by day for arrivals over 24 hours late and for changes that reopen an earlier month."""
     folder = job_folder(spark, "lateness_stream", output_dir)
     days = KeyedTable(spark, f"{folder}/days", ["change_date"])
-    changes = read_table(spark, data_dir, "order_line_changes", *_CHANGE_FIELDS, "order_date")
+    changes = read_table(spark, data_dir, "order_line_changes", *CHANGE_FIELDS, "order_date")
     backfill(changes, "received_at", folder, partial(consumers.keep_lateness, days=days))
     return days.read()
 
@@ -66,11 +64,10 @@ def stream_late_changes(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_store_lags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each store's feature row for the month after its last ready as ledger entries stream in."""
     folder = job_folder(spark, "ledger_stream", output_dir)
-    months = KeyedTable(spark, f"{folder}/months", [*STORE, "month_end"])
     coming = KeyedTable(spark, f"{folder}/coming_month", STORE)
     entries = read_table(spark, data_dir, "store_ledger")
-    backfill(entries, "posted_at", folder, partial(consumers.keep_store_lags, months=months, coming=coming))
-    return coming.read()
+    backfill(entries, "posted_at", folder, partial(consumers.keep_store_lags, coming=coming))
+    return coming.read().drop("basis")
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tillcast.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SUCCESS_MARKER = "_SUCCESS"
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _checkpoint_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
             folder = tempfile.mkdtemp(prefix="tillcast-")
         if not context.getCheckpointDir():
@@ -61,10 +63,24 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark can read."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end. A half-written output has no marker."""
-    file_system, marker = _locate(spark, f"{path}/{_SUCCESS_MARKER}")
-    return file_system.exists(marker)
+    return exists(spark, f"{path}/{_SUCCESS_MARKER}")
+
+
+def finished_in_order(spark: SparkSession, *paths: str) -> bool:
+    """Whether all outputs are finished and none is older than the one before it, from which it was made."""
+    if not all(is_finished(spark, path) for path in paths):
+        return False
+    markers = [_locate(spark, f"{path}/{_SUCCESS_MARKER}") for path in paths]
+    times = [file_system.getFileStatus(marker).getModificationTime() for file_system, marker in markers]
+    return times == sorted(times)
 
 
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
