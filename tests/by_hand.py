@@ -111,6 +111,15 @@ def kpss(series: list) -> float | None:
     return float(np.sum(e.cumsum() ** 2) / (m * m * long_run))
 
 
+def simulate(shocks: np.ndarray, ar: dict | None = None, ma: dict | None = None) -> np.ndarray:
+    """An ARMA series from coefficients given by lag."""
+    values = np.zeros(len(shocks))
+    for t in range(len(shocks)):
+        values[t] = shocks[t] + sum(weight * values[t - lag] for lag, weight in (ar or {}).items() if lag <= t)
+        values[t] += sum(weight * shocks[t - lag] for lag, weight in (ma or {}).items() if lag <= t)
+    return values
+
+
 def residual_checks(residuals: list[float]) -> dict:
     n, z = len(residuals), _deviations(residuals) / np.std(residuals)
     ljung_box = n * (n + 2) * autocorrelations(residuals)[1] ** 2 / (n - 1)

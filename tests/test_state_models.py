@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 from tests import by_hand
 from tests.comparing import assert_same_rows, grouped, rows_of, run_sql, saved_json
 from tests.tables import money, priced_lines, write_tables
-from tillcast.models.kernels import trees
+from tillcast.models.kernels import sarima, sarimax, trees
 from tillcast.models.series_boosting import boosted_forecaster
 from tillcast.models.settings import BoostingSettings
-from tillcast.plans import inputs_sql, state_models
+from tillcast.plans import inputs_sql, stages, state_models
 
 
 def test_a_stump_makes_the_best_of_all_splits():
@@ -96,6 +96,34 @@ def test_sales_that_are_linear_in_the_quantities_are_forecast_exactly(spark, tmp
     assert len(saved_json(tmp_path / "fold_scores")) == 5 and len(saved_json(tmp_path / "mean_scores")) == 3
 
 
+def test_the_regression_recovers_its_weights_and_its_error_model():
+    chance = np.random.default_rng(4)
+    process = {"ar": {1: 0.5, 12: 0.3, 13: -0.15, 24: -0.2, 25: 0.1}, "ma": {1: 0.4}}
+    regressors, shocks = chance.normal(size=(2, 900)), chance.normal(size=900)
+    fit = sarimax.fit(np.vstack([regressors, [3, -2] @ regressors + by_hand.simulate(shocks, **process)]))
+    assert fit.values[fit.is_estimated] == pytest.approx([0.5, 0.4, 0.3, -0.2, 3, -2], abs=0.08)
+    assert fit.errors[-1] == pytest.approx(shocks[-1], abs=0.2)
+
+
+def test_the_regression_does_not_enforce_stationarity():
+    explosive = by_hand.simulate(np.random.default_rng(5).normal(size=60), ar={1: 1.1})
+    assert sarimax.fit(explosive[None]).values[sarima.TERMS.index("ar_1")] == pytest.approx(1.1, abs=0.02)
+
+
+def test_regression_forecasts_do_not_explode_on_short_folds(spark, sample_dir):
+    found = rows_of(state_models.state_sarimax_backtest(spark, sample_dir).where("n_train >= 33"))
+    assert {row["status"] for row in found} == {"fitted"}
+    for rows in grouped(found, "state", "fold").values():
+        assert by_hand.scores(rows)["MAE"] < 10 * max(row["actual"] for row in rows)
+
+
+def test_a_company_of_one_state_compares_families_like_that_state(spark, tmp_path):
+    data_dir = write_tables(tmp_path, order_lines=priced_lines(range(2, 3), 60))
+    expected = rows_of(state_models.model_family_comparison(spark, data_dir).drop("state"))
+    assert len(expected) == 3
+    assert_same_rows(stages.company_family_comparison(spark, data_dir), expected)
+
+
 def test_families_are_compared_on_the_folds_they_share(spark, tmp_path):
     data_dir = write_tables(tmp_path, order_lines=priced_lines(range(1, 2), 72) + priced_lines(range(2, 3), 30))
     states = grouped(rows_of(state_models.model_family_comparison(spark, data_dir).orderBy("mean_mae")), "state")

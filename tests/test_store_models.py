@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests import by_hand
+from tests.by_hand import simulate
 from tests.comparing import assert_same_rows, grouped, rows_of
 from tests.tables import ledger, write_tables
 from tests.test_diagnostics import store_sales
@@ -15,22 +16,13 @@ from tillcast.models.kernels.regressions import least_absolute_fit, ocsb_statist
 from tillcast.plans import store_models
 
 
-def simulate(shocks, ar=None, ma=None):
-    """An ARMA series from coefficients given by lag."""
-    values = np.zeros(len(shocks))
-    for t in range(len(shocks)):
-        values[t] = shocks[t] + sum(weight * values[t - lag] for lag, weight in (ar or {}).items() if lag <= t)
-        values[t] += sum(weight * shocks[t - lag] for lag, weight in (ma or {}).items() if lag <= t)
-    return values
-
-
 def noise(seed, n=120):
     return np.random.default_rng(seed).normal(0, 50, n)
 
 
 def fit_with_mean(many_series, orders):
     samples = [np.vstack([np.ones(len(values)), values]) for values in many_series]
-    return sarima.refit(samples, [sarima.regress(sample)._replace(orders=orders) for sample in samples], True)
+    return sarima.refit(samples, [sarima.regress(sample)._replace(orders=orders) for sample in samples])
 
 
 def test_a_fit_is_the_same_to_the_last_digit_alone_and_in_company():

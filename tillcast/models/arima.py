@@ -98,7 +98,7 @@ def _search_orders(chunk: list[Series]) -> list[Outcome]:
         tried.update(wanted)
         numbers = [number for number, _ in wanted]
         starts = [best[number]._replace(orders=orders) for number, orders in wanted]
-        for number, fit in zip(numbers, sarima.refit([samples[number] for number in numbers], starts, True)):
+        for number, fit in zip(numbers, sarima.refit([samples[number] for number in numbers], starts)):
             best[number] = fit if fit.aic < best[number].aic else best[number]
         nearby = ((number, orders) for number in sorted(set(numbers)) for orders in _neighbours(best[number].orders))
         wanted = [candidate for candidate in nearby if candidate not in tried]

@@ -1,53 +1,31 @@
 """Regressing each series' sales on its monthly features, with seasonal ARIMA errors."""
 
+from contextlib import suppress
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.models.arima import FITTED, SHORT
-from tillcast.models.kernels import sarima
+from tillcast.models.kernels.sarimax import forecast
 from tillcast.models.per_series import predict_folds
 from tillcast.operators.columns import Keys
 from tillcast.operators.features import MODEL_FEATURES
 
 FAILED = "failed"
 
-# The errors are ARIMA (1,2,1)(2,1,0). Differencing uses 14 months and the model has 18 parameters.
-ORDERS = sarima.Orders(p=1, q=1, seasonal_p=2, seasonal_q=0)
-DIFFERENCES = {"d": 2, "seasonal_d": 1}
+# Differencing uses up 14 months, and the model has 18 parameters.
 MIN_MONTHS = 33
 
 
-def _independent_regressors(features: np.ndarray, differenced: np.ndarray) -> np.ndarray:
-    """Mixing weights that turn the features into orthonormal regressors, leaving out the redundant directions.
-
-    Differencing wipes out the trend and the season, and other features may be constant or collinear.
-    """
-    size = np.abs(features).max(axis=1, keepdims=True).clip(min=1.0)
-    directions, strengths, _ = np.linalg.svd(differenced / size, full_matrices=False)
-    useful = strengths > 1e-8
-    return (directions[:, useful] / strengths[useful] / size).T
-
-
 def sarimax_forecaster(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Forecast all test months from the end of training, enforcing neither stationarity nor invertibility."""
-    n_train, steps = len(labels), features.shape[1] - len(labels)
-    nothing = np.full(steps, np.nan)
-    if n_train < MIN_MONTHS:
-        return nothing
-    differences = sarima.differencing(**DIFFERENCES)
-    differenced = np.array([np.convolve(row, differences, "valid") for row in features[:, :n_train]])
-    try:
-        with np.errstate(over="ignore", invalid="ignore"):
-            mixing = _independent_regressors(features[:, :n_train], differenced)
-            sample = np.vstack([mixing @ differenced, np.convolve(labels, differences, "valid")])
-            (fit,) = sarima.refit([sample], [sarima.regress(sample)._replace(orders=ORDERS)], constrained=False)
-            explained = fit.weights @ mixing @ features
-            remainder, _ = sarima.forecast(fit, labels - explained[:n_train], differences, steps)
-    except np.linalg.LinAlgError:
-        return nothing
-    predicted = explained[n_train:] + remainder
-    return predicted if np.isfinite(predicted).all() else nothing
+    """Forecast all test months from the end of training; NaN for too few months or without a finite forecast."""
+    if len(labels) >= MIN_MONTHS:
+        with suppress(np.linalg.LinAlgError), np.errstate(over="ignore", invalid="ignore"):
+            predicted = forecast(features, labels)
+            if np.isfinite(predicted).all():
+                return predicted
+    return np.full(features.shape[1] - len(labels), np.nan)
 
 
 def sarimax_backtest(folds: DataFrame, keys: Keys) -> DataFrame:

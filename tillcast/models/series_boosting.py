@@ -16,6 +16,8 @@ from tillcast.models.settings import BoostingSettings
 from tillcast.operators.columns import Keys
 from tillcast.operators.features import MODEL_FEATURES
 
+SERIES_SETTINGS = BoostingSettings(n_estimators=60, learning_rate=0.1, max_depth=3)
+
 # Per loss: the best constant, what a tree is grown on given the residuals, and the best value of a leaf.
 _LOSSES = {
     "absolute": (np.median, np.sign, trees.leaf_medians),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.scores import SCORE_NAMES
+from tillcast.models.comparison import compare_families
 from tillcast.models.series_boosting import boosted_backtest
 from tillcast.models.settings import BoostingSettings
 from tillcast.operators.evaluation import fold_metrics, with_training_median
@@ -158,3 +159,8 @@ def backtest_fixed_settings(
     overview = _fold_overview(folds).select("fold", "n_train", "n_test", "first_test_month", "baseline_mae")
     scores = overview.join(fold_metrics(scored, COMPANY), "fold")
     return scores.withColumn("mean_rmse", F.avg("rmse").over(Window.partitionBy()))
+
+
+def company_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which suits the company-wide series best on three folds: either kind of boosting, or the ARIMA regression?"""
+    return compare_families(expanding_folds(feature_table(spark, data_dir, COMPANY), COMPANY, n_folds=3), COMPANY)

@@ -1,29 +1,21 @@
 """Backtests in which every state has models of its own."""
 
-from functools import reduce
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from tillcast.models.per_series import predict_folds
-from tillcast.models.sarimax import sarimax_backtest, sarimax_forecaster
-from tillcast.models.series_boosting import boosted_backtest, boosted_forecaster
+from tillcast.models.comparison import compare_families
+from tillcast.models.sarimax import sarimax_backtest
+from tillcast.models.series_boosting import SERIES_SETTINGS, boosted_backtest
 from tillcast.models.settings import BoostingSettings
 from tillcast.operators import evaluation
-from tillcast.operators.features import MODEL_FEATURES
 from tillcast.operators.folds import expanding_folds
 from tillcast.plans.inputs import feature_table
 from tillcast.sources.stage_files import write_metrics_json
 from tillcast.sources.tables import STATE
 from tillcast.workspace import job_folder, materialize, save_report
 
-STATE_SETTINGS = BoostingSettings(n_estimators=60, learning_rate=0.1, max_depth=3)
-SQUARED_LOSS_SETTINGS = BoostingSettings(n_estimators=80, learning_rate=0.05)
-SQUARED_LOSS_LEAVES = 12
-
 
 def per_state_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = STATE_SETTINGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = SERIES_SETTINGS
 ) -> DataFrame:
     """Backtest absolute-error boosted trees on every state's six folds; save each last fold's ``scores``."""
     folder = job_folder(spark, "state_backtest", output_dir)
@@ -54,18 +46,4 @@ def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per state and ``family`` that could be fitted there, with the plain means of its fold scores.
     Families are compared only on the folds that all of them predicted, and ``is_best`` marks the lowest MAE.
     """
-    families = {
-        "absolute_error_boosting": boosted_forecaster(STATE_SETTINGS),
-        "squared_error_boosting": boosted_forecaster(SQUARED_LOSS_SETTINGS, "squared", SQUARED_LOSS_LEAVES),
-        "seasonal_arima_regression": sarimax_forecaster,
-    }
-    folds = expanding_folds(materialize(feature_table(spark, data_dir, STATE)), STATE, n_folds=3)
-    backtests = [
-        predict_folds(folds, STATE, MODEL_FEATURES, forecaster).withColumn("family", F.lit(family))
-        for family, forecaster in families.items()
-    ]
-    scored = materialize(reduce(DataFrame.unionByName, backtests).dropna(subset="predicted"))
-    contender = [*STATE, "family"]
-    scores = evaluation.fold_metrics(evaluation.shared_months(scored, STATE, "family"), contender)
-    by_accuracy = Window.partitionBy(*STATE).orderBy(F.round("mean_mae", evaluation.TIE_DECIMALS), "family")
-    return evaluation.mean_fold_metrics(scores, contender).withColumn("is_best", F.row_number().over(by_accuracy) == 1)
+    return compare_families(expanding_folds(feature_table(spark, data_dir, STATE), STATE, n_folds=3), STATE)
