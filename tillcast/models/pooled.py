@@ -2,7 +2,7 @@
 
 Under absolute loss MLlib moves a prediction by at most the learning rate per tree, which means nothing for
 amounts in the thousands, and series differ in size a thousandfold. Each row is therefore measured against its
-own recent sales: label, quantities and lags are divided by that size, and the row is weighted by it. The two
+own recent sales: label and quantities are divided by that size, and the row is weighted by it. The two
 cancel, so the loss is still the absolute error in money, while one tree serves small and large series alike.
 """
 
@@ -29,6 +29,9 @@ POOLED_SETTINGS = BoostingSettings(n_estimators=10, learning_rate=0.25, max_dept
 
 MAX_BINS = 64
 
+# MLlib fits its first tree by squared error, so a smaller leaf would follow a single bulk order.
+MIN_LEAF_ROWS = 20
+
 # A row's size is a whole number: this much for a typical month's sales, on top of a minimum for idle series.
 _TYPICAL_SIZE = 16
 _MIN_SIZE = 4
@@ -42,17 +45,18 @@ _LARGE_PARTITION_ROWS = 250_000
 
 
 def _rescaled(rows: DataFrame, features: Sequence[str], typical_sales: float) -> DataFrame:
-    """Add each row's ``_size``, its ``_features`` relative to that, and the money that a label of 1 stands for.
+    """Add each row's ``_size``, its ``_features``, and the money that a label of 1 stands for.
 
-    That ``_unit`` is half the recent sales, about the error that the first tree leaves.
+    That ``_unit`` is half the recent sales, about the error that the first tree leaves. The lags stay in money:
+    relative to their own mean, a busy series in a seasonal dip would look like one that is closing.
     """
     lags = [F.abs(name) for name in features if name in LAG_FEATURES]
     recent_sales = sum(lags, F.lit(0.0)) / max(len(lags), 1)
     size = F.col("_size")
-    relative = [F.col(name) / (size if name in (*QUANTITY_FEATURES, *LAG_FEATURES) else 1) for name in features]
+    inputs = [F.col(name) / (size if name in QUANTITY_FEATURES else 1) for name in features]
     sized = rows.withColumn("_size", F.rint(recent_sales / typical_sales * _TYPICAL_SIZE) + _MIN_SIZE)
     unit = size * (typical_sales / _TYPICAL_SIZE / 2)
-    return sized.withColumns({"_features": array_to_vector(F.array(*relative)), "_unit": unit})
+    return sized.withColumns({"_features": array_to_vector(F.array(*inputs)), "_unit": unit})
 
 
 class PooledModel(NamedTuple):
@@ -95,6 +99,7 @@ def fit_pooled(
         maxDepth=settings.max_depth,
         seed=settings.random_state % 2**63,
         maxBins=MAX_BINS,
+        minInstancesPerNode=MIN_LEAF_ROWS,
         checkpointInterval=25,
     )
     return PooledModel(regressor.fit(rows.withColumn("_label", label)), list(features), typical_sales)
