@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillcast.plans.inputs_sql import STORE_SERIES
 from tillcast.sources.tables import TABLE_COLUMNS
 
 
@@ -42,6 +43,12 @@ def grouped(rows: list[dict], *keys: str) -> dict:
     return dict(groups)
 
 
+def store_sales(data_dir: str) -> dict[int, list]:
+    """Every store's gap-free monthly sales."""
+    months = run_sql(f"FROM {STORE_SERIES} ORDER BY t", data_dir).to_pylist()
+    return {store: [row["sales"] for row in rows] for store, rows in grouped(months, "store_id").items()}
+
+
 def _same(found, expected, absolute: float) -> bool:
     if isinstance(found, float) and expected is not None:
         both_nan = math.isnan(found) and math.isnan(expected)

@@ -6,18 +6,13 @@ import numpy as np
 import pytest
 
 from tests import by_hand
-from tests.comparing import assert_same_rows, grouped, run_sql, saved_json
+from tests.comparing import assert_same_rows, run_sql, saved_json, store_sales
 from tests.tables import ledger, write_tables
 from tillcast.operators import diagnostics
 from tillcast.plans import inputs_sql, series
 from tillcast.plans.inputs import store_series
 
 
-def store_sales(data_dir):
-    months = run_sql(f"FROM {inputs_sql.STORE_SERIES} ORDER BY t", data_dir).to_pylist()
-    return {store: [row["sales"] for row in rows] for store, rows in grouped(months, "store_id").items()}
-
-
 def test_known_autocorrelations(spark, tmp_path):
     months = store_series(spark, write_tables(tmp_path, store_ledger=ledger({1: [1, 2, 3, 4, 5]})))
     acf = diagnostics.acf(months, []).orderBy("lag_months").collect()

@@ -8,9 +8,8 @@ import pytest
 
 from tests import by_hand
 from tests.by_hand import simulate
-from tests.comparing import assert_same_rows, grouped, rows_of
+from tests.comparing import assert_same_rows, grouped, rows_of, store_sales
 from tests.tables import ledger, write_tables
-from tests.test_diagnostics import store_sales
 from tillcast.models.kernels import sarima
 from tillcast.models.kernels.regressions import least_absolute_fit, ocsb_statistic
 from tillcast.plans import store_models

@@ -20,10 +20,10 @@ from tillcast.streaming.inbox import drain_inbox
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
     chance, expected = random.Random(1), {}
-    for batch in range(8):
+    for batch, size in enumerate([42, 6, 6, 6, 6, 20, 6, 6]):
         table, earlier = KeyedTable(spark, str(tmp_path), ["key"], compact_every=3), expected
-        keys = chance.sample(range(12), 6)
-        written, deleted = {key: batch for key in keys[:4]}, keys[4:]
+        keys = chance.sample(range(size + 6), size)
+        written, deleted = {key: batch for key in keys[2:]}, keys[:2]
         rows = spark.createDataFrame(list(written.items()), "key int, value int")
         table.upsert(f"batch-{batch}", rows, spark.createDataFrame([(key,) for key in deleted], "key int"))
         expected = {key: value for key, value in {**earlier, **written}.items() if key not in deleted}
@@ -32,6 +32,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         if batch:
             replaced = table.lookup(rows.select("key"), before=f"batch-{batch}")
             assert dict(replaced.collect()) == {key: value for key, value in earlier.items() if key in written}
+    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())]
+    assert kinds == ["full", "delta", "delta", "merged", "delta", "delta", "full", "delta"]
 
 
 def test_a_failed_batch_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path):

@@ -88,17 +88,27 @@ def as_arrays(series: DataFrame, keys: Keys) -> DataFrame:
 
 
 def daily_totals(lines: DataFrame, keys: Keys) -> DataFrame:
-    """Line count, total and range of the amounts for every day from each series' first to its last."""
+    """Line count, total and range of the amounts for every day from each series' first to its last.
+
+    Lines are summed per date text first, so each text is parsed once per series.
+    """
     days = (
         drop_incomplete(lines, keys)
-        .withColumn("order_date", parse_date("order_date"))
         .groupBy(*keys, "order_date")
         .agg(
-            F.count("order_date").alias("n_lines"),
-            sum_or_zero("sales").alias("sales"),
+            F.count("*").alias("n_lines"),
+            F.sum("sales").alias("sales"),
             F.min("sales").alias("min_sales"),
             F.max("sales").alias("max_sales"),
         )
+        .withColumn("order_date", parse_date("order_date"))
+        .groupBy(*keys, "order_date")
+        .agg(
+            F.sum(F.when(F.isnotnull("order_date"), F.col("n_lines"))).alias("n_lines"),
+            sum_or_zero("sales").alias("sales"),
+            F.min("min_sales").alias("min_sales"),
+            F.max("max_sales").alias("max_sales"),
+        )
     )
     return fill_gaps(days.where(F.col("n_lines") > 0), keys, DAY, keep_null=["min_sales", "max_sales"])
 

@@ -22,7 +22,7 @@ from tillcast.operators.folds import expanding_folds
 from tillcast.operators.monthly import fill_gaps, monthly_totals, with_order_month
 from tillcast.operators.pivot import pivot_categories, unpivot_categories
 from tillcast.operators.profiling import value_counts
-from tillcast.plans.inputs import feature_table, order_totals
+from tillcast.plans.inputs import company_days, feature_table, order_totals
 from tillcast.sources.stage_files import read_features_csv, write_features_csv
 from tillcast.sources.tables import AREA, COMPANY, PRODUCT, STATE, read_order_lines
 from tillcast.workspace import job_folder, materialize, save_report, save_table
@@ -103,7 +103,7 @@ def monthly_category_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_all_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the ``wide`` monthly table with a quantity column per sub-category found, and return its cells."""
-    lines = with_order_month(read_order_lines(spark, data_dir, *SOURCE_COLUMNS))
+    lines = with_order_month(company_days(spark, data_dir))
     sums = [sum_or_zero(name).alias(name) for name in ("quantity", "sales")]
     cells = materialize(lines.groupBy("month_end", "sub_category").agg(*sums)).dropna(subset="month_end")
     wide = save_table(pivot_categories(cells, COMPANY), f"{job_folder(spark, 'pivot', output_dir)}/wide")

@@ -1,6 +1,7 @@
 """The series and feature tables that several jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_end
 from tillcast.operators.columns import Keys, filter_categories
@@ -17,9 +18,16 @@ def order_totals(spark: SparkSession, data_dir: str, keys: Keys) -> DataFrame:
     return monthly_totals(with_order_month(read_order_lines(spark, data_dir, *keys, "order_date", "sales")), keys)
 
 
+def company_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines summed per date text and sub-category, so that thousands of dates are parsed, not billions."""
+    days = read_order_lines(spark, data_dir, *SOURCE_COLUMNS).groupBy("order_date", "sub_category")
+    return days.agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"))
+
+
 def feature_table(spark: SparkSession, data_dir: str, keys: Keys) -> DataFrame:
     """The monthly feature table of every series of order lines."""
-    return monthly_features(read_order_lines(spark, data_dir, *keys, *SOURCE_COLUMNS), keys)
+    lines = read_order_lines(spark, data_dir, *keys, *SOURCE_COLUMNS) if keys else company_days(spark, data_dir)
+    return monthly_features(lines, keys)
 
 
 def studied_series(spark: SparkSession, data_dir: str, keys: Keys) -> DataFrame:

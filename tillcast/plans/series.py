@@ -19,7 +19,7 @@ from tillcast.operators.monthly import (
     yearly_growth,
 )
 from tillcast.operators.ordering import tail_rows
-from tillcast.plans.inputs import STUDIED_CATEGORIES, order_totals, store_series, studied_series
+from tillcast.plans.inputs import STUDIED_CATEGORIES, company_days, order_totals, store_series, studied_series
 from tillcast.sources.tables import AREA, COMPANY, PRODUCT, STORE, read_order_lines
 from tillcast.workspace import job_folder, materialize, save_report
 
@@ -42,7 +42,7 @@ def explore_monthly_series(spark: SparkSession, data_dir: str, output_dir: str |
     ``autocorrelation``, ``acf_band`` and ``pacf``. A seasonal ARIMA is chosen for the subset and its terms are
     saved as ``arima_summary``.
     """
-    lines = with_order_month(read_order_lines(spark, data_dir, "order_date", "sub_category", "sales"))
+    lines = with_order_month(company_days(spark, data_dir))
     is_studied = F.col("sub_category").isin(*STUDIED_CATEGORIES).eqNullSafe(True)
     parts = materialize(monthly_totals(lines.withColumn("is_studied", is_studied), ["is_studied"]))
     subset = resample_monthly(parts.where("is_studied"), COMPANY)

@@ -14,11 +14,11 @@ from tillcast.models.settings import BoostingSettings
 from tillcast.operators.evaluation import fold_metrics, with_training_median
 from tillcast.operators.features import SOURCE_COLUMNS, monthly_features
 from tillcast.operators.folds import N_FOLDS, TEST, TRAIN, expanding_folds
-from tillcast.plans.inputs import feature_table
+from tillcast.plans.inputs import company_days, feature_table
 from tillcast.sources.exports import load_exports
 from tillcast.sources.settings import load_settings
 from tillcast.sources.stage_files import read_features_csv, read_metrics_json, write_features_csv, write_metrics_json
-from tillcast.sources.tables import COMPANY, read_order_lines, read_table
+from tillcast.sources.tables import COMPANY, read_table
 from tillcast.workspace import finished_in_order, job_folder, materialize, save_table
 
 logger = logging.getLogger(__name__)
@@ -108,7 +108,7 @@ def preprocess_export_to_features(spark: SparkSession, data_dir: str, output_dir
 def forecast_from_saved_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the order lines' company-wide features, run the model stage on that file, and return the test months."""
     run = Run(spark, job_folder(spark, "forecast", output_dir))
-    run.save_features(read_order_lines(spark, data_dir, *SOURCE_COLUMNS))
+    run.save_features(company_days(spark, data_dir))
     run.model(data_dir)
     return run.predictions().select(*_CHART_COLUMNS)
 

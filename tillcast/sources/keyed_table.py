@@ -16,7 +16,8 @@ from tillcast.operators.lookup import broadcast_if_small
 from tillcast.operators.ordering import latest_rows
 from tillcast.workspace import finished_outputs, materialize, replacing
 
-_FULL, _DELTA = "full", "delta"
+# A folder holds the whole table, all changes since the last such copy, or the changes of its own batch.
+_FULL, _MERGED, _DELTA = "full", "merged", "delta"
 _DELETED, _NUMBER = "_deleted", "_number"
 
 
@@ -35,7 +36,8 @@ def _visible(rows: DataFrame) -> DataFrame:
 class KeyedTable:
     """The table at ``path`` with one row per ``keys``, which are never null.
 
-    Every ``compact_every``-th batch writes the whole table, which bounds the folders that a read has to merge.
+    Every ``compact_every``-th batch takes in the batches before it, which bounds the folders that a read has to
+    merge. The whole table is copied only once the changes have grown to half its rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Keys, compact_every: int = 16):
@@ -51,7 +53,7 @@ class KeyedTable:
         for folder in self._folders():
             if folder.batch == before:
                 break
-            live = [folder] if folder.kind == _FULL else [*live, folder]
+            live = {_FULL: [], _MERGED: live[:1], _DELTA: live}[folder.kind] + [folder]
         if not live:
             raise FileNotFoundError(f"No batch has been applied to {self.path}.")
         return live
@@ -62,21 +64,28 @@ class KeyedTable:
         self._schema = rows.schema
         return rows
 
-    def _merged(self) -> DataFrame:
-        full, *deltas = self._live_folders()
-        if not deltas:
-            return self._scan(full)
-        base, changes = self._scan(full), self._scan(*deltas)
+    def _overlaid(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = base.join(changes, self.keys, "left_anti").select(*base.columns)
         return untouched.unionByName(latest_rows(changes, self.keys, [_NUMBER]))
 
+    def _compacted(self, changes: DataFrame) -> tuple[str, DataFrame]:
+        """The kind and the rows of a folder that holds ``changes`` and takes the place of earlier folders."""
+        full, *deltas = self._live_folders()
+        base, changes = self._scan(full), materialize(changes)
+        if deltas:
+            changes = changes.unionByName(self._scan(*deltas))
+        if 2 * changes.count() < base.count():
+            return _MERGED, latest_rows(changes, self.keys, [_NUMBER])
+        return _FULL, self._overlaid(base, changes).where(~F.col(_DELETED))
+
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
         return [folder.batch for folder in self._folders()]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return _visible(self._merged())
+        full, *deltas = self._live_folders()
+        return _visible(self._overlaid(self._scan(full), self._scan(*deltas)) if deltas else self._scan(full))
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows that match ``wanted`` on some key columns, as they are now or were just ``before`` a batch."""
@@ -85,7 +94,7 @@ class KeyedTable:
         return _visible(latest_rows(rows, self.keys, [_NUMBER]) if len(folders) > 1 else rows)
 
     def history(self) -> DataFrame:
-        """The current rows together with those they replaced since the last full copy. Filters reach the files."""
+        """The current rows together with some of those they replaced. Filters reach the files."""
         return _visible(self._scan(*self._live_folders()))
 
     def written_by(self, batch: str) -> DataFrame:
@@ -104,10 +113,9 @@ class KeyedTable:
             removals = deleted_keys.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn(_NUMBER, F.lit(number))
-        kind = _DELTA if number % self.compact_every else _FULL
-        if kind == _FULL and applied:
-            changes = materialize(changes)
-            changes = changes.unionByName(self._merged().join(changes, self.keys, "left_anti")).where(~F.col(_DELETED))
+        kind = _DELTA if applied else _FULL
+        if applied and number % self.compact_every == 0:
+            kind, changes = self._compacted(changes)
         replacing(changes).parquet(f"{self.path}/{number:08d}-{kind}-{batch}")
         self._schema = self._schema or changes.schema
 
