@@ -1,21 +1,29 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.tables import awkward_tables, write_tables
+from tests.tables import awkward_tables, blank_tables, write_tables
 from tillcast.session import build_session
 
+# Treat small data like large data: shuffles keep all their partitions and nothing is broadcast unasked.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[8]", settings)
     yield session
     session.stop()
 
@@ -40,8 +48,25 @@ def configure(spark):
 
 @pytest.fixture
 def many_partitions(configure):
-    """Treat small data like large data: shuffles keep all their partitions and nothing is broadcast unasked."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(LIKE_A_CLUSTER)
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """The result of a ``job`` on some ``tables``. A small job leaves most cores idle, so all selected run together."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    strict = spark.newSession()
+    for key, value in LIKE_A_CLUSTER.items():
+        strict.conf.set(key, value)
+    folders = {case["tables"]: request.getfixturevalue(f"{case['tables']}_dir") for case in cases}
+
+    def run(job, tables):
+        return job(strict if tables == "awkward" else spark, folders[tables]).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        runs = {(case["job"], case["tables"]): pool.submit(run, case["job"], case["tables"]) for case in cases}
+        yield lambda job, tables: runs[job, tables].result()
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +84,11 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("blank"), **blank_tables())
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     """The sample tables, and the awkward ones under the plans of a large cluster."""

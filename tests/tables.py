@@ -286,3 +286,18 @@ def awkward_tables() -> dict[str, list[dict]]:
             {"settings_name": name, "body": text} for name, text in [("default", body), ("Twin", body), ("list", "[]")]
         ],
     }
+
+
+def blank_tables() -> dict[str, list[dict]]:
+    """One row per table, null wherever it may be."""
+    moment, month = datetime(2024, 1, 1), nth_month(0)
+    change = {"change_id": 1, "changed_at": moment, "received_at": moment, "is_deleted": False, "row_id": 2}
+    forecast = {"postal_code": 1, "model_name": "", "fold": 0, "month_end": month}
+    return {
+        "order_lines": [{"row_id": 1}],
+        "order_line_changes": [change],
+        "store_ledger": ledger({1: [None]}),
+        "forecast_log": [{"forecast_id": 1, **forecast, "issued_at": moment}],
+        "export_files": export_files({"": ""}),
+        "model_settings": [{"settings_name": "", "body": ""}],
+    }

@@ -33,6 +33,12 @@ def test_a_fit_is_the_same_to_the_last_digit_alone_and_in_company():
         assert all(np.abs(np.roots(part.polynomial())).max(initial=0) < 1 for part in sarima.filters(fit.values))
 
 
+def test_a_lone_first_order_term_is_the_autocorrelation_even_of_a_short_walk():
+    walks = [noise(seed, 36).cumsum() for seed in range(50)]
+    found = [fit.values[0] for fit in fit_with_mean(walks, sarima.Orders(p=1))]
+    assert found == pytest.approx([by_hand.autocorrelations(walk)[1] for walk in walks])
+
+
 def test_the_fit_recovers_known_coefficients():
     values = 300 + simulate(noise(1, 2000), ar={1: 0.6, 12: 0.5, 13: -0.3}, ma={1: 0.3, 12: 0.2, 13: 0.06})
     (fit,) = fit_with_mean([values], sarima.Orders(1, 1, 1, 1))

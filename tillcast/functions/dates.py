@@ -13,8 +13,8 @@ _MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 def parse_date(text: Column | str) -> Column:
     """The calendar day written exactly as M/d/yyyy, or null for any other text.
 
-    The text is rearranged and cast, which is faster than a format pattern and does not depend on the
-    session's parser policy or time zone.
+    The text is rearranged and cast, which unlike a format pattern does not depend on the session's parser
+    policy or time zone.
     """
     year = F.substring_index(text, "/", -1)
     month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))

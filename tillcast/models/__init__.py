@@ -2,5 +2,6 @@
 
 A pooled model learns from all series at once. Its training set grows with the data, so it is trained across
 the cluster (``pooled``, ``early_stopping``). A per-series model sees one series' months, which the calendar
-bounds; Spark deals the series out and each task fits its share (``series_boosting``, ``arima``, ``trend``).
+bounds; Spark deals the series out and each task fits its share (``series_boosting``, ``arima``, ``sarimax``,
+``trend``).
 """

@@ -62,7 +62,7 @@ def pearson_test(frame: DataFrame, keys: Keys, x: str, y: str) -> DataFrame:
 def _with_centred_rank(counts: DataFrame, keys: Keys, column: str) -> DataFrame:
     """Add ``rank``: the mean rank of the rows tied on ``column``, less the mean rank of the group."""
     sliced = range_slices(counts.withColumnRenamed(column, "value"), [*keys, "value"])
-    return with_ranks(sliced, keys).withColumn("rank", F.col("below") + (F.col("tied") - F.col("n")) / 2)
+    return with_ranks(sliced, keys).withColumn("rank", F.col("mid_rank") - (F.col("n") + 1) / 2)
 
 
 def spearman_test(frame: DataFrame, keys: Keys, x: str, y: str) -> DataFrame:

@@ -35,14 +35,14 @@ def missing_values(frame: DataFrame) -> DataFrame:
 def describe(frame: DataFrame, keys: Keys, value: str) -> DataFrame:
     """Count ``n``, mean, sample standard deviation, extremes and exact quartiles of each group's values."""
     n = F.sum("weight")
-    squares = F.sum(F.col("weight") * square(F.col("value") - F.col("mean")))
+    squares = F.when(varies("value"), F.sum(F.col("weight") * square(F.col("value") - F.col("mean")))).otherwise(0.0)
     return summarize(
         frame,
         keys,
         value,
         sum_or_zero("weight").alias("n"),
         F.max("mean").alias(f"mean_{value}"),
-        F.sqrt(F.try_divide(F.when(varies("value"), squares).otherwise(0.0), n - 1)).alias(f"std_{value}"),
+        F.when(n > 1, F.sqrt(squares / (n - 1))).alias(f"std_{value}"),
         F.min("value").cast("double").alias(f"min_{value}"),
         *(quantile(p).cast("double").alias(name) for name, p in QUARTILES.items()),
         F.max("value").cast("double").alias(f"max_{value}"),

@@ -50,8 +50,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for CPU-heavy work on few bytes, which adaptive execution would otherwise merge into one."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for CPU-heavy work on few bytes, which adaptive execution would otherwise merge into one.
+
+    A cluster may still be gaining executors, so there its cores are only a lower limit.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
