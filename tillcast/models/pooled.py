@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.scores import residual
 from tillcast.models.settings import BoostingSettings
-from tillcast.operators.columns import Keys, melt_numbers
+from tillcast.operators.columns import Keys, melt_numbers, require_columns
 from tillcast.operators.features import LAG_FEATURES, MODEL_FEATURES, QUANTITY_FEATURES, step_ahead
 from tillcast.operators.folds import CalendarFold
 from tillcast.operators.quantiles import quantile, summarize
@@ -83,6 +83,7 @@ def fit_pooled(
     training: DataFrame, keys: Keys, settings: BoostingSettings, features: Sequence[str] = MODEL_FEATURES
 ) -> PooledModel:
     """Fit ``sales`` of a non-empty, materialized feature table."""
+    require_columns(training.drop("sales"), features, "the features")
     shared_folder(training.sparkSession)
     n_rows, magnitude = training.agg(F.count("*"), F.avg(F.log2(1 + F.abs("sales")))).first()
     typical_sales = 2.0 ** round(magnitude)

@@ -58,8 +58,11 @@ def fit_pooled_boosted_model(
 ) -> DataFrame:
     """Train and save one model on all areas' months, and report per area its MAE beside the overall median's."""
     table = _area_features(spark, data_dir)
-    (median,) = summarize(table, COMPANY, "sales", quantile(0.5)).first()
-    model = None if median is None else fit_pooled(table, AREA, settings)
+    model, (median,) = together(
+        spark,
+        lambda: None if table.isEmpty() else fit_pooled(table, AREA, settings),
+        lambda: summarize(table, COMPANY, "sales", quantile(0.5)).first(),
+    )
     if model:
         save_model(spark, model, settings, job_folder(spark, "models", output_dir), run_id or uuid.uuid4().hex)
     baseline_mae = F.avg(F.abs(F.col("actual") - median))

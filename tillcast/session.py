@@ -23,7 +23,6 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 # The streams never drop state, so on a cluster it belongs on disk rather than on the heap.
