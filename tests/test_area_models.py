@@ -12,6 +12,7 @@ from tillcast.models import early_stopping
 from tillcast.models.early_stopping import StoppingRule
 from tillcast.models.series_boosting import boosted_forecaster
 from tillcast.models.settings import BoostingSettings
+from tillcast.operators.columns import MissingColumns
 from tillcast.operators.features import LAG_FEATURES, MODEL_FEATURES
 from tillcast.plans import area_models, inputs_sql
 from tillcast.plans.features_sql import AREA_MONTHLY_FEATURES
@@ -91,6 +92,11 @@ def test_backtest_without_quantities(spark, sample_dir, table):
     assert mae(found) < mae(constant_guesses(found, *split(table)))
 
 
+def test_the_label_cannot_be_named_as_a_feature(spark, awkward_dir):
+    with pytest.raises(MissingColumns, match="features: sales"):
+        area_models.backtest_without_quantities(spark, awkward_dir, ["trend", "sales"])
+
+
 def test_neither_input_order_nor_its_own_month_affects_a_prediction(spark, tmp_path):
     def predictions(name, lines):
         data_dir = write_tables(tmp_path / name, order_lines=lines)

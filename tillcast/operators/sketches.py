@@ -55,15 +55,15 @@ def approx_cardinalities(frame: DataFrame) -> DataFrame:
     """
 
     def sketched(name: str) -> Column:
-        sketch = F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), THETA_SIZE)
-        return F.struct(F.count(name).alias("n"), sketch.alias("sketch")).alias(name)
+        return F.struct(F.count(name).alias("n"), F.theta_sketch_agg(name, THETA_SIZE).alias("sketch")).alias(name)
 
     def merged(name: str) -> Column:
         estimate = F.theta_sketch_estimate(F.theta_union_agg(F.col(name)["sketch"], THETA_SIZE))
         return F.struct(F.lit(name), sum_or_zero(F.col(name)["n"]), estimate)
 
     values = frame.withColumns(present_values(frame))
-    sketches = _in_merge_groups(values).agg(*map(sketched, frame.columns))
+    hashes = values.withColumns({name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in frame.columns})
+    sketches = _in_merge_groups(hashes).agg(*map(sketched, frame.columns))
     per_column = F.inline("summaries").alias("column_name", "n_values", "approx_distinct")
     estimates = materialize(sketches.agg(F.array(*map(merged, frame.columns)).alias("summaries")).select(per_column))
     suspects = [row.column_name for row in estimates.where(F.col("approx_distinct") <= 1).collect()]

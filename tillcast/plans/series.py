@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.models.arima import ORDER_COLUMNS, arima_summary, auto_arima
 from tillcast.operators import diagnostics
-from tillcast.operators.columns import as_doubles
+from tillcast.operators.columns import as_doubles, melt
 from tillcast.operators.monthly import (
     as_arrays,
     daily_totals,
@@ -26,13 +26,11 @@ from tillcast.workspace import job_folder, materialize, save_report
 MAX_BAND_LAG = 40
 
 
-def _measure(rows: DataFrame, name: str, step: Column, month: Column, value: str) -> DataFrame:
-    return rows.select(
-        F.lit(name).alias("measure"),
-        step.alias("step"),
-        month.cast("date").alias("month_end"),
-        F.col(value).cast("double").alias("value"),
-    )
+def _as_measures(rows: DataFrame, place: dict[str, Column], **measures: Column) -> DataFrame:
+    """One row per measure that has a value, at the ``step`` and ``month_end`` that ``place`` gives."""
+    values = {name: value.cast("double") for name, value in measures.items()}
+    melted = melt(rows.withColumns(place), list(place), values, "measure", "value")
+    return melted.dropna(subset="value").select("measure", *place, "value")
 
 
 def explore_monthly_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,16 +47,15 @@ def explore_monthly_series(spark: SparkSession, data_dir: str, output_dir: str |
     model = auto_arima(as_arrays(subset, COMPANY))
     save_report(arima_summary(model, ORDER_COLUMNS), f"{job_folder(spark, 'series_study', output_dir)}/arima_summary")
 
-    by_month = (F.row_number().over(in_month_order(COMPANY)) - 1, F.col("month_end"))
-    by_lag = (F.col("lag_months"), F.lit(None))
-    correlations = diagnostics.acf(subset, COMPANY, max_lag=None)
+    sales, lag = F.col("sales"), F.col("lag_months")
+    by_month = {"step": F.row_number().over(in_month_order(COMPANY)) - 1, "month_end": F.col("month_end")}
+    by_lag = {"step": lag, "month_end": F.lit(None).cast("date")}
+    smoothed, band = diagnostics.rolling_mean(subset, COMPANY), F.when(lag.between(1, MAX_BAND_LAG), F.col("band"))
     measures = [
-        _measure(resample_monthly(parts, COMPANY), "total", *by_month, "sales"),
-        _measure(subset, "subset", *by_month, "sales"),
-        _measure(diagnostics.rolling_mean(subset, COMPANY), "rolling_mean", *by_month, "rolling_mean").dropna(),
-        _measure(correlations, "autocorrelation", *by_lag, "r"),
-        _measure(correlations.where(F.col("lag_months").between(1, MAX_BAND_LAG)), "acf_band", *by_lag, "band"),
-        _measure(diagnostics.pacf(subset, COMPANY), "pacf", *by_lag, "pacf"),
+        _as_measures(resample_monthly(parts, COMPANY), by_month, total=sales),
+        _as_measures(smoothed, by_month, subset=sales, rolling_mean=F.col("rolling_mean")),
+        _as_measures(diagnostics.acf(subset, COMPANY, max_lag=None), by_lag, autocorrelation=F.col("r"), acf_band=band),
+        _as_measures(diagnostics.pacf(subset, COMPANY), by_lag, pacf=F.col("pacf")),
     ]
     return reduce(DataFrame.unionByName, measures)
 

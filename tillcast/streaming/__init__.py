@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 A correction may concern any month, so nothing is too late and no stream has a watermark. Sinks are keyed by
-the micro-batch id, which makes a batch that Spark repeats after a failure harmless.
+the micro-batch id, which makes a batch that Spark repeats after a failure harmless. A stored table therefore
+belongs to one stream checkpoint: a new checkpoint numbers its batches afresh and needs new tables.
 """
