@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, files_in, run_sql
 from tillcast.plans import maintenance, maintenance_sql
-from tillcast.session import CLUSTER_DEFAULTS
+from tillcast.session import CLUSTER_DEFAULTS, SHUFFLE_PARTITIONS
 from tillcast.sources.forecast_store import ForecastStore
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.line_store import LineStore
@@ -131,6 +131,13 @@ def test_store_lags_do_not_depend_on_the_order_of_arrival(spark, awkward_dir, tm
     assert_same_rows(coming.read().drop("basis"), run_sql(jobs_sql.STREAM_STORE_LAGS, awkward_dir).to_pylist())
 
 
+def test_a_local_stream_has_a_state_partition_per_core(spark, awkward_dir, tmp_path, configure):
+    configure({SHUFFLE_PARTITIONS: "200"})
+    jobs.stream_monthly_sales(spark, awkward_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "200"
+
+
 def test_a_backfill_refuses_a_folder_filled_from_other_data(spark, awkward_dir, empty_dir, tmp_path):
     jobs.stream_late_changes(spark, empty_dir, str(tmp_path))
     with pytest.raises(ValueError, match="other data"):

@@ -12,6 +12,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Settings that only take effect when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,7 +56,7 @@ def task_count(spark: SparkSession) -> int:
     A cluster may still be gaining executors, so there its cores are only a lower limit.
     """
     cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
