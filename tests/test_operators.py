@@ -14,7 +14,7 @@ from tillcast.operators.features import with_history
 from tillcast.operators.folds import calendar_folds, expanding_folds
 from tillcast.operators.lookup import attach_group_stats
 from tillcast.operators.monthly import fill_gaps, monthly_totals, with_order_month
-from tillcast.operators.ordering import SLICE, with_position
+from tillcast.operators.ordering import SLICE, head_rows, with_position
 from tillcast.operators.quantiles import quantile, sliced_counts, summarize
 from tillcast.plans import features, profiles, stages
 from tillcast.sources.tables import read_order_lines
@@ -61,6 +61,13 @@ def test_positions_run_on_across_ranges(spark, many_partitions):
     assert numbered.where("seq_no = 5000 - id").count() == 5000
 
 
+@pytest.mark.parametrize("n", [3, 1500])
+def test_first_rows_on_both_sides_of_the_limit_that_spark_pushes_down(spark, n):
+    rows = spark.range(20_000, numPartitions=4).selectExpr("id % 2 AS key", "id")
+    expected = [(key, 2 * place + key, place + 1) for key in (0, 1) for place in range(n)]
+    assert sorted(head_rows(rows, ["key"], ["id"], n).collect()) == expected
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1, 500, 10**6])
 def test_group_stats_reach_every_row_whatever_fits_a_broadcast(spark, many_partitions, broadcast_bytes):
     rows = spark.range(900).selectExpr("id", "string(if(id < 300, 0, id % 100)) AS key")

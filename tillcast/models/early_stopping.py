@@ -69,7 +69,10 @@ def _pooled_leaves(rows: pd.DataFrame, pool: Pool, width: int) -> np.ndarray:
 
 
 def _nominate_trees(training: DataFrame, rule: StoppingRule) -> Pool:
-    """Each partition boosts a few trees in long strides that cover the block; the best of each stride win."""
+    """Each partition boosts a few trees in long strides that cover the block; the best of each stride win.
+
+    A task holds its whole partition, whose size ``stable_partitions`` bounds.
+    """
     rate = 1 - (1 - rule.learning_rate) ** (STEPS_PER_BLOCK / STRIDES_PER_BLOCK)
 
     def nominate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

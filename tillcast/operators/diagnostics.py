@@ -144,13 +144,15 @@ def with_differencing_order(arrays: DataFrame, values: Column) -> DataFrame:
 
     ``kpss_raw`` and ``kpss_final`` are the statistics before and after them.
     """
-    statistics = F.transform(F.array(values, difference(values), difference(difference(values))), kpss_statistic)
+    statistics = F.transform(F.array("_raw", "_once", difference(F.col("_once"))), kpss_statistic)
     kpss = F.col("_kpss")
     d = F.when(kpss[0] > KPSS_CRITICAL_VALUE, F.when(kpss[1] > KPSS_CRITICAL_VALUE, 2).otherwise(1)).otherwise(0)
     return (
-        arrays.withColumn("_kpss", statistics)
+        arrays.withColumn("_raw", values)
+        .withColumn("_once", difference(F.col("_raw")))
+        .withColumn("_kpss", statistics)
         .withColumns({"d": d, "kpss_raw": kpss[0], "kpss_final": kpss[d]})
-        .drop("_kpss")
+        .drop("_raw", "_once", "_kpss")
     )
 
 

@@ -36,13 +36,20 @@ def with_position(frame: DataFrame, order: Order, name: str = "seq_no") -> DataF
     return numbered.join(F.broadcast(shifts), SLICE).select(*frame.columns, position.alias(name))
 
 
+def _first_rows(frame: DataFrame, keys: Keys, order: Order, n: int, name: str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn(name, place).where(F.col(name) <= n)
+
+
 def head_rows(frame: DataFrame, keys: Keys, order: Order, n: int, name: str = "seq_no") -> DataFrame:
     """The first ``n`` rows of every group, numbered from 1.
 
-    Spark applies the limit in each input partition before the shuffle, so a large group sends few rows.
+    Only the first ``n`` of each input partition reach a group's task. Up to a threshold Spark sees to that itself.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn(name, place).where(F.col(name) <= n)
+    if n > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        by_partition = frame.withColumn(SLICE, F.spark_partition_id())
+        frame = _first_rows(by_partition, [*keys, SLICE], order, n, name).drop(SLICE, name)
+    return _first_rows(frame, keys, order, n, name)
 
 
 def tail_rows(frame: DataFrame, keys: Keys, order: Keys, n: int, name: str = "recency") -> DataFrame:

@@ -21,7 +21,10 @@ def sales_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_densities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact density curves of the line amounts on 200 points, to overlay on the histograms."""
+    """Exact density curves of the line amounts on 200 points, to overlay on the histograms.
+
+    Multiplied by its ``n`` and the factor's bin width, a density is on the scale of the histogram's counts.
+    """
     return distributions.grouped_kde(_amounts_by_factor(spark, data_dir), ["factor"], "group_value", "sales")
 
 
