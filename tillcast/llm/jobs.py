@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import packing, sharding, top_k
+from tillcast.llm import jaccard_join, line_dedup, packing, sharding, substring_dedup, top_k
 from tillcast.llm.tables import read_documents, read_embeddings
 
 
@@ -38,3 +38,26 @@ def exact_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_ever
     """
     vectors = read_embeddings(spark, data_dir).select("vec_id", top_k.quantize(F.col("embedding"), 64).alias("vector"))
     return top_k.top_k_search(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str, min_chars: int = line_dedup.MIN_RUN_CHARS) -> DataFrame:
+    """Delete later copies of repeated runs of lines: one row per document, with its remaining text and the runs."""
+    return line_dedup.dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"), min_chars)
+
+
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, percent: int = jaccard_join.SIMILARITY_PERCENT
+) -> DataFrame:
+    """Group documents by the Jaccard similarity of their five-word shingles: one row per document, with its group."""
+    groups = jaccard_join.jaccard_join(read_documents(spark, data_dir), percent=percent).groups()
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str, window: int = substring_dedup.WINDOW_WORDS) -> DataFrame:
+    """Remove all repeated passages of ``window`` words or more: one row per document, with counts and a checksum.
+
+    The checksum is the SHA-256 of the remaining words, joined by single spaces.
+    """
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    cleaned = substring_dedup.remove_repeats(read_documents(spark, data_dir), window)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))

@@ -4,6 +4,7 @@ Ids may be null or repeated, so a row is known by its id together with a hash of
 are *repeated rows* and share their findings. Keys sort by id, with null ids last.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 ROW_KEY = ["row_id", "row_hash"]
 
 _NULL_ID = 2**63 - 1
+_DIGEST_BYTES = 16
 
 
 def row_key() -> list[Column]:
@@ -26,6 +28,16 @@ def doc_id_of(row_id: Column) -> Column:
     return F.nullif(row_id, F.lit(_NULL_ID))
 
 
+def text_digest() -> Column:
+    """128 bits that identify the row's ``text``. Null counts as empty."""
+    return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 2 * _DIGEST_BYTES))
+
+
+def digest_of(text: bytes) -> bytes:
+    """What ``text_digest`` gives for these UTF-8 bytes."""
+    return hashlib.sha256(text).digest()[:_DIGEST_BYTES]
+
+
 def scratch_name() -> str:
     """A name for a helper column that clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"

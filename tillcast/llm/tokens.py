@@ -14,7 +14,6 @@ MEMO_BYTES = 32 * 1024 * 1024
 _WORDS_PER_CALL = 256
 # The bytes that can open a white-space character in UTF-8, besides those up to 0x20.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_OPENS_VISIBLE = np.array([byte > 0x20 and byte not in _SPACE_LEADS for byte in range(256)])
 
 
 class Encoder:
@@ -34,14 +33,6 @@ class Encoder:
         return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of([len(each) for each in ids])
 
 
-def _word_openings(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Mark each white-space byte that a visible character of the same text follows."""
-    opens = np.zeros(len(data) + 1, bool)
-    opens[:-2] = ~NOT_WHITESPACE.take(data[:-1]) & _OPENS_VISIBLE.take(data[1:])
-    opens[bounds - 1] = False
-    return opens
-
-
 class WordEncoder(Encoder):
     """Gives the same ids several times faster for byte-level BPE, which starts afresh at every word opening.
 
@@ -53,18 +44,28 @@ class WordEncoder(Encoder):
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        # An added token is split off first, so the white space before it stays with what precedes.
+        added = {ord(token.content[0]) for token in self._tokenizer.get_added_tokens_decoder().values()}
+        self._can_open = np.array([byte > 0x20 and byte not in added.union(_SPACE_LEADS) for byte in range(256)])
         self._known = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = text_bytes(texts)
-        is_cut = _word_openings(data, bounds)
+        is_cut = self._openings(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = texts_of(data, cuts).dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
+    def _openings(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Mark each white-space byte that a visible character of the same text follows."""
+        opens = np.zeros(len(data) + 1, bool)
+        opens[:-2] = ~NOT_WHITESPACE.take(data[:-1]) & self._can_open.take(data[1:])
+        opens[bounds - 1] = False
+        return opens
+
     def _recall(self, words: pa.Array) -> pa.LargeListArray:
         matches = pc.index_in(self._known, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
@@ -79,7 +80,7 @@ class WordEncoder(Encoder):
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode many words as one text, and part the ids again by the bytes that each token stands for."""
         data, bounds = text_bytes(words)
-        is_cut = ~_word_openings(data, bounds)[bounds]
+        is_cut = ~self._openings(data, bounds)[bounds]
         is_cut[::_WORDS_PER_CALL] = True
         ids, _ = super().encode(texts_of(data, bounds[is_cut]))
         return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
