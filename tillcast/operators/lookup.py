@@ -1,19 +1,30 @@
 """Joins whose smaller side is broadcast only after it has been measured."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillcast.operators.columns import Keys
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 24
+_BYTES_PER_SLOT = 9
+
+
+def _content_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType):
+        return F.coalesce(F.octet_length(field.name), F.lit(0))
+    if isinstance(field.dataType, ArrayType):
+        element = field.dataType.elementType
+        slots = len(element) + 2 if isinstance(element, StructType) else 1
+        return _BYTES_PER_SLOT * slots * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
+    return F.lit(0)
 
 
 def _measure(frame: DataFrame) -> tuple[int, int]:
-    """Upper bounds on the bytes of all rows and of the widest row, for columns of text and single numbers."""
-    text_bytes = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_FIELD * len(frame.columns)))
+    """Upper bounds on the bytes of all rows and of the widest row, for text, numbers and arrays of numbers."""
+    row_bytes = sum(map(_content_bytes, frame.schema), F.lit(_BYTES_PER_FIELD * len(frame.columns)))
     total_bytes, widest_row = frame.agg(F.sum(row_bytes), F.max(row_bytes)).first()
     return total_bytes or 0, widest_row or 0
 
