@@ -1,10 +1,62 @@
 """Each corpus operator applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import jaccard_join, line_dedup, packing, sharding, substring_dedup, top_k
-from tillcast.llm.tables import read_documents, read_embeddings
+from tillcast.llm import (
+    decontamination,
+    jaccard_join,
+    licenses,
+    line_dedup,
+    packing,
+    pii,
+    sharding,
+    substring_dedup,
+    top_k,
+    toxicity,
+)
+from tillcast.llm.identifiers import KINDS
+from tillcast.llm.tables import is_held_out, read_benchmark, read_documents, read_embeddings, read_training_labels
+
+
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, max_training_rows: int = toxicity.MAX_TRAINING_ROWS
+) -> DataFrame:
+    """Score all documents for toxicity: one row per document. ``held_out`` marks those whose labels were not used."""
+    docs = read_documents(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, read_training_labels(spark, data_dir), max_training_rows)
+    return toxicity.score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all documents for benchmark text: one row per document, with the verdict and the overlapping items."""
+    marked = decontamination.find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    return marked.select("doc_id", "contaminated", "overlaps")
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all documents for common license notices: one row per document, with its license and all matches."""
+    return licenses.scan_licenses(read_documents(spark, data_dir)).select("doc_id", "license", "matches")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate personal data in all documents: one row per document, with counts by kind and the spans to sanitise.
+
+    Spans are listed as ``kind:start:end``. ``base_sha256`` is a checksum of that list without the revealing terms.
+    """
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return pii.sanitise(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind.name) for kind in KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != pii.TERM)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

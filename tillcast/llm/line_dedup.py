@@ -7,7 +7,8 @@ occur more often. Equal stretches enter the suffix array once, which takes care
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.rows import ROW_KEY, Findings, bind, doc_id_of, row_key
+from tillcast.llm.expressions import bind
+from tillcast.llm.rows import ROW_KEY, Findings, doc_id_of, row_key, scratch_name
 from tillcast.llm.suffix_array import maximal_later_copies
 from tillcast.workspace import materialize
 
@@ -82,6 +83,22 @@ def _later_runs(docs: DataFrame, min_chars: int) -> DataFrame:
     return runs.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list("run")).alias("runs"))
 
 
+def _deletions(docs: DataFrame, min_chars: int) -> tuple[Findings, Column]:
+    """The ``runs`` and the numbers of the ``deleted`` lines of each document, and the text that remains."""
+
+    def numbers(run: Column) -> Column:
+        return F.sequence(run["first_line"], run["first_line"] + run["n_lines"] - 1)
+
+    deleted = F.array_distinct(F.flatten(F.transform("runs", numbers)))
+    found = Findings(docs, _later_runs(docs, min_chars).withColumn("deleted", deleted))
+
+    def remainder(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["deleted"])
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    return found, F.when(found["deleted"].isNull(), F.col("text")).otherwise(bind(_lines(), remainder))
+
+
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
     """Delete every run of whole lines that holds at least ``min_chars`` characters and also starts earlier.
 
@@ -95,22 +112,20 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
     Repeated rows count as one document and get the same result. Other columns pass through, unless they bear the name
     of an added one. An empty table stays empty.
     """
-
-    def numbers(run: Column) -> Column:
-        return F.sequence(run["first_line"], run["first_line"] + run["n_lines"] - 1)
-
-    deleted = F.array_distinct(F.flatten(F.transform("runs", numbers)))
-    found = Findings(docs, _later_runs(docs, min_chars).withColumn("deleted", deleted))
-
-    def remainder(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["deleted"])
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-
+    found, remainder = _deletions(docs, min_chars)
     return found.add(
         {
-            "text": F.when(found["runs"].isNull(), F.col("text")).otherwise(bind(_lines(), remainder)),
+            "text": remainder,
             "n_lines": F.coalesce(F.array_size(_lines()), F.lit(0)),
             "n_removed": F.coalesce(F.array_size(found["deleted"]), F.lit(0)),
             "removed_runs": F.coalesce(found["runs"], F.array()),
         }
     )
+
+
+def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+    """The documents with the ``text`` of ``dedup_lines`` and no added column. Those that it leaves blank are dropped."""
+    found, remainder = _deletions(docs, min_chars)
+    untouched = scratch_name()
+    cleaned = found.add({"text": remainder, untouched: found["deleted"].isNull()})
+    return cleaned.where(F.col(untouched) | F.col("text").rlike(r"\S")).drop(untouched)
