@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows, files_in, run_sql
 from tillcast.plans import maintenance, maintenance_sql
 from tillcast.session import CLUSTER_DEFAULTS, SHUFFLE_PARTITIONS
 from tillcast.sources.forecast_store import ForecastStore
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.keyed_table import KeyedTable, by_id, by_year
 from tillcast.sources.line_store import LineStore
 from tillcast.sources.tables import read_order_lines, read_table
 from tillcast.streaming import consumers, jobs, jobs_sql
@@ -21,7 +21,7 @@ from tillcast.streaming.inbox import drain_inbox
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
     chance, expected = random.Random(1), {}
     for batch, size in enumerate([42, 6, 6, 6, 6, 20, 6, 6]):
-        table, earlier = KeyedTable(spark, str(tmp_path), ["key"], compact_every=3), expected
+        table, earlier = KeyedTable(spark, str(tmp_path), ["key"], by_id("key", 5), compact_every=3), expected
         keys = chance.sample(range(size + 6), size)
         written, deleted = {key: batch for key in keys[2:]}, keys[:2]
         rows = spark.createDataFrame(list(written.items()), "key int, value int")
@@ -32,12 +32,13 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         if batch:
             replaced = table.lookup(rows.select("key"), before=f"batch-{batch}")
             assert dict(replaced.collect()) == {key: value for key, value in earlier.items() if key in written}
-    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())]
+    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.glob("0*"))]
     assert kinds == ["full", "delta", "delta", "merged", "delta", "delta", "full", "delta"]
 
 
 def test_a_failed_batch_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path):
-    table, amounts = KeyedTable(spark, str(tmp_path), ["id"]), spark.range(2).withColumn("amount", F.lit(5))
+    table = KeyedTable(spark, str(tmp_path), ["id"], by_id("id"))
+    amounts = spark.range(2).withColumn("amount", F.lit(5))
     table.accumulate("first", amounts)
     failing = amounts.withColumn("amount", F.when(amounts.id > 0, F.raise_error("lost")).otherwise(1))
     for write in (table.accumulate, table.upsert):
@@ -50,7 +51,8 @@ def test_a_failed_batch_is_invisible_and_a_repeated_one_counts_once(spark, tmp_p
 
 
 def test_changes_may_come_newest_first_and_twice(spark, awkward_dir, tmp_path):
-    store, changes = LineStore(spark, str(tmp_path)), read_table(spark, awkward_dir, "order_line_changes")
+    store = LineStore(spark, str(tmp_path), lines_per_range=1000)
+    changes = read_table(spark, awkward_dir, "order_line_changes")
     store.load_lines(read_order_lines(spark, awkward_dir))
     store.load_totals()
     store.load_features()
@@ -117,7 +119,7 @@ def deliver(spark, folder, deliveries, consume):
 def test_a_change_counts_once_however_far_apart_its_copies_arrive(spark, awkward_dir, tmp_path, configure):
     configure(CLUSTER_DEFAULTS)
     changes = read_table(spark, awkward_dir, "order_line_changes")
-    days = KeyedTable(spark, f"{tmp_path}/days", ["change_date"])
+    days = KeyedTable(spark, f"{tmp_path}/days", ["change_date"], by_year("change_date"))
     deliveries = [changes.where("change_id % 2 = 0"), changes.where("change_id % 3 = 0"), changes, changes]
     deliver(spark, tmp_path, deliveries, partial(consumers.keep_lateness, days=days))
     assert_same_rows(days.read(), run_sql(jobs_sql.STREAM_LATE_CHANGES, awkward_dir).to_pylist())
@@ -125,7 +127,7 @@ def test_a_change_counts_once_however_far_apart_its_copies_arrive(spark, awkward
 
 def test_store_lags_do_not_depend_on_the_order_of_arrival(spark, awkward_dir, tmp_path):
     entries = read_table(spark, awkward_dir, "store_ledger")
-    coming = KeyedTable(spark, f"{tmp_path}/coming", ["store_id"])
+    coming = KeyedTable(spark, f"{tmp_path}/coming", ["store_id"], by_id("store_id"))
     deliveries = [entries.where(F.pmod(F.hash("entry_id"), 4) == part) for part in range(4)]
     deliver(spark, tmp_path, deliveries, partial(consumers.keep_store_lags, coming=coming))
     assert_same_rows(coming.read().drop("basis"), run_sql(jobs_sql.STREAM_STORE_LAGS, awkward_dir).to_pylist())

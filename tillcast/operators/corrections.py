@@ -19,13 +19,13 @@ CHANGE_VERSION = ("changed_at", "change_id")
 
 
 def original_versions(lines: DataFrame) -> DataFrame:
-    """One version per line, which any change outranks."""
+    """The lines as versions that any change outranks."""
     untouched = {
         "changed_at": F.lit(None).cast("timestamp_ntz"),
         "change_id": F.lit(None).cast("bigint"),
         "is_deleted": F.lit(False),
     }
-    return lines.distinct().withColumns(untouched)
+    return lines.withColumns(untouched)
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:

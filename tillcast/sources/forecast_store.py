@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.evaluation import FORECAST_KEY, current_forecasts
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.keyed_table import KeyedTable, by_month
 
 
 class ForecastStore:
     """All logged ``versions``, each once, and the ``current`` one of every prediction with its ``n_versions``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.versions = KeyedTable(spark, f"{folder}/forecast_versions", [*FORECAST_KEY, "forecast_id"])
-        self.current = KeyedTable(spark, f"{folder}/current_forecasts", FORECAST_KEY)
+        self.versions = KeyedTable(spark, f"{folder}/forecast_versions", [*FORECAST_KEY, "forecast_id"], by_month())
+        self.current = KeyedTable(spark, f"{folder}/current_forecasts", FORECAST_KEY, by_month())
 
     def log(self, batch: str, rows: DataFrame) -> None:
         """Take in log rows. Touched predictions are recounted from their versions, so overlaps do no harm."""

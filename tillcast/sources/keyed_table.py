@@ -3,12 +3,15 @@
 Each batch is written to a new numbered folder and counts once Spark has marked that folder finished. Nothing
 is changed in place, so a batch costs what it holds, a stop at any moment leaves the table readable, and a
 batch that is applied again is recognised by its name. A table has one writer at a time.
+
+Every folder is partitioned by ranges of one key column, so Spark reads only the ranges that a batch touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.columns import Keys
@@ -16,9 +19,36 @@ from tillcast.operators.lookup import broadcast_if_small
 from tillcast.operators.ordering import latest_rows
 from tillcast.workspace import finished_outputs, materialize, replacing
 
+IDS_PER_RANGE = 2**24
+
 # A folder holds the whole table, all changes since the last such copy, or the changes of its own batch.
 _FULL, _MERGED, _DELTA = "full", "merged", "delta"
-_DELETED, _NUMBER = "_deleted", "_number"
+_DELETED, _NUMBER, _RANGE = "_deleted", "_number", "key_range"
+
+# The copies of this many keys are combined before a load's shuffle, so no key left holds over a thousandth of it.
+_MOST_COPIED = 1000
+
+
+class Layout(NamedTuple):
+    """The key ``column`` by which a table is partitioned, and the number of the range that a value lies in."""
+
+    column: str
+    range_of: Callable[[Column], Column]
+
+
+def by_id(column: str, width: int = IDS_PER_RANGE) -> Layout:
+    """Ranges of ``width`` consecutive ids."""
+    return Layout(column, lambda ids: F.call_function("div", ids, F.lit(width)))
+
+
+def by_month(column: str = "month_end") -> Layout:
+    """One range per calendar month."""
+    return Layout(column, lambda day: 100 * F.year(day) + F.month(day))
+
+
+def by_year(column: str) -> Layout:
+    """One range per calendar year, for tables with few rows in each."""
+    return Layout(column, F.year)
 
 
 class _Folder(NamedTuple):
@@ -30,18 +60,26 @@ class _Folder(NamedTuple):
 
 
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_DELETED)).drop(_DELETED, _NUMBER)
+    return rows.where(~F.col(_DELETED)).drop(_DELETED, _NUMBER, _RANGE)
+
+
+def _in_ranges_of(rows: DataFrame) -> Column:
+    """A partition filter for the ranges that these rows lie in. The list is no longer than a folder's listing."""
+    return F.col(_RANGE).isin(sorted(row[0] for row in rows.select(_RANGE).distinct().collect()))
 
 
 class KeyedTable:
-    """The table at ``path`` with one row per ``keys``, which are never null.
+    """The table at ``path`` with one row per ``keys``, which are never null. Its ``layout`` must never change.
 
     Every ``compact_every``-th batch takes in the batches before it, which bounds the folders that a read has to
     merge. The whole table is copied only once the changes have grown to half its rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Keys, compact_every: int = 16):
-        self.spark, self.path, self.keys, self.compact_every = spark, path, list(keys), compact_every
+    def __init__(self, spark: SparkSession, path: str, keys: Keys, layout: Layout, compact_every: int = 16):
+        self.spark, self.path, self.keys, self.layout = spark, path, list(keys), layout
+        self.compact_every = compact_every
+        # A partitioned folder without rows has no file, so an empty one keeps the schema.
+        self._schema_path = f"{path}/schema/columns"
         self._schema = None
 
     def _folders(self) -> list[_Folder]:
@@ -59,14 +97,18 @@ class KeyedTable:
         return live
 
     def _scan(self, *folders: _Folder) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(f"{self.path}/{'-'.join(folder)}" for folder in folders))
-        self._schema = rows.schema
-        return rows
+        self._schema = self._schema or self.spark.read.parquet(self._schema_path).schema
+        reader = self.spark.read.schema(self._schema)
+        return reduce(DataFrame.unionByName, (reader.parquet(f"{self.path}/{'-'.join(name)}") for name in folders))
+
+    def _ranged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_RANGE, self.layout.range_of(F.col(self.layout.column)).cast("bigint"))
 
     def _overlaid(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = base.join(changes, self.keys, "left_anti").select(*base.columns)
-        return untouched.unionByName(latest_rows(changes, self.keys, [_NUMBER]))
+        """Ranges without a change pass straight through, and only the others are joined."""
+        is_touched = _in_ranges_of(changes)
+        unchanged = base.where(is_touched).join(changes, self.keys, "left_anti")
+        return base.where(~is_touched).unionByName(unchanged).unionByName(latest_rows(changes, self.keys, [_NUMBER]))
 
     def _compacted(self, changes: DataFrame) -> tuple[str, DataFrame]:
         """The kind and the rows of a folder that holds ``changes`` and takes the place of earlier folders."""
@@ -78,6 +120,13 @@ class KeyedTable:
             return _MERGED, latest_rows(changes, self.keys, [_NUMBER])
         return _FULL, self._overlaid(base, changes).where(~F.col(_DELETED))
 
+    def _write(self, number: int, kind: str, batch: str, rows: DataFrame) -> None:
+        if not number:
+            replacing(rows.limit(0)).parquet(self._schema_path)
+            self._schema = rows.schema
+        writer = replacing(rows.sortWithinPartitions(_RANGE, *self.keys)).partitionBy(_RANGE)
+        writer.parquet(f"{self.path}/{number:08d}-{kind}-{batch}")
+
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
         return [folder.batch for folder in self._folders()]
@@ -88,20 +137,36 @@ class KeyedTable:
         return _visible(self._overlaid(self._scan(full), self._scan(*deltas)) if deltas else self._scan(full))
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows that match ``wanted`` on some key columns, as they are now or were just ``before`` a batch."""
+        """The rows that match ``wanted``, as they are now or were just ``before`` a batch.
+
+        ``wanted`` holds some of the key columns, among them that of the layout.
+        """
         folders = self._live_folders(before)
-        rows = self._scan(*folders).join(wanted, wanted.columns, "left_semi")
+        rows = self._scan(*folders).where(_in_ranges_of(self._ranged(wanted))).join(wanted, wanted.columns, "left_semi")
         return _visible(latest_rows(rows, self.keys, [_NUMBER]) if len(folders) > 1 else rows)
 
-    def history(self) -> DataFrame:
-        """The current rows together with some of those they replaced. Filters reach the files."""
-        return _visible(self._scan(*self._live_folders()))
+    def history(self, around: DataFrame) -> DataFrame:
+        """In the ranges of the rows ``around``, the current rows together with some of those they replaced."""
+        return _visible(self._scan(*self._live_folders()).where(_in_ranges_of(self._ranged(around))))
 
     def written_by(self, batch: str) -> DataFrame:
         """The rows that an applied batch replaced or added."""
         folder = next(folder for folder in self._folders() if folder.batch == batch)
         return _visible(self._scan(folder).where(F.col(_NUMBER) == int(folder.number)))
 
+    def load(self, batch: str, rows: DataFrame) -> None:
+        """Start an empty table from ``rows``, in which rows with the same key are exact copies. Otherwise do nothing.
+
+        Whole rows are shuffled once, into their ranges, and the copies are dropped there.
+        """
+        if self.batches():
+            return
+        copied = rows.groupBy(*self.keys).count().where("count > 1").orderBy(F.desc("count"), *self.keys)
+        hot = F.broadcast(copied.limit(_MOST_COPIED).select(*self.keys))
+        thinned = rows.join(hot, self.keys, "left_anti").union(rows.join(hot, self.keys, "left_semi").distinct())
+        distinct = self._ranged(thinned.select(*rows.columns)).repartition(_RANGE).distinct()
+        self._write(0, _FULL, batch, distinct.withColumns({_DELETED: F.lit(False), _NUMBER: F.lit(0)}))
+
     def upsert(self, batch: str, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Replace or add ``rows``, at most one per key, and remove ``deleted_keys``, unless ``batch`` is applied."""
         applied = self.batches()
@@ -112,12 +177,11 @@ class KeyedTable:
         if deleted_keys is not None:
             removals = deleted_keys.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn(_NUMBER, F.lit(number))
+        changes = self._ranged(changes.withColumn(_NUMBER, F.lit(number)))
         kind = _DELTA if applied else _FULL
         if applied and number % self.compact_every == 0:
             kind, changes = self._compacted(changes)
-        replacing(changes).parquet(f"{self.path}/{number:08d}-{kind}-{batch}")
-        self._schema = self._schema or changes.schema
+        self._write(number, kind, batch, changes.hint("rebalance", _RANGE))
 
     def accumulate(self, batch: str, amounts: DataFrame, maxima: Sequence[str] = ()) -> None:
         """Add ``amounts``, one row per key, to the stored ones, once per ``batch``; ``maxima`` keep the larger."""

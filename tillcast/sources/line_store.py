@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from tillcast.operators import corrections
 from tillcast.operators.corrections import LINE_KEY
 from tillcast.operators.features import category_totals, features_from_totals
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.keyed_table import IDS_PER_RANGE, KeyedTable, by_id
 from tillcast.sources.tables import AREA
 from tillcast.workspace import materialize
 
 INITIAL_LOAD = "initial_load"
 
+# Every area has a row per month, so its ranges are narrower.
+BY_AREA = by_id(*AREA, 2**17)
+
 _AREA_MONTH = [*AREA, "month_end"]
 
 
@@ -22,14 +25,14 @@ class LineStore:
     done. After a stop, repeating the batch therefore completes it and doubles nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.versions = KeyedTable(spark, f"{folder}/order_lines", LINE_KEY)
-        self.totals = KeyedTable(spark, f"{folder}/monthly_totals", _AREA_MONTH)
-        self.features = KeyedTable(spark, f"{folder}/features", _AREA_MONTH)
+    def __init__(self, spark: SparkSession, folder: str, lines_per_range: int = IDS_PER_RANGE):
+        self.versions = KeyedTable(spark, f"{folder}/order_lines", LINE_KEY, by_id(*LINE_KEY, lines_per_range))
+        self.totals = KeyedTable(spark, f"{folder}/monthly_totals", _AREA_MONTH, BY_AREA)
+        self.features = KeyedTable(spark, f"{folder}/features", _AREA_MONTH, BY_AREA)
 
     def load_lines(self, lines: DataFrame) -> None:
         """Store the starting lines, one per ``row_id``."""
-        self.versions.upsert(INITIAL_LOAD, corrections.original_versions(lines))
+        self.versions.load(INITIAL_LOAD, corrections.original_versions(lines))
 
     def load_totals(self) -> None:
         """Store the monthly totals of the starting lines."""
@@ -41,7 +44,7 @@ class LineStore:
 
     def merge_changes(self, batch: str, changes: DataFrame) -> None:
         """Store the changes that are newer than the stored version of their line."""
-        stored = self.versions.history()
+        stored = self.versions.history(around=changes)
         self.versions.upsert(batch, corrections.newer_changes(changes.select(*stored.columns), stored))
 
     def update_totals(self, batch: str) -> None:

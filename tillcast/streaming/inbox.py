@@ -1,10 +1,9 @@
 """Feeding a stream from a folder of arriving Parquet files."""
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillcast.session import SHUFFLE_PARTITIONS, task_count
@@ -15,25 +14,22 @@ MAX_BYTES_PER_BATCH = 256 * 1024**3
 
 Consumer = Callable[[DataFrame], DataStreamWriter]
 
-_start_lock = threading.Lock()
 
-
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream with one state partition per task. It keeps that number, and commits each in every batch."""
-    with _start_lock:
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` with one state partition per task. A stream commits each of them in every batch."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    return session
 
 
 def drain_inbox(spark: SparkSession, folder: str, schema: StructType | str, consume: Consumer) -> None:
     """Start the stream from its checkpoint, take what has arrived in ``folder``/inbox/*/ since, and stop it."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    reader = _stream_session(spark).readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     writer = consume(reader.parquet(f"{folder}/inbox/*")).option("checkpointLocation", f"{folder}/checkpoint")
-    query = _start(spark, writer.trigger(availableNow=True))
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -13,8 +13,8 @@ from tillcast.operators.corrections import LINE_KEY
 from tillcast.operators.evaluation import FORECAST_KEY
 from tillcast.operators.features import QUANTITY_FEATURES, SOURCE_COLUMNS
 from tillcast.plans.inputs import order_totals
-from tillcast.sources.keyed_table import KeyedTable
-from tillcast.sources.line_store import LineStore
+from tillcast.sources.keyed_table import KeyedTable, by_id, by_month, by_year
+from tillcast.sources.line_store import BY_AREA, LineStore
 from tillcast.sources.tables import AREA, CHANGE_FIELDS, STORE, read_order_lines, read_table
 from tillcast.streaming import consumers
 from tillcast.streaming.inbox import backfill
@@ -24,7 +24,7 @@ from tillcast.workspace import job_folder, save_table
 def stream_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate export files as they arrive and keep records, quantity and sales per month and sub-category."""
     folder = job_folder(spark, "export_stream", output_dir)
-    totals = KeyedTable(spark, f"{folder}/totals", ["month_end", "sub_category"])
+    totals = KeyedTable(spark, f"{folder}/totals", ["month_end", "sub_category"], by_year("month_end"))
     consume = partial(consumers.keep_export_totals, totals=totals, folder=f"{folder}/loads")
     backfill(read_table(spark, data_dir, "export_files"), "exported_at", folder, consume)
     stored = as_doubles(totals.read(), "sales")
@@ -34,7 +34,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every area's monthly quantities and sales current as order lines stream in, late bookings included."""
     folder = job_folder(spark, "sales_stream", output_dir)
-    totals = KeyedTable(spark, f"{folder}/totals", [*AREA, "month_end"])
+    totals = KeyedTable(spark, f"{folder}/totals", [*AREA, "month_end"], BY_AREA)
     lines = read_order_lines(spark, data_dir, *LINE_KEY, *AREA, *SOURCE_COLUMNS)
     backfill(lines, "row_id", folder, partial(consumers.keep_monthly_sales, totals=totals))
     return as_doubles(totals.read(), "sales").select(*totals.keys, "n_lines", *QUANTITY_FEATURES, "sales")
@@ -55,7 +55,7 @@ def stream_corrected_totals(spark: SparkSession, data_dir: str, output_dir: str
 def stream_late_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the changes day by day for arrivals over 24 hours late and for changes that reopen an earlier month."""
     folder = job_folder(spark, "lateness_stream", output_dir)
-    days = KeyedTable(spark, f"{folder}/days", ["change_date"])
+    days = KeyedTable(spark, f"{folder}/days", ["change_date"], by_year("change_date"))
     changes = read_table(spark, data_dir, "order_line_changes", *CHANGE_FIELDS, "order_date")
     backfill(changes, "received_at", folder, partial(consumers.keep_lateness, days=days))
     return days.read()
@@ -64,7 +64,7 @@ def stream_late_changes(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_store_lags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each store's feature row for the month after its last ready as ledger entries stream in."""
     folder = job_folder(spark, "ledger_stream", output_dir)
-    coming = KeyedTable(spark, f"{folder}/coming_month", STORE)
+    coming = KeyedTable(spark, f"{folder}/coming_month", STORE, by_id(*STORE))
     entries = read_table(spark, data_dir, "store_ledger")
     backfill(entries, "posted_at", folder, partial(consumers.keep_store_lags, coming=coming))
     return coming.read().drop("basis")
@@ -74,8 +74,8 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
     """Score predictions against the known sales as they stream in, keeping each model's monthly error current."""
     folder = job_folder(spark, "forecast_stream", output_dir)
     actuals = save_table(order_totals(spark, data_dir, AREA), f"{folder}/actuals")
-    scored = KeyedTable(spark, f"{folder}/scored", FORECAST_KEY)
-    scores = KeyedTable(spark, f"{folder}/scores", ["model_name", "month_end"])
+    scored = KeyedTable(spark, f"{folder}/scored", FORECAST_KEY, by_month())
+    scores = KeyedTable(spark, f"{folder}/scores", ["model_name", "month_end"], by_year("month_end"))
     consume = partial(consumers.keep_forecast_errors, actuals=actuals, scored=scored, scores=scores)
     backfill(read_table(spark, data_dir, "forecast_log"), "forecast_id", folder, consume)
     return scores.read().where(F.col("n") > 0)

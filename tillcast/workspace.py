@@ -44,7 +44,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def replacing(frame: DataFrame) -> DataFrameWriter:
     """A writer that replaces an earlier output and leaves a marker once the new one is whole."""
-    return frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def save_table(frame: DataFrame, path: str) -> DataFrame:
