@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.lookup import broadcast_if_small
 from tillcast.operators.quantiles import sliced_counts, with_ranks
-from tillcast.plans import accuracy, features, profiles, series, significance
+from tillcast.plans import accuracy, charts, features, profiles, series, significance
 from tillcast.sources.arrivals import in_arrival_order
 from tillcast.sources.exports import validation_report
+from tillcast.sources.keyed_table import KeyedTable, by_id
 from tillcast.sources.tables import read_table
 
 
@@ -52,6 +53,23 @@ def test_one_narrow_scan_is_summed_before_any_shuffle(spark, sample_dir, plan_of
     assert not [step for step in found if re.search("Python|Pandas|Join|Cartesian", step)]
 
 
+@pytest.mark.parametrize(
+    ("job", "n_scans"),
+    [(significance.explore_sales_drivers, 2), (charts.sales_histograms, 1), (significance.approx_levene_tests, 1)],
+)
+def test_scans_of_the_lines_over_all_steps_of_a_job(spark, sample_dir, plan_of, monkeypatch, job, n_scans):
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame))
+    plans.append(plan_of(job(spark, sample_dir)))
+    assert len(re.findall(r"Location: .*order_lines", "".join(plans))) == n_scans
+
+
+def test_the_correlation_matrix_is_one_aggregate_over_one_scan(spark, sample_dir, plan_of):
+    found = [step for step in steps(plan_of(significance.correlation_matrix(spark, sample_dir))) if step != "Project"]
+    assert found[:5] == ["Scan", "HashAggregate", "Exchange", "HashAggregate", "Generate"] and found.count("Scan") == 1
+
+
 def test_exports_are_read_and_split_once(spark, sample_dir, plan_of):
     plan = plan_of(validation_report(read_table(spark, sample_dir, "export_files")))
     assert steps(plan).count("Scan") == 1 and plan.count("regexp_extract_all(concat(line") == 1
@@ -79,3 +97,23 @@ def test_a_single_group_is_ranked_by_all_tasks_alike(spark, many_partitions):
 def test_a_side_is_broadcast_only_if_it_fits(spark, many_partitions, plan_of, allowed_bytes, is_broadcast):
     joined = spark.range(1000).join(broadcast_if_small(spark.range(100), allowed_bytes), "id")
     assert ("BroadcastHashJoin" in steps(plan_of(joined))) == is_broadcast
+
+
+def test_a_one_row_batch_reads_and_shuffles_one_range_of_a_stored_table(spark, many_partitions, plan_of, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], by_id("id", 100))
+    table.load("start", spark.range(1000).union(spark.range(50)).withColumn("value", F.lit(0)))
+    table.upsert("one", spark.range(250, 251).withColumn("value", F.lit(1)))
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (1000, 1)
+
+    plan = plan_of(table.read())
+    passed_through, joined = re.findall("PartitionFilters: (.*)", plan)
+    assert re.search(r"NOT \(key_range#\w+ = 2\)", passed_through) and "NOT" not in joined and "= 2" in joined
+    found = steps(plan)
+    assert "Exchange" not in found[: found.index("Scan", 1)]
+
+    # The other ranges are deliberately corrupted for the test, so that reading any of them fails.
+    for file in tmp_path.glob("*/key_range=[!2]/part-*"):
+        file.write_bytes(b"not Parquet")
+    looked_up = table.lookup(spark.range(249, 251))
+    assert len(re.findall(r"PartitionFilters: .*key_range#\w+ = 2", plan_of(looked_up))) == 2
+    assert sorted(looked_up.collect()) == [(249, 0), (250, 1)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.comparing import assert_same_rows, grouped, run_sql
-from tests.tables import read_rows
+from tests.tables import money, read_rows, write_tables
 from tillcast.functions.tails import chi_squared_tail, f_tail
 from tillcast.operators.correlation import pearson_test, spearman_test
 from tillcast.operators.group_tests import levene_test, welch_anova
@@ -109,6 +109,20 @@ def test_approximate_levene_is_close_to_the_exact_one(spark, data_dir):
         assert row.p_value == pytest.approx(by_hand.f_tail(row.statistic, row.k - 1, row.n - row.k), abs=1e-9)
 
 
+def test_a_gap_at_the_middle_of_large_groups_does_not_reverse_the_verdict(spark, tmp_path):
+    chance, half = np.random.default_rng(1), 50_000
+    groups = {
+        state: np.append(chance.uniform(10, 20, half), chance.uniform(low, low + 10, half)).round(4)
+        for state, low in {"A": 1000, "B": 1002}.items()
+    }
+    lines = [{"state": state, "sales": money(x)} for state, sales in groups.items() for x in chance.permutation(sales)]
+    results = significance.approx_levene_tests(spark, write_tables(tmp_path, order_lines=lines))
+    found = results.where("factor = 'state'").first()
+    a, b = (np.abs(sales - np.median(sales)) for sales in groups.values())
+    assert found.statistic == pytest.approx(len(a) * (a.mean() - b.mean()) ** 2 / (a.var(ddof=1) + b.var(ddof=1)))
+    assert found.variances_differ
+
+
 def test_forecast_residual_checks(spark, data_dir):
     scored = run_sql(f"FROM {SCORED_FORECASTS} ORDER BY month_end, fold", data_dir).to_pylist()
     expected = []

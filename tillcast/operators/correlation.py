@@ -2,13 +2,13 @@
 
 import math
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations, combinations_with_replacement, product
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.numeric import correlation_from_moments, finite, pearson, square, sum_or_zero
+from tillcast.functions.numeric import correlation_from_moments, finite, pearson, square, sum_or_zero, varies
 from tillcast.functions.tails import correlation_p_value
 from tillcast.operators.columns import Keys, drop_incomplete, melt, with_all_labels
 from tillcast.operators.ordering import range_slices
@@ -36,12 +36,17 @@ def _name_pairs(summary: DataFrame, numbers: dict[tuple[str, str], int]) -> Data
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` and its row count ``n`` for every ordered pair of columns, on rows where both are finite."""
-    pairs = list(combinations_with_replacement(columns, 2))
-    per_pair = _stack_pairs(_finite_columns(frame, columns), pairs).groupBy("pair")
-    triangle = per_pair.agg(F.count("*").alias("n"), pearson(F.col("a"), F.col("b")).alias("r"))
-    matrix = _name_pairs(triangle, {both: number for number, pair in enumerate(pairs) for both in (pair, pair[::-1])})
-    on_diagonal = F.col("column_a") == F.col("column_b")
-    return matrix.withColumn("r", F.when(on_diagonal, F.signum("r")).otherwise(F.col("r")))
+
+    def cell(a: str, b: str) -> Column:
+        x, y = (F.when(F.isnotnull(other), F.col(own)) for own, other in ((a, b), (b, a)))
+        r = F.when(varies(a), 1.0) if a == b else pearson(x, y)
+        return F.struct(F.count(x).alias("n"), r.alias("r"))
+
+    names = {pair: f"cell_{number}" for number, pair in enumerate(combinations_with_replacement(sorted(columns), 2))}
+    triangle = _finite_columns(frame, columns).agg(*(cell(*pair).alias(name) for pair, name in names.items()))
+    cells = [part for a, b in product(columns, columns) for part in (F.lit(a), F.lit(b), names[min(a, b), max(a, b)])]
+    matrix = triangle.select(F.stack(F.lit(len(columns) ** 2), *cells).alias("column_a", "column_b", "cell"))
+    return matrix.select("column_a", "column_b", "cell.*")
 
 
 def label_correlations(frame: DataFrame, keys: Keys, features: Sequence[str], label: str) -> DataFrame:
@@ -60,30 +65,46 @@ def pearson_test(frame: DataFrame, keys: Keys, x: str, y: str) -> DataFrame:
 
 
 def _with_centred_rank(counts: DataFrame, keys: Keys, column: str) -> DataFrame:
-    """Add ``rank``: the mean rank of the rows tied on ``column``, less the mean rank of the group."""
+    """Add ``rank``: the mean rank of the rows tied on ``column``, less the mean rank of the group.
+
+    ``deviation`` is likewise the value less the group's mean.
+    """
     sliced = range_slices(counts.withColumnRenamed(column, "value"), [*keys, "value"])
-    return with_ranks(sliced, keys).withColumn("rank", F.col("mid_rank") - (F.col("n") + 1) / 2)
+    centred = {"rank": F.col("mid_rank") - (F.col("n") + 1) / 2, "deviation": F.col("value") - F.col("mean")}
+    return with_ranks(sliced, keys).withColumns(centred)
 
 
-def spearman_test(frame: DataFrame, keys: Keys, x: str, y: str) -> DataFrame:
-    """Per group: ``n``, the exact rank correlation ``rho`` (ties averaged) and its two-sided ``p_value``.
+def linear_and_rank_correlation(frame: DataFrame, keys: Keys, x: str, y: str) -> DataFrame:
+    """Per group: ``n``, Pearson's ``r`` and the exact rank correlation ``rho`` (ties averaged), from one scan.
 
     Distinct (x, y) pairs are ranked by x, their ranks are summed per y, and those sums are ranked by y, so
     ranks are never joined back to rows. Pass the column with more distinct values as ``x``.
     """
-    weight, rank = F.col("weight"), F.col("rank")
+    weight, scores = F.col("weight"), ("deviation", "rank")
     pairs = drop_incomplete(frame, [*keys, x, y]).groupBy(*keys, x, y).agg(F.count("*").alias("weight"))
     per_y = (
         _with_centred_rank(pairs, keys, x)
         .groupBy(*keys, y)
         .agg(
             F.sum(weight).alias("weight"),
-            F.sum(weight * rank).alias("x_ranks"),
-            F.sum(weight * square(rank)).alias("x_squares"),
+            *(F.sum(weight * F.col(score)).alias(f"{score}_sum") for score in scores),
+            *(F.sum(weight * square(F.col(score))).alias(f"{score}_squares") for score in scores),
         )
     )
-    rho = correlation_from_moments(F.sum(rank * F.col("x_ranks")), F.sum("x_squares"), F.sum(weight * square(rank)))
-    tested = _with_centred_rank(per_y, keys, y).groupBy(*keys).agg(sum_or_zero(weight).alias("n"), rho.alias("rho"))
+
+    def correlation(score: str) -> Column:
+        products = F.sum(F.col(score) * F.col(f"{score}_sum"))
+        return correlation_from_moments(products, F.sum(f"{score}_squares"), F.sum(weight * square(F.col(score))))
+
+    r, rho = map(correlation, scores)
+    # Ranks tell exactly whether a side is constant, while deviations may be rounding noise.
+    columns = [sum_or_zero(weight).alias("n"), F.when(rho.isNotNull(), r).alias("r"), rho.alias("rho")]
+    return _with_centred_rank(per_y, keys, y).groupBy(*keys).agg(*columns)
+
+
+def spearman_test(frame: DataFrame, keys: Keys, x: str, y: str) -> DataFrame:
+    """Per group: ``n``, the exact rank correlation ``rho`` (ties averaged) and its two-sided ``p_value``."""
+    tested = linear_and_rank_correlation(frame, keys, x, y).drop("r")
     return tested.withColumn("p_value", correlation_p_value(F.col("rho"), F.col("n")))
 
 

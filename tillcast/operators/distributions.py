@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.numeric import finite, square, varies
 from tillcast.operators.columns import Keys, drop_incomplete
 from tillcast.operators.lookup import attach_group_stats
-from tillcast.operators.quantiles import quantile, summarize
+from tillcast.operators.ordering import range_slices
+from tillcast.operators.quantiles import quantile, with_ranks
 from tillcast.workspace import materialize
 
 GRID_POINTS = 200
@@ -39,14 +40,16 @@ def _bin_count() -> Column:
 def grouped_histogram(frame: DataFrame, keys: Keys, group: str, value: str) -> DataFrame:
     """Rows per group and non-empty bin of a decimal ``value``; all groups of a key share the same equal bins.
 
-    Bins are assigned in exact arithmetic and the last one includes the maximum.
+    Values are counted once, and both the bins and their contents come from those counts. Bins are assigned in exact
+    arithmetic and the last one includes the maximum.
     """
-    rows = drop_incomplete(frame, [*keys, group, value])
+    values = drop_incomplete(frame, [*keys, group, value]).groupBy(*keys, group, F.col(value).alias("value"))
+    counts = range_slices(values.agg(F.count("*").alias("weight")), [*keys, "value"])
     extent = [F.sum("weight").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")]
-    bins = materialize(summarize(rows, keys, value, *extent, _bin_count().alias("n_bins")))
+    bins = materialize(with_ranks(counts, keys).groupBy(*keys).agg(*extent, _bin_count().alias("n_bins")))
     n_bins, low, span = F.col("n_bins"), F.col("low"), F.col("high") - F.col("low")
     # Decimal division is slow, so floating point finds the nearest edge and decimals tell on which side of it.
-    offset = F.col(value) - low
+    offset = F.col("value") - low
     nearest_edge = F.rint(offset.cast("double") * n_bins / span.cast("double")).cast("bigint")
     exact_bin = F.col("edge_no") - (offset * n_bins < span * F.col("edge_no")).cast("int")
 
@@ -54,11 +57,11 @@ def grouped_histogram(frame: DataFrame, keys: Keys, group: str, value: str) -> D
         return (low * n_bins + span * number).cast("double") / n_bins
 
     return (
-        attach_group_stats(rows, bins, keys, "n")
+        attach_group_stats(counts, bins, keys, "n")
         .withColumn("edge_no", F.when(n_bins > 1, nearest_edge).otherwise(0))
         .withColumn("bin_no", F.least(exact_bin, n_bins - 1))
         .groupBy(*keys, group, "bin_no", "n_bins", "low", "high")
-        .agg(F.count("*").alias("n_lines"))
+        .agg(F.sum("weight").alias("n_lines"))
         .withColumns({"bin_low": edge(F.col("bin_no")), "bin_high": edge(F.col("bin_no") + 1)})
         .select(*keys, group, "bin_no", "n_bins", "bin_low", "bin_high", "n_lines")
     )
