@@ -1,15 +1,17 @@
 """Time-series diagnostics against direct NumPy versions and known answers."""
 
 import math
+from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.comparing import assert_same_rows, run_sql, saved_json, store_sales
-from tests.tables import ledger, write_tables
+from tests.comparing import assert_same_rows, grouped, rows_of, run_sql, saved_json, store_sales
+from tests.tables import ledger, line, nth_month, write_tables
 from tillcast.operators import diagnostics
-from tillcast.plans import inputs_sql, series
+from tillcast.plans import inputs_sql, series, store_models
 from tillcast.plans.inputs import store_series
 
 
@@ -67,3 +69,68 @@ def test_monthly_series_study(spark, data_dir, tmp_path):
     ]
     assert_same_rows(series.explore_monthly_series(spark, data_dir, str(tmp_path)), expected)
     assert "sigma2" in {row["term"] for row in saved_json(tmp_path / "arima_summary")}
+
+
+# The months from January 2019 to a placeholder date in December 9999.
+MONTHS_TO_9999 = 12 * (9999 - 2018)
+
+
+def far_off_autocorrelations():
+    """Of sales of 5 and 9 in the first two months and 7 in the last, by Fourier transform."""
+    x = np.array([5, 9, *[0] * (MONTHS_TO_9999 - 3), 7])
+    products = np.fft.irfft(np.abs(np.fft.rfft(x - x.mean(), 2 * len(x))) ** 2)[: len(x)]
+    return products / products[0]
+
+
+def test_the_lags_of_one_store_with_a_far_off_date_are_spread_over_tasks(spark, tmp_path):
+    first, second, last = ledger({1: [5, 9, 7]})
+    data_dir = write_tables(tmp_path, store_ledger=[first, second, {**last, "month_end": date(9999, 12, 31)}])
+    profile = series.store_autocorrelation_profile(spark, data_dir).withColumn("task", F.spark_partition_id())
+    found = profile.toArrow().to_pandas().sort_values("lag_months")
+    assert list(found.lag_months) == list(range(1, MONTHS_TO_9999 + 1)) and found.task.nunique() > 4
+    np.testing.assert_allclose(found.r, [*far_off_autocorrelations()[1:], 0], atol=1e-9)
+
+
+def test_the_series_study_keeps_every_lag_with_a_far_off_date(spark, tmp_path, monkeypatch):
+    # The model's search is sequential in time and takes minutes on this series, so it is left out here.
+    monkeypatch.setattr(series, "save_report", lambda *_: None)
+    lines = [line(1, 0, 5), line(2, 1, 9), line(3, 0, 7, order_date="12/31/9999")]
+    study = series.explore_monthly_series(spark, write_tables(tmp_path, order_lines=lines))
+    found = study.withColumn("task", F.spark_partition_id()).toArrow().drop("month_end").to_pandas().sort_values("step")
+    lags = found[found.measure == "autocorrelation"]
+    assert list(lags.step) == list(range(MONTHS_TO_9999)) and lags.task.nunique() > 4
+    np.testing.assert_allclose(lags.value, far_off_autocorrelations(), atol=1e-9)
+
+
+def test_the_company_summary_reports_the_model_that_a_store_would_get(spark, tmp_path):
+    sales = (500 + by_hand.simulate(np.random.default_rng(3).normal(0, 20, 90), ar={1: 0.5})).round(2)
+    lines = [*(line(0, month, value) for month, value in enumerate(sales)), line(0, 95, 1, sub_category="Tables")]
+    data_dir = write_tables(tmp_path, order_lines=lines, store_ledger=ledger({1: list(sales)}))
+    sections = grouped(rows_of(series.company_arima_summary(spark, data_dir)), "section")
+    model, terms, errors, checks = ({row["item"]: row for row in sections[name]} for name in ("model", "term", "error", "check"))
+    store = rows_of(store_models.store_arima_summary(spark, data_dir))
+    n, likelihood = store[0]["n_used"], store[0]["log_likelihood"]
+
+    assert {name: row["value"] for name, row in terms.items()} == {row["term"]: row["estimate"] for row in store}
+    assert all(model[name]["value"] == store[0][name] for name in ("n_used", "log_likelihood", "aic", "bic"))
+    assert model["hqic"]["value"] == pytest.approx(2 * len(store) * math.log(math.log(n)) - 2 * likelihood)
+    assert set(terms) == {"ar_1", "intercept", "sigma2"}
+    variance, design = terms["sigma2"]["value"], np.column_stack([sales[:-1], np.ones(n - 1)])
+    by_regression = [*np.sqrt(variance * np.linalg.inv(design.T @ design).diagonal()), variance * math.sqrt(2 / n)]
+    assert [terms[name]["std_error"] for name in sorted(terms)] == pytest.approx(by_regression, rel=0.02)
+
+    assert [errors[str(nth_month(month))]["actual"] for month in range(n)] == list(sales)
+    scaled = np.array([errors[month]["value"] for month in sorted(errors)])
+    one_step = design @ [terms["ar_1"]["value"], terms["intercept"]["value"]]
+    assert scaled[1:] == pytest.approx((sales[1:] - one_step) / math.sqrt(variance))
+    ratio = np.sum(scaled[-30:] ** 2) / np.sum(scaled[:30] ** 2)
+    tail = by_hand.f_tail(ratio, 30, 30)
+    expected = {**by_hand.residual_checks(list(scaled)), "variance_ratio": ratio, "variance_ratio_p": 2 * min(tail, 1 - tail)}
+    assert len(checks) == 5
+    for name, row in checks.items():
+        assert (row["value"], row["p_value"]) == pytest.approx((expected[name], expected.get(f"{name}_p")))
+
+
+def test_every_term_of_the_sample_summary_has_a_standard_error(spark, sample_dir):
+    terms = series.company_arima_summary(spark, sample_dir).where("section = 'term'").collect()
+    assert terms and all(0 < row.std_error < math.inf and row.lower_95 < row.value < row.upper_95 for row in terms)

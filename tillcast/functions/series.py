@@ -1,7 +1,9 @@
-"""Expressions over one monthly series held as an array, whose length the calendar bounds."""
+"""Expressions over one monthly series held as an array."""
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +55,24 @@ def autocorrelations(values: Column, lags: Column) -> Column:
     return F.when(~is_constant(values), _bind(deviations(values), ratios))
 
 
+def autocorrelation_block(centred: Column, first_lag: Column, n_lags: int) -> Column:
+    """The autocorrelations of ``deviations`` from ``first_lag`` on, up to lag n - 1 at most, by dot products.
+
+    ``autocorrelations`` suits a few lags. For all lags of a long series it is some hundred times too slow.
+    """
+
+    def block(values: np.ndarray, first: int) -> np.ndarray:
+        later = values[first:]
+        padded = np.append(later, np.zeros(min(n_lags, len(later)) - 1))
+        return np.correlate(padded, values[: len(later)]) / (values @ values)
+
+    @F.pandas_udf("array<double>")
+    def blocks(series: pd.Series, first_lags: pd.Series) -> pd.Series:
+        return pd.Series(list(map(block, series, first_lags)))
+
+    return blocks(centred, first_lag)
+
+
 def partial_autocorrelations(correlations: Column) -> Column:
     """Partial autocorrelations at lags 0 to L from autocorrelations at lags 1 to L, by Durbin-Levinson."""
 

@@ -5,7 +5,7 @@ Inputs named ``arrays`` have one row per series, as ``operators.monthly.as_array
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import shift_month
@@ -73,12 +73,17 @@ def _neighbours(orders: Orders) -> list[Orders]:
     return [other for other in moved if all(0 <= own <= most for own, most in zip(other, MAX_ORDERS))]
 
 
+def _intercept(values: np.ndarray) -> float:
+    """The constant of the model's equation, from its terms followed by its mean."""
+    ar, _, seasonal_ar, _ = (part.polynomial() for part in sarima.filters(values))
+    return values[-1] * ar.sum() * seasonal_ar.sum()
+
+
 def _model_columns(best: Fit, null_model: Fit) -> Outcome:
     columns = {name: getattr(best, name) for name in ("errors", "sigma2", "log_likelihood", "aic")}
     terms = {name: value for name, value, estimated in zip(TERMS, best.values, best.is_estimated) if estimated}
     if len(best.weights):
-        ar, _, seasonal_ar, _ = (part.polynomial() for part in sarima.filters(best.values))
-        columns.update(mean=best.weights[0], intercept=best.weights[0] * ar.sum() * seasonal_ar.sum())
+        columns.update(mean=best.weights[0], intercept=_intercept(best.values))
     return {**best.orders._asdict(), **columns, "terms": terms, "null_aic": null_model.aic}
 
 
@@ -123,35 +128,50 @@ def _fitted(models: DataFrame) -> DataFrame:
     return models.where(F.col("status") == FITTED)
 
 
+def estimates() -> Column:
+    """A fitted model's estimates by name: the ARMA terms, the ``intercept`` if it has one, and ``sigma2``."""
+    others = F.create_map(F.lit("intercept"), "intercept", F.lit("sigma2"), "sigma2")
+    return F.map_filter(F.map_concat("terms", others), lambda _, estimate: estimate.isNotNull())
+
+
+def information_criterion(penalty: Column) -> Column:
+    """Minus twice a fitted model's log-likelihood, plus the ``penalty`` for each estimate."""
+    return F.size(estimates()) * penalty - 2 * F.col("log_likelihood")
+
+
 def arima_summary(models: DataFrame, keys: Keys) -> DataFrame:
     """One row per fitted series and estimated ``term``, with the model's likelihood, AIC and BIC."""
-    others = F.create_map(F.lit("intercept"), "intercept", F.lit("sigma2"), "sigma2")
-    estimates = F.map_filter(F.map_concat("terms", others), lambda _, estimate: estimate.isNotNull())
     n_used = F.size("errors").cast("bigint")
-    bic = F.size(estimates) * F.log(n_used) - 2 * F.col("log_likelihood")
     return _fitted(models).select(
         *keys,
-        F.explode(estimates).alias("term", "estimate"),
+        F.explode(estimates()).alias("term", "estimate"),
         "n_months",
         n_used.alias("n_used"),
         "log_likelihood",
         "aic",
-        bic.alias("bic"),
+        information_criterion(F.log(n_used)).alias("bic"),
     )
 
 
 def _standard_errors(model: Series) -> Outcome:
-    return {"std_errors": sarima.standard_errors(_sample(model), _restored(model))[: len(TERMS)]}
+    """Of all ``TERMS``, of the intercept by the delta method, and of the variance of normal errors."""
+    sample, fit, of_intercept = _sample(model), _restored(model), np.nan
+    if len(fit.weights):
+        # The intercept is linear in each single value, so a step of 1 gives the exact slope.
+        slopes = np.array([_intercept(moved) for moved in fit.values + np.eye(len(fit.values))]) - model.intercept
+        of_intercept = np.sqrt(abs(slopes @ sarima.covariance(sample, fit) @ slopes))
+    of_variance = fit.sigma2 * np.sqrt(2 / len(fit.errors))
+    return {"std_errors": np.append(sarima.standard_errors(sample, fit)[: len(TERMS)], [of_intercept, of_variance])}
 
 
 def term_tests(models: DataFrame, keys: Keys) -> DataFrame:
-    """Per fitted series and ARMA ``term``: its standard error, the two-sided z test of 0, and a 95% interval."""
+    """Per fitted series and estimated ``term``: its standard error, the two-sided z test of 0, and a 95% interval."""
     estimate, std_error = F.col("estimate"), finite("std_error")
     z = F.try_divide(estimate, std_error)
     return (
         map_series(_fitted(models), _standard_errors, {"std_errors": "array<double>"})
-        .select(*keys, "std_errors", F.explode("terms").alias("term", "estimate"))
-        .withColumn("std_error", F.map_from_arrays(F.lit(list(TERMS)), "std_errors")[F.col("term")])
+        .select(*keys, "std_errors", F.explode(estimates()).alias("term", "estimate"))
+        .withColumn("std_error", F.map_from_arrays(F.lit([*TERMS, "intercept", "sigma2"]), "std_errors")[F.col("term")])
         .select(
             *keys,
             "term",

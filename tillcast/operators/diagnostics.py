@@ -1,6 +1,7 @@
 """Trend, seasonality and stationarity checks on gap-free monthly series of (keys, ``month_end``, ``sales``).
 
-Everything here reuses the partitioning by series that filling the gaps has set up, and stays in the JVM.
+All but the autocorrelation at every lag reuse the partitioning by series that filling the gaps has set up, and stay
+in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,10 +9,21 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import MONTHS_PER_YEAR
 from tillcast.functions.numeric import square, varies
-from tillcast.functions.series import autocorrelations, difference, kpss_statistic, partial_autocorrelations
+from tillcast.functions.series import (
+    autocorrelation_block,
+    autocorrelations,
+    deviations,
+    difference,
+    is_constant,
+    kpss_statistic,
+    partial_autocorrelations,
+)
 from tillcast.functions.tails import Z_95, Z_99
 from tillcast.operators.columns import Keys
 from tillcast.operators.monthly import as_arrays, in_month_order
+from tillcast.session import task_count
+
+LAGS_PER_BLOCK = 2048
 
 # The 5% critical value of the KPSS level test.
 KPSS_CRITICAL_VALUE = 0.463
@@ -28,26 +40,38 @@ def rolling_mean(series: DataFrame, keys: Keys, months: int = MONTHS_PER_YEAR) -
     return series.withColumn("rolling_mean", F.when(F.count("*").over(trailing) == months, mean))
 
 
-def autocorrelation_profile(series: DataFrame, keys: Keys) -> DataFrame:
-    """Autocorrelation ``r`` at every lag from 1 to n with flat 95% and 99% bands; null for a constant series."""
-    n = F.col("n_months")
-    undefined = F.array_repeat(F.lit(None).cast("double"), n.cast("int"))
-    profile = F.coalesce(autocorrelations(F.col("values"), _lags(1, n)), undefined)
-    return (
+def all_autocorrelations(series: DataFrame, keys: Keys, lags_per_block: int = LAGS_PER_BLOCK) -> DataFrame:
+    """``n_months`` and the autocorrelation ``r`` at every lag from 0 to n; null for a constant series.
+
+    The work is quadratic in n, and one far-off date stretches a series to nearly 100,000 months. Its lags are therefore
+    cut into blocks, which are dealt out to tasks.
+    """
+    values, n = F.col("values"), F.col("n_months").cast("int")
+    # The added zero gives lag n its place. A constant series gets a stand-in, which is blanked below.
+    centred = F.array_append(deviations(values), is_constant(values).cast("double"))
+    blocks = (
         as_arrays(series, keys)
-        .select(*keys, n, F.posexplode(profile).alias("index", "r"))
-        .select(
-            *keys,
-            (F.col("index") + 1).alias("lag_months"),
-            "r",
-            (Z_95 / F.sqrt(n)).alias("band_95"),
-            (Z_99 / F.sqrt(n)).alias("band_99"),
-        )
+        .select(*keys, "n_months", is_constant(values).alias("is_constant"), centred.alias("centred"))
+        .withColumn("first_lag", F.explode(F.sequence(F.lit(0), n, F.lit(lags_per_block))))
+        .repartition(task_count(series.sparkSession), *keys, "first_lag")
     )
+    correlations = autocorrelation_block(F.col("centred"), F.col("first_lag"), lags_per_block)
+    return blocks.select("*", F.posexplode(correlations).alias("step", "r")).select(
+        *keys,
+        "n_months",
+        (F.col("first_lag") + F.col("step")).alias("lag_months"),
+        F.when(~F.col("is_constant"), F.col("r")).alias("r"),
+    )
+
+
+def autocorrelation_profile(series: DataFrame, keys: Keys) -> DataFrame:
+    """Autocorrelation ``r`` at every lag from 1 to n with flat 95% and 99% bands; null for a constant series."""
+    bands = {"band_95": Z_95 / F.sqrt("n_months"), "band_99": Z_99 / F.sqrt("n_months")}
+    return all_autocorrelations(series, keys).where("lag_months > 0").withColumns(bands).drop("n_months")
 
 
-def acf(series: DataFrame, keys: Keys, max_lag: int | None = 40) -> DataFrame:
-    """Autocorrelation ``r`` from lag 0 to ``max_lag`` (None for all) with Bartlett's 95% ``band``.
+def acf(series: DataFrame, keys: Keys, max_lag: int = 40) -> DataFrame:
+    """Autocorrelation ``r`` from lag 0 to ``max_lag`` with Bartlett's 95% ``band``.
 
     Constant series have no rows.
     """

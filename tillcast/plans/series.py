@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.arima import ORDER_COLUMNS, arima_summary, auto_arima
+from tillcast.models.arima_report import full_summary
 from tillcast.operators import diagnostics
-from tillcast.operators.columns import as_doubles, melt
+from tillcast.operators.columns import as_doubles, filter_categories, melt
 from tillcast.operators.monthly import (
     as_arrays,
     daily_totals,
@@ -50,16 +51,30 @@ def explore_monthly_series(spark: SparkSession, data_dir: str, output_dir: str |
     sales, lag = F.col("sales"), F.col("lag_months")
     by_month = {"step": F.row_number().over(in_month_order(COMPANY)) - 1, "month_end": F.col("month_end")}
     by_lag = {"step": lag, "month_end": F.lit(None).cast("date")}
-    smoothed, band = diagnostics.rolling_mean(subset, COMPANY), F.when(lag.between(1, MAX_BAND_LAG), F.col("band"))
+    smoothed = diagnostics.rolling_mean(subset, COMPANY)
+    correlations = diagnostics.all_autocorrelations(subset, COMPANY).where(lag < F.col("n_months"))
     measures = [
         _as_measures(resample_monthly(parts, COMPANY), by_month, total=sales),
         _as_measures(smoothed, by_month, subset=sales, rolling_mean=F.col("rolling_mean")),
-        _as_measures(diagnostics.acf(subset, COMPANY, max_lag=None), by_lag, autocorrelation=F.col("r"), acf_band=band),
+        _as_measures(correlations, by_lag, autocorrelation=F.col("r")),
+        _as_measures(diagnostics.acf(subset, COMPANY, MAX_BAND_LAG).where(lag > 0), by_lag, acf_band=F.col("band")),
         _as_measures(diagnostics.pacf(subset, COMPANY), by_lag, pacf=F.col("pacf")),
     ]
     return reduce(DataFrame.unionByName, measures)
 
 
+def company_arima_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose and fit a seasonal ARIMA for the company's chair and bookcase sales, and report it in full.
+
+    The ``section`` ``model`` has the orders and measures of fit, ``term`` the estimates with their tests, ``error``
+    each month's standardised one-step error, and ``check`` the tests on those. A series that is constant or under
+    three years long has no rows.
+    """
+    lines = filter_categories(company_days(spark, data_dir), "sub_category", STUDIED_CATEGORIES)
+    subset = resample_monthly(with_order_month(lines), COMPANY)
+    return full_summary(materialize(auto_arima(as_arrays(subset, COMPANY))), COMPANY)
+
+
 def daily_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar day's line count, total and range of line amounts, from the first order to the last."""
     days = daily_totals(read_order_lines(spark, data_dir, "order_date", "sales"), COMPANY)

@@ -49,8 +49,9 @@ def store_arima_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_arima_term_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which terms of every store's chosen seasonal ARIMA differ from 0: standard errors, z tests and intervals."""
-    return arima.term_tests(arima.auto_arima(_store_arrays(spark, data_dir)), STORE)
+    """Which ARMA terms of every store's chosen seasonal ARIMA differ from 0: standard errors, tests and intervals."""
+    tests = arima.term_tests(arima.auto_arima(_store_arrays(spark, data_dir)), STORE)
+    return tests.where(F.col("term").isin(*arima.TERMS))
 
 
 def store_arima_error_checks(spark: SparkSession, data_dir: str) -> DataFrame:
