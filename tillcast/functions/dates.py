@@ -1,6 +1,8 @@
 """Date parsing and calendar arithmetic. A month is always named by its last day."""
 
 import math
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,15 @@ MONTHS_PER_YEAR = 12
 
 _MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
+USUAL_FORMAT = "M/d/yyyy"
+KNOWN_FORMATS = (USUAL_FORMAT, "yyyy-MM-dd", "M/d/yy")
+
+# The digits that each field of a date format takes.
+_FIELD_DIGITS = {"M": "{1,2}", "MM": "{2}", "d": "{1,2}", "dd": "{2}", "yy": "{2}", "yyyy": "{4}"}
+
+# Two-digit years stand for the hundred years from this one on, as in POSIX.
+_FIRST_SHORT_YEAR = 1969
+
 
 def parse_date(text: Column | str) -> Column:
     """The calendar day written exactly as M/d/yyyy, or null for any other text.
@@ -21,6 +32,33 @@ def parse_date(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(_MONTH_DAY_YEAR)), F.concat_ws("-", year, month_and_day).try_cast("date"))
 
 
+def parse_date_as(text: Column | str, date_format: str) -> Column:
+    """The calendar day written exactly in ``date_format``, or null for any other text.
+
+    A format has one each of M or MM, d or dd, and yy or yyyy. Anything but a letter stands for itself.
+    """
+    if date_format == USUAL_FORMAT:
+        return parse_date(text)
+    parts = re.findall(r"(?s)M+|d+|y+|.", date_format)
+    fields = [part for part in parts if part.isascii() and part.isalpha()]
+    if sorted(field[0] for field in fields) != ["M", "d", "y"] or not set(fields) <= set(_FIELD_DIGITS):
+        raise ValueError(f"The date format {date_format!r} must have one each of M or MM, d or dd, and yy or yyyy.")
+    pattern = "".join(f"([0-9]{_FIELD_DIGITS[part]})" if part in fields else re.escape(part) for part in parts)
+    digits = {field[0]: F.regexp_extract(text, rf"\A{pattern}\z", group) for group, field in enumerate(fields, 1)}
+    if "yy" in fields:
+        digits["y"] = _FIRST_SHORT_YEAR + F.pmod(digits["y"].try_cast("int") - _FIRST_SHORT_YEAR, 100)
+    written = F.concat_ws("/", digits["M"], digits["d"], digits["y"])
+    return F.when(F.rlike(text, F.lit(rf"\A{pattern}\z")), parse_date(written))
+
+
+def first_fitting(text: Column | str, formats: Sequence[str]) -> tuple[Column, Column]:
+    """The day that the first fitting one of the ``formats`` gives, and that format. Both are null if none fits."""
+    if not formats:
+        raise ValueError("At least one date format is needed.")
+    days = [parse_date_as(text, date_format) for date_format in formats]
+    return F.coalesce(*days), F.coalesce(*(F.when(day.isNotNull(), name) for day, name in zip(days, formats)))
+
+
 def month_end(day: Column | str) -> Column:
     """The last day of the month that holds ``day``."""
     return F.last_day(day)

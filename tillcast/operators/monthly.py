@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import month_end, months_apart, parse_date, shift_month
+from tillcast.functions.dates import first_fitting, month_end, months_apart, parse_date, shift_month
 from tillcast.functions.numeric import sum_or_zero
 from tillcast.operators.columns import Keys, drop_incomplete
 
@@ -33,6 +33,12 @@ def in_month_order(keys: Keys) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("month_end")
 
 
+def with_parsed_dates(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Turn the text in ``order_date`` into a date by the first of the ``formats`` that fits; null if none does."""
+    day, _ = first_fitting("order_date", formats)
+    return lines.withColumn("order_date", day)
+
+
 def with_order_month(lines: DataFrame) -> DataFrame:
     """Add the ``month_end`` of ``order_date``, which is a date or M/d/yyyy text; null if it is not valid."""
     is_text = dict(lines.dtypes)["order_date"] == "string"

@@ -1,10 +1,12 @@
 """Feature tables and regular series made from order lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.csv_text import fits_latin1
-from tillcast.functions.dates import calendar_parts, cyclic_encode, parse_date
+from tillcast.functions.dates import USUAL_FORMAT, calendar_parts, cyclic_encode, parse_date
 from tillcast.functions.numeric import sum_or_zero
 from tillcast.operators.columns import as_doubles, drop_incomplete
 from tillcast.operators.correlation import label_correlations
@@ -19,10 +21,10 @@ from tillcast.operators.features import (
     with_history,
 )
 from tillcast.operators.folds import expanding_folds
-from tillcast.operators.monthly import fill_gaps, monthly_totals, with_order_month
-from tillcast.operators.pivot import pivot_categories, unpivot_categories
+from tillcast.operators.monthly import fill_gaps, monthly_totals, with_order_month, with_parsed_dates
+from tillcast.operators.pivot import unpivot_categories
 from tillcast.operators.profiling import value_counts
-from tillcast.plans.inputs import company_days, feature_table, order_totals
+from tillcast.plans.inputs import company_days, feature_table, order_totals, wide_months
 from tillcast.sources.stage_files import read_features_csv, write_features_csv
 from tillcast.sources.tables import AREA, COMPANY, PRODUCT, STATE, read_order_lines
 from tillcast.workspace import job_folder, materialize, save_report, save_table
@@ -39,9 +41,11 @@ def _count_lines(lines: DataFrame, lacks_value: Column, **conditions: str) -> Da
     return checked.agg(sum_or_zero("count").alias("n_lines"), *counts)
 
 
-def company_monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_monthly_features(
+    spark: SparkSession, data_dir: str, date_formats: Sequence[str] = (USUAL_FORMAT,)
+) -> DataFrame:
     """The company-wide monthly feature table: quantities by sub-category, sales, season, six lags and trend."""
-    return feature_table(spark, data_dir, COMPANY)
+    return monthly_features(with_parsed_dates(company_days(spark, data_dir), date_formats), COMPANY)
 
 
 def area_monthly_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,10 +107,7 @@ def monthly_category_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_all_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the ``wide`` monthly table with a quantity column per sub-category found, and return its cells."""
-    lines = with_order_month(company_days(spark, data_dir))
-    sums = [sum_or_zero(name).alias(name) for name in ("quantity", "sales")]
-    cells = materialize(lines.groupBy("month_end", "sub_category").agg(*sums)).dropna(subset="month_end")
-    wide = save_table(pivot_categories(cells, COMPANY), f"{job_folder(spark, 'pivot', output_dir)}/wide")
+    wide = save_table(wide_months(spark, data_dir), f"{job_folder(spark, 'pivot', output_dir)}/wide")
     return unpivot_categories(wide, COMPANY)
 
 

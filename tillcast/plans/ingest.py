@@ -1,10 +1,18 @@
-"""Loading and checking the web shop's raw CSV exports."""
+"""Loading and checking raw input: the web shop's CSV exports, and order dates in other formats."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillcast.functions.dates import KNOWN_FORMATS, first_fitting
+from tillcast.operators.features import SOURCE_COLUMNS, monthly_features
 from tillcast.sources.exports import load_exports, validation_report
-from tillcast.sources.tables import read_table
-from tillcast.workspace import job_folder, save_table
+from tillcast.sources.stage_files import write_features_csv
+from tillcast.sources.tables import COMPANY, read_order_lines, read_table
+from tillcast.workspace import job_folder, materialize, save_report, save_table
+
+MISSING, PARSED, UNREADABLE = "missing", "parsed", "unreadable"
 
 
 def ingest_order_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -21,3 +29,35 @@ def validate_export_files(spark: SparkSession, data_dir: str, output_dir: str |
     """Report for every export file which columns it lacks and how many of its records a load would reject."""
     report = validation_report(read_table(spark, data_dir, "export_files"))
     return save_table(report, f"{job_folder(spark, 'validation', output_dir)}/validation_report")
+
+
+def _read_dates(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Keep ``order_date`` as ``date_text``, and add its ``status``, its ``date_format`` and the day itself."""
+    text = F.col("date_text")
+    day, date_format = first_fitting(text, formats)
+    status = F.when(F.isnotnull("date_format"), PARSED).when(text != "", UNREADABLE).otherwise(MISSING)
+    renamed = lines.withColumnRenamed("order_date", "date_text")
+    return renamed.withColumns({"date_format": date_format, "order_date": day}).withColumn("status", status)
+
+
+def normalize_order_dates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_formats: Sequence[str] = KNOWN_FORMATS
+) -> DataFrame:
+    """Read every line's order date by the first of several formats that fits, so that no line vanishes unnoticed.
+
+    Saves the lines per status and format as ``date_report``, and the company-wide ``features`` of all parsed lines.
+    Fails, after the report, if there are date texts but none can be read.
+    """
+    folder = job_folder(spark, "order_dates", output_dir)
+    lines = read_order_lines(spark, data_dir, "row_id", *SOURCE_COLUMNS)
+    sums = [F.count("*").alias("n_lines"), *(F.sum(name).alias(name) for name in ("sales", "quantity"))]
+    days = materialize(_read_dates(lines.groupBy("order_date", "sub_category").agg(*sums), date_formats))
+    report = days.groupBy("status", "date_format").agg(
+        F.sum("n_lines").alias("n_lines"), F.min("date_text").alias("example")
+    )
+    save_report(report, f"{folder}/date_report")
+    examples = dict(report.select("status", "example").collect())
+    if UNREADABLE in examples and PARSED not in examples:
+        raise ValueError(f"No order date fits {' or '.join(date_formats)}. One reads {examples[UNREADABLE]!r}.")
+    write_features_csv(monthly_features(days, COMPANY), f"{folder}/features")
+    return _read_dates(lines, date_formats).select("row_id", "date_text", "status", "date_format", "order_date")

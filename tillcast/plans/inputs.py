@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_end
+from tillcast.functions.numeric import sum_or_zero
 from tillcast.operators.columns import Keys, filter_categories
 from tillcast.operators.features import SOURCE_COLUMNS, monthly_features
 from tillcast.operators.monthly import monthly_totals, resample_monthly, with_order_month
-from tillcast.sources.tables import STORE, read_order_lines, read_table
+from tillcast.operators.pivot import pivot_categories
+from tillcast.sources.tables import COMPANY, STORE, read_order_lines, read_table
+from tillcast.workspace import materialize
 
 # The sub-categories whose joint sales the trend and autocorrelation studies follow.
 STUDIED_CATEGORIES = ("Chairs", "Bookcases")
@@ -30,6 +33,14 @@ def feature_table(spark: SparkSession, data_dir: str, keys: Keys) -> DataFrame:
     return monthly_features(lines, keys)
 
 
+def wide_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company's months with their sales and a quantity column for every sub-category found."""
+    lines = with_order_month(company_days(spark, data_dir))
+    sums = [sum_or_zero(name).alias(name) for name in ("quantity", "sales")]
+    cells = materialize(lines.groupBy("month_end", "sub_category").agg(*sums)).dropna(subset="month_end")
+    return pivot_categories(cells, COMPANY)
+
+
 def studied_series(spark: SparkSession, data_dir: str, keys: Keys) -> DataFrame:
     """Gap-free monthly sales of chairs and bookcases."""
     lines = read_order_lines(spark, data_dir, *keys, "order_date", "sub_category", "sales")
