@@ -9,14 +9,18 @@ from tests import by_hand
 from tests.comparing import assert_same_rows, grouped, rows_of, run_sql, saved_json
 from tests.tables import money, nth_month, priced_lines, write_tables
 from tillcast.models import early_stopping
-from tillcast.models.early_stopping import StoppingRule
+from tillcast.models.early_stopping import fit_until_stalled
 from tillcast.models.series_boosting import boosted_forecaster
-from tillcast.models.settings import BoostingSettings
+from tillcast.models.settings import BoostingSettings, StoppingRule, TreeLimits
 from tillcast.operators.columns import MissingColumns
 from tillcast.operators.features import LAG_FEATURES, MODEL_FEATURES
+from tillcast.operators.folds import calendar_folds
 from tillcast.plans import area_models, inputs_sql
 from tillcast.plans.features_sql import AREA_MONTHLY_FEATURES
+from tillcast.plans.inputs import feature_table
 from tillcast.sources.model_store import load_model
+from tillcast.sources.tables import AREA
+from tillcast.workspace import materialize
 
 SMALL = BoostingSettings(n_estimators=3, learning_rate=0.2, max_depth=3)
 
@@ -77,6 +81,18 @@ def test_a_saved_model_scores_without_training_again(spark, sample_dir, table, t
         load_model(spark, str(tmp_path), "unknown")
 
 
+def test_a_saved_model_may_not_score_its_own_training_months(spark, tmp_path):
+    data_dir, folder = write_tables(tmp_path / "tables", order_lines=priced_lines(range(1, 4), 30)), str(tmp_path)
+    for run_id, held_out in {"overlapping": 5, "fair": 6}.items():
+        area_models.fit_pooled_boosted_model(spark, data_dir, folder, run_id, SMALL, TreeLimits(16, 2), held_out)
+    with pytest.raises(ValueError, match=f"trained up to {nth_month(24)}"):
+        area_models.score_with_saved_model(spark, data_dir, folder, "overlapping")
+    assert area_models.score_with_saved_model(spark, data_dir, folder, "fair").count() == 18
+    (manifest,), trees = saved_json(tmp_path / "fair" / "manifest"), load_model(spark, folder, "fair").trees
+    assert manifest.items() >= {"last_training_month": str(nth_month(23)), "max_bins": 16, "min_leaf_rows": 2}.items()
+    assert (trees.getMaxBins(), trees.getMinInstancesPerNode()) == (16, 2)
+
+
 def test_pooled_backtest(spark, sample_dir, table, tmp_path):
     found = rows_of(area_models.pooled_area_backtest(spark, sample_dir, str(tmp_path)))
     folds = grouped(found, "fold")
@@ -117,31 +133,46 @@ def test_early_stopping_beats_the_training_mean_in_every_fold(spark, sample_dir,
     assert means["mean_rmse"] == pytest.approx(mean(by_hand.scores(rows)["rmse"] for rows in folds.values()))
 
 
-def test_boosting_in_blocks_is_about_as_accurate_as_boosting_tree_by_tree(spark, sample_dir, table):
-    rule = StoppingRule(max_trees=100, patience=100)
-    found = rows_of(area_models.early_stopping_backtest(spark, sample_dir, rule=rule).where("fold = 3"))
-    training, tests = split(table, 3, n_folds=3)
-    features = np.array([[row[name] for row in training + tests] for name in MODEL_FEATURES])
-    tree_by_tree = boosted_forecaster(BoostingSettings(100, rule.learning_rate), "squared", rule.max_leaves)
-    errors = tree_by_tree(features, np.array([row["sales"] for row in training])) - [row["sales"] for row in tests]
-    assert by_hand.scores(found)["rmse"] < 1.1 * np.sqrt(np.mean(errors**2))
+def last_third_fold(spark, data_dir):
+    rows = materialize(feature_table(spark, data_dir, AREA))
+    fold = calendar_folds(rows, n_folds=3)[-1]
+    return rows.where(fold.is_train), rows.where(fold.is_test)
+
+
+def test_early_stopping_is_as_accurate_on_sixteen_partitions_as_on_two(spark, sample_dir, table):
+    rule, (training, tests) = StoppingRule(learning_rate=0.2, max_trees=25), last_third_fold(spark, sample_dir)
+    few, many = (fit_until_stalled(training.repartition(count), tests, rule).test_errors for count in (2, 16))
+    assert np.sqrt(many) == pytest.approx(np.sqrt(few), rel=0.01)
+
+    known, held_out = split(table, 3, n_folds=3)
+    features = np.array([[row[name] for row in known + held_out] for name in MODEL_FEATURES])
+    in_one_task = boosted_forecaster(BoostingSettings(25, rule.learning_rate, 3), "squared")
+    errors = in_one_task(features, np.array([row["sales"] for row in known])) - [row["sales"] for row in held_out]
+    assert np.sqrt(min(many)) < 1.1 * np.sqrt(np.mean(errors**2))
 
 
-def test_early_stopping_keeps_the_best_of_the_trees_it_tried(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(early_stopping, "STEPS_PER_BLOCK", 4)
+def test_the_best_round_is_the_minimum_of_the_curve_and_makes_the_predictions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(early_stopping, "_FIRST_PATIENCES", 1)
     data_dir = write_tables(tmp_path, order_lines=priced_lines(range(1, 9), 30))
+    rule = StoppingRule(learning_rate=0.6, patience=3)
+    trees, curve = fit_until_stalled(*last_third_fold(spark, data_dir), rule)
+    assert trees.getNumTrees == np.argmin(curve) + 1 == len(curve) - rule.patience
+    assert max(tree.numNodes for tree in trees.trees) < 2 * rule.max_leaves
 
-    def outcome(max_trees):
-        rule = StoppingRule(learning_rate=0.6, max_trees=max_trees, patience=3)
-        rows = rows_of(area_models.early_stopping_backtest(spark, data_dir, rule=rule).where("fold = 3"))
-        return rows[0]["best_round"], by_hand.scores(rows)["rmse"]
+    found = rows_of(area_models.early_stopping_backtest(spark, data_dir, rule=rule).where("fold = 3"))
+    assert {row["best_round"] for row in found} == {trees.getNumTrees}
+    assert by_hand.scores(found)["rmse"] == pytest.approx(np.sqrt(min(curve)))
 
-    best, error = outcome(2000)
-    assert outcome(best) == (best, pytest.approx(error))
-    assert outcome(best - 1)[1] > error
 
+def test_patience_runs_out_on_ties_and_never_looks_further():
+    assert StoppingRule(patience=2).follow([5, 3, 4, 2, 2, 6, 1]) == (4, [5, 3, 4, 2, 2, 6])
+    assert StoppingRule(max_trees=2).follow([5, 3, 1]) == (2, [5, 3])
+
+
+def test_test_rows_never_shape_an_early_stopped_tree(spark, tmp_path, monkeypatch):
+    # Test rows may move the stop, so it is held at the last round.
+    monkeypatch.setattr(StoppingRule, "follow", lambda rule, errors: (rule.max_trees, errors))
 
-def test_test_rows_never_shape_an_early_stopped_tree(spark, tmp_path):
     def predictions(name, lines):
         data_dir = write_tables(tmp_path / name, order_lines=lines)
         found = area_models.early_stopping_backtest(spark, data_dir, rule=StoppingRule(max_trees=10))
@@ -160,6 +191,13 @@ def test_settings_sweep(spark, awkward_dir, tmp_path):
     assert saved_json(tmp_path / "rejected_settings") == [{"settings_name": "list", "reason": "not a JSON object"}]
 
 
+def test_the_sweep_marks_the_lowest_of_different_errors(spark, sample_dir):
+    found = area_models.settings_sweep(spark, sample_dir).collect()
+    errors = {row.mae for row in found if row.is_valid}
+    assert len(found) == 9 and len(errors) > 1
+    assert [row.mae for row in found if row.is_best] == [min(errors)]
+
+
 def test_the_model_relies_on_a_quantity_most(spark, sample_dir, table):
     found = area_models.boosted_feature_importance(spark, sample_dir).collect()
     assert sorted(row.feature for row in found) == sorted(MODEL_FEATURES)

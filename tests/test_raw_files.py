@@ -63,8 +63,8 @@ def test_job_parameters_are_command_line_options(spark, awkward_dir, tmp_path, c
 
     fit = ["fit_pooled_boosted_model", *folders, "--run-id", "small", "--settings", f"{tmp_path}/settings.json"]
     put(tmp_path, "settings.json", [json.dumps(SETTINGS)])
-    cli.main(fit)
-    assert saved_json(tmp_path / "small" / "manifest")[0].items() >= SETTINGS.items()
+    cli.main([*fit, "--max-bins", "8"])
+    assert saved_json(tmp_path / "small" / "manifest")[0].items() >= {**SETTINGS, "max_bins": 8}.items()
 
     put(tmp_path, "settings.json", [json.dumps({**SETTINGS, "max_depth": 0})])
     with pytest.raises(SystemExit):

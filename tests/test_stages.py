@@ -105,3 +105,36 @@ def test_the_full_size_backtest(spark, tmp_path):
     assert folds.mae.mean() < folds.baseline_mae.mean()
     chart = rows_of(spark.read.parquet(f"{tmp_path}/predictions"))
     assert by_hand.scores(chart)["MAE"] == pytest.approx(folds.mae[5])
+
+
+def test_the_full_size_backtest_beats_the_training_median_on_the_sample(spark, sample_dir):
+    folds = stages.backtest_fixed_settings(spark, sample_dir).toPandas()
+    assert len(folds) == 6 and folds.mae.mean() < 0.5 * folds.baseline_mae.mean()
+
+
+def test_a_fifth_sub_category_reaches_the_model_under_any_name(spark, tmp_path):
+    def backtest(name):
+        units = [month * 7 % 5 for month in range(48)]
+        extra = [line(0, month, 10**6 * count, sub_category=name, quantity=count) for month, count in enumerate(units)]
+        settings = [{"settings_name": "default", "body": json.dumps(VALID)}]
+        tables = {"order_lines": priced_lines(range(1, 2), 48) + extra, "model_settings": settings}
+        return rows_of(stages.backtest_all_categories(spark, write_tables(tmp_path / name, **tables), str(tmp_path)))
+
+    found = backtest("Wardrobes")
+    assert {(row["fold"], row["n_train"], row["n_features"]) for row in found} == {(f, 6 * f, 14) for f in range(1, 7)}
+    last_fold = by_hand.scores([row for row in found if row["fold"] == 6])
+    assert last_fold["MAE"] < 10**4
+    assert_same_rows(saved_json(tmp_path / "scores"), [last_fold])
+    assert_same_rows(backtest("tables.` é"), found)
+
+
+def test_the_backtest_on_all_sub_categories_beats_the_training_medians(spark, sample_dir):
+    found = rows_of(stages.backtest_all_categories(spark, sample_dir))
+    cells = features.pivot_all_categories(spark, sample_dir).toPandas()
+    months = cells.groupby("month_end").agg({"quantity": "sum", "month_sales": "max"})[6:]
+    assert len(found) == 6 * (len(months) // 7)
+    for row in found:
+        assert (row["quantity"], row["actual"]) == tuple(months.loc[row["month_end"]])
+        assert row["n_features"] == cells.sub_category.nunique() + 9
+    guesses = [{**row, "predicted": months.month_sales[: row["n_train"]].median()} for row in found]
+    assert by_hand.scores(found)["MAE"] < 0.7 * by_hand.scores(guesses)["MAE"]

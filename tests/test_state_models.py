@@ -11,8 +11,8 @@ from tests import by_hand
 from tests.comparing import assert_same_rows, grouped, rows_of, run_sql, saved_json
 from tests.tables import money, priced_lines, write_tables
 from tillcast.models.kernels import sarima, sarimax, trees
-from tillcast.models.series_boosting import boosted_forecaster
-from tillcast.models.settings import BoostingSettings
+from tillcast.models.series_boosting import boosted_forecaster, early_stopped_forecaster
+from tillcast.models.settings import BoostingSettings, StoppingRule
 from tillcast.plans import inputs_sql, stages, state_models
 
 
@@ -117,6 +117,36 @@ def test_regression_forecasts_do_not_explode_on_short_folds(spark, sample_dir):
         assert by_hand.scores(rows)["MAE"] < 10 * max(row["actual"] for row in rows)
 
 
+def test_the_regression_beats_the_training_medians_on_the_last_fold(spark, sample_dir):
+    found = rows_of(state_models.state_sarimax_backtest(spark, sample_dir).where("fold = 3 AND status = 'fitted'"))
+    states = grouped(run_sql(f"{inputs_sql.features('state')} ORDER BY month_end", sample_dir).to_pylist(), "state")
+    guesses = [
+        {**row, "predicted": median(month["sales"] for month in states[row["state"]][: row["n_train"]])} for row in found
+    ]
+    assert by_hand.scores(found)["MAE"] < by_hand.scores(guesses)["MAE"]
+
+
+def test_a_series_model_stops_early_on_noise_and_late_on_a_signal():
+    chance = np.random.default_rng(6)
+    features, forecast = chance.uniform(0, 10, (3, 100)), early_stopped_forecaster(StoppingRule())
+    noise, signal = chance.normal(size=80), 900 * features[0]
+    assert forecast(features, noise).std() < 0.3 * noise.std()
+    assert np.abs(forecast(features, signal[:80]) - signal[80:]).mean() < 0.1 * signal.std()
+    assert forecast(features[:, :2], np.array([7.0])) == [7.0]
+
+
+@pytest.mark.parametrize("job", [state_models.model_family_comparison, stages.company_family_comparison])
+def test_each_family_is_fitted_with_its_own_settings(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path, order_lines=priced_lines(range(2, 3), 60))
+
+    def errors(n_estimators, max_trees):
+        found = job(spark, data_dir, BoostingSettings(n_estimators, 0.1, 3), StoppingRule(max_trees=max_trees))
+        return [row.mean_mae for row in found.where("family LIKE '%boosting'").orderBy("family").collect()]
+
+    (long_absolute, short_squared), (short_absolute, long_squared) = errors(100, 1), errors(1, 2000)
+    assert long_absolute < 0.8 * short_absolute and long_squared < 0.8 * short_squared
+
+
 def test_a_company_of_one_state_compares_families_like_that_state(spark, tmp_path):
     data_dir = write_tables(tmp_path, order_lines=priced_lines(range(2, 3), 60))
     expected = rows_of(state_models.model_family_comparison(spark, data_dir).drop("state"))

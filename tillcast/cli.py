@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from tillcast.models.settings import BoostingSettings, InvalidSettings, parse_settings
+from tillcast.models.settings import BoostingSettings, InvalidSettings, StoppingRule, TreeLimits, parse_settings
 from tillcast.plans import (
     accuracy,
     area_models,
@@ -71,8 +71,32 @@ _OPTION_STYLES = {
     str | None: {},
     Sequence[str]: {"nargs": "+", "metavar": "NAME", "help": "default: %(default)s"},
     BoostingSettings: {"type": _settings_file, "metavar": "JSON_FILE", "help": "default: %(default)s"},
+    BoostingSettings | None: {"type": _settings_file, "metavar": "JSON_FILE"},
 }
 
+# A parameter of one of these types becomes one option per field.
+_OPTION_GROUPS = (StoppingRule, TreeLimits)
+
+
+def _options(parameter: inspect.Parameter) -> list[tuple[str, type, object]]:
+    """The name, type and default of each option that stands for a job's parameter."""
+    if parameter.annotation in _OPTION_GROUPS:
+        return [(name, type(value), value) for name, value in parameter.default._asdict().items()]
+    if parameter.annotation in _OPTION_STYLES and parameter.name != "output_dir":
+        return [(parameter.name, parameter.annotation, parameter.default)]
+    return []
+
+
+def _arguments(options: argparse.Namespace) -> dict[str, object]:
+    """The arguments of the chosen job."""
+    given, arguments = vars(options), {}
+    for name, parameter in inspect.signature(options.job).parameters.items():
+        if parameter.annotation in _OPTION_GROUPS:
+            arguments[name] = parameter.annotation(*(given[field] for field in parameter.annotation._fields))
+        elif name in given:
+            arguments[name] = given[name]
+    return arguments
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillcast", description="Retail sales analytics and forecasting on Spark.")
@@ -83,10 +107,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
         command.add_argument("--output", dest="output_dir", help="folder for the job's files and its result")
-        for option in inspect.signature(job).parameters.values():
-            if option.annotation in _OPTION_STYLES and option.name != "output_dir":
-                flag = "--" + option.name.replace("_", "-")
-                command.add_argument(flag, default=option.default, **_OPTION_STYLES[option.annotation])
+        for parameter in inspect.signature(job).parameters.values():
+            for option, kind, default in _options(parameter):
+                command.add_argument("--" + option.replace("_", "-"), default=default, **_OPTION_STYLES[kind])
         command.set_defaults(job=job)
     return parser
 
@@ -96,9 +119,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
-    accepted = inspect.signature(options.job).parameters
     spark, start = build_session(), time.monotonic()
-    result = options.job(spark, **{name: value for name, value in vars(options).items() if name in accepted})
+    result = options.job(spark, **_arguments(options))
     if options.output_dir:
         result = save_table(result, f"{options.output_dir}/result")
     result.show()

@@ -7,29 +7,29 @@ from pyspark.sql import functions as F
 
 from tillcast.models.per_series import predict_folds
 from tillcast.models.sarimax import sarimax_forecaster
-from tillcast.models.series_boosting import SERIES_SETTINGS, boosted_forecaster
-from tillcast.models.settings import BoostingSettings
+from tillcast.models.series_boosting import boosted_forecaster, early_stopped_forecaster
+from tillcast.models.settings import BoostingSettings, StoppingRule
 from tillcast.operators import evaluation
 from tillcast.operators.columns import Keys
 from tillcast.operators.features import MODEL_FEATURES
 from tillcast.workspace import materialize
 
-FAMILIES = {
-    "absolute_error_boosting": boosted_forecaster(SERIES_SETTINGS),
-    "squared_error_boosting": boosted_forecaster(BoostingSettings(80, 0.05), "squared", max_leaves=12),
-    "seasonal_arima_regression": sarimax_forecaster,
-}
 
-
-def compare_families(folds: DataFrame, keys: Keys) -> DataFrame:
+def compare_families(folds: DataFrame, keys: Keys, settings: BoostingSettings, rule: StoppingRule) -> DataFrame:
     """One row per series and ``family`` that could be fitted there, with the plain means of its fold scores.
 
-    Families are compared only on the folds that all of them predicted, and ``is_best`` marks the lowest MAE.
+    Absolute-error boosting follows ``settings`` and squared-error boosting the ``rule``. Families are compared only on
+    the folds that all of them predicted, and ``is_best`` marks the lowest MAE.
     """
+    families = {
+        "absolute_error_boosting": boosted_forecaster(settings),
+        "squared_error_boosting": early_stopped_forecaster(rule),
+        "seasonal_arima_regression": sarimax_forecaster,
+    }
     folds = materialize(folds)
     backtests = [
         predict_folds(folds, keys, MODEL_FEATURES, forecaster).withColumn("family", F.lit(family))
-        for family, forecaster in FAMILIES.items()
+        for family, forecaster in families.items()
     ]
     contender, series = [*keys, "family"], Window.partitionBy(*keys)
     scores = (

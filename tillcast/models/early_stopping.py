@@ -1,182 +1,70 @@
-"""Pooled squared-error boosting that stops when the test error no longer improves.
+"""Pooled squared-error boosting by MLlib, stopped where the test error no longer improves.
 
-MLlib can neither wait for a patience nor continue a model, and it scans the data once per tree level, which
-adds up to thousands of scans for a slow learner. Here a block of boosting steps takes three scans:
-
-1. Every partition nominates tree shapes that suit its own training rows, and the best go into a pool.
-2. One aggregation over all rows counts how the leaves of the pooled trees overlap and sums their residuals.
-   Under squared loss these totals decide everything: which tree gains most at each step, its leaf values,
-   and the test error after it. Their number depends on the size of the pool alone.
-3. The block's trees are taken off the residuals, and the rows are checkpointed.
+MLlib can neither wait for a patience nor continue a model. So a model is fitted, the patience is applied to its test
+error per round, and if it has not run out a longer model is fitted, which begins with the same trees. As always in
+MLlib, the first tree has full weight and takes the place of a starting constant.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.kernels import trees
-from tillcast.models.per_series import FEATURE_DECIMALS
-from tillcast.models.pooled import stable_partitions
+from tillcast.models.pooled import CHECKPOINT_INTERVAL, stable_partitions
+from tillcast.models.settings import StoppingRule
 from tillcast.operators.columns import Keys
 from tillcast.operators.features import MODEL_FEATURES
 from tillcast.operators.folds import CalendarFold
-from tillcast.operators.ordering import head_rows
 from tillcast.session import concurrently
-from tillcast.workspace import materialize
-
-STEPS_PER_BLOCK = 100
-STRIDES_PER_BLOCK = 16
-WINNERS_PER_STRIDE = 2
-
-# Residuals on a binary grid add up exactly, so the order in which tasks finish cannot change a tree.
-_RESIDUAL_RESOLUTION = 1024
-
-Pool = list[list[trees.Split]]
-
-
-class StoppingRule(NamedTuple):
-    """The size and pace of the trees, and how long to wait for a better test error."""
+from tillcast.workspace import materialize, shared_folder
 
-    learning_rate: float = 0.05
-    max_leaves: int = 12
-    min_leaf_rows: int = 5
-    max_trees: int = 2000
-    patience: int = 50
+# The first model is this many patiences long, and each further one this many times as long as the last.
+_FIRST_PATIENCES, _GROWTH = 10, 4
 
 
-class _LeafTotals(NamedTuple):
-    """The number of rows that any two pooled leaves share, and every leaf's sum of residuals."""
+class StoppedModel(NamedTuple):
+    """The trees up to the best round, and the mean squared test error after every round up to the stop."""
 
-    overlap: np.ndarray
-    sums: np.ndarray
+    trees: GBTRegressionModel
+    test_errors: list[float]
 
 
-def _matrix(rows: pd.DataFrame) -> np.ndarray:
-    return np.ascontiguousarray(rows[list(MODEL_FEATURES)].to_numpy(float).T).round(FEATURE_DECIMALS)
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*MODEL_FEATURES)))
 
 
-def _pooled_leaves(rows: pd.DataFrame, pool: Pool, width: int) -> np.ndarray:
-    """The leaf of every row in every tree, numbered through the pool with ``width`` numbers per tree."""
-    features = _matrix(rows)
-    return np.array([number * width + trees.assign_leaves(splits, features) for number, splits in enumerate(pool)])
+def _first_trees(model: GBTRegressionModel, count: int, rows: DataFrame) -> GBTRegressionModel:
+    """The model cut to ``count`` trees, through the constructor that MLlib offers on the JVM only."""
+    whole = model._java_obj
+    construct = rows.sparkSession._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    return GBTRegressionModel(construct(model.uid, whole.trees()[:count], whole.treeWeights()[:count]))
 
 
-def _nominate_trees(training: DataFrame, rule: StoppingRule) -> Pool:
-    """Each partition boosts a few trees in long strides that cover the block; the best of each stride win.
-
-    A task holds its whole partition, whose size ``stable_partitions`` bounds.
-    """
-    rate = 1 - (1 - rule.learning_rate) ** (STEPS_PER_BLOCK / STRIDES_PER_BLOCK)
-
-    def nominate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        rows = pd.concat(parts)
-        features, residuals = _matrix(rows), rows["residual"].to_numpy()
-        bins, nominations = trees.bin_features(features), []
-        for stride in range(STRIDES_PER_BLOCK):
-            splits = trees.grow_tree(bins, residuals, rule.max_leaves, rule.max_leaves, rule.min_leaf_rows)
-            leaves = trees.assign_leaves(splits, features)
-            explained = trees.leaf_means(leaves, residuals, rule.max_leaves)[leaves]
-            nominations.append((stride, explained @ explained, np.ravel(splits).astype(float)))
-            residuals = residuals - rate * explained
-        yield pd.DataFrame(nominations, columns=["stride", "gain", "splits"])
-
-    schema = "stride int, gain double, splits array<double>"
-    nominated = training.select(*MODEL_FEATURES, "residual").mapInPandas(nominate, schema)
-    winners = head_rows(nominated, ["stride"], [F.desc("gain"), "splits"], WINNERS_PER_STRIDE, "place")
-    shapes = [np.reshape(row.splits, (-1, 3)) for row in sorted(winners.select("stride", "place", "splits").collect())]
-    return [[(int(parent), int(feature), threshold) for parent, feature, threshold in shape] for shape in shapes]
-
-
-def _leaf_totals(rows: DataFrame, pool: Pool, width: int) -> list[_LeafTotals]:
-    """The totals of the training rows and those of the test rows."""
-    n_leaves = len(pool) * width
-
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = {}
-        for batch in batches:
-            for is_test, part in batch.groupby("is_test"):
-                leaves, member = _pooled_leaves(part, pool, width), np.zeros((n_leaves, len(part)), np.float32)
-                member[leaves, np.arange(len(part))] = 1
-                residuals = np.rint(part["residual"].to_numpy() * _RESIDUAL_RESOLUTION) / _RESIDUAL_RESOLUTION
-                sums = np.bincount(leaves.ravel(), np.tile(residuals, len(pool)), n_leaves)
-                totals[is_test] = totals.get(is_test, 0) + np.column_stack([member @ member.T, sums])
-        for is_test, total in totals.items():
-            cells = list(total.reshape(len(pool), -1))
-            yield pd.DataFrame({"is_test": is_test, "tree": range(len(pool)), "cells": cells})
-
-    summed = (
-        rows.select(*MODEL_FEATURES, "residual", "is_test")
-        .mapInPandas(tally, "is_test boolean, tree int, cells array<double>")
-        .groupBy("is_test", "tree")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("cells"))).alias("cells"))
+def fit_until_stalled(training: DataFrame, tests: DataFrame, rule: StoppingRule) -> StoppedModel:
+    """Grow every tree on all ``training`` rows, and keep as many as give the lowest error on the ``tests``."""
+    shared_folder(training.sparkSession)
+    regressor = GBTRegressor(
+        labelCol="sales",
+        lossType="squared",
+        # MLlib fits each tree to the gradient, which is twice the residual.
+        stepSize=rule.learning_rate / 2,
+        maxDepth=rule.max_leaves.bit_length() - 1,
+        minInstancesPerNode=rule.min_leaf_rows,
+        maxBins=rule.max_bins,
+        seed=rule.seed,
+        checkpointInterval=CHECKPOINT_INTERVAL,
     )
-    ordered = summed.toArrow().to_pandas().sort_values(["is_test", "tree"])
-    return [_LeafTotals(side[:, :-1], side[:, -1]) for side in np.stack(ordered["cells"]).reshape(2, n_leaves, -1)]
-
-
-def _boost_block(training: _LeafTotals, test: _LeafTotals, rule: StoppingRule) -> Iterator[tuple[np.ndarray, float]]:
-    """After each step: the block's value of every pooled leaf so far, and the step's change in test squares."""
-    sums, test_sums = training.sums, test.sums
-    sizes, values = np.maximum(training.overlap.diagonal(), 1), np.zeros(len(sums))
-    for _ in range(STEPS_PER_BLOCK):
-        tree = int((sums**2 / sizes).reshape(-1, rule.max_leaves).sum(axis=1).argmax())
-        own = slice(tree * rule.max_leaves, (tree + 1) * rule.max_leaves)
-        move = rule.learning_rate * sums[own] / sizes[own]
-        change = move @ (test.overlap[own, own] @ move - 2 * test_sums[own])
-        sums, test_sums = sums - move @ training.overlap[own], test_sums - move @ test.overlap[own]
-        values[own] += move
-        yield values.copy(), float(change)
-
-
-def _apply_block(rows: DataFrame, pool: Pool, values: np.ndarray, best_values: np.ndarray | None) -> DataFrame:
-    """Take the block off ``residual``; if the best step so far lies in it, record that step's ``predicted``."""
-
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            leaves = _pooled_leaves(batch, pool, len(values) // len(pool))
-            if best_values is not None:
-                batch["predicted"] = batch["actual"] - batch["residual"] + best_values[leaves].sum(axis=0)
-            yield batch.assign(residual=batch["residual"] - values[leaves].sum(axis=0))
-
-    return materialize(rows.mapInPandas(apply, rows.schema))
-
-
-def _starting_rows(table: DataFrame, keys: Keys, fold: CalendarFold) -> DataFrame:
-    """The fold's rows, all predicted by the training mean."""
-    exact_mean = F.avg(F.col("sales").cast("decimal(28,4)")).cast("double")
-    n_rows, mean = table.where(fold.is_train).agg(F.count("*"), exact_mean).first()
-    rows = table.where(fold.is_train | fold.is_test).withColumnRenamed("sales", "actual")
-    spread = stable_partitions(rows, [*keys, "month_end"], n_rows, at_least=WINNERS_PER_STRIDE)
-    start = {"is_test": fold.is_test, "residual": F.col("actual") - mean, "predicted": F.lit(mean)}
-    return materialize(spread.withColumns(start))
-
-
-def _run_fold(table: DataFrame, keys: Keys, fold: CalendarFold, rule: StoppingRule) -> DataFrame:
-    rows = _starting_rows(table, keys, fold)
-    n_trees, best_size, squares, best_squares, is_over = 0, 0, 0.0, np.inf, False
-    while not is_over:
-        pool = _nominate_trees(rows.where(~F.col("is_test")), rule)
-        best_values = None
-        for values, change in _boost_block(*_leaf_totals(rows, pool, rule.max_leaves), rule):
-            n_trees, squares = n_trees + 1, squares + change
-            if squares < best_squares:
-                best_size, best_squares, best_values = n_trees, squares, values
-            is_over = n_trees == rule.max_trees or n_trees - best_size >= rule.patience
-            if is_over:
-                break
-        rows = _apply_block(rows.where("is_test") if is_over else rows, pool, values, best_values)
-    stamps = [F.lit(fold.number).alias("fold"), F.lit(best_size).alias("best_round")]
-    return rows.select(*keys, "month_end", *stamps, "actual", "predicted")
+    n_trees = _FIRST_PATIENCES * rule.patience
+    while True:
+        model = regressor.setMaxIter(min(n_trees, rule.max_trees)).fit(_with_vector(training))
+        best_round, errors = rule.follow(model.evaluateEachIteration(_with_vector(tests), "squared"))
+        if len(errors) == min(best_round + rule.patience, rule.max_trees):
+            return StoppedModel(_first_trees(model, best_round, training), errors)
+        n_trees *= _GROWTH
 
 
 def early_stopped_backtest(
@@ -186,7 +74,15 @@ def early_stopped_backtest(
 
     Test rows choose where to stop, which makes the scores optimistic, but never shape a tree or a leaf value.
     """
-    stamps = [F.lit(0).alias("fold"), F.lit(0).alias("best_round")]
-    nothing = table.select(*keys, "month_end", *stamps, F.col("sales").alias("actual"), F.lit(0.0).alias("predicted"))
-    scored = concurrently(table.sparkSession, lambda fold: _run_fold(table, keys, fold, rule), folds)
-    return reduce(DataFrame.unionByName, scored, nothing.limit(0))
+
+    def stamped(rows: DataFrame, fold: int, best_round: int) -> DataFrame:
+        stamps = [F.lit(fold).alias("fold"), F.lit(best_round).alias("best_round"), F.col("sales").alias("actual")]
+        return rows.select(*keys, "month_end", *stamps, F.col("prediction").alias("predicted"))
+
+    def run(fold: CalendarFold) -> DataFrame:
+        training, tests = table.where(fold.is_train), table.where(fold.is_test)
+        trees, _ = fit_until_stalled(stable_partitions(training, [*keys, "month_end"], training.count()), tests, rule)
+        return materialize(stamped(trees.transform(_with_vector(tests)), fold.number, trees.getNumTrees))
+
+    nothing = stamped(table.withColumn("prediction", F.lit(0.0)), 0, 0).limit(0)
+    return reduce(DataFrame.unionByName, concurrently(table.sparkSession, run, folds), nothing)

@@ -8,6 +8,7 @@ cancel, so the loss is still the absolute error in money, while one tree serves
 
 import math
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.scores import residual
-from tillcast.models.settings import BoostingSettings
+from tillcast.models.settings import BoostingSettings, TreeLimits
 from tillcast.operators.columns import Keys, melt_numbers, require_columns
 from tillcast.operators.features import LAG_FEATURES, MODEL_FEATURES, QUANTITY_FEATURES, step_ahead
 from tillcast.operators.folds import CalendarFold
@@ -27,10 +28,8 @@ from tillcast.workspace import shared_folder
 
 POOLED_SETTINGS = BoostingSettings(n_estimators=10, learning_rate=0.25, max_depth=4)
 
-MAX_BINS = 64
-
-# MLlib fits its first tree by squared error, so a smaller leaf would follow a single bulk order.
-MIN_LEAF_ROWS = 20
+# MLlib cuts the lineage of its running predictions after this many trees.
+CHECKPOINT_INTERVAL = 25
 
 # A row's size is a whole number: this much for a typical month's sales, on top of a minimum for idle series.
 _TYPICAL_SIZE = 16
@@ -60,11 +59,12 @@ def _rescaled(rows: DataFrame, features: Sequence[str], typical_sales: float) ->
 
 
 class PooledModel(NamedTuple):
-    """Fitted trees, with what is needed to rescale new rows as the training rows were."""
+    """Fitted trees, what is needed to rescale new rows as the training rows were, and the last month they saw."""
 
     trees: GBTRegressionModel
     features: list[str]
     typical_sales: float
+    last_training_month: date
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, in money."""
@@ -72,20 +72,25 @@ class PooledModel(NamedTuple):
         return scored.select(*rows.columns, (F.col("_prediction") * F.col("_unit")).alias("predicted"))
 
 
-def stable_partitions(rows: DataFrame, columns: Sequence[str], n_rows: int, at_least: int = 2) -> DataFrame:
+def stable_partitions(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
     """Lay rows out by their content alone, so a fit is the same for any input order and cluster size."""
     small = min(math.ceil(n_rows / _SMALL_PARTITION_ROWS), _MAX_SMALL_PARTITIONS)
-    count = max(at_least, small, math.ceil(n_rows / _LARGE_PARTITION_ROWS))
+    count = max(2, small, math.ceil(n_rows / _LARGE_PARTITION_ROWS))
     return rows.repartition(count, *columns).sortWithinPartitions(*columns)
 
 
 def fit_pooled(
-    training: DataFrame, keys: Keys, settings: BoostingSettings, features: Sequence[str] = MODEL_FEATURES
+    training: DataFrame,
+    keys: Keys,
+    settings: BoostingSettings,
+    features: Sequence[str] = MODEL_FEATURES,
+    limits: TreeLimits = TreeLimits(),
 ) -> PooledModel:
     """Fit ``sales`` of a non-empty, materialized feature table."""
     require_columns(training.drop("sales"), features, "the features")
     shared_folder(training.sparkSession)
-    n_rows, magnitude = training.agg(F.count("*"), F.avg(F.log2(1 + F.abs("sales")))).first()
+    overview = training.agg(F.count("*"), F.avg(F.log2(1 + F.abs("sales"))), F.max("month_end"))
+    n_rows, magnitude, last_month = overview.first()
     typical_sales = 2.0 ** round(magnitude)
     rows = _rescaled(stable_partitions(training, [*keys, "month_end"], n_rows), features, typical_sales)
     label = F.rint(F.col("sales") / F.col("_unit") * _LABEL_RESOLUTION) / _LABEL_RESOLUTION
@@ -99,11 +104,11 @@ def fit_pooled(
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
         seed=settings.random_state % 2**63,
-        maxBins=MAX_BINS,
-        minInstancesPerNode=MIN_LEAF_ROWS,
-        checkpointInterval=25,
+        maxBins=limits.max_bins,
+        minInstancesPerNode=limits.min_leaf_rows,
+        checkpointInterval=CHECKPOINT_INTERVAL,
     )
-    return PooledModel(regressor.fit(rows.withColumn("_label", label)), list(features), typical_sales)
+    return PooledModel(regressor.fit(rows.withColumn("_label", label)), list(features), typical_sales, last_month)
 
 
 def predict(model: PooledModel | None, rows: DataFrame) -> DataFrame:
@@ -118,11 +123,12 @@ def pooled_backtest(
     folds: Sequence[CalendarFold],
     settings: BoostingSettings,
     features: Sequence[str] = MODEL_FEATURES,
+    limits: TreeLimits = TreeLimits(),
 ) -> DataFrame:
     """The scored test rows of every ``fold``, each from a fresh model. The folds train side by side."""
 
     def run(fold: CalendarFold) -> DataFrame:
-        model = fit_pooled(table.where(fold.is_train), keys, settings, features)
+        model = fit_pooled(table.where(fold.is_train), keys, settings, features, limits)
         return predict(model, table.where(fold.is_test)).withColumn("fold", F.lit(fold.number))
 
     nothing = predict(None, table).withColumn("fold", F.lit(0))

@@ -1,7 +1,10 @@
 """Settings of the boosted trees, and the JSON documents that hold them."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 MAX_DEPTH = 30
 MAX_TREES = 2**31 - 1
@@ -22,6 +25,39 @@ class BoostingSettings:
     result_graphname: str = "actual_vs_predicted.png"
 
 
+class TreeLimits(NamedTuple):
+    """How finely a pooled tree may cut: the bins of each feature, and the rows of the smallest leaf.
+
+    MLlib fits its first tree by squared error, so a much smaller leaf would follow a single bulk order.
+    """
+
+    max_bins: int = 64
+    min_leaf_rows: int = 20
+
+
+class StoppingRule(NamedTuple):
+    """The size and pace of squared-error trees, and how long to wait for a better held-out error."""
+
+    learning_rate: float = 0.05
+    max_leaves: int = 12
+    min_leaf_rows: int = 5
+    max_trees: int = 2000
+    patience: int = 50
+    max_bins: int = 128
+    seed: int = 42
+
+    def follow(self, errors: Iterable[float]) -> tuple[int, list[float]]:
+        """Take the error after each round until it is time to stop. Returns the best round, from 1, and the errors."""
+        best_round, seen = 1, []
+        for error in islice(errors, self.max_trees):
+            seen.append(error)
+            if error < seen[best_round - 1]:
+                best_round = len(seen)
+            if len(seen) - best_round >= self.patience:
+                break
+        return best_round, seen
+
+
 def _is_number(value: object) -> bool:
     return type(value) in (int, float)
 

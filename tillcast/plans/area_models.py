@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.scores import mae, rmse
-from tillcast.models.early_stopping import StoppingRule, early_stopped_backtest
+from tillcast.models.early_stopping import early_stopped_backtest
 from tillcast.models.pooled import (
     POOLED_SETTINGS,
     feature_medians,
@@ -20,7 +20,7 @@ from tillcast.models.pooled import (
     predict,
     recursive_forecast,
 )
-from tillcast.models.settings import BoostingSettings
+from tillcast.models.settings import BoostingSettings, StoppingRule, TreeLimits
 from tillcast.operators.evaluation import fold_metrics, last_fold_metrics, mean_fold_metrics
 from tillcast.operators.features import HISTORY_FEATURES, N_LAGS, coming_month_features, has_all_lags, with_history
 from tillcast.operators.folds import calendar_folds, holdout_fold
@@ -55,16 +55,24 @@ def fit_pooled_boosted_model(
     output_dir: str | None = None,
     run_id: str | None = None,
     settings: BoostingSettings = POOLED_SETTINGS,
+    limits: TreeLimits = TreeLimits(),
+    held_out_months: int = 0,
 ) -> DataFrame:
-    """Train and save one model on all areas' months, and report per area its MAE beside the overall median's."""
+    """Train and save one model on all areas' months, and report per area its MAE beside the overall median's.
+
+    The latest ``held_out_months`` are left out, so that the saved model may score them.
+    """
     table = _area_features(spark, data_dir)
+    if held_out_months:
+        fold = holdout_fold(table, held_out_months)
+        table = table.where(fold.is_train) if fold else table.limit(0)
     model, (median,) = together(
         spark,
-        lambda: None if table.isEmpty() else fit_pooled(table, AREA, settings),
+        lambda: None if table.isEmpty() else fit_pooled(table, AREA, settings, limits=limits),
         lambda: summarize(table, COMPANY, "sales", quantile(0.5)).first(),
     )
     if model:
-        save_model(spark, model, settings, job_folder(spark, "models", output_dir), run_id or uuid.uuid4().hex)
+        save_model(spark, model, settings, limits, job_folder(spark, "models", output_dir), run_id or uuid.uuid4().hex)
     baseline_mae = F.avg(F.abs(F.col("actual") - median))
     per_area = predict(model, table).groupBy(*AREA)
     return per_area.agg(F.count("*").alias("n_rows"), baseline_mae.alias("baseline_mae"), mae().alias("train_mae"))
@@ -76,10 +84,12 @@ def score_with_saved_model(
     output_dir: str | None = None,
     run_id: str | None = None,
     settings: BoostingSettings = POOLED_SETTINGS,
+    limits: TreeLimits = TreeLimits(),
 ) -> DataFrame:
     """Load the model saved under ``run_id``, score the six latest months with it, and save the ``predictions``.
 
-    Without a run id, a model is first trained on the earlier months and saved under a new one.
+    Without a run id, a model is first trained on the earlier months and saved under a new one. A model that was
+    trained on any of the six months is refused, since its errors there would be flattering.
     """
     folder = job_folder(spark, "models", output_dir)
     table = _area_features(spark, data_dir)
@@ -89,8 +99,15 @@ def score_with_saved_model(
         return predict(None, table).select(*columns)
     if run_id is None:
         run_id = uuid.uuid4().hex
-        save_model(spark, fit_pooled(table.where(fold.is_train), AREA, settings), settings, folder, run_id)
-    scored = predict(load_model(spark, folder, run_id), table.where(fold.is_test))
+        fitted = fit_pooled(table.where(fold.is_train), AREA, settings, limits=limits)
+        save_model(spark, fitted, settings, limits, folder, run_id)
+    model = load_model(spark, folder, run_id)
+    if model.last_training_month is None or model.last_training_month >= fold.first_test_month:
+        raise ValueError(
+            f"Model {run_id!r} was trained up to {model.last_training_month or 'an unknown month'}, "
+            f"so it cannot score the months from {fold.first_test_month} on."
+        )
+    scored = predict(model, table.where(fold.is_test))
     return save_table(scored.select(*columns), f"{folder}/{run_id}/predictions")
 
 
@@ -138,10 +155,13 @@ def early_stopping_backtest(
     return scored
 
 
-def settings_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def settings_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: TreeLimits = TreeLimits()
+) -> DataFrame:
     """Backtest every valid settings file on the last fold and mark the one with the lowest MAE.
 
-    The invalid ones keep a row, and ``rejected_settings`` says what is wrong with each.
+    The files say nothing on bins and leaf sizes, so all share the same ``limits``. The invalid ones keep a row, and
+    ``rejected_settings`` says what is wrong with each.
     """
     valid, faults = load_all_settings(spark, data_dir)
     rejected = spark.createDataFrame(list(faults.items()), "settings_name string, reason string")
@@ -150,7 +170,7 @@ def settings_sweep(spark: SparkSession, data_dir: str, output_dir: str | None =
     n_rows, last_fold = table.count(), calendar_folds(table)[-1:]
 
     def backtest(settings: BoostingSettings) -> dict[str, object]:
-        scored = pooled_backtest(table, AREA, last_fold, settings)
+        scored = pooled_backtest(table, AREA, last_fold, settings, limits=limits)
         scores = scored.agg(F.count("*").alias("n_test"), mae().alias("mae"), rmse().alias("rmse")).first()
         return {**vars(settings), "n_train": n_rows - scores.n_test, **scores.asDict()}
 
@@ -166,7 +186,11 @@ def settings_sweep(spark: SparkSession, data_dir: str, output_dir: str | None =
 def boosted_feature_importance(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = POOLED_SETTINGS
 ) -> DataFrame:
-    """How much the last fold's MAE rises when each feature is replaced by its training median."""
+    """How much the last fold's MAE rises when each feature is replaced by its training median.
+
+    A feature that the model does not use scores exactly 0. The six lags always count as used, whether or not a tree
+    splits on them, because the model scales every row by their mean.
+    """
     table = _area_features(spark, data_dir)
     folds = calendar_folds(table)
     if not folds:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tillcast.functions.scores import SCORE_NAMES
 from tillcast.models.comparison import compare_families
 from tillcast.models.series_boosting import boosted_backtest
-from tillcast.models.settings import BoostingSettings
+from tillcast.models.settings import BoostingSettings, StoppingRule
 from tillcast.operators.evaluation import fold_metrics, with_training_median
-from tillcast.operators.features import SOURCE_COLUMNS, monthly_features
+from tillcast.operators.features import HISTORY_FEATURES, SOURCE_COLUMNS, has_all_lags, monthly_features, with_history
 from tillcast.operators.folds import N_FOLDS, TEST, TRAIN, expanding_folds
-from tillcast.plans.inputs import company_days, feature_table
+from tillcast.plans.inputs import company_days, feature_table, wide_months
 from tillcast.sources.exports import load_exports
 from tillcast.sources.settings import load_settings
 from tillcast.sources.stage_files import read_features_csv, read_metrics_json, write_features_csv, write_metrics_json
@@ -161,6 +161,37 @@ def backtest_fixed_settings(
     return scores.withColumn("mean_rmse", F.avg("rmse").over(Window.partitionBy()))
 
 
-def company_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which suits the company-wide series best on three folds: either kind of boosting, or the ARIMA regression?"""
-    return compare_families(expanding_folds(feature_table(spark, data_dir, COMPANY), COMPANY, n_folds=3), COMPANY)
+def backtest_all_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Backtest company sales with a quantity feature for every sub-category found, so that any catalogue can be used.
+
+    The first stage saves ``features``, from which alone the second takes its months and its feature list. The last
+    fold's ``scores`` are saved, and the test months of all six folds are returned.
+    """
+    folder = job_folder(spark, "category_backtest", output_dir)
+    months = with_history(wide_months(spark, data_dir), COMPANY).where(has_all_lags())
+    saved = save_table(months, f"{folder}/features")
+    features = saved.drop("month_end", "sales").columns
+    backtest = boosted_backtest(expanding_folds(saved, COMPANY), COMPANY, load_settings(spark, data_dir), features)
+    scored = materialize(backtest)
+    write_metrics_json(fold_metrics(scored.where(F.col("fold") == N_FOLDS), COMPANY).drop("fold"), f"{folder}/scores")
+    quantities = F.array(*(name for name in features if name not in HISTORY_FEATURES)).cast("array<bigint>")
+    return scored.join(saved, "month_end").select(
+        "month_end",
+        "fold",
+        "n_train",
+        F.lit(len(features)).alias("n_features"),
+        F.aggregate(quantities, F.lit(0).cast("bigint"), lambda total, units: total + units).alias("quantity"),
+        "actual",
+        "predicted",
+    )
+
+
+def company_family_comparison(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings | None = None, rule: StoppingRule = StoppingRule()
+) -> DataFrame:
+    """Which suits the company-wide series best on three folds: either kind of boosting, or the ARIMA regression?
+
+    Without ``settings``, absolute-error boosting takes those of the two-stage run.
+    """
+    folds = expanding_folds(feature_table(spark, data_dir, COMPANY), COMPANY, n_folds=3)
+    return compare_families(folds, COMPANY, settings or load_settings(spark, data_dir), rule)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.models.comparison import compare_families
 from tillcast.models.sarimax import sarimax_backtest
 from tillcast.models.series_boosting import SERIES_SETTINGS, boosted_backtest
-from tillcast.models.settings import BoostingSettings
+from tillcast.models.settings import BoostingSettings, StoppingRule
 from tillcast.operators import evaluation
 from tillcast.operators.folds import expanding_folds
 from tillcast.plans.inputs import feature_table
@@ -40,10 +40,17 @@ def state_sarimax_backtest(spark: SparkSession, data_dir: str, output_dir: str |
     return scored
 
 
-def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_family_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = BoostingSettings(),
+    rule: StoppingRule = StoppingRule(),
+) -> DataFrame:
     """Backtest two kinds of boosting and the seasonal ARIMA regression on every state's three folds.
 
     One row per state and ``family`` that could be fitted there, with the plain means of its fold scores.
     Families are compared only on the folds that all of them predicted, and ``is_best`` marks the lowest MAE.
+    By default both kinds of boosting run at full size: 3,500 trees of depth 19, and up to 2,000 with early stopping.
     """
-    return compare_families(expanding_folds(feature_table(spark, data_dir, STATE), STATE, n_folds=3), STATE)
+    folds = expanding_folds(feature_table(spark, data_dir, STATE), STATE, n_folds=3)
+    return compare_families(folds, STATE, settings, rule)

@@ -7,14 +7,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.pooled import PooledModel
-from tillcast.models.settings import BoostingSettings
+from tillcast.models.settings import BoostingSettings, TreeLimits
 from tillcast.workspace import is_finished, save_report
 
+_MODEL_FIELDS = "features array<string>, typical_sales double, last_training_month date"
 
-def save_model(spark: SparkSession, model: PooledModel, settings: BoostingSettings, folder: str, run_id: str) -> None:
-    """Save the trees in MLlib's format and then a JSON manifest of features and settings, which marks them whole."""
-    model.trees.write().overwrite().save(f"{folder}/{run_id}/model")
-    manifest = {"run_id": run_id, "features": model.features, "typical_sales": model.typical_sales, **asdict(settings)}
+
+def save_model(
+    spark: SparkSession, model: PooledModel, settings: BoostingSettings, limits: TreeLimits, folder: str, run_id: str
+) -> None:
+    """Save the trees in MLlib's format and then a JSON manifest of how they were trained, which marks them whole."""
+    manifest = {"run_id": run_id, **model._asdict(), **asdict(settings), **limits._asdict()}
+    manifest.pop("trees").write().overwrite().save(f"{folder}/{run_id}/model")
     record = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in manifest.items()))
     save_report(record, f"{folder}/{run_id}/manifest")
 
@@ -24,5 +28,5 @@ def load_model(spark: SparkSession, folder: str, run_id: str) -> PooledModel:
     run = f"{folder}/{run_id}"
     if not is_finished(spark, f"{run}/manifest"):
         raise FileNotFoundError(f"No completely saved model has the run id {run_id!r} in {folder}.")
-    manifest = spark.read.json(f"{run}/manifest", schema="features array<string>, typical_sales double").first()
+    manifest = spark.read.json(f"{run}/manifest", schema=_MODEL_FIELDS).first()
     return PooledModel(GBTRegressionModel.load(f"{run}/model"), *manifest)
