@@ -20,7 +20,7 @@ READABLE = {
     "01/01/69": ("M/d/yy", date(1969, 1, 1)),
     "2/29/00": ("M/d/yy", date(2000, 2, 29)),
 }
-UNREADABLE = ["tbd", " ", "2/30/21", "2021-3-04", "0000-01-01", "1900-02-29", "2021-03-04\n", " 3/4/21", "3/4/021", "٣/4/21"]
+UNREADABLE = "tbd| |2/30/21|2021-3-04|0000-01-01|1900-02-29|2021-03-04\n| 3/4/21|3/4/021|٣/4/21".split("|")
 
 
 def dated(texts):

@@ -107,7 +107,7 @@ def test_the_company_summary_reports_the_model_that_a_store_would_get(spark, tmp
     lines = [*(line(0, month, value) for month, value in enumerate(sales)), line(0, 95, 1, sub_category="Tables")]
     data_dir = write_tables(tmp_path, order_lines=lines, store_ledger=ledger({1: list(sales)}))
     sections = grouped(rows_of(series.company_arima_summary(spark, data_dir)), "section")
-    model, terms, errors, checks = ({row["item"]: row for row in sections[name]} for name in ("model", "term", "error", "check"))
+    checks, errors, model, terms = ({row["item"]: row for row in rows} for _, rows in sorted(sections.items()))
     store = rows_of(store_models.store_arima_summary(spark, data_dir))
     n, likelihood = store[0]["n_used"], store[0]["log_likelihood"]
 
@@ -125,7 +125,8 @@ def test_the_company_summary_reports_the_model_that_a_store_would_get(spark, tmp
     assert scaled[1:] == pytest.approx((sales[1:] - one_step) / math.sqrt(variance))
     ratio = np.sum(scaled[-30:] ** 2) / np.sum(scaled[:30] ** 2)
     tail = by_hand.f_tail(ratio, 30, 30)
-    expected = {**by_hand.residual_checks(list(scaled)), "variance_ratio": ratio, "variance_ratio_p": 2 * min(tail, 1 - tail)}
+    spread = {"variance_ratio": ratio, "variance_ratio_p": 2 * min(tail, 1 - tail)}
+    expected = {**by_hand.residual_checks(list(scaled)), **spread}
     assert len(checks) == 5
     for name, row in checks.items():
         assert (row["value"], row["p_value"]) == pytest.approx((expected[name], expected.get(f"{name}_p")))

@@ -121,7 +121,8 @@ def test_the_regression_beats_the_training_medians_on_the_last_fold(spark, sampl
     found = rows_of(state_models.state_sarimax_backtest(spark, sample_dir).where("fold = 3 AND status = 'fitted'"))
     states = grouped(run_sql(f"{inputs_sql.features('state')} ORDER BY month_end", sample_dir).to_pylist(), "state")
     guesses = [
-        {**row, "predicted": median(month["sales"] for month in states[row["state"]][: row["n_train"]])} for row in found
+        {**row, "predicted": median(month["sales"] for month in states[row["state"]][: row["n_train"]])}
+        for row in found
     ]
     assert by_hand.scores(found)["MAE"] < by_hand.scores(guesses)["MAE"]
 

@@ -28,7 +28,8 @@ def _standardised_errors(models: DataFrame, keep: Keys) -> DataFrame:
     n_used = F.size("errors")
     first_used = shift_month("first_month", (F.col("n_months") - n_used).cast("int"))
     months = F.arrays_zip("errors", F.slice("values", -n_used, n_used).alias("actual"))
-    return models.select(*keep, "sigma2", first_used.alias("first"), F.posexplode(months).alias("step", "month")).select(
+    listed = models.select(*keep, "sigma2", first_used.alias("first"), F.posexplode(months).alias("step", "month"))
+    return listed.select(
         *keep,
         shift_month("first", F.col("step")).cast("string").alias("item"),
         F.col("month.actual").cast("double").alias("actual"),
