@@ -9,7 +9,17 @@ import pyarrow as pa
 import pytest
 
 from tests.comparing import rows_of
-from tests.llm.corpora import assert_extras_kept, bag, documents, edited, odd_rows, sample_rows, table_of, words, write_folder
+from tests.llm.corpora import (
+    assert_extras_kept,
+    bag,
+    documents,
+    edited,
+    odd_rows,
+    sample_rows,
+    table_of,
+    words,
+    write_folder,
+)
 from tillcast.llm.jobs import toxicity_scores
 from tillcast.llm.label_model import fit_label_model
 from tillcast.llm.linear_model import Features, fit_linear_model
@@ -54,7 +64,8 @@ def test_the_linear_model_reproduces_soft_labels():
         (None, {"incidental"}),
         ("A classic assessment of Scunthorpe.", {"incidental"}),
         ("¡ESTÚPIDO!", {"spanish", "dense"}),
-        ("You're such a pathetic clown, shut up", {"belittling", "name_calling", "personal_attack", "dismissal", "repeated", "dense"}),
+        ("A pathetic clown", {"belittling", "name_calling", "repeated", "dense"}),
+        ("You're such a bore, shut up", {"personal_attack", "dismissal", "incidental"}),
         ("GET OUT OF HERE RIGHT NOW, ALL of you, f**k", {"shouting", "masked_swearing", "incidental"}),
     ],
 )
@@ -77,14 +88,15 @@ def test_noisy_labels_teach_new_terms_but_copies_and_odd_rows_do_not_mislead(spa
     rows = list(enumerate(text_with(rng, insults) for insults in kinds))
     much_copied = f"{text_with(rng, LISTED)} harmless bystander"
     rows += [(1000 + number, f"{edited(rng, much_copied, number % 2)} idiot") for number in range(200)]
-    rows += [(2000, f"{text_with(rng, [])} harmless bystander"), (2001, f"{text_with(rng, [], 20_000)}{' stupid scum' * 300}")]
+    rows.append((2000, f"{text_with(rng, [])} harmless bystander"))
+    rows.append((2001, text_with(rng, [], 20_000) + " stupid scum" * 300))
     toxic = {*(doc_id for doc_id, insults in enumerate(kinds) if insults), *range(1000, 1200), 2001}
     labels = [(doc_id, int((doc_id in toxic) != (rng.random() < 0.03))) for doc_id in [*range(300), *range(1000, 1200)]]
     labels += [labels[0], (None, 1), (5, None), (6, 7), (10**6, 1)]
     docs = documents(spark, rows + odd_rows())
     model = fit_toxicity(docs, spark.createDataFrame(table_of(labels, LABELS)))
     found = rows_of(score_toxicity(docs, model))
-    assert bag(found, "doc_id", "predicted") == Counter((doc_id, int(doc_id in toxic)) for doc_id, _ in rows + odd_rows())
+    assert bag(found, "doc_id", "predicted") == Counter((row[0], int(row[0] in toxic)) for row in rows + odd_rows())
     assert all(0 <= row["score"] <= 1 for row in found)
     assert_extras_kept(found)
     kept = remove_toxic(docs, model)
@@ -107,5 +119,6 @@ def test_the_job_is_accurate_on_held_out_rows_and_never_reads_their_labels(spark
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= 0.8
 
     flipped = table_of([(doc_id, toxic ^ (doc_id in held_out)) for doc_id, toxic in labels], LABELS)
-    again = toxicity_scores(spark, write_folder(tmp_path, documents=table_of(sample_rows(sample_dir)[::-1]), labels=flipped))
+    reversed_docs = table_of(sample_rows(sample_dir)[::-1])
+    again = toxicity_scores(spark, write_folder(tmp_path, documents=reversed_docs, labels=flipped))
     assert bag(rows_of(again), "doc_id", "score") == bag(found, "doc_id", "score")

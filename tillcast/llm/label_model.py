@@ -12,6 +12,10 @@ import numpy as np
 
 MAX_STEPS = 100
 
+# All unlabelled rows together weigh as much as this many labelled ones at most (Nigam and others, 2000). No tree
+# captures every dependency, and a mass of unlabelled rows would bend the hidden class to explain the rest.
+UNLABELLED_WEIGHT = 1000
+
 _TOLERANCE = 1e-6
 # Imagined rows per combination of two votes, shared between the classes in proportion to their sizes.
 _SMOOTHING = 0.5
@@ -99,9 +103,11 @@ def fit_label_model(
     """
     votes = _unpacked(patterns, len(voters))
     belief = (votes @ np.where(list(voters.values()), 1, -1) > 0).astype(float)
+    unknown = np.isnan(labels)
+    weights = counts * np.where(unknown, UNLABELLED_WEIGHT / max(counts[unknown].sum(), UNLABELLED_WEIGHT), 1)
     for _ in range(MAX_STEPS):
-        toxic = np.where(np.isnan(labels), belief, labels)
-        joint = _joint(votes, np.stack([1 - toxic, toxic]) * counts)
+        toxic = np.where(unknown, belief, labels)
+        joint = _joint(votes, np.stack([1 - toxic, toxic]) * weights)
         model = LabelModel(voters, joint, _strongest_tree(joint))
         before, belief = belief, model.posterior(patterns)
         if np.allclose(before, belief, rtol=0, atol=_TOLERANCE):

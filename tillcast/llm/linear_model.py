@@ -11,7 +11,7 @@ from tillcast.llm.terms import terms_of
 STANDARD_WORDS = 100
 
 # The variances of the Gaussian priors: on a term's own weight, and on the intercept and the weight that all share.
-TERM_VARIANCE, SHARED_VARIANCE = 4.0, 100.0
+TERM_VARIANCE, SHARED_VARIANCE = 1.0, 100.0
 
 _NEWTON_STEPS, _SOLVER_STEPS, _TOLERANCE = 50, 50, 1e-6
 

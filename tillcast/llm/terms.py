@@ -33,7 +33,8 @@ class Terms(NamedTuple):
     def distinct(self) -> pa.Table:
         """Each ``term`` of each ``owner`` once."""
         has_stem = self.stems != self.words
-        pairs = {"owner": np.append(self.owner, self.owner[has_stem]), "term": np.append(self.words, self.stems[has_stem])}
+        owners, terms = np.append(self.owner, self.owner[has_stem]), np.append(self.words, self.stems[has_stem])
+        pairs = {"owner": owners, "term": terms}
         return pa.table(pairs).group_by(["owner", "term"], use_threads=False).aggregate([])
 
 

@@ -76,8 +76,10 @@ def _examples(docs: DataFrame, labels: DataFrame | None) -> DataFrame:
         rows = rows.withColumn("label", F.lit(None).cast("int"))
     else:
         label = F.col("toxic").cast("int")
-        rows = rows.join(labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label")), "doc_id", "left")
-    texts = rows.groupBy("text_hash", "families").agg(F.count("*").alias("copies"), F.round(F.avg("label")).alias("label"))
+        usable = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
+        rows = rows.join(usable, "doc_id", "left")
+    majority = F.round(F.avg("label")).alias("label")
+    texts = rows.groupBy("text_hash", "families").agg(F.count("*").alias("copies"), majority)
     labelled_first = F.struct(F.col("label").isNull(), "text_hash", "copies", "label")
     return (
         texts.withColumn("family", F.explode("families"))
@@ -157,8 +159,9 @@ def fit_toxicity(
     learned = _telling_terms(examples.withColumnRenamed("label", "target").dropna(), docs, max_terms)
 
     votes = _per_text(lambda texts: pa.array(cast_votes(texts, learned)), "long").alias("votes")
-    voted = materialize(docs.select(F.xxhash64("text").alias("text_hash"), votes).distinct().join(examples, "text_hash"))
-    tallies = voted.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    ballots = docs.select(F.xxhash64("text").alias("text_hash"), votes).distinct()
+    voted = materialize(ballots.join(examples, "text_hash"))
+    tallies = voted.groupBy("votes", "label").count().orderBy("votes", "label").toArrow()
     label_model = fit_label_model(VOTERS, *(column.to_numpy() for column in tallies.columns))
 
     chosen = voted.drop("label").orderBy("text_hash").limit(max_training_rows).toArrow()

@@ -55,7 +55,7 @@ def cast_votes(texts: pa.Array, learned: np.ndarray) -> np.ndarray:
     owner, place = terms.find(np.append(listed, learned))
     by_list = np.zeros((len(_LISTS), len(texts)), bool)
     by_list[lexicon[place], owner] = True
-    by_pattern = [np.asarray(pc.match_substring_regex(texts, pattern).fill_null(False)) for pattern in PATTERNS.values()]
+    by_pattern = [pc.match_substring_regex(texts, pattern).fill_null(False) for pattern in PATTERNS.values()]
     hits = np.bincount(owner, minlength=len(texts))
     share = hits / np.maximum(terms.n_words, 1)
     votes = np.vstack([by_list, *by_pattern, hits > 1, share >= DENSE_SHARE, share <= INCIDENTAL_SHARE])
