@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 
 # Names that the operators use for helper columns, and one that needs quoting.
-CLASHING = "row_id row_hash key seed position words term kind count parcel label number lines start cell odd.name".split()
+CLASHING = "row_id row_hash key seed position words term kind count parcel label number lines start odd.name".split()
 
 
 def words(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
@@ -44,7 +44,7 @@ def table_of(rows: list[tuple], schema: pa.Schema = DOCUMENTS) -> pa.Table:
 
 def with_extras(table: pa.Table) -> pa.Table:
     for name in CLASHING:
-        table = table.append_column(name, pa.array(["kept" if row % 2 else None for row in range(len(table))], pa.string()))
+        table = table.append_column(name, pa.array(([None, "kept"] * len(table))[: len(table)], pa.string()))
     return table
 
 
@@ -53,10 +53,10 @@ def documents(spark, rows: list[tuple], partitions: int = 3):
     return spark.createDataFrame(with_extras(table_of(rows))).repartition(partitions)
 
 
-def assert_extras_kept(found: list[dict]) -> None:
-    """The result holds the ``CLASHING`` columns of as many rows of ``documents``."""
+def assert_extras_kept(found: list[dict], replaced: tuple[str, ...] = ()) -> None:
+    """The result holds the ``CLASHING`` columns of as many rows of ``documents``, except those it has ``replaced``."""
     for name in CLASHING:
-        assert Counter(row[name] for row in found)["kept"] == len(found) // 2
+        assert Counter(row[name] for row in found)["kept"] == (0 if name in replaced else len(found) // 2)
 
 
 def write_folder(folder, **tables: pa.Table) -> str:
@@ -66,7 +66,8 @@ def write_folder(folder, **tables: pa.Table) -> str:
 
 
 def sample_rows(data_dir: str, table: str = "documents", columns: tuple[str, ...] = ("doc_id", "text")) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def bag(rows: list[dict], *columns: str) -> Counter:

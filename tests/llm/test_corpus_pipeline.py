@@ -50,5 +50,6 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):
-    data_dir = write_folder(tmp_path, documents=table_of([]), labels=table_of([], LABELS), benchmark=table_of([], ITEMS))
+    tables = {"documents": table_of([]), "labels": table_of([], LABELS), "benchmark": table_of([], ITEMS)}
+    data_dir = write_folder(tmp_path, **tables)
     assert corpus_pipeline.run(spark, data_dir).count() == 0

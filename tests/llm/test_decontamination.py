@@ -50,13 +50,13 @@ def test_three_substitutions_are_seen_through_wherever_they_fall_and_four_are_no
     choices = [*combinations(range(14), 3), *combinations(range(14), 4)]
     rows = list(enumerate(" ".join("x" if at in gone else word for at, word in enumerate(item)) for gone in choices))
     found = rows_of(find_contamination(documents(spark, rows), benchmark(spark, [(1, " ".join(item))])))
-    assert {row["doc_id"]: row["contaminated"] for row in found} == {at: len(gone) == 3 for at, gone in enumerate(choices)}
+    assert bag(found, "doc_id", "contaminated") == Counter((at, len(gone) == 3) for at, gone in enumerate(choices))
 
 
 @pytest.mark.parametrize("rule", [DEFAULT_RULE, OverlapRule(11, 2, ("11101",)), OverlapRule(8, 0, ("1" * 8,))])
 def test_overlaps_are_those_of_a_full_comparison(spark, many_partitions, rule):
     rng = random.Random(4)
-    items = [*((item_id, prose(rng, rng.randint(6, 50), 40)) for item_id in range(12)), (20, None), (21, ""), (22, "la " * 30)]
+    items = list(enumerate([*(prose(rng, rng.randint(6, 50), 40) for _ in range(12)), None, "", "la " * 30]))
     items += [items[0], (None, odd_rows()[11][1]), (23, odd_rows()[10][1][-300:])]
     planted = [edited(rng, text, rng.randint(0, 12)) for _, text in items[:12] * 8]
     texts = [f"{prose(rng, rng.randint(0, 20), 40)} {text} {prose(rng, rng.randint(0, 20), 40)}" for text in planted]

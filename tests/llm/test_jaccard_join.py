@@ -24,14 +24,15 @@ def groups_by_hand(rows, percent=75):
     sets = [shingles_by_hand(text) for _, text in rows]
     labels = list(range(len(rows)))
     for (one, these), (other, those) in combinations(enumerate(sets), 2):
-        if these and labels[one] != labels[other] and 100 * min(len(these), len(those)) >= percent * len(max(these, those, key=len)):
+        smaller, larger = sorted((len(these), len(those)))
+        if these and labels[one] != labels[other] and 100 * smaller >= percent * larger:
             shared = len(these & those)
             if 100 * shared >= percent * (len(these) + len(those) - shared):
                 labels = [labels[one] if label == labels[other] else label for label in labels]
     smallest = {}
     for label, doc_id in sorted((label, doc_id) for label, (doc_id, _) in zip(labels, rows) if doc_id is not None):
         smallest.setdefault(label, doc_id)
-    return Counter((doc_id, len(members), smallest.get(label)) for (doc_id, _), members, label in zip(rows, sets, labels))
+    return Counter((row[0], len(members), smallest.get(label)) for row, members, label in zip(rows, sets, labels))
 
 
 def tangled_rows():

@@ -20,7 +20,8 @@ def remainders_by_hand(rows, min_chars):
     for doc_id, text in rows:
         lines, deleted = text.split("\n"), set()
         for start, line in enumerate(lines):
-            run = max((commonprefix([lines[start:], other]) for other in seen.setdefault(line, [])), key=len, default=[])
+            matches = [commonprefix([lines[start:], other]) for other in seen.setdefault(line, [])]
+            run = max(matches, key=len, default=[])
             if sum(map(len, run)) >= min_chars:
                 deleted.update(range(start, start + len(run)))
             seen[line].append(lines[start:])
@@ -31,7 +32,8 @@ def remainders_by_hand(rows, min_chars):
 @pytest.fixture
 def symbols():
     rng = random.Random(5)
-    return [*([rng.randint(-1, 1) for _ in range(rng.randint(1, 25))] for _ in range(15)), [1] * 20, [1] * 20, [0, 1] * 9]
+    mixed = [[rng.randint(-1, 1) for _ in range(rng.randint(1, 25))] for _ in range(15)]
+    return [*mixed, [1] * 20, [1] * 20, [0, 1] * 9]
 
 
 def test_the_suffix_array_is_sorted_and_knows_its_common_prefixes(spark, many_partitions, symbols):

@@ -71,7 +71,7 @@ def test_singles_pairs_and_triples_fill_gaps_exactly(histogram, sequences):
     assert sum(layout.count for layout in plan_layouts(histogram, 100)) == sequences
 
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\t", "a", "The", "'s", "é", "漢", "😀", "\u00a0", "\u2003", "<|endoftext|>", "9"])
+FRAGMENTS = st.sampled_from([*" \n\ta9é漢😀  ", "  ", "The", "'s", "<|endoftext|>"])
 
 
 @settings(deadline=None, max_examples=300)
@@ -99,7 +99,8 @@ def test_an_empty_table_has_no_pieces(spark):
 
 def test_the_job_wastes_almost_no_room(spark, sample_dir, tokenizer):
     pieces = rows_of(packed_sequences(spark, sample_dir))
-    expected = Counter((*row[:-1], zlib.crc32(row[-1])) for row in pieces_by_hand(tokenizer, sample_rows(sample_dir), 1024))
+    by_hand = pieces_by_hand(tokenizer, sample_rows(sample_dir), 1024)
+    expected = Counter((*row[:-1], zlib.crc32(row[-1])) for row in by_hand)
     assert bag(pieces, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     assert_gapless(pieces, 1024)
     assert len(grouped(pieces, "sequence_id")) <= 1.02 * sum(row["length"] for row in pieces) / 1024

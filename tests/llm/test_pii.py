@@ -49,13 +49,15 @@ def test_the_job_finds_what_the_plain_patterns_find(spark, many_partitions, samp
     ]
     texts = ["".join(rng.choices(fragments, k=rng.randint(1, 12))) for _ in range(600)]
     texts += ["1" * 50_000, "1 " * 30_000, "a@" + "b." * 30_000, "+1" + " " * 50_000, "192.0.2.1, " * 3000]
-    rows = [*sample_rows(sample_dir), *enumerate(texts, 5000), *enumerate(texts[:20], 5000), (None, texts[0]), *odd_rows()]
+    numbered = list(enumerate(texts, 5000))
+    rows = [*sample_rows(sample_dir), *numbered, *numbered[:20], (None, texts[0]), *odd_rows()]
     found = rows_of(personal_data_spans(spark, write_folder(tmp_path, documents=table_of(rows))))
     for row in found:
         row["base"] = ",".join(span for span in row["spans"].split(",") if not span.startswith("term"))
         assert row["base_sha256"] == hashlib.sha256(row["base"].encode()).hexdigest()
         assert all(row[f"n_{kind}"] == row["base"].count(kind) for kind in RULES)
-    assert bag(found, "doc_id", "base") == Counter((doc_id, ",".join(identifiers_by_hand(text))) for doc_id, text in rows)
+    expected = Counter((doc_id, ",".join(identifiers_by_hand(text))) for doc_id, text in rows)
+    assert bag(found, "doc_id", "base") == expected
     clean = [row for row in found if not row["base"] and row["doc_id"] in range(5000)]
     assert clean and not any(row["spans"] for row in clean)
 
@@ -98,7 +100,8 @@ def test_a_confirmed_term_is_sanitised_without_its_entity_but_copies_confirm_not
 
 
 def test_overlapping_identifiers_and_protected_names(sanitised):
-    assert sanitised["\ufeffba +000000000000\ufeff da 192.0.2.9@mail.example"] == "\ufeffba [PHONE][CARD]\ufeff da [EMAIL][IP]"
+    text = "﻿ba +000000000000﻿ da 192.0.2.9@mail.example"
+    assert sanitised[text] == "﻿ba [PHONE][CARD]﻿ da [EMAIL][IP]"
     assert sanitised["ba Zorblax fever da Zorbicin"] == "ba [ENTITY] da "
 
 

@@ -14,10 +14,10 @@ from tillcast.llm.substring_dedup import remove_repeats
 
 def kept_by_hand(rows, window):
     texts = [(text or "").encode().split() for _, text in rows]
-    windows = [[b" ".join(parts[start : start + window]) for start in range(len(parts) - window + 1)] for parts in texts]
+    windows = [[b" ".join(parts[at : at + window]) for at in range(len(parts) - window + 1)] for parts in texts]
     counts = Counter(content for contents in windows for content in contents)
     for (doc_id, _), parts, contents in zip(rows, texts, windows):
-        covered = {start + step for start, content in enumerate(contents) if counts[content] > 1 for step in range(window)}
+        covered = {at + step for at, content in enumerate(contents) if counts[content] > 1 for step in range(window)}
         yield doc_id, len(parts), len(covered), b" ".join(part for at, part in enumerate(parts) if at not in covered)
 
 

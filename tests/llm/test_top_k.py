@@ -20,7 +20,7 @@ COLUMNS = ("query_id", "rank", "vec_id", "score")
 def best_by_hand(queries, candidates, k):
     found = Counter()
     for query_id, query in queries:
-        costs = [(-sum(x * y for x, y in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        costs = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
         found.update((query_id, rank, vec_id, -cost) for rank, (cost, vec_id) in enumerate(sorted(costs)[:k], 1))
     return found
 

@@ -110,7 +110,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Findi
         (F.max("word") + 1).alias("end_word"),
         F.count("*").alias("n_matched"),
     )
-    by_item = _matched_words(docs, benchmark, rule).distinct().groupBy(*ROW_KEY, "item_id").agg(overlap.alias("overlap"))
+    matched = _matched_words(docs, benchmark, rule).distinct()
+    by_item = matched.groupBy(*ROW_KEY, "item_id").agg(overlap.alias("overlap"))
     by_row = by_item.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list("overlap")).alias("overlaps"))
     return Findings(docs, by_row)
 

@@ -60,7 +60,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 1,024 tokens: one row per piece, with its place and a checksum of its ids."""
+    """Pack all documents into sequences of 1,024 tokens: one row per piece, with its place and a checksum."""
     pieces = packing.cut_pieces(read_documents(spark, data_dir), tokenizer_file=tokenizer_file)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

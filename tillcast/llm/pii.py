@@ -63,7 +63,8 @@ def _revealing_links(texts: DataFrame, mentions: DataFrame, policy: DisclosurePo
         .agg(F.array_distinct(F.flatten(F.collect_set("context"))).alias("terms"))
         .join(repeats, ROW_KEY)
     )
-    wordings = materialize(by_row.groupBy("entity", F.sort_array("terms").alias("terms")).agg(F.sum("rows").alias("rows")))
+    alike = by_row.groupBy("entity", F.sort_array("terms").alias("terms"))
+    wordings = materialize(alike.agg(F.sum("rows").alias("rows")))
     entities = materialize(wordings.groupBy("entity").agg(F.sum("rows").alias("n_entity")))
     pairs = materialize(
         wordings.withColumn("term", F.explode("terms"))
@@ -91,7 +92,7 @@ def _term_spans(texts: DataFrame, mentions: DataFrame, kind: int, policy: Disclo
     barred = materialize(barred.groupBy(*ROW_KEY, "term").agg(highest))
 
     affected = texts.join(broadcast_if_small(barred.select(*ROW_KEY)), ROW_KEY, "left_semi")
-    words = affected.select(*ROW_KEY, F.lit(kind).alias("kind"), F.posexplode(matches_of(WORD)).alias("number", "found"))
+    words = affected.select("*", F.lit(kind).alias("kind"), F.posexplode(matches_of(WORD)).alias("number", "found"))
     word = F.col("found.match")
     word_class = F.when(word.rlike(r"\p{N}"), "[NUMBER]").when(word.rlike(r"^\p{Lu}"), "[NAME]").otherwise("[WORD]")
     located = with_offsets(words, term_hash(word).alias("term"), word_class.alias("word_class"))

@@ -215,7 +215,8 @@ def _page_requests(anchors: DataFrame, sizes: _Sizes) -> DataFrame:
     reference = F.col("reference")
     pages = F.sequence(_page(reference - sizes.reach), _page(reference + sizes.window - 1))
     on_page = F.when(_page(reference) == F.col("page"), F.struct("anchor", "reference"))
-    return seeds.withColumn("page", F.explode(pages)).groupBy("parcel", "page").agg(F.collect_list(on_page).alias("seeds"))
+    wanted = seeds.withColumn("page", F.explode(pages))
+    return wanted.groupBy("parcel", "page").agg(F.collect_list(on_page).alias("seeds"))
 
 
 def remove_repeats(
