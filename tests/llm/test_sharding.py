@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparing import grouped, rows_of
 from tests.llm.corpora import assert_extras_kept, bag, documents, odd_rows, table_of, write_folder
@@ -39,11 +40,17 @@ def test_every_odd_row_gets_its_own_slot_whatever_the_partitioning(spark, many_p
     found = rows_of(assign_shards(documents(spark, ROWS), 7, seed=3))
     assert bag(found, "doc_id", "text") == Counter(ROWS)
     assert sorted(row["slot"] * 7 + row["shard"] for row in found) == list(range(len(ROWS)))
-    assert_extras_kept(found)
+    assert_extras_kept(found, replaced=("position",))
     again = rows_of(assign_shards(documents(spark, ROWS[::-1], 5), 7, seed=3))
     assert bag(again, "doc_id", "text", "shard", "slot") == bag(found, "doc_id", "text", "shard", "slot")
 
 
+def test_one_row_repeated_many_times_is_numbered_by_many_tasks(spark, many_partitions):
+    found = rows_of(assign_shards(documents(spark, [(None, "")] * 4000), 3).withColumn("task", F.spark_partition_id()))
+    assert sorted(row["position"] for row in found) == list(range(4000))
+    assert max(bag(found, "task").values()) < 1000
+
+
 def test_written_shards_read_back_in_slot_order(spark, many_partitions, tmp_path):
     write_shards(assign_shards(documents(spark, ROWS[:200]), 2), str(tmp_path / "shards"))
     for shard in range(2):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.jaccard_links import CHUNK_SHINGLES, link_texts
 from tillcast.llm.jaccard_probes import probe_texts
 from tillcast.llm.parcels import PARCEL_BYTES, Parcels, row_bytes
-from tillcast.llm.rows import ROW_KEY, Findings, doc_id_of, row_key, text_digest
+from tillcast.llm.rows import ROW_KEY, Findings, doc_id_of, row_key, text_digest, with_summary
 from tillcast.operators.lookup import broadcast_if_small
 from tillcast.workspace import materialize
 
@@ -39,9 +39,8 @@ class JaccardJoin(NamedTuple):
 
     def survivors(self) -> DataFrame:
         """One unchanged document of each group: that with the smallest ``doc_id``, once."""
-        found = Findings(self.docs, self.memberships)
-        is_leader = found["leader"] == F.struct(*(found[name].alias(name) for name in ROW_KEY))
-        return found.keep(is_leader & (found.repeat_number() == 0))
+        found = Findings(self.docs, self.memberships, once=True)
+        return found.keep(found["leader"] == F.struct(*(found[name].alias(name) for name in ROW_KEY)))
 
 
 def jaccard_join(
@@ -70,11 +69,11 @@ def jaccard_join(
 
     texts, links = link_texts(materialize(probe_texts(parcels, shingle_words, percent)), percent, chunk_shingles)
     named = materialize(texts.join(firsts, "digest").select("digest", "node", "component", "n_shingles", "first"))
-    leaders = named.groupBy("component").agg(F.min("first").alias("leader"))
+    leaders = named.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("size"))
     memberships = (
         rows.select(*ROW_KEY, "digest")
         .distinct()
-        .join(named.join(leaders, "component"), "digest")
+        .join(with_summary(named, leaders, ["component"]), "digest")
         .select(*ROW_KEY, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("leader")).otherwise(key).alias("leader"))
     )
     ids = named.select("node", doc_id_of(F.col("first.row_id")).alias("doc_id"))

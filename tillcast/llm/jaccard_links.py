@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components, with_labels
 from tillcast.llm.parity_sketch import allowed_difference, folded_sketches, hamming_distances
+from tillcast.llm.rows import with_summary
 from tillcast.workspace import materialize
 
 CHUNK_SHINGLES = 500_000
@@ -60,18 +61,23 @@ def _chunk(count: Column | str) -> Column:
     return F.pmod(F.xxhash64("node"), count)
 
 
+def _hubs(probes: DataFrame, *aggregates: Column) -> DataFrame:
+    return probes.groupBy("probe").agg(F.min("node").alias("hub"), F.count("*").alias("size"), *aggregates)
+
+
 def _quick_links(probes: DataFrame, texts: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
     """Most links, at linear cost: every text meets only the texts that chose the same hub, one chunk at a time.
 
     In a group of many chunks, one text of each merged component goes on to the next level, so levels at least halve.
     """
-    hubs = probes.groupBy("probe").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    chosen = probes.join(hubs, "probe").groupBy("node").agg(F.min("hub").alias("hub")).where("node != hub")
+    hubs = _hubs(probes).where("size > 1")
+    chosen = with_summary(probes, hubs, ["probe"]).groupBy("node").agg(F.min("hub").alias("hub")).where("node != hub")
     entrants, levels = chosen.select("hub", F.explode(F.array("hub", "node")).alias("node")), []
     while not levels or not entrants.isEmpty():
         members = materialize(entrants.distinct().join(texts.select("node", "weight"), "node"))
-        loads = members.groupBy("hub").agg(F.ceil(F.sum("weight") / chunk_shingles).alias("chunks"))
-        seats = members.join(loads, "hub").withColumns({"tile": _chunk("chunks"), "component": F.col("node")})
+        loads = members.groupBy("hub").agg(F.sum("weight").alias("size"))
+        seats = with_summary(members, loads.withColumn("chunks", F.ceil(F.col("size") / chunk_shingles)), ["hub"])
+        seats = seats.withColumns({"tile": _chunk("chunks"), "component": F.col("node")})
         levels.append(_link_tiles(seats, texts, percent))
         entrants = levels[-1].where("chunks > 1").select("hub", F.col("right").alias("node"))
     return reduce(DataFrame.unionByName, levels)
@@ -83,8 +89,8 @@ def _closing_links(probes: DataFrame, texts: DataFrame, percent: int, chunk_shin
     The texts outside a group's heaviest component fill its first chunks, and only those are paired with all chunks.
     """
     is_split = (F.min("component") != F.max("component")).alias("is_split")
-    hubs = probes.groupBy("probe").agg(F.min("node").alias("hub"), is_split).where("is_split")
-    members = materialize(probes.join(hubs, "probe").select("hub", "node", "component", "weight").distinct())
+    hubs = _hubs(probes, is_split).where("is_split")
+    members = materialize(with_summary(probes, hubs, ["probe"]).select("hub", "node", "component", "weight").distinct())
     outer = F.ceil((F.sum("weight") - F.max("weight")) / chunk_shingles)
     loads = (
         members.groupBy("hub", "component")
@@ -92,6 +98,7 @@ def _closing_links(probes: DataFrame, texts: DataFrame, percent: int, chunk_shin
         .groupBy("hub")
         .agg(
             F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
+            F.sum("weight").alias("size"),
             outer.alias("outer_chunks"),
             (outer + F.ceil(F.max("weight") / chunk_shingles)).alias("chunks"),
         )
@@ -99,7 +106,7 @@ def _closing_links(probes: DataFrame, texts: DataFrame, percent: int, chunk_shin
     is_outer, first_inner = F.col("component") != F.col("heaviest"), F.col("outer_chunks")
     own = F.when(is_outer, _chunk(first_inner)).otherwise(first_inner + _chunk(F.col("chunks") - first_inner))
     partners = F.sequence(F.lit(0), F.when(is_outer, F.col("chunks")).otherwise(first_inner) - 1)
-    paired = members.join(loads, "hub").withColumn("own", own).withColumn("other", F.explode(partners))
+    paired = with_summary(members, loads, ["hub"]).withColumn("own", own).withColumn("other", F.explode(partners))
     tile = F.least("own", "other") * F.col("chunks") + F.greatest("own", "other")
     return _link_tiles(paired.where("own != other").withColumn("tile", tile), texts, percent)
 

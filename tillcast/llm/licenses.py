@@ -78,7 +78,8 @@ def _band_keys(windows: DataFrame, settings: ScanSettings) -> DataFrame:
         odd = [F.xxhash64(F.lit(2 * pair + row)).bitwiseAND(_LOW_HALF).bitwiseOR(1) for row in range(2)]
         return F.struct(odd[0].alias("first_multiplier"), odd[1].alias("second_multiplier"))
 
-    keys = F.array(F.xxhash64("first", "second"), F.xxhash64("first"), F.xxhash64("second"))
+    bands = [("first", "second"), ("first", "first_multiplier"), ("second", "second_multiplier")]
+    keys = F.array(*(F.xxhash64(*band) for band in bands))
     return (
         windows.select("*", F.inline(F.array(*map(multipliers, range(settings.hash_pairs)))))
         .withColumns({"first": min_hash("first_multiplier"), "second": min_hash("second_multiplier")})
@@ -97,7 +98,7 @@ def _piece_index(templates: DataFrame, settings: ScanSettings) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, templates: DataFrame, settings: ScanSettings) -> DataFrame:
-    """By ``ROW_KEY``, the ``candidates``: each a ``template``, its ``length`` and the ``anchor`` where it would start."""
+    """By ``ROW_KEY``, the ``candidates``: a ``template``, its ``length`` and the ``anchor`` where it would start."""
     last_start = F.greatest(F.size("shingles") - 1, F.lit(0))
     windows = texts.withColumn("shingles", shingle_hashes("text", settings.shingle_words)).withColumn(
         "start", F.explode(F.sequence(F.lit(-settings.stride), last_start, F.lit(settings.stride)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.expressions import bind
-from tillcast.llm.rows import ROW_KEY, Findings, doc_id_of, row_key, scratch_name
+from tillcast.llm.rows import ROW_KEY, Findings, doc_id_of, row_key, scratch_name, with_summary
 from tillcast.llm.suffix_array import maximal_later_copies
 from tillcast.workspace import materialize
 
@@ -32,11 +32,11 @@ def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
         .select(*ROW_KEY, F.posexplode(_lines()).alias("number", "line"))
         .select(*ROW_KEY, "number", F.xxhash64("line").alias("symbol"), F.length("line").alias("chars"))
     )
-    repeated = lines.groupBy("symbol", "chars").count().where("count > 1")
+    repeated = lines.groupBy("symbol", "chars").agg(F.count("*").alias("size")).where("size > 1")
     # Consecutive lines keep the same distance between their number and their rank.
     stretch = F.col("number") - F.dense_rank().over(Window.partitionBy(*ROW_KEY).orderBy("number"))
     return (
-        lines.join(repeated, ["symbol", "chars"], "left_semi")
+        with_summary(lines, repeated, ["symbol", "chars"])
         .withColumn("stretch", stretch)
         .groupBy(*ROW_KEY, "stretch")
         .agg(F.sort_array(F.collect_set(F.struct("number", "symbol", "chars"))).alias("lines"))
@@ -65,8 +65,8 @@ def _later_runs(docs: DataFrame, min_chars: int) -> DataFrame:
     stretches = materialize(_stretches(docs, min_chars))
     place = F.struct(*_PLACE)
     firsts = stretches.groupBy("digest").agg(F.min(F.struct(*_PLACE, "symbols", "chars")).alias("first"))
-    numbered = firsts.select("digest", "first.*").orderBy(*_PLACE).withColumn("sequence", F.monotonically_increasing_id())
-    sequences = materialize(numbered)
+    in_order = firsts.select("digest", "first.*").orderBy(*_PLACE)
+    sequences = materialize(in_order.withColumn("sequence", F.monotonically_increasing_id()))
     sources = sequences.select("digest", F.col("sequence").alias("source_sequence"), place.alias("source"))
 
     first_line, offset, length, source = (F.col(name) for name in ("first_line", "offset", "length", "source"))
@@ -124,7 +124,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """The documents with the ``text`` of ``dedup_lines`` and no added column. Those that it leaves blank are dropped."""
+    """The documents with the ``text`` of ``dedup_lines`` and no added column. Those that it leaves blank go."""
     found, remainder = _deletions(docs, min_chars)
     untouched = scratch_name()
     cleaned = found.add({"text": remainder, untouched: found["deleted"].isNull()})

@@ -6,16 +6,22 @@ are *repeated rows* and share their findings. Keys sort by id, with null ids las
 
 import hashlib
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.lookup import attach_group_stats
+from tillcast.workspace import materialize
+
 ROW_KEY = ["row_id", "row_hash"]
 
 _NULL_ID = 2**63 - 1
 _DIGEST_BYTES = 16
 
+# Enough for the summaries of the ten thousand largest groups.
+_HOT_GROUP_BYTES = 1536 * 1024
+
 
 def row_key() -> list[Column]:
     """The ``ROW_KEY`` columns of a row with ``doc_id`` and ``text``. They are never null."""
@@ -43,25 +49,29 @@ def scratch_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join rows to a ``summary`` of their groups, which has their ``size``. No large group meets in one task."""
+    return attach_group_stats(rows, materialize(summary), keys, "size", _HOT_GROUP_BYTES).drop("size")
+
+
 class Findings:
     """The rows of ``docs`` beside ``findings``, which holds at most one row per ``ROW_KEY``.
 
     ``self[name]`` is a column of the findings, null for rows without any. Names never clash with those of ``docs``.
+    With ``once``, repeated rows are reduced to one, beginning before they are shuffled.
     """
 
-    def __init__(self, docs: DataFrame, findings: DataFrame):
+    def __init__(self, docs: DataFrame, findings: DataFrame, once: bool = False):
         self._names = {name: scratch_name() for name in findings.columns}
         self._key = [self._names[name] for name in ROW_KEY]
         keyed = docs.withColumns(dict(zip(self._key, row_key())))
+        if once:
+            keyed = keyed.dropDuplicates(self._key)
         self._rows = keyed.join(findings.withColumnsRenamed(self._names), self._key, "left")
 
     def __getitem__(self, name: str) -> Column:
         return F.col(self._names[name])
 
-    def repeat_number(self) -> Column:
-        """0 for one row of each key, and 1, 2, ... for the rows that repeat it."""
-        return F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._key)) - 1
-
     def add(self, columns: Mapping[str, Column]) -> DataFrame:
         """The documents with these columns, which replace any of the same name."""
         return self._rows.withColumns(dict(columns)).drop(*self._names.values())

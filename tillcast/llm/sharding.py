@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.rows import ROW_KEY, Findings, row_key
+from tillcast.llm.rows import ROW_KEY, Findings, row_key, scratch_name
 from tillcast.llm.words import mix
+from tillcast.operators.lookup import broadcast_if_small
 from tillcast.operators.ordering import with_position
 from tillcast.workspace import materialize
 
@@ -53,6 +54,23 @@ class FeistelPermutation:
         return values.astype(np.int64)
 
 
+def _with_row_numbers(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add ``row_number``, given the ``first`` number and the count of ``rows`` of each key.
+
+    Repeated rows need telling apart. They are lined up across ranges, so that any amount of them is spread out.
+    """
+    found = Findings(docs, spans.where("rows = 1"))
+    single = found.add({"row_number": found["first"]}).where("row_number IS NOT NULL")
+    if (repeated := spans.where("rows > 1")).isEmpty():
+        return single
+    found, span = Findings(docs, broadcast_if_small(repeated)), scratch_name()
+    tagged = found.add({span: F.struct(found["first"].alias("first"), found["rows"].alias("rows"))})
+    packed = tagged.select(f"{span}.*", F.struct("*").alias("row")).where("rows > 1")
+    lined_up = with_position(packed.withColumn("tie", F.monotonically_increasing_id()), ["first", "tie"], "place")
+    row = F.col("row").withField("row_number", F.col("first") + F.col("place") % F.col("rows")).dropFields(span)
+    return single.unionByName(lined_up.select(row.alias("row")).select("row.*"))
+
+
 def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """Add ``row_number``, ``position``, ``shard`` and ``slot`` to every document.
 
@@ -73,10 +91,10 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     def shuffled(row_numbers: pd.Series) -> pd.Series:
         return pd.Series(permutation.positions(row_numbers.to_numpy()))
 
-    firsts = with_position(keys, ROW_KEY, "number").groupBy(*ROW_KEY).agg((F.min("number") - 1).alias("first"))
-    found = Findings(docs, firsts)
+    by_key = with_position(keys, ROW_KEY, "number").groupBy(*ROW_KEY)
+    spans = materialize(by_key.agg((F.min("number") - 1).alias("first"), F.count("*").alias("rows")))
     return (
-        found.add({"row_number": found["first"] + found.repeat_number()})
+        _with_row_numbers(docs, spans)
         .withColumn("position", shuffled("row_number"))
         .withColumns({"shard": (F.col("position") % n_shards).cast("int"), "slot": F.expr(f"position div {n_shards}")})
     )

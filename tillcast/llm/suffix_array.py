@@ -64,7 +64,8 @@ def _sort_pairs(pairs: DataFrame) -> tuple[DataFrame, int]:
         open_pair, open_rank = last_pair, rows_before + last_head if last_head else first_rank
         rows_before += n_rows
     schema = pa.schema({"part": pa.int32(), "shift": pa.int64(), "first_rank": pa.int64()})
-    shifted = numbered.join(F.broadcast(pairs.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, schema))), "part")
+    per_range = pairs.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, schema))
+    shifted = numbered.join(F.broadcast(per_range), "part")
     new_rank = F.when(F.col("head") == 0, F.col("first_rank")).otherwise(F.col("shift") + F.col("head"))
     return shifted.withColumns({"position": F.col("shift") + F.col("row"), "new_rank": new_rank}), n_pairs
 
@@ -134,21 +135,24 @@ def _nearest_earlier(starts: list[tuple[int, int]], lcp: list[int]) -> tuple[np.
 def _match_within(suffixes: pa.Table) -> pa.Table:
     """The longest earlier match of each suffix within one stretch of the array.
 
-    A suffix stays *open* if no earlier one lies on one of its sides. The ``lcp`` of an open suffix is replaced by that
-    with the open one before it, so that the open ones form a shorter array.
+    A suffix stays *open* if it may share more with one beyond the stretch than with its match. That leaves only the
+    earliest suffix of each LCP interval that reaches an edge. The ``lcp`` of an open suffix is replaced by that with
+    the open one before it, so that the open ones form a shorter array.
     """
     suffixes = suffixes.sort_by("position")
     starts, lcp = list(zip(*(suffixes[name].to_pylist() for name in _SUFFIX))), suffixes["lcp"].to_numpy().copy()
     above, shared_above = _nearest_earlier(starts, lcp.tolist())
     below, shared_below = (values[::-1] for values in _nearest_earlier(starts[::-1], [0, *lcp[:0:-1].tolist()]))
     sources = suffixes.take(np.where(shared_below > shared_above, len(starts) - 1 - below, above.clip(0)))
-    is_open = (above < 0) | (below < 0)
+    length = np.maximum(shared_above, shared_below)
+    to_top, to_bottom = np.minimum.accumulate(lcp[:-1]), np.minimum.accumulate(lcp[:0:-1])[::-1]
+    is_open = np.append(np.maximum(to_top, to_bottom) > length[:-1], True)
     lcp[is_open] = np.minimum.reduceat(lcp, np.append(0, np.flatnonzero(is_open)[:-1] + 1))
     return pa.table(
         {
             **{name: suffixes[name] for name in (*_SUFFIX, "symbol", "position")},
             "lcp": lcp,
-            "length": np.maximum(shared_above, shared_below),
+            "length": length,
             "source_sequence": sources["sequence"],
             "source_offset": sources["offset"],
             "is_open": is_open,
@@ -161,10 +165,11 @@ def maximal_later_copies(sequences: DataFrame, block_suffixes: int = BLOCK_SUFFI
 
     A run has ``sequence``, ``offset`` and ``length``, and one earlier start as ``source_sequence`` and
     ``source_offset``. Its length is the depth of the deepest LCP interval that its suffix shares with an earlier one.
-    The array is searched in blocks, so no interval has to fit into a task. The few suffixes that stay open, about
-    the logarithm of the block size, then meet those of other blocks that begin with the same symbol.
+    The array is searched in blocks, so no interval has to fit into a task. The few suffixes that stay open
+    then meet those of other blocks that begin with the same symbol.
     """
-    suffixes = with_lcp(suffix_array(sequences), sequences).withColumn("block", F.expr(f"position div {block_suffixes}"))
+    block = F.expr(f"position div {block_suffixes}")
+    suffixes = with_lcp(suffix_array(sequences), sequences).withColumn("block", block)
     near = materialize(suffixes.groupBy("block").applyInArrow(_match_within, _MATCHES))
     far = near.where("is_open").groupBy("symbol").applyInArrow(_match_within, _MATCHES)
     best = F.max(F.struct("length", "source_sequence", "source_offset")).alias("best")
