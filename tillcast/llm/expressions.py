@@ -14,6 +14,16 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def bit_of(hashed: Column) -> Column:
+    """One of 64 bits, chosen by a hash."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+
+
+def total(numbers: Column) -> Column:
+    """The sum of an array of integers."""
+    return F.aggregate(numbers, F.lit(0), lambda so_far, number: so_far + number)
+
+
 def lower_words(text: Column | str) -> Column:
     """The words of a text in lower case, without punctuation. A null text has none."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)

@@ -85,25 +85,22 @@ def matches_of(pattern: str) -> Column:
     return bind(F.split("text", pattern), zipped)
 
 
-def with_offsets(matches: DataFrame, *columns: Column) -> DataFrame:
-    """``start`` and ``end``, in code points, of the exploded ``matches_of`` some texts, beside further ``columns``.
+def advance_of(found: Column) -> Column:
+    """The code points from the end of the previous match to the end of this one."""
+    return F.length(found["before"]) + F.length(found["match"])
 
-    ``matches`` has ``ROW_KEY``, ``kind``, the match's ``number`` and the struct ``found``. Repeated rows count once.
+
+def with_offsets(matches: DataFrame) -> DataFrame:
+    """Turn each match's ``number``, ``advance`` and ``length`` into its ``start`` and ``end`` in code points.
+
+    Matches are numbered within their ``ROW_KEY`` and ``kind``. Repeated rows count once.
     """
-    measured = matches.select(
-        *ROW_KEY,
-        "kind",
-        "number",
-        F.length("found.before").alias("gap"),
-        F.length("found.match").alias("length"),
-        *columns,
-    )
     in_order = Window.partitionBy(*ROW_KEY, "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        measured.distinct()
-        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_order).cast("int"))
+        matches.distinct()
+        .withColumn("end", F.sum("advance").over(in_order).cast("int"))
         .withColumn("start", F.col("end") - F.col("length"))
-        .drop("number", "gap", "length")
+        .drop("number", "advance", "length")
     )
 
 
@@ -123,8 +120,13 @@ def find_identifiers(texts: DataFrame, kinds: Sequence[Kind], context_words: int
         .select(*ROW_KEY, "kind", F.posexplode("matches").alias("number", "found"))
         .withColumn("value", F.coalesce(*values))
     )
-    entity, context = F.when(is_valid, F.xxhash64("kind", "value")), F.when(is_valid, F.transform(nearby, term_hash))
-    return with_offsets(matches, entity.alias("entity"), context.alias("context")).where("entity IS NOT NULL")
+    described = {
+        "advance": advance_of(F.col("found")),
+        "length": F.length("found.match"),
+        "entity": F.when(is_valid, F.xxhash64("kind", "value")),
+        "context": F.when(is_valid, F.transform(nearby, term_hash)),
+    }
+    return with_offsets(matches.withColumns(described).drop("found", "value")).where("entity IS NOT NULL")
 
 
 def term_hash(word: Column) -> Column:

@@ -14,8 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.expressions import WORD, bind
-from tillcast.llm.identifiers import KINDS, find_identifiers, matches_of, named_entities, term_hash, with_offsets
+from tillcast.llm.expressions import WORD, bind, bit_of, total
+from tillcast.llm.identifiers import (
+    KINDS,
+    advance_of,
+    find_identifiers,
+    matches_of,
+    named_entities,
+    term_hash,
+    with_offsets,
+)
 from tillcast.llm.rows import ROW_KEY, Findings, row_key
 from tillcast.llm.sieve import look_up
 from tillcast.operators.lookup import attach_group_stats, broadcast_if_small
@@ -82,6 +90,26 @@ def _revealing_links(texts: DataFrame, mentions: DataFrame, policy: DisclosurePo
     return materialize(links.where(F.col("disclosure") >= policy.generalise_at))
 
 
+def _suspects(bits: Column) -> Column:
+    """Each ``word`` of ``text`` whose term has one of the ``bits``, with its ``advance`` from the one before."""
+
+    def among(words: Column) -> Column:
+        def place_if_suspect(word: Column, place: Column) -> Column:
+            return F.when(bit_of(term_hash(word["match"])).bitwiseAND(bits) != 0, place)
+
+        def described(places: Column) -> Column:
+            def suspect(place: Column, number: Column) -> Column:
+                passed = F.sequence(F.coalesce(F.get(places, number - 1) + 1, F.lit(0)), place)
+                advance = total(F.transform(passed, lambda step: advance_of(words[step])))
+                return F.struct(number.alias("number"), words[place]["match"].alias("word"), advance.alias("advance"))
+
+            return F.transform(places, suspect)
+
+        return bind(F.array_compact(F.transform(words, place_if_suspect)), described)
+
+    return bind(matches_of(WORD), among)
+
+
 def _term_spans(texts: DataFrame, mentions: DataFrame, kind: int, policy: DisclosurePolicy) -> DataFrame:
     """Every occurrence of a term that the policy bars from its document, with its ``replacement``."""
     links, highest = _revealing_links(texts, mentions, policy), F.max("disclosure").alias("disclosure")
@@ -91,11 +119,13 @@ def _term_spans(texts: DataFrame, mentions: DataFrame, kind: int, policy: Disclo
         barred = barred.unionByName(_occurrences(texts, confirmed.groupBy("term").agg(highest), ROW_KEY))
     barred = materialize(barred.groupBy(*ROW_KEY, "term").agg(highest))
 
-    affected = texts.join(broadcast_if_small(barred.select(*ROW_KEY)), ROW_KEY, "left_semi")
-    words = affected.select("*", F.lit(kind).alias("kind"), F.posexplode(matches_of(WORD)).alias("number", "found"))
-    word = F.col("found.match")
+    # Sixty-four bits per document stand for its barred terms, so that most other words never leave its row.
+    filters = materialize(barred.groupBy(*ROW_KEY).agg(F.bit_or(bit_of(F.col("term"))).alias("bits")))
+    suspects = texts.join(broadcast_if_small(filters), ROW_KEY).select(*ROW_KEY, F.inline(_suspects(F.col("bits"))))
+    word = F.col("word")
     word_class = F.when(word.rlike(r"\p{N}"), "[NUMBER]").when(word.rlike(r"^\p{Lu}"), "[NAME]").otherwise("[WORD]")
-    located = with_offsets(words, term_hash(word).alias("term"), word_class.alias("word_class"))
+    described = {"kind": F.lit(kind), "length": F.length(word), "term": term_hash(word), "word_class": word_class}
+    located = with_offsets(suspects.withColumns(described).drop("word"))
     replacement = F.when(F.col("disclosure") >= policy.remove_at, "").otherwise(F.col("word_class"))
     return located.join(broadcast_if_small(barred), [*ROW_KEY, "term"]).withColumn("replacement", replacement)
 

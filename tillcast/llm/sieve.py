@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.expressions import bit_of
 from tillcast.operators.lookup import broadcast_if_small
 from tillcast.workspace import materialize
 
@@ -20,8 +21,7 @@ def look_up(probes: DataFrame, index: DataFrame, key: str, carried: Sequence[Col
     plain shuffle join, whose hot keys adaptive execution splits.
     """
     index = materialize(index)
-    cell = F.shiftright(key, 6).bitwiseAND(SIEVE_CELLS - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(key).bitwiseAND(63).cast("int"))
+    cell, bit = F.shiftright(key, 6).bitwiseAND(SIEVE_CELLS - 1), bit_of(F.col(key))
     sieve = index.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
     passing = probes.withColumn("cell", cell).join(F.broadcast(sieve), "cell").where(F.col("bits").bitwiseAND(bit) != 0)
     return passing.select(key, *carried).join(broadcast_if_small(index), key)
