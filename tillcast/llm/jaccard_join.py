@@ -15,32 +15,51 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.jaccard_links import CHUNK_SHINGLES, link_texts
 from tillcast.llm.jaccard_probes import probe_texts
-from tillcast.llm.parcels import PARCEL_BYTES, Parcels, row_bytes
-from tillcast.llm.rows import ROW_KEY, Findings, doc_id_of, row_key, text_digest, with_summary
-from tillcast.operators.lookup import broadcast_if_small
+from tillcast.llm.parcels import PARCEL_BYTES, Parcels, deal, row_bytes
+from tillcast.llm.rows import Findings, doc_id_of, row_key, text_digest, with_summary
 from tillcast.workspace import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
+# The copies of this many texts never enter the shuffle, so no text that does makes up over a ten-thousandth of it.
+MOST_COPIED = 10_000
+
 
 class JaccardJoin(NamedTuple):
     """The outcome of ``jaccard_join``."""
 
     docs: DataFrame
-    memberships: DataFrame
+    texts: DataFrame
+    """One row per distinct text: ``digest``, ``n_shingles``, and the keys of its ``first`` row and its ``leader``."""
     links: DataFrame
     """Verified pairs of representatives that span every group: ``doc_id``, ``partner_id`` and ``similarity``."""
 
     def groups(self) -> DataFrame:
         """The documents with ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to."""
-        found = Findings(self.docs, self.memberships)
-        return found.add({"n_shingles": found["n_shingles"], "component_id": doc_id_of(found["leader"]["row_id"])})
+        found = Findings(self.docs, self.texts)
+        component = F.when(found["n_shingles"] > 0, doc_id_of(found["leader"]["row_id"])).otherwise(F.col("doc_id"))
+        return found.add({"n_shingles": found["n_shingles"], "component_id": component})
 
     def survivors(self) -> DataFrame:
         """One unchanged document of each group: that with the smallest ``doc_id``, once."""
-        found = Findings(self.docs, self.memberships, once=True)
-        return found.keep(found["leader"] == F.struct(*(found[name].alias(name) for name in ROW_KEY)))
+        leaders = self.texts.where("first = leader").select("first.*", "n_shingles")
+        found = Findings(self.docs, leaders, once=True)
+        has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]").eqNullSafe(True)
+        return found.keep(found["n_shingles"].isNotNull() | ~has_words)
+
+
+def _distinct_texts(docs: DataFrame, parcel_bytes: int) -> Parcels:
+    """Every ``text`` once, with its ``digest`` and the key of its ``first`` row."""
+    keyed = docs.select(F.struct(*row_key()).alias("key"), text_digest().alias("digest"), "text")
+    first, surplus = F.min("key").alias("first"), ((F.count("*") - 1) * F.col("bytes")).alias("surplus")
+    sized = keyed.withColumn("bytes", row_bytes()).groupBy("digest", "bytes")
+    copies = materialize(sized.agg(first, surplus))
+    most_copied = copies.where("surplus > 0").orderBy(F.desc("surplus"), "digest").limit(MOST_COPIED)
+    thinned = keyed.join(F.broadcast(most_copied), "digest", "left").where("first IS NULL OR first = key")
+    parcels = deal(thinned, ["digest"], copies.agg(F.sum("bytes")).first()[0], parcel_bytes)
+    by_text = parcels.rows.repartition("parcel").groupBy("parcel", "digest")
+    return parcels._replace(rows=by_text.agg(first, F.first("text").alias("text")))
 
 
 def jaccard_join(
@@ -60,23 +79,15 @@ def jaccard_join(
     """
     if not SIMILARITY_PERCENT <= percent <= 100 or shingle_words < 1:
         raise ValueError("The similarity must be 75 to 100 percent, on shingles of at least one word.")
-    rows = materialize(docs.select(*row_key(), text_digest().alias("digest"), row_bytes().alias("bytes")))
-    key = F.struct(*ROW_KEY)
-    firsts = materialize(rows.groupBy("digest").agg(F.min(key).alias("first"), F.max("bytes").alias("bytes")))
-    copies = materialize(rows.join(firsts, "digest").where(key != F.col("first")).select(*ROW_KEY))
-    originals = docs.select(*row_key(), "doc_id", "text").join(broadcast_if_small(copies), ROW_KEY, "left_anti")
-    parcels = Parcels(originals, firsts.agg(F.sum("bytes")).first()[0] or 0, parcel_bytes)
-
-    texts, links = link_texts(materialize(probe_texts(parcels, shingle_words, percent)), percent, chunk_shingles)
-    named = materialize(texts.join(firsts, "digest").select("digest", "node", "component", "n_shingles", "first"))
-    leaders = named.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("size"))
-    memberships = (
-        rows.select(*ROW_KEY, "digest")
-        .distinct()
-        .join(with_summary(named, leaders, ["component"]), "digest")
-        .select(*ROW_KEY, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("leader")).otherwise(key).alias("leader"))
-    )
-    ids = named.select("node", doc_id_of(F.col("first.row_id")).alias("doc_id"))
+    texts = materialize(probe_texts(_distinct_texts(docs, parcel_bytes), shingle_words, percent))
+    components, links = link_texts(texts, percent, chunk_shingles)
+
+    members = materialize(components.join(texts.select("node", "first"), "node"))
+    leaders = members.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("size"))
+    led = texts.join(with_summary(members, leaders, ["component"]).select("node", "leader"), "node", "left")
+    named = led.select("digest", "n_shingles", "first", F.coalesce("leader", "first").alias("leader"))
+
+    ids = members.select("node", doc_id_of(F.col("first.row_id")).alias("doc_id"))
     pairs = links.join(ids, "node").join(ids.toDF("partner", "partner_id"), "partner")
     similarity = (F.col("n_shared") / F.col("n_union")).alias("similarity")
-    return JaccardJoin(docs, memberships, pairs.select("doc_id", "partner_id", similarity))
+    return JaccardJoin(docs, named, pairs.select("doc_id", "partner_id", similarity))

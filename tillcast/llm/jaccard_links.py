@@ -1,8 +1,8 @@
 """The verification step of the Jaccard join: from texts that share a probe to exact connected components.
 
-The texts of a probe gather around its *hub*, their lowest node, so that texts sharing hundreds of probes still meet
-only a few times. A group is worked in tiles of bounded size, and two texts that are already connected are never
-compared. A group of n near copies therefore costs about n comparisons, not n squared.
+A text's *hub* is the lowest node that it shares a probe with. Texts gather around hubs, so those that share hundreds of
+probes still meet only a few times. A group is worked in tiles of bounded size, and two texts that are already
+connected are never compared. A group of n near copies therefore costs about n comparisons, not n squared.
 """
 
 from functools import reduce
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.components import connected_components, with_labels
 from tillcast.llm.parity_sketch import allowed_difference, folded_sketches, hamming_distances
 from tillcast.llm.rows import with_summary
+from tillcast.operators.lookup import broadcast_if_small
 from tillcast.workspace import materialize
 
 CHUNK_SHINGLES = 500_000
@@ -53,7 +54,8 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
 
 
 def _link_tiles(seats: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    seated = seats.select("hub", "chunks", "tile", "node", "component").join(texts.select("node", "shingles"), "node")
+    seats = materialize(seats.select("hub", "chunks", "tile", "node", "component"))
+    seated = texts.select("node", "shingles").join(broadcast_if_small(seats), "node")
     return materialize(seated.groupBy("hub", "tile").applyInArrow(lambda tile: _link_tile(tile, percent), _LINKS))
 
 
@@ -61,18 +63,19 @@ def _chunk(count: Column | str) -> Column:
     return F.pmod(F.xxhash64("node"), count)
 
 
-def _hubs(probes: DataFrame, *aggregates: Column) -> DataFrame:
-    return probes.groupBy("probe").agg(F.min("node").alias("hub"), F.count("*").alias("size"), *aggregates)
+def _choose_hubs(texts: DataFrame) -> DataFrame:
+    """The ``hub`` of every ``node`` that shares a probe."""
+    probes = texts.select("node", F.explode("probes").alias("probe"))
+    hubs = probes.groupBy("probe").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
+    return materialize(with_summary(probes, hubs, ["probe"]).groupBy("node").agg(F.min("hub").alias("hub")))
 
 
-def _quick_links(probes: DataFrame, texts: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
+def _quick_links(chosen: DataFrame, texts: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
     """Most links, at linear cost: every text meets only the texts that chose the same hub, one chunk at a time.
 
     In a group of many chunks, one text of each merged component goes on to the next level, so levels at least halve.
     """
-    hubs = _hubs(probes).where("size > 1")
-    chosen = with_summary(probes, hubs, ["probe"]).groupBy("node").agg(F.min("hub").alias("hub")).where("node != hub")
-    entrants, levels = chosen.select("hub", F.explode(F.array("hub", "node")).alias("node")), []
+    entrants, levels = chosen.where("node != hub").select("hub", F.explode(F.array("hub", "node")).alias("node")), []
     while not levels or not entrants.isEmpty():
         members = materialize(entrants.distinct().join(texts.select("node", "weight"), "node"))
         loads = members.groupBy("hub").agg(F.sum("weight").alias("size"))
@@ -86,11 +89,13 @@ def _quick_links(probes: DataFrame, texts: DataFrame, percent: int, chunk_shingl
 def _closing_links(probes: DataFrame, texts: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
     """All links still missing: every two texts that share a probe but not a ``component`` meet in some tile.
 
+    A probe's texts join the lowest hub that any of them chose, so the probes of one family lead to the same group.
     The texts outside a group's heaviest component fill its first chunks, and only those are paired with all chunks.
     """
     is_split = (F.min("component") != F.max("component")).alias("is_split")
-    hubs = _hubs(probes, is_split).where("is_split")
-    members = materialize(with_summary(probes, hubs, ["probe"]).select("hub", "node", "component", "weight").distinct())
+    hubs = probes.groupBy("probe").agg(F.min("hub").alias("hub"), F.count("*").alias("size"), is_split)
+    gathered = with_summary(probes.drop("hub"), hubs.where("is_split"), ["probe"])
+    members = materialize(gathered.select("hub", "node", "component", "weight").distinct())
     outer = F.ceil((F.sum("weight") - F.max("weight")) / chunk_shingles)
     loads = (
         members.groupBy("hub", "component")
@@ -112,16 +117,16 @@ def _closing_links(probes: DataFrame, texts: DataFrame, percent: int, chunk_shin
 
 
 def link_texts(texts: DataFrame, percent: int, chunk_shingles: int = CHUNK_SHINGLES) -> tuple[DataFrame, DataFrame]:
-    """The materialized result of ``probe_texts`` with a ``component`` column, and the links that span the components.
+    """The ``component`` of every ``node`` that shares a probe, and the links that span the components.
 
-    A link has ``node``, ``partner`` and the sizes ``n_shared`` and ``n_union``.
+    ``texts`` is the materialized result of ``probe_texts``. A link has ``node``, ``partner`` and the sizes ``n_shared``
+    and ``n_union``.
     """
     candidates = texts.where(F.size("probes") > 0).withColumn("weight", F.col("n_shingles") + _TEXT_WEIGHT)
-    probe = F.explode("probes").alias("probe")
-    quick = _quick_links(candidates.select("node", probe), candidates, percent, chunk_shingles)
-    drafts = connected_components(quick)
-    drafted = with_labels(candidates, drafts, "node", "component").select("node", "component", "weight", probe)
-    closing = _closing_links(drafted, candidates, percent, chunk_shingles)
-    labelled = with_labels(texts, drafts, "node", "component")
+    chosen = _choose_hubs(candidates)
+    quick = _quick_links(chosen, candidates, percent, chunk_shingles)
+    drafts = materialize(with_labels(chosen, connected_components(quick), "node", "component"))
+    probes = candidates.join(drafts, "node").select(*drafts.columns, "weight", F.explode("probes").alias("probe"))
+    closing = _closing_links(probes, candidates, percent, chunk_shingles)
     links = quick.unionByName(closing).select("node", "partner", "n_shared", "n_union").distinct()
-    return with_labels(labelled, connected_components(closing), "component", "component"), links
+    return with_labels(drafts.drop("hub"), connected_components(closing), "component", "component"), links

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from tillcast.llm.parcels import Parcels
 from tillcast.llm.parity_sketch import Blocks, ShingleSets, shingle_sets, sketch_blocks
-from tillcast.llm.rows import digest_of
 from tillcast.llm.words import offsets_of, run_starts
 
 _PARCELS_PER_BUCKET = 4
@@ -22,15 +21,14 @@ _PARCEL_SHIFT, _ODDNESS_SHIFT, _ODDNESS_STEPS = 22, 54, 255
 # Block counts travel packed: one row per parcel and bucket, with the keys' low halves and counts as 32-bit arrays.
 _TALLIES = "parcel long, bucket long, keys binary, counts binary"
 _TALLY_SCHEMA = pa.schema({"parcel": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
-_TEXTS = "node long, digest binary, n_shingles long, shingles binary, probes array<long>"
+_DESCRIPTION = "node long, n_shingles long, shingles binary, probes array<long>"
 
 
-def _sketch(parcel: pa.Table, size: int, percent: int, buckets: int) -> tuple[pa.Array, ShingleSets, Blocks]:
-    """A parcel's distinct texts with their sets and blocks. The high half of each block's key names its bucket."""
-    texts = parcel["text"].fill_null("").unique().sort()
-    sets = shingle_sets(texts, size)
+def _sketch(parcel: pa.Table, size: int, percent: int, buckets: int) -> tuple[ShingleSets, Blocks]:
+    """The sets and blocks of a parcel's texts. The high half of each block's key names its bucket."""
+    sets = shingle_sets(parcel["text"], size)
     blocks = sketch_blocks(sets, percent)
-    return texts, sets, blocks._replace(keys=(blocks.keys % (buckets << 32)).astype(np.int64))
+    return sets, blocks._replace(keys=(blocks.keys % (buckets << 32)).astype(np.int64))
 
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -72,7 +70,7 @@ def _corpus_counts(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     return np.where(shared[places] == keys, totals[places], 1)
 
 
-def _choose_probes(parcel: int, texts: pa.Array, sets: ShingleSets, blocks: Blocks, answers: pa.Table) -> pa.Table:
+def _choose_probes(texts: pa.Table, sets: ShingleSets, blocks: Blocks, answers: pa.Table) -> pa.Table:
     counts = _corpus_counts(blocks.keys, answers)
     unshared = np.diff(offsets_of(counts == 1)[blocks.offsets])
     probes: list[list[int]] = [[] for _ in range(len(texts))]
@@ -88,8 +86,8 @@ def _choose_probes(parcel: int, texts: pa.Array, sets: ShingleSets, blocks: Bloc
     shingles = [sets.members(index).tobytes() if keys else None for index, keys in enumerate(probes)]
     return pa.table(
         {
-            "node": oddness << _ODDNESS_SHIFT | parcel << _PARCEL_SHIFT | np.arange(len(texts)),
-            "digest": [digest_of(text) for text in texts.cast(pa.binary()).to_pylist()],
+            **{name: texts[name] for name in texts.drop(["parcel", "text"]).column_names},
+            "node": oddness << _ODDNESS_SHIFT | texts["parcel"].to_numpy() << _PARCEL_SHIFT | np.arange(len(texts)),
             "n_shingles": sets.sizes(),
             "shingles": pa.array(shingles, pa.binary()),
             "probes": pa.array(probes, pa.list_(pa.int64())),
@@ -98,19 +96,21 @@ def _choose_probes(parcel: int, texts: pa.Array, sets: ShingleSets, blocks: Bloc
 
 
 def probe_texts(parcels: Parcels, shingle_words: int, percent: int) -> DataFrame:
-    """One row per text of the parcels: ``node``, ``digest``, ``n_shingles``, ``shingles`` and ``probes``.
+    """Replace each ``text``, which has a unique ``digest``, by ``node``, ``n_shingles``, ``shingles`` and ``probes``.
 
     Two texts with a similarity of ``percent`` always share a probe. ``shingles`` holds the sorted 64-bit hashes, or
     null for a text without probes. Nodes are unique, and lowest for the texts that are most like others.
     """
-    buckets = math.ceil(parcels.count / _PARCELS_PER_BUCKET)
+    buckets = math.ceil(parcels.number / _PARCELS_PER_BUCKET)
 
     def tally(parcel: pa.Table) -> pa.Table:
-        _, _, blocks = _sketch(parcel, shingle_words, percent, buckets)
+        _, blocks = _sketch(parcel, shingle_words, percent, buckets)
         return _tally(parcel["parcel"][0].as_py(), blocks)
 
     def choose(parcel: pa.Table, answers: pa.Table) -> pa.Table:
-        return _choose_probes(parcel["parcel"][0].as_py(), *_sketch(parcel, shingle_words, percent, buckets), answers)
+        in_order = parcel.sort_by("digest")
+        return _choose_probes(in_order, *_sketch(in_order, shingle_words, percent, buckets), answers)
 
     answers = parcels.visit(tally, _TALLIES).groupBy("bucket").applyInArrow(_totals, _TALLIES)
-    return parcels.deliver(answers, choose, _TEXTS)
+    passed_on = parcels.rows.drop("parcel", "text").schema.toDDL()
+    return parcels.deliver(answers, choose, f"{passed_on}, {_DESCRIPTION}")

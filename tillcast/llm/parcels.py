@@ -5,7 +5,8 @@ summed per parcel, so a passage that a third of the corpus shares sends one mess
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,21 +24,22 @@ def row_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW
 
 
-class Parcels:
-    """``docs`` in parcels numbered 0 to ``count - 1``. A visit gets a table of ``parcel``, ``doc_id`` and ``text``.
+class Parcels(NamedTuple):
+    """``rows`` in parcels, numbered from 0 to ``number - 1`` in the column ``parcel``. A visit gets one as a table."""
 
-    ``total_bytes`` is the sum of ``row_bytes``. Rows are dealt by id and text together, which spreads copies out.
-    """
-
-    def __init__(self, docs: DataFrame, total_bytes: int, parcel_bytes: int = PARCEL_BYTES):
-        self.count = max(1, math.ceil(total_bytes / parcel_bytes))
-        parcel = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).alias("parcel")
-        self._grouped = docs.select(parcel, F.col("doc_id").cast("long").alias("doc_id"), "text").groupBy("parcel")
+    rows: DataFrame
+    number: int
 
     def visit(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """``work(parcel)`` for every parcel."""
-        return self._grouped.applyInArrow(work, schema)
+        return self.rows.groupBy("parcel").applyInArrow(work, schema)
 
     def deliver(self, messages: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """``work(parcel, its messages)`` for every parcel. The column ``parcel`` addresses a message."""
-        return self._grouped.cogroup(messages.groupBy("parcel")).applyInArrow(work, schema)
+        return self.rows.groupBy("parcel").cogroup(messages.groupBy("parcel")).applyInArrow(work, schema)
+
+
+def deal(rows: DataFrame, keys: Sequence[str], total_bytes: int | None, parcel_bytes: int = PARCEL_BYTES) -> Parcels:
+    """Deal rows by a hash of their ``keys``. ``total_bytes`` is the sum of their ``row_bytes``."""
+    number = max(1, math.ceil((total_bytes or 0) / parcel_bytes))
+    return Parcels(rows.withColumn("parcel", F.pmod(F.xxhash64(*keys), F.lit(number))), number)

@@ -4,7 +4,6 @@ Ids may be null or repeated, so a row is known by its id together with a hash of
 are *repeated rows* and share their findings. Keys sort by id, with null ids last.
 """
 
-import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -39,11 +38,6 @@ def text_digest() -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 2 * _DIGEST_BYTES))
 
 
-def digest_of(text: bytes) -> bytes:
-    """What ``text_digest`` gives for these UTF-8 bytes."""
-    return hashlib.sha256(text).digest()[:_DIGEST_BYTES]
-
-
 def scratch_name() -> str:
     """A name for a helper column that clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"
@@ -55,7 +49,7 @@ def with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
 
 
 class Findings:
-    """The rows of ``docs`` beside ``findings``, which holds at most one row per ``ROW_KEY``.
+    """The rows of ``docs`` beside ``findings``, which holds at most one row per ``ROW_KEY`` or else per ``digest``.
 
     ``self[name]`` is a column of the findings, null for rows without any. Names never clash with those of ``docs``.
     With ``once``, repeated rows are reduced to one, beginning before they are shuffled.
@@ -63,11 +57,12 @@ class Findings:
 
     def __init__(self, docs: DataFrame, findings: DataFrame, once: bool = False):
         self._names = {name: scratch_name() for name in findings.columns}
-        self._key = [self._names[name] for name in ROW_KEY]
-        keyed = docs.withColumns(dict(zip(self._key, row_key())))
+        parts = {"digest": text_digest()} if "digest" in findings.columns else dict(zip(ROW_KEY, row_key()))
+        key = {self._names[name]: value for name, value in parts.items()}
+        keyed = docs.withColumns(key)
         if once:
-            keyed = keyed.dropDuplicates(self._key)
-        self._rows = keyed.join(findings.withColumnsRenamed(self._names), self._key, "left")
+            keyed = keyed.dropDuplicates(list(key))
+        self._rows = keyed.join(findings.withColumnsRenamed(self._names), list(key), "left")
 
     def __getitem__(self, name: str) -> Column:
         return F.col(self._names[name])

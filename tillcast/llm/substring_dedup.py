@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.parcels import PARCEL_BYTES, Parcels, row_bytes
+from tillcast.llm.parcels import PARCEL_BYTES, deal, row_bytes
 from tillcast.llm.words import (
     GOLDEN,
     Words,
@@ -235,7 +235,9 @@ def remove_repeats(
     if window < 1 or anchor < 1:
         raise ValueError("Windows and anchors need at least one word.")
     sizes = _Sizes(window, min(anchor, window))
-    parcels = Parcels(docs, docs.agg(F.sum(row_bytes())).first()[0] or 0, parcel_bytes)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Dealing by id and text together spreads copies out.
+    parcels = deal(texts, texts.columns, texts.agg(F.sum(row_bytes())).first()[0], parcel_bytes)
 
     anchors = parcels.visit(
         lambda parcel: _distinct_anchors(_lay_out(parcel, sizes), sizes), "anchor long, address long, count long"
