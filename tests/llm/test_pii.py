@@ -43,9 +43,9 @@ def identifiers_by_hand(text):
 def test_the_job_finds_what_the_plain_patterns_find(spark, many_partitions, sample_dir, tmp_path):
     rng = random.Random(1)
     fragments = [
-        *("ann@mail.example", "a@b.c_d@e.f", "@", ".", "-", " ", " ", "+", "(", "\n", "😀", "é", "x", "7", "256", "0001"),
-        *("192.0.2.1", "1.2.3.4.5.6.7.8", "9" * 30 + ".1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "٤١١١"),
-        *("+1 (202) 555-0100", "+12", "+000000000000", "000000000000@192.0.2.7"),
+        *("ann@mail.example", "a@b.c_d@e.f", "@", ".", "-", " ", " ", "+", "(", "\n", "😀", "é", "x", "7", "256"),
+        *("0001", "192.0.2.1", "1.2.3.4.5.6.7.8", "9" * 30 + ".1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112"),
+        *("٤١١١", "+1 (202) 555-0100", "+12", "+000000000000", "000000000000@192.0.2.7"),
     ]
     texts = ["".join(rng.choices(fragments, k=rng.randint(1, 12))) for _ in range(600)]
     texts += ["1" * 50_000, "1 " * 30_000, "a@" + "b." * 30_000, "+1" + " " * 50_000, "192.0.2.1, " * 3000]

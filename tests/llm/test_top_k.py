@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from operator import mul
 
 import pyarrow as pa
 import pytest
