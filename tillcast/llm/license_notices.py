@@ -1,7 +1,7 @@
 """The license notices that a scan looks for unless it is given others."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The opening or defining passages of public license texts, by SPDX identifier.
 _BSD_CONDITIONS = (
@@ -82,4 +82,5 @@ def common_notices(spark: SparkSession) -> DataFrame:
     notices = [*PASSAGES.items(), *_creative_commons()]
     notices += [(name, phrase) for name, phrases in MENTIONS.items() for phrase in phrases]
     notices += [(name, f"SPDX-License-Identifier: {name}") for name in MENTIONS if not name.startswith("LicenseRef")]
-    return spark.createDataFrame(pa.table(list(zip(*notices)), ["license", "text"]))
+    names, texts = (F.lit(list(column)) for column in zip(*notices))
+    return spark.tvf.inline(F.arrays_zip(names, texts)).toDF("license", "text")
