@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tillcast.llm.expressions import lower_words
 from tillcast.llm.rows import ROW_KEY, Findings, row_key
 from tillcast.llm.sieve import look_up
+from tillcast.operators.lookup import broadcast_if_small
+from tillcast.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,8 @@ def _matched_words(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
     )
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Findings:
+def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """By ``ROW_KEY``, the ``overlaps`` with each item."""
     overlap = F.struct(
         "item_id",
         F.min("word").alias("first_word"),
@@ -112,8 +115,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Findi
     )
     matched = _matched_words(docs, benchmark, rule).distinct()
     by_item = matched.groupBy(*ROW_KEY, "item_id").agg(overlap.alias("overlap"))
-    by_row = by_item.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list("overlap")).alias("overlaps"))
-    return Findings(docs, by_row)
+    return by_item.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list("overlap")).alias("overlaps"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
@@ -129,12 +131,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     result. Other columns pass through, unless they bear the name of an added one. An empty benchmark marks nothing,
     and an empty table stays empty.
     """
-    found = _overlaps(docs, benchmark, rule)
+    found = Findings(docs, _overlaps(docs, benchmark, rule))
     overlaps = found["overlaps"]
     return found.add({"contaminated": overlaps.isNotNull(), "overlaps": F.coalesce(overlaps, F.array())})
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
-    """The documents that ``find_contamination`` does not mark, unchanged."""
-    found = _overlaps(docs, benchmark, rule)
-    return found.keep(found["overlaps"].isNull())
+    """The documents that ``find_contamination`` does not mark, unchanged. If the marks are few, no text moves."""
+    marks = materialize(_matched_words(docs, benchmark, rule).groupBy(*ROW_KEY).count())
+    found = Findings(docs, broadcast_if_small(marks))
+    return found.keep(found["count"].isNull())
