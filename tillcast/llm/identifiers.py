@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.expressions import WORD, bind
+from tillcast.llm.expressions import WORD, bind, total
 from tillcast.llm.rows import ROW_KEY
 
 
@@ -36,8 +36,7 @@ def _passes_luhn(digits: Column) -> Column:
         product = digit.cast("int") * (1 + place % 2)
         return F.when(product > 9, product - 9).otherwise(product)
 
-    products = F.transform(F.split(F.reverse(digits), ""), weighted)
-    return F.aggregate(products, F.lit(0), lambda total, product: total + product) % 10 == 0
+    return total(F.transform(F.split(F.reverse(digits), ""), weighted)) % 10 == 0
 
 
 def _card_number(match: Column) -> Column:

@@ -7,7 +7,7 @@ occur more often. Equal stretches enter the suffix array once, which takes care
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.expressions import bind
+from tillcast.llm.expressions import bind, total
 from tillcast.llm.rows import ROW_KEY, Findings, doc_id_of, row_key, scratch_name, with_summary
 from tillcast.llm.suffix_array import maximal_later_copies
 from tillcast.workspace import materialize
@@ -21,10 +21,6 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
-
-
 def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     """The maximal stretches of lines that each occur more than once, if they are long enough to hold a run."""
     lines = materialize(
@@ -40,7 +36,7 @@ def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
         .withColumn("stretch", stretch)
         .groupBy(*ROW_KEY, "stretch")
         .agg(F.sort_array(F.collect_set(F.struct("number", "symbol", "chars"))).alias("lines"))
-        .where(_total(F.col("lines.chars")) >= min_chars)
+        .where(total(F.col("lines.chars")) >= min_chars)
         .select(
             *ROW_KEY,
             F.col("lines")[0]["number"].alias("first_line"),
@@ -74,7 +70,7 @@ def _later_runs(docs: DataFrame, min_chars: int) -> DataFrame:
     partial = (
         maximal_later_copies(sequences)
         .join(sequences.select("sequence", *_PLACE, "chars"), "sequence")
-        .where(_total(F.slice("chars", offset + 1, length)) >= min_chars)
+        .where(total(F.slice("chars", offset + 1, length)) >= min_chars)
         .join(sources, "source_sequence")
     )
     runs = whole.select(*ROW_KEY, _run(first_line, F.size("symbols"), source)).unionByName(

@@ -203,7 +203,8 @@ def _page(address: Column) -> Column:
 def _page_requests(anchors: DataFrame, sizes: _Sizes) -> DataFrame:
     """The pages that each parcel needs, with the seeds whose reference lies on them.
 
-    An anchor has at most one row per parcel, which bounds the window.
+    A parcel of prose has some 20,000 anchors and reports each once. Even a passage that every document holds
+    therefore makes up only that fraction of the rows, and no group of the window is hot.
     """
     everywhere = Window.partitionBy("anchor")
     seeds = anchors.select(
