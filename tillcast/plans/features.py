@@ -27,7 +27,7 @@ from tillcast.operators.profiling import value_counts
 from tillcast.plans.inputs import company_days, feature_table, order_totals, wide_months
 from tillcast.sources.stage_files import read_features_csv, write_features_csv
 from tillcast.sources.tables import AREA, COMPANY, PRODUCT, STATE, read_order_lines
-from tillcast.workspace import job_folder, materialize, save_report, save_table
+from tillcast.workspace import job_folder, save_report, save_table
 
 
 def _count_lines(lines: DataFrame, lacks_value: Column, **conditions: str) -> DataFrame:
