@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillcast.operators.lookup import broadcast_if_small
+from tillcast.operators.lookup import attach_group_stats, broadcast_if_small
 from tillcast.operators.quantiles import sliced_counts, with_ranks
 from tillcast.plans import accuracy, charts, features, profiles, series, significance
 from tillcast.sources.arrivals import in_arrival_order
@@ -99,6 +99,19 @@ def test_a_side_is_broadcast_only_if_it_fits(spark, many_partitions, plan_of, al
     assert ("BroadcastHashJoin" in steps(plan_of(joined))) == is_broadcast
 
 
+@pytest.mark.parametrize("value", ["text", "binary(text)", "struct(1, text)", "array(null, struct(array(text)))"])
+def test_long_values_count_against_a_broadcast_at_any_depth(spark, value):
+    frame = spark.range(10).selectExpr("repeat('x', 1000) AS text").selectExpr(f"{value} AS value")
+    assert broadcast_if_small(frame, 10_000) is frame and broadcast_if_small(frame, 12_000) is not frame
+
+
+def test_the_largest_groups_are_picked_without_passing_through_one_task(spark, many_partitions, plan_of):
+    rows = spark.range(900).selectExpr("if(id < 300, 0, id % 100) AS key")
+    plan = plan_of(attach_group_stats(rows, rows.groupBy("key").count(), ["key"], "count", 500))
+    assert {"BroadcastHashJoin", "SortMergeJoin"} <= set(steps(plan))
+    assert not re.search("TakeOrdered|SinglePartition", plan)
+
+
 def test_a_one_row_batch_reads_and_shuffles_one_range_of_a_stored_table(spark, many_partitions, plan_of, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], by_id("id", 100))
     table.load("start", spark.range(1000).union(spark.range(50)).withColumn("value", F.lit(0)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillcast.operators.columns import Keys
 
@@ -12,27 +12,26 @@ _BYTES_PER_FIELD = 24
 _BYTES_PER_SLOT = 9
 
 
-def _content_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        element = field.dataType.elementType
-        slots = len(element) + 2 if isinstance(element, StructType) else 1
-        return _BYTES_PER_SLOT * slots * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
-    return F.lit(0)
+def _content_bytes(value: Column, data_type: DataType) -> Column:
+    """An upper bound on the bytes that a value takes beyond its own field or array slot."""
+    nothing = F.lit(0).cast("long")
+    if isinstance(data_type, StructType):
+        fields = (_BYTES_PER_FIELD + _content_bytes(value[field.name], field.dataType) for field in data_type)
+        return sum(fields, nothing)
+    if isinstance(data_type, ArrayType):
+        slots = F.transform(value, lambda element: _BYTES_PER_SLOT + _content_bytes(element, data_type.elementType))
+        return F.coalesce(F.aggregate(slots, nothing, lambda total, slot: total + slot), nothing)
+    return F.coalesce(F.octet_length(value), nothing) if isinstance(data_type, (StringType, BinaryType)) else nothing
 
 
-def _measure(frame: DataFrame) -> tuple[int, int]:
-    """Upper bounds on the bytes of all rows and of the widest row, for text, numbers and arrays of numbers."""
-    row_bytes = sum(map(_content_bytes, frame.schema), F.lit(_BYTES_PER_FIELD * len(frame.columns)))
-    total_bytes, widest_row = frame.agg(F.sum(row_bytes), F.max(row_bytes)).first()
-    return total_bytes or 0, widest_row or 0
+def _row_bytes(frame: DataFrame) -> Column:
+    return _content_bytes(F.struct("*"), frame.schema)
 
 
 def broadcast_if_small(frame: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a materialized frame for broadcast if it fits ``broadcast_bytes``; a larger one takes a shuffle join."""
-    total_bytes, _ = _measure(frame)
-    return F.broadcast(frame) if total_bytes <= broadcast_bytes else frame
+    (total_bytes,) = frame.agg(F.sum(_row_bytes(frame))).first()
+    return F.broadcast(frame) if (total_bytes or 0) <= broadcast_bytes else frame
 
 
 def attach_group_stats(
@@ -40,14 +39,13 @@ def attach_group_stats(
 ) -> DataFrame:
     """Inner-join ``stats``, a materialized frame with one row per group, to groups that are huge, many, or both.
 
-    ``stats`` is broadcast if it fits ``broadcast_bytes``. Otherwise only the largest groups by the column
-    ``size`` are broadcast, as many as fit, and the others take a shuffle join. With k groups broadcast, no
-    shuffled group holds more than 1/k of the rows.
+    ``stats`` is broadcast if it fits ``broadcast_bytes``. Otherwise, with room for k rows, only the groups that hold
+    over 1/k of the total ``size`` are broadcast, which are fewer than k. The others take a shuffle join.
     """
-    total_bytes, widest_row = _measure(stats)
-    on = list(keys)
-    if total_bytes <= broadcast_bytes:
+    row_bytes, on = _row_bytes(stats), list(keys)
+    total_bytes, widest_row, total_size = stats.agg(F.sum(row_bytes), F.max(row_bytes), F.sum(size)).first()
+    if (total_bytes or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(stats), on)
-    largest = stats.orderBy(F.desc(size), *keys).limit(max(1, broadcast_bytes // widest_row))
+    largest = stats.where(F.col(size) > total_size / max(1, broadcast_bytes // widest_row))
     other_rows = rows.join(F.broadcast(largest.select(*keys)), on, "left_anti")
     return rows.join(F.broadcast(largest), on).unionByName(other_rows.join(stats, on))
