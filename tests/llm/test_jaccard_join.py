@@ -61,7 +61,7 @@ def test_the_hamming_distance_never_exceeds_the_symmetric_difference():
 
 
 def test_no_link_is_lost_in_small_parcels_and_tiles(spark, many_partitions, monkeypatch):
-    monkeypatch.setattr("tillcast.llm.jaccard_join.MOST_COPIED", 1)
+    monkeypatch.setattr("tillcast.llm.jaccard_join.MOST_COPIED", 100)
     rows = tangled_rows()
     join = jaccard_join(documents(spark, rows), parcel_bytes=20_000, chunk_shingles=10_000)
     assert bag(rows_of(join.groups()), "doc_id", "n_shingles", "component_id") == groups_by_hand(rows)

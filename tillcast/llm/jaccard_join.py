@@ -22,7 +22,7 @@ from tillcast.workspace import materialize
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
-# The copies of this many texts never enter the shuffle, so no text that does makes up over a ten-thousandth of it.
+# A text whose copies hold over one in this many of all bytes enters the shuffle once. Fewer than this many texts can.
 MOST_COPIED = 10_000
 
 
@@ -55,9 +55,10 @@ def _distinct_texts(docs: DataFrame, parcel_bytes: int) -> Parcels:
     first, surplus = F.min("key").alias("first"), ((F.count("*") - 1) * F.col("bytes")).alias("surplus")
     sized = keyed.withColumn("bytes", row_bytes()).groupBy("digest", "bytes")
     copies = materialize(sized.agg(first, surplus))
-    most_copied = copies.where("surplus > 0").orderBy(F.desc("surplus"), "digest").limit(MOST_COPIED)
+    distinct_bytes, surplus_bytes = (total or 0 for total in copies.agg(F.sum("bytes"), F.sum("surplus")).first())
+    most_copied = copies.where(F.col("surplus") > (distinct_bytes + surplus_bytes) / MOST_COPIED)
     thinned = keyed.join(F.broadcast(most_copied), "digest", "left").where("first IS NULL OR first = key")
-    parcels = deal(thinned, ["digest"], copies.agg(F.sum("bytes")).first()[0], parcel_bytes)
+    parcels = deal(thinned, ["digest"], distinct_bytes, parcel_bytes)
     by_text = parcels.rows.repartition("parcel").groupBy("parcel", "digest")
     return parcels._replace(rows=by_text.agg(first, F.first("text").alias("text")))
 

@@ -18,7 +18,7 @@ ROW_KEY = ["row_id", "row_hash"]
 _NULL_ID = 2**63 - 1
 _DIGEST_BYTES = 16
 
-# Enough for the summaries of the ten thousand largest groups.
+# Enough for some ten thousand summaries, so that no shuffled group holds over a ten-thousandth of the rows.
 _HOT_GROUP_BYTES = 1536 * 1024
 
 

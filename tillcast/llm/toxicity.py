@@ -125,6 +125,12 @@ def _telling_terms(examples: DataFrame, docs: DataFrame, max_terms: int) -> np.n
     return np.array([row.term for row in telling.orderBy(F.desc("evidence"), "term").take(max_terms)], np.int64)
 
 
+def _lowest_hashes(rows: DataFrame, n_rows: int, count: int) -> pa.Table:
+    """At most ``count`` rows, by lowest ``text_hash``. Hashes are uniform, so only some twice as many are sorted."""
+    share = 2 * count / max(n_rows, 1)
+    return rows.where(F.col("text_hash") / 2.0**64 + 0.5 <= share).orderBy("text_hash").limit(count).toArrow()
+
+
 def _fit_classifier(sample: DataFrame, docs: DataFrame, vocabulary: np.ndarray) -> LinearModel:
     def entries(texts: pa.Array) -> pa.Array:
         row, column, value = features_of(texts, vocabulary)
@@ -162,9 +168,10 @@ def fit_toxicity(
     ballots = docs.select(F.xxhash64("text").alias("text_hash"), votes).distinct()
     voted = materialize(ballots.join(examples, "text_hash"))
     tallies = voted.groupBy("votes", "label").count().orderBy("votes", "label").toArrow()
-    label_model = fit_label_model(VOTERS, *(column.to_numpy() for column in tallies.columns))
+    patterns, known_labels, counts = (column.to_numpy() for column in tallies.columns)
+    label_model = fit_label_model(VOTERS, patterns, known_labels, counts)
 
-    chosen = voted.drop("label").orderBy("text_hash").limit(max_training_rows).toArrow()
+    chosen = _lowest_hashes(voted.drop("label"), int(counts.sum()), max_training_rows)
     posterior = pa.array(label_model.posterior(chosen["votes"].to_numpy()))
     sample = materialize(docs.sparkSession.createDataFrame(chosen.append_column("target", posterior)).drop("votes"))
     vocabulary = np.unique(np.concatenate([listed_terms()[0], learned, _telling_terms(sample, docs, max_terms)]))
