@@ -91,11 +91,10 @@ def test_the_lags_of_one_store_with_a_far_off_date_are_spread_over_tasks(spark,
     np.testing.assert_allclose(found.r, [*far_off_autocorrelations()[1:], 0], atol=1e-9)
 
 
-def test_the_series_study_keeps_every_lag_with_a_far_off_date(spark, tmp_path, monkeypatch):
-    # The model's search is sequential in time and takes minutes on this series, so it is left out here.
-    monkeypatch.setattr(series, "save_report", lambda *_: None)
+def test_the_series_study_keeps_every_lag_with_a_far_off_date(spark, tmp_path):
     lines = [line(1, 0, 5), line(2, 1, 9), line(3, 0, 7, order_date="12/31/9999")]
-    study = series.explore_monthly_series(spark, write_tables(tmp_path, order_lines=lines))
+    study = series.explore_monthly_series(spark, write_tables(tmp_path, order_lines=lines), str(tmp_path / "study"))
+    assert "sigma2" in {row["term"] for row in saved_json(tmp_path / "study" / "arima_summary")}
     found = study.withColumn("task", F.spark_partition_id()).toArrow().drop("month_end").to_pandas().sort_values("step")
     lags = found[found.measure == "autocorrelation"]
     assert list(lags.step) == list(range(MONTHS_TO_9999)) and lags.task.nunique() > 4

@@ -33,6 +33,13 @@ def test_a_fit_is_the_same_to_the_last_digit_alone_and_in_company():
         assert all(np.abs(np.roots(part.polynomial())).max(initial=0) < 1 for part in sarima.filters(fit.values))
 
 
+@pytest.mark.parametrize(("n_months", "spacing", "order"), [(360, 1, 2), (361, 1, 5), (9600, 12, 2), (1000, 1, 0)])
+def test_a_filter_is_undone_exactly_across_the_runs_of_a_long_series(n_months, spacing, order):
+    rng = np.random.default_rng(order)
+    series, lags = rng.normal(size=(n_months, 2, 3)), sarima.Filter(rng.uniform(-0.19, 0.19, (order, 3)), spacing)
+    np.testing.assert_allclose(lags.undo(lags.apply(series)), series, atol=1e-12)
+
+
 def test_a_lone_first_order_term_is_the_autocorrelation_even_of_a_short_walk():
     walks = [noise(seed, 36).cumsum() for seed in range(50)]
     found = [fit.values[0] for fit in fit_with_mean(walks, sarima.Orders(p=1))]
