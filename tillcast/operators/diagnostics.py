@@ -51,6 +51,7 @@ def all_autocorrelations(series: DataFrame, keys: Keys, lags_per_block: int = LA
     centred = F.array_append(deviations(values), is_constant(values).cast("double"))
     blocks = (
         as_arrays(series, keys)
+        .where(n > 0)
         .select(*keys, "n_months", is_constant(values).alias("is_constant"), centred.alias("centred"))
         .withColumn("first_lag", F.explode(F.sequence(F.lit(0), n, F.lit(lags_per_block))))
         .repartition(task_count(series.sparkSession), *keys, "first_lag")
