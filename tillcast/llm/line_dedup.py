@@ -59,14 +59,15 @@ def _run(first_line: Column, n_lines: Column, source: Column, source_offset: Col
 def _later_runs(docs: DataFrame, min_chars: int) -> DataFrame:
     """The ``runs`` to delete, by ``ROW_KEY``."""
     stretches = materialize(_stretches(docs, min_chars))
-    place = F.struct(*_PLACE)
-    firsts = stretches.groupBy("digest").agg(F.min(F.struct(*_PLACE, "symbols", "chars")).alias("first"))
-    in_order = firsts.select("digest", "first.*").orderBy(*_PLACE)
+    place, first = F.struct(*_PLACE), F.min(F.struct(*_PLACE, "symbols", "chars"))
+    firsts = stretches.groupBy("digest").agg(first.alias("first"), F.count("*").alias("size"))
+    in_order = firsts.select("digest", "size", "first.*").orderBy(*_PLACE)
     sequences = materialize(in_order.withColumn("sequence", F.monotonically_increasing_id()))
-    sources = sequences.select("digest", F.col("sequence").alias("source_sequence"), place.alias("source"))
+    sources = sequences.select(F.col("sequence").alias("source_sequence"), place.alias("source"))
+    copied = sequences.where("size > 1").select("digest", "size", place.alias("source"))
 
     first_line, offset, length, source = (F.col(name) for name in ("first_line", "offset", "length", "source"))
-    whole = stretches.join(sources, "digest").where(place != source)
+    whole = with_summary(stretches, copied, ["digest"]).where(place != source)
     partial = (
         maximal_later_copies(sequences)
         .join(sequences.select("sequence", *_PLACE, "chars"), "sequence")
