@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.packing_plan import Layout, plan_layouts
 from tillcast.llm.rows import scratch_name
 from tillcast.llm.tokens import encoder_class
-from tillcast.llm.words import SLICE_BYTES, offsets_of, ranges, text_slices
+from tillcast.llm.words import offsets_of, ranges, release_memory, text_slices
 from tillcast.operators.ordering import with_position
 from tillcast.workspace import materialize
 
@@ -52,9 +52,11 @@ def cut_pieces(
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = new_encoder(definition)
-        for batch in text_slices(batches, 2 * SLICE_BYTES):
+        for batch in text_slices(batches):
             ids, offsets = encoder.encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+        del encoder
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

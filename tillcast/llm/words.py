@@ -50,12 +50,19 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``slice_bytes`` of ``text``. A longer text stays whole."""
+def release_memory() -> None:
+    """Hand Arrow's free pages back. A Python worker outlives its task and would otherwise keep them from the JVM."""
+    pa.default_memory_pool().release_unused()
+
+
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of ``text``. A longer text stays whole."""
     for batch in batches:
         before = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
-        cuts = [*run_starts(before // slice_bytes), batch.num_rows]
-        yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+        cuts = [*run_starts(before // SLICE_BYTES), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch.slice(start, end - start)
+            release_memory()
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
