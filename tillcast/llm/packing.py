@@ -78,11 +78,12 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and a ``length`` up to ``capacity``.
 
     The plan is made from the histogram of lengths (see ``packing_plan``). Pieces and planned seats are then both
-    numbered in order of length, and the n-th piece takes the n-th seat. The numbering is split by ranges, so a
+    numbered in order of length, and the n-th piece takes the n-th seat. Only keys are sorted, in even ranges, so a
     length that most pieces share is no hot spot. Equal lengths are seated by ``doc_id``, and every repeated piece has
     its own seat. Other columns pass through, unless they bear the name of an added one.
     """
-    rows = materialize(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")))
+    order = ["length", "doc_id", "piece"]
+    rows = materialize(pieces.select(*order, F.monotonically_increasing_id().alias("tag"), F.struct("*").alias("row")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:
@@ -98,8 +99,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
         return pd.DataFrame({"sequence_id": first_sequence[run] + sequence, "offset": offset})
 
     seat = scratch_name()
-    numbered = with_position(rows, ["length", "doc_id", "piece"], "number")
-    seated = numbered.select("row.*", seat_of("number").alias(seat))
+    numbered = with_position(rows.drop("row"), [*order, "tag"], "number")
+    seated = rows.join(numbered.select("tag", seat_of("number").alias(seat)), "tag").select("row.*", seat)
     return seated.withColumns({name: F.col(seat)[name] for name in ("sequence_id", "offset")}).drop(seat)
 
 
