@@ -1,6 +1,7 @@
 """The two-stage run, its settings and the files between the stages."""
 
 import json
+import random
 
 import pytest
 
@@ -113,8 +114,11 @@ def test_the_full_size_backtest_beats_the_training_median_on_the_sample(spark, s
 
 
 def test_a_fifth_sub_category_reaches_the_model_under_any_name(spark, tmp_path):
+    # Coin flips, so that neither the lags nor the season can stand in for the fifth quantity.
+    chance = random.Random(1)
+    units = [chance.randrange(2) for _ in range(48)]
+
     def backtest(name):
-        units = [month * 7 % 5 for month in range(48)]
         extra = [line(0, month, 10**6 * count, sub_category=name, quantity=count) for month, count in enumerate(units)]
         settings = [{"settings_name": "default", "body": json.dumps(VALID)}]
         tables = {"order_lines": priced_lines(range(1, 2), 48) + extra, "model_settings": settings}
