@@ -113,12 +113,13 @@ def _candidates(texts: DataFrame, templates: DataFrame, settings: ScanSettings)
 
 
 def _matches(texts: DataFrame, templates: DataFrame, settings: ScanSettings) -> DataFrame:
-    """By ``ROW_KEY``, the best verified match of each license, best first."""
-    candidates = broadcast_if_small(materialize(_candidates(texts, templates, settings)))
+    """By ``ROW_KEY``, the best verified match of each license, best first. Only texts with candidates are moved."""
+    row = F.xxhash64(*ROW_KEY).alias("row")
+    candidates = _candidates(texts, templates, settings).select(row, "candidates")
     start = F.greatest(F.col("anchor") - settings.stride, F.lit(0))
     stretch = F.slice("shingles", start + 1, F.col("length") + settings.window)
     stretches = (
-        texts.join(candidates, ROW_KEY)
+        look_up(texts.select("*", row), candidates, "row", texts.columns)
         .withColumn("shingles", shingle_hashes("text", settings.shingle_words))
         .select(*ROW_KEY, "shingles", F.inline("candidates"))
         .select(*ROW_KEY, "template", start.alias("start"), stretch.alias("stretch"))
