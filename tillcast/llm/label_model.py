@@ -12,7 +12,7 @@ import numpy as np
 
 MAX_STEPS = 100
 
-# All unlabelled rows together weigh as much as this many labelled ones at most (Nigam and others, 2000). No tree
+# Beside labelled rows, all unlabelled ones weigh as much as this many at most (Nigam and others, 2000). No tree
 # captures every dependency, and a mass of unlabelled rows would bend the hidden class to explain the rest.
 UNLABELLED_WEIGHT = 1000
 
@@ -104,7 +104,8 @@ def fit_label_model(
     votes = _unpacked(patterns, len(voters))
     belief = (votes @ np.where(list(voters.values()), 1, -1) > 0).astype(float)
     unknown = np.isnan(labels)
-    weights = counts * np.where(unknown, UNLABELLED_WEIGHT / max(counts[unknown].sum(), UNLABELLED_WEIGHT), 1)
+    discount = 1 if unknown.all() else UNLABELLED_WEIGHT / max(counts[unknown].sum(), UNLABELLED_WEIGHT)
+    weights = counts * np.where(unknown, discount, 1)
     for _ in range(MAX_STEPS):
         toxic = np.where(unknown, belief, labels)
         joint = _joint(votes, np.stack([1 - toxic, toxic]) * weights)
