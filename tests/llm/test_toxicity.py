@@ -110,6 +110,20 @@ def test_tables_with_nothing_to_learn_from(spark, rows):
     assert [row.predicted for row in found.collect()] == [0] * len(rows)
 
 
+def test_no_step_of_the_fit_sends_the_texts_through_python_twice(spark, sample_dir, monkeypatch, capsys):
+    frame_type, passes = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def counting(frame):
+        frame.explain()
+        passes.append(capsys.readouterr().out.count("ArrowEvalPython"))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", counting)
+    toxicity_scores(spark, sample_dir)
+    assert max(passes) == 1
+
+
 def test_the_job_is_accurate_on_held_out_rows_and_never_reads_their_labels(spark, sample_dir, tmp_path):
     found = rows_of(toxicity_scores(spark, sample_dir))
     held_out = {row["doc_id"]: row["predicted"] for row in found if row["held_out"]}

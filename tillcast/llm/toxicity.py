@@ -81,8 +81,9 @@ def _examples(docs: DataFrame, labels: DataFrame | None) -> DataFrame:
     majority = F.round(F.avg("label")).alias("label")
     texts = rows.groupBy("text_hash", "families").agg(F.count("*").alias("copies"), majority)
     labelled_first = F.struct(F.col("label").isNull(), "text_hash", "copies", "label")
+    # For a plain explode Spark would add a filter that hashes every text again, in a second Python worker per task.
     return (
-        texts.withColumn("family", F.explode("families"))
+        texts.withColumn("family", F.explode_outer("families"))
         .groupBy("family")
         .agg(F.min(labelled_first).alias("first"))
         .groupBy("first.text_hash", "first.copies", "first.label")
