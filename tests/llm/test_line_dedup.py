@@ -9,7 +9,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.llm.corpora import assert_extras_kept, bag, documents, odd_rows, sample_rows
 from tillcast.llm.jobs import deduplicated_lines
-from tillcast.llm.line_dedup import MIN_RUN_CHARS, dedup_lines, remove_repeated_lines
+from tillcast.llm.line_dedup import MIN_COPIES, MIN_RUN_CHARS, dedup_lines, remove_repeated_lines
 from tillcast.llm.suffix_array import maximal_later_copies, suffix_array, with_lcp
 from tillcast.workspace import materialize
 
@@ -17,12 +17,14 @@ from tillcast.workspace import materialize
 def remainders_by_hand(rows, min_chars):
     """The remaining text of every row, in the order given."""
     seen, remaining = {}, []
+    counts = Counter(line for _, text in rows for line in text.split("\n"))
+    boilerplate = {line for line, count in counts.items() if line.strip() and count >= MIN_COPIES}
     for doc_id, text in rows:
         lines, deleted = text.split("\n"), set()
         for start, line in enumerate(lines):
             matches = [commonprefix([lines[start:], other]) for other in seen.setdefault(line, [])]
             run = max(matches, key=len, default=[])
-            if sum(map(len, run)) >= min_chars:
+            if sum(map(len, run)) >= min_chars or boilerplate.intersection(run):
                 deleted.update(range(start, start + len(run)))
             seen[line].append(lines[start:])
         remaining.append((doc_id, "\n".join(line for at, line in enumerate(lines) if at not in deleted), len(deleted)))
@@ -73,6 +75,17 @@ def test_later_copies_of_runs_go_and_name_their_source(spark, many_partitions):
             assert source < copy and there == here
 
 
+def test_a_short_footer_of_many_documents_goes_but_blank_lines_and_chance_repeats_stay(spark):
+    footer = "All rights reserved."
+    signed = [(number, f"top {number}\n\nbody {number}\n{footer}\nend {number}") for number in range(30)]
+    others = [(30, "a\nYes.\n \nb"), (31, "c\nYes.\nd\n \ne\n "), *[(32, "f\nNo.")] * 5, (33, "g\nNo.")]
+    found = rows_of(dedup_lines(documents(spark, signed + others)))
+    unsigned = [(doc_id, text.replace(f"{footer}\n", "")) for doc_id, text in signed[1:]]
+    assert bag(found, "doc_id", "text") == Counter([signed[0], *unsigned, *others])
+    runs = [run for row in found for run in row["removed_runs"]]
+    assert runs == [{"first_line": 3, "n_lines": 1, "source_doc_id": 0, "source_line": 3}] * 29
+
+
 def test_odd_rows_without_repeats_stay_as_they_are(spark):
     found = rows_of(dedup_lines(documents(spark, odd_rows())))
     assert bag(found, "doc_id", "text") == Counter(odd_rows())

@@ -92,9 +92,14 @@ def exact_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_ever
     return top_k.top_k_search(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, min_chars: int = line_dedup.MIN_RUN_CHARS) -> DataFrame:
+def deduplicated_lines(
+    spark: SparkSession,
+    data_dir: str,
+    min_chars: int = line_dedup.MIN_RUN_CHARS,
+    min_copies: int = line_dedup.MIN_COPIES,
+) -> DataFrame:
     """Delete later copies of repeated runs of lines: one row per document, with its remaining text and the runs."""
-    return line_dedup.dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"), min_chars)
+    return line_dedup.dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"), min_chars, min_copies)
 
 
 def near_duplicate_groups(

@@ -14,6 +14,9 @@ from tillcast.workspace import materialize
 
 MIN_RUN_CHARS = 40
 
+# A short line may well occur twice by chance. From this many occurrences on it is boilerplate.
+MIN_COPIES = 3
+
 _PLACE = [*ROW_KEY, "first_line"]
 
 
@@ -21,27 +24,40 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The maximal stretches of lines that each occur more than once, if they are long enough to hold a run."""
+def _stretches(docs: DataFrame, min_chars: int, min_copies: int) -> DataFrame:
+    """The maximal stretches of lines that each occur more than once, if they are long enough to hold a run.
+
+    In ``chars`` a line of boilerplate counts as ``min_chars`` long, so that it is a run by itself.
+    """
+    chars, is_short = F.length("line").alias("chars"), F.col("is_short")
+    short_but_not_blank = ((F.length("line") < min_chars) & F.col("line").rlike(r"(?U)\S")).alias("is_short")
     lines = materialize(
         docs.select(*row_key(), "text")
         .select(*ROW_KEY, F.posexplode(_lines()).alias("number", "line"))
-        .select(*ROW_KEY, "number", F.xxhash64("line").alias("symbol"), F.length("line").alias("chars"))
+        .select(*ROW_KEY, "number", F.xxhash64("line").alias("symbol"), chars, short_but_not_blank)
+    )
+    # Repeated rows are one document, so they must not turn its short lines into boilerplate.
+    counted = lines.where(~is_short).unionByName(lines.where(is_short).distinct())
+    weight = F.when(is_short & (F.col("size") >= min_copies), min_chars).otherwise(F.col("chars"))
+    repeated = (
+        counted.groupBy("symbol", "chars", "is_short")
+        .agg(F.count("*").alias("size"))
+        .where("size > 1")
+        .select("symbol", "chars", "size", weight.alias("weight"))
     )
-    repeated = lines.groupBy("symbol", "chars").agg(F.count("*").alias("size")).where("size > 1")
     # Consecutive lines keep the same distance between their number and their rank.
     stretch = F.col("number") - F.dense_rank().over(Window.partitionBy(*ROW_KEY).orderBy("number"))
     return (
         with_summary(lines, repeated, ["symbol", "chars"])
         .withColumn("stretch", stretch)
         .groupBy(*ROW_KEY, "stretch")
-        .agg(F.sort_array(F.collect_set(F.struct("number", "symbol", "chars"))).alias("lines"))
-        .where(total(F.col("lines.chars")) >= min_chars)
+        .agg(F.sort_array(F.collect_set(F.struct("number", "symbol", "weight"))).alias("lines"))
+        .where(total(F.col("lines.weight")) >= min_chars)
         .select(
             *ROW_KEY,
             F.col("lines")[0]["number"].alias("first_line"),
             F.col("lines.symbol").alias("symbols"),
-            F.col("lines.chars").alias("chars"),
+            F.col("lines.weight").alias("chars"),
             F.unhex(F.md5(F.col("lines.symbol").cast("string"))).alias("digest"),
         )
     )
@@ -56,9 +72,9 @@ def _run(first_line: Column, n_lines: Column, source: Column, source_offset: Col
     ).alias("run")
 
 
-def _later_runs(docs: DataFrame, min_chars: int) -> DataFrame:
+def _later_runs(docs: DataFrame, min_chars: int, min_copies: int) -> DataFrame:
     """The ``runs`` to delete, by ``ROW_KEY``."""
-    stretches = materialize(_stretches(docs, min_chars))
+    stretches = materialize(_stretches(docs, min_chars, min_copies))
     place, first = F.struct(*_PLACE), F.min(F.struct(*_PLACE, "symbols", "chars"))
     firsts = stretches.groupBy("digest").agg(first.alias("first"), F.count("*").alias("size"))
     in_order = firsts.select("digest", "size", "first.*").orderBy(*_PLACE)
@@ -80,14 +96,14 @@ def _later_runs(docs: DataFrame, min_chars: int) -> DataFrame:
     return runs.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list("run")).alias("runs"))
 
 
-def _deletions(docs: DataFrame, min_chars: int) -> tuple[Findings, Column]:
+def _deletions(docs: DataFrame, min_chars: int, min_copies: int) -> tuple[Findings, Column]:
     """The ``runs`` and the numbers of the ``deleted`` lines of each document, and the text that remains."""
 
     def numbers(run: Column) -> Column:
         return F.sequence(run["first_line"], run["first_line"] + run["n_lines"] - 1)
 
     deleted = F.array_distinct(F.flatten(F.transform("runs", numbers)))
-    found = Findings(docs, _later_runs(docs, min_chars).withColumn("deleted", deleted))
+    found = Findings(docs, _later_runs(docs, min_chars, min_copies).withColumn("deleted", deleted))
 
     def remainder(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["deleted"])
@@ -96,20 +112,22 @@ def _deletions(docs: DataFrame, min_chars: int) -> tuple[Findings, Column]:
     return found, F.when(found["deleted"].isNull(), F.col("text")).otherwise(bind(_lines(), remainder))
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """Delete every run of whole lines that holds at least ``min_chars`` characters and also starts earlier.
+def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_copies: int = MIN_COPIES) -> DataFrame:
+    """Delete every run of whole lines that also starts earlier and holds ``min_chars`` characters or boilerplate.
 
-    Earlier means in a document with a smaller id, or further up in the same one, so the first copy always stays. One
-    long line is a run; short and blank lines go only as part of a longer one. Lines end at line feeds, which do not
-    count as characters, and are compared unchanged, by 64-bit ids. ``text`` is replaced, and these columns are added:
-    ``n_lines`` (before), ``n_removed`` and ``removed_runs``, the maximal runs with one earlier occurrence of each.
+    Earlier means in a document with a smaller id, or further up in the same one, so the first copy always stays.
+    Boilerplate is any line, however short, that is not blank and occurs at least ``min_copies`` times in the corpus.
+    One long line or line of boilerplate is a run; blank lines and rarer short ones go only as part of a longer one.
+    Lines end at line feeds, which do not count as characters, and are compared unchanged, by 64-bit ids. ``text`` is
+    replaced, and these columns are added: ``n_lines`` (before), ``n_removed`` and ``removed_runs``, the maximal runs
+    with one earlier occurrence of each.
 
     A null text stays null and has no lines. An empty text is one empty line. Texts of any length are taken whole, and
     one that loses all its lines becomes empty. Null ids come last, and equal ids are ordered by a hash of the text.
     Repeated rows count as one document and get the same result. Other columns pass through, unless they bear the name
     of an added one. An empty table stays empty.
     """
-    found, remainder = _deletions(docs, min_chars)
+    found, remainder = _deletions(docs, min_chars, min_copies)
     return found.add(
         {
             "text": remainder,
@@ -120,9 +138,9 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_copies: int = MIN_COPIES) -> DataFrame:
     """The documents with the ``text`` of ``dedup_lines`` and no added column. Those that it leaves blank go."""
-    found, remainder = _deletions(docs, min_chars)
+    found, remainder = _deletions(docs, min_chars, min_copies)
     untouched = scratch_name()
     cleaned = found.add({"text": remainder, untouched: found["deleted"].isNull()})
     return cleaned.where(F.col(untouched) | F.col("text").rlike(r"\S")).drop(untouched)
