@@ -15,6 +15,7 @@ from tests.llm.corpora import (
     documents,
     edited,
     odd_rows,
+    prose,
     sample_rows,
     table_of,
     words,
@@ -23,7 +24,7 @@ from tests.llm.corpora import (
 from tillcast.llm.jobs import toxicity_scores
 from tillcast.llm.label_model import fit_label_model
 from tillcast.llm.linear_model import Features, fit_linear_model
-from tillcast.llm.toxicity import fit_toxicity, remove_toxic, score_toxicity
+from tillcast.llm.toxicity import _examples, fit_toxicity, remove_toxic, score_toxicity
 from tillcast.llm.toxicity_voters import VOTERS, cast_votes
 
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
@@ -103,6 +104,15 @@ def test_noisy_labels_teach_new_terms_but_copies_and_odd_rows_do_not_mislead(spa
     assert kept.columns == docs.columns and kept.count() == len(found) - len(toxic)
 
 
+def test_texts_that_share_a_passage_all_teach_but_near_copies_only_once(spark):
+    rng = random.Random(3)
+    passage, original = prose(rng, 40), prose(rng, 200)
+    texts = [*(f"{prose(rng, 60)} {passage}" for _ in range(200)), *(edited(rng, original, 1) for _ in range(50))]
+    labels = spark.createDataFrame(table_of([(doc_id, int(doc_id == 200)) for doc_id in range(201)], LABELS))
+    examples = _examples(documents(spark, list(enumerate(texts))), labels)
+    assert Counter(row.label for row in examples.collect()) == {0: 200, 1: 1}
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, "")]])
 def test_tables_with_nothing_to_learn_from(spark, rows):
     docs = documents(spark, rows)

@@ -5,7 +5,7 @@
 3. ``linear_model`` is trained on those labels. It picks up terms that no voter knows, and it alone gives the score.
 
 A family of copies and near copies teaches only once. Otherwise every rare word of a much-copied toxic text would
-seem toxic.
+seem toxic. Texts that merely share a line or a passage all count.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,9 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.expressions import total
 from tillcast.llm.label_model import LabelModel, fit_label_model
 from tillcast.llm.linear_model import Features, LinearModel, features_of, fit_linear_model
 from tillcast.llm.parity_sketch import shingle_sets
+from tillcast.llm.rows import with_summary
 from tillcast.llm.terms import terms_of
 from tillcast.llm.toxicity_voters import VOTERS, cast_votes, listed_terms
 from tillcast.llm.words import mix, text_slices
@@ -33,8 +35,11 @@ MAX_TERMS = 2_000
 # The log-likelihood ratio by which a term must beat chance. Four toxic documents out of four reach it at a rate of 10%.
 MIN_EVIDENCE = 8.0
 
-# Texts are of one family if they agree in any of this many MinHash values of their five-word shingles.
-_FAMILY_HASHES, _SHINGLE_WORDS = 4, 5
+# Texts are compared if they agree in a whole band of MinHash values of their five-word shingles.
+_BANDS, _BAND_ROWS, _SHINGLE_WORDS = 16, 4, 5
+
+# Near copies agree in this many values: 99% of the pairs at a Jaccard similarity of 0.75, and next to none at 0.3.
+_MIN_AGREEMENT = 40
 
 
 class ToxicityModel(NamedTuple):
@@ -59,19 +64,35 @@ def _per_text(compute: Callable[[pa.Array], pa.Array], data_type: str) -> Column
     return sliced("text")
 
 
-def _family_hashes(texts: pa.Array) -> pa.Array:
-    sets = shingle_sets(texts, _SHINGLE_WORDS)
-    filled = np.flatnonzero(sets.sizes())
-    lowest = np.tile(np.arange(_FAMILY_HASHES, dtype=np.uint64), (len(texts), 1))
-    for number in range(_FAMILY_HASHES):
-        lowest[filled, number] = np.minimum.reduceat(mix(sets.hashes + np.uint64(number)), sets.offsets[filled])
-    return pa.ListArray.from_arrays(_FAMILY_HASHES * np.arange(len(texts) + 1), lowest.view(np.int64).ravel())
+def _signatures(texts: pa.Array) -> pa.Array:
+    """The low 32 bits of each MinHash value of each text. Texts without words are all alike."""
+    sets, size = shingle_sets(texts, _SHINGLE_WORDS), _BANDS * _BAND_ROWS
+    filled, hashes = np.flatnonzero(sets.sizes()), mix(sets.hashes)
+    lowest = np.zeros((len(texts), size), np.uint64)
+    for number, factor in enumerate(mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)):
+        lowest[filled, number] = np.minimum.reduceat(hashes * factor, sets.offsets[filled])
+    return pa.ListArray.from_arrays(size * np.arange(len(texts) + 1), lowest.astype(np.int32).ravel())
+
+
+def _near_copies(texts: DataFrame) -> DataFrame:
+    """The ``text_hash`` of the texts that resemble the first one in any of their buckets. Labelled texts come first."""
+    bands = [F.xxhash64(F.lit(band), F.slice("signature", band * _BAND_ROWS + 1, _BAND_ROWS)) for band in range(_BANDS)]
+    members = texts.select("text_hash", "label", F.explode(F.array(*bands)).alias("bucket"))
+    first = F.min(F.struct(F.col("label").isNull(), "text_hash"))["text_hash"].alias("first")
+    buckets = members.groupBy("bucket").agg(first, F.count("*").alias("size")).where("size > 1")
+    candidates = with_summary(members, buckets, ["bucket"]).where("text_hash != first")
+    pairs = materialize(candidates.select("text_hash", "first").distinct())
+    others = texts.select(F.col("text_hash").alias("first"), F.col("signature").alias("other"))
+    firsts = pairs.groupBy("first").agg(F.count("*").alias("size")).join(others, "first")
+    compared = with_summary(pairs.join(texts, "text_hash"), firsts, ["first"])
+    agreement = total(F.zip_with("signature", "other", lambda own, other: (own == other).cast("int")))
+    return compared.where(agreement >= _MIN_AGREEMENT).select("text_hash")
 
 
 def _examples(docs: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """One text of each family: its ``text_hash``, the number of its exact ``copies`` and their majority ``label``."""
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _per_text(_family_hashes, "array<long>"))
-    rows = rows.toDF("doc_id", "text_hash", "families")
+    """All texts but near copies: each one's ``text_hash``, its exact ``copies`` and their majority ``label``."""
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _per_text(_signatures, "array<int>"))
+    rows = rows.toDF("doc_id", "text_hash", "signature")
     if labels is None:
         rows = rows.withColumn("label", F.lit(None).cast("int"))
     else:
@@ -79,18 +100,8 @@ def _examples(docs: DataFrame, labels: DataFrame | None) -> DataFrame:
         usable = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
         rows = rows.join(usable, "doc_id", "left")
     majority = F.round(F.avg("label")).alias("label")
-    texts = rows.groupBy("text_hash", "families").agg(F.count("*").alias("copies"), majority)
-    labelled_first = F.struct(F.col("label").isNull(), "text_hash", "copies", "label")
-    # For a plain explode Spark would add a filter that hashes every text again, in a second Python worker per task.
-    return (
-        texts.withColumn("family", F.explode_outer("families"))
-        .groupBy("family")
-        .agg(F.min(labelled_first).alias("first"))
-        .groupBy("first.text_hash", "first.copies", "first.label")
-        .count()
-        .where(F.col("count") == _FAMILY_HASHES)
-        .drop("count")
-    )
+    texts = materialize(rows.groupBy("text_hash", "signature").agg(F.count("*").alias("copies"), majority))
+    return texts.drop("signature").join(_near_copies(texts), "text_hash", "left_anti")
 
 
 def _texts_of(examples: DataFrame, docs: DataFrame) -> DataFrame:
