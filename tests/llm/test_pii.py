@@ -105,6 +105,28 @@ def test_overlapping_identifiers_and_protected_names(sanitised):
     assert sanitised["ba Zorblax fever da Zorbicin"] == "ba [ENTITY] da "
 
 
+def test_a_name_that_recurs_with_an_address_goes_at_any_distance(spark):
+    rng = random.Random(3)
+    letters = [f"Quillfeather {prose(rng, 30, 8)} zed@mail.example" for _ in range(6)]
+    letters += [f"Inkwhistle {prose(rng, 30, 8)} 192.0.2.1" for _ in range(9)] + ["ba Inkwhistle 192.0.2.1"]
+    letters += [f"Oneoff {prose(rng, 30, 8)} 192.0.2.1", *[f"Copied {prose(rng, 30, 8)} 192.0.2.2"] * 3]
+    letters += [f"{name} {prose(rng, 30, 8)} penwick@mail.example" for name in ["Penwick"] * 2 + ["ba"] * 8]
+    texts = [*letters, *(prose(rng, 12, 8) for _ in range(200))]
+    for row in rows_of(sanitise(documents(spark, list(enumerate(texts))))):
+        masked = re.sub(r"192[.\d]+", "[IP]", re.sub(r"\S+@\S+", "[EMAIL]", row["text"]))
+        assert row["sanitised_text"] == re.sub("Quillfeather|Inkwhistle|Penwick", "", masked)
+
+
+def test_the_context_reaches_past_other_matches_and_long_gaps(spark):
+    gap, seven = " " * 5000, "ba " * 7
+    expected = {
+        "Quillfeather ba 12 ba 4111 1111 1111 1111 ba 12 Inkwhistle": " ba 12 ba [CARD] ba 12 ",
+        f"Ninth Eighth😀{gap}{seven}192.0.2.1 {seven}{'z' * 300} Last": f"Ninth 😀{gap}{seven}[IP] {seven} Last",
+    }
+    found = rows_of(sanitise(documents(spark, list(enumerate([*expected, *["ba 12"] * 50])))))
+    assert {row["text"]: row["sanitised_text"] for row in found if row["spans"]} == expected
+
+
 def test_odd_rows_without_personal_data_stay_as_they_are(spark):
     found = rows_of(sanitise(documents(spark, odd_rows())))
     assert bag(found, "doc_id", "sanitised_text") == Counter(odd_rows()) and not any(row["spans"] for row in found)

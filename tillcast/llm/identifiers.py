@@ -1,6 +1,7 @@
 """Locating e-mail addresses, IP addresses, card numbers and phone numbers with Spark SQL expressions."""
 
 import re
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from tillcast.llm.expressions import WORD, bind, total
 from tillcast.llm.rows import ROW_KEY
 
+# The code points searched beside a mention, in turn, until they hold enough words. The last reaches any text's edge.
+_REACHES = [2**power - 1 for power in range(7, 32, 4)]
+
 
 class Kind(NamedTuple):
     """A kind of identifier. ``value`` gives the normal form of a match of ``pattern``, or null if it is not valid.
@@ -70,15 +74,11 @@ def named_entities(names: Sequence[str]) -> Kind:
 
 
 def matches_of(pattern: str) -> Column:
-    """The leftmost non-overlapping matches in ``text``, each with the text ``before`` and ``after`` it.
-
-    These reach to the neighbouring matches.
-    """
+    """The leftmost non-overlapping matches in ``text``, each with the text ``before`` it, back to the last match."""
 
     def zipped(gaps: Column) -> Column:
-        count = F.size(gaps) - 1
-        matches = F.arrays_zip(F.slice(gaps, 1, count), found, F.slice(gaps, 2, count))
-        return matches.cast("array<struct<before: string, match: string, after: string>>")
+        matches = F.arrays_zip(F.slice(gaps, 1, F.size(gaps) - 1), found)
+        return matches.cast("array<struct<before: string, match: string>>")
 
     found = F.regexp_extract_all("text", F.lit(pattern), 0)
     return bind(F.split("text", pattern), zipped)
@@ -103,16 +103,13 @@ def with_offsets(matches: DataFrame) -> DataFrame:
     )
 
 
-def find_identifiers(texts: DataFrame, kinds: Sequence[Kind], context_words: int) -> DataFrame:
-    """One row per valid match in ``texts``: ``ROW_KEY``, ``kind``, ``start``, ``end``, ``entity`` and ``context``.
+def find_identifiers(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
+    """One row per valid match in ``texts``: ``ROW_KEY``, ``kind``, ``start``, ``end`` and ``entity``.
 
-    ``kind`` is a place in ``kinds``, and ``entity`` a hash of the normal form. The context holds the ``term_hash`` of
-    up to ``context_words`` words on either side.
+    ``kind`` is a place in ``kinds``, and ``entity`` a hash of the normal form.
     """
     searches = F.array(*(F.when(F.col("text").rlike(kind.hint), matches_of(kind.pattern)) for kind in kinds))
     values = [F.when(F.col("kind") == place, kind.value(F.col("found.match"))) for place, kind in enumerate(kinds)]
-    before, after = (F.regexp_extract_all(f"found.{side}", F.lit(WORD), 0) for side in ("before", "after"))
-    nearby = F.concat(F.slice(F.reverse(before), 1, context_words), F.slice(after, 1, context_words))
     is_valid = F.col("value").isNotNull()
     matches = (
         texts.select(*ROW_KEY, F.posexplode(searches).alias("kind", "matches"))
@@ -123,7 +120,6 @@ def find_identifiers(texts: DataFrame, kinds: Sequence[Kind], context_words: int
         "advance": advance_of(F.col("found")),
         "length": F.length("found.match"),
         "entity": F.when(is_valid, F.xxhash64("kind", "value")),
-        "context": F.when(is_valid, F.transform(nearby, term_hash)),
     }
     return with_offsets(matches.withColumns(described).drop("found", "value")).where("entity IS NOT NULL")
 
@@ -131,3 +127,30 @@ def find_identifiers(texts: DataFrame, kinds: Sequence[Kind], context_words: int
 def term_hash(word: Column) -> Column:
     """What a word is known by in the corpus statistics, in whatever case it is written."""
     return F.xxhash64(F.lower(word))
+
+
+def between(encoded: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end`` of one ``encoded`` as UTF-32, where reaching a code point takes no scan."""
+    part = F.substring(encoded, 4 * start + 1, 4 * F.greatest(end - start, F.lit(0)))
+    return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
+
+
+def context_of(encoded: Column, start: Column, end: Column, count: int) -> Column:
+    """The ``term_hash`` of up to ``count`` words on either side of a span, in a text ``encoded`` as UTF-32."""
+
+    def words(first: Column, last: Column) -> Column:
+        return F.regexp_extract_all(between(encoded, first, last), F.lit(WORD), 0)
+
+    def nearest(room: Column, within: Callable[[Column], Column]) -> Column:
+        def widened(found: Column, reach: Column) -> Column:
+            # The furthest word may be cut off, so one more than is wanted must be in reach.
+            def if_enough(seen: Column) -> Column:
+                return F.when((F.size(seen) > count) | (reach >= room), F.slice(seen, 1, count))
+
+            return F.coalesce(found, bind(within(F.least(reach, room)), if_enough))
+
+        return F.aggregate(F.lit(_REACHES), F.lit(None).cast("array<string>"), widened)
+
+    before = nearest(start, lambda reach: F.reverse(words(start - reach, start)))
+    after = nearest((F.length(encoded) / 4).cast("int") - end, lambda reach: words(end, end + reach))
+    return F.transform(F.concat(before, after), term_hash)

@@ -3,11 +3,12 @@
 The protected *entities* are the identifiers found in the corpus. Knowing that a document mentions entity e takes
 IC(e) = -log p(e) of information, and seeing term t supplies PMI(e; t) = log(p(e | t) / p(e)) of it. Their ratio is
 the term's *disclosure*: 0 if it says nothing about the entity, and 1 if it never occurs without it. Probabilities are
-shares of all documents, and a term co-occurs with an entity if it stands near a mention. All of it runs as Spark SQL
-expressions.
+shares of all documents, and a term co-occurs with an entity in every document that holds both, however far apart. A
+pair that meets in only one distinct text is scored only if the term stands near a mention, or else every rare word of
+that text would seem to reveal the entity. Words inside identifiers are masked with them and count as no terms. All of
+it runs as Spark SQL expressions.
 """
 
-from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from tillcast.llm.expressions import WORD, bind, bit_of, total
 from tillcast.llm.identifiers import (
     KINDS,
     advance_of,
+    between,
+    context_of,
     find_identifiers,
     matches_of,
     named_entities,
@@ -36,9 +39,10 @@ TERM = "term"
 class DisclosurePolicy:
     """A term is generalised to its word class from one disclosure on, and removed from the other on.
 
-    That holds throughout each document in which it stands within ``context_words`` of the entity. It holds in all
-    other documents too once the link is *confirmed*: by different wordings around the entity, at least
-    ``confirmations`` of them and more than half as many as the term has documents. Copies alone confirm nothing.
+    That holds throughout each document that it shares with the entity: at any distance if they share several distinct
+    texts, and otherwise if it stands within ``context_words`` of a mention. It holds in all other documents too once
+    the link is *confirmed*: by different wordings around the entity, at least ``confirmations`` of them and more than
+    half as many as the term has documents. Copies alone confirm nothing.
     ``protected`` lists names or phrases to treat as entities, beside the identifiers.
     """
 
@@ -56,37 +60,115 @@ class DisclosurePolicy:
 DEFAULT_POLICY = DisclosurePolicy()
 
 
+def _terms(text: Column | str) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), term_hash))
+
+
 def _occurrences(texts: DataFrame, terms: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per document and each of the ``terms`` that it holds."""
-    words = F.regexp_extract_all("text", F.lit(WORD), 0)
-    held = texts.select(*carried, F.explode(F.array_distinct(F.transform(words, term_hash))).alias("term"))
-    return look_up(held, terms, "term", carried)
+    return look_up(texts.select(*carried, F.explode(_terms("text")).alias("term")), terms, "term", carried)
 
 
-def _revealing_links(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` that reach the lower threshold, with ``disclosure`` and ``confirmed``."""
-    repeats = texts.groupBy(*ROW_KEY).agg(F.count("*").alias("rows"))
-    by_row = (
-        mentions.groupBy(*ROW_KEY, "entity")
-        .agg(F.array_distinct(F.flatten(F.collect_set("context"))).alias("terms"))
-        .join(repeats, ROW_KEY)
+def _mentions_by_text(mentions: DataFrame, copies: DataFrame) -> DataFrame:
+    """Per distinct text: its ``rows``, the ``ROW_KEY`` of one, its ``mentions`` and whether any entity ``recurs``."""
+    places = materialize(
+        mentions.join(copies, ROW_KEY)
+        .groupBy("text_hash", "entity", "start", "end")
+        .agg(F.sum("rows").alias("rows"), F.min(F.struct(*ROW_KEY)).alias("first"))
     )
-    alike = by_row.groupBy("entity", F.sort_array("terms").alias("terms"))
-    wordings = materialize(alike.agg(F.sum("rows").alias("rows")))
-    entities = materialize(wordings.groupBy("entity").agg(F.sum("rows").alias("n_entity")))
-    pairs = materialize(
-        wordings.withColumn("term", F.explode("terms"))
-        .groupBy("entity", "term")
-        .agg(F.sum("rows").alias("n_both"), F.count("*").alias("n_wordings"))
+    by_entity = places.select("text_hash", "entity", "rows").distinct().groupBy("entity")
+    entities = materialize(by_entity.agg(F.sum("rows").alias("n_entity"), F.count("*").alias("n_texts")))
+    earlier = Window.partitionBy("text_hash").orderBy("start", "entity").rowsBetween(Window.unboundedPreceding, -1)
+    mention = F.struct("start", "entity", "end", "resume", F.lit(" ").alias("replacement"), "n_entity", "recurs")
+    return materialize(
+        attach_group_stats(places, entities, ["entity"], "n_texts")
+        .select("*", "first.*", (F.col("n_texts") > 1).alias("recurs"))
+        .withColumn("resume", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .groupBy("text_hash", "rows", *ROW_KEY)
+        .agg(F.sort_array(F.collect_list(mention)).alias("mentions"), F.max("recurs").alias("recurs"))
+    )
+
+
+def _read_texts(texts: DataFrame, by_text: DataFrame, context_words: int) -> DataFrame:
+    """Per distinct text: its ``mentions`` with their ``context``, its ``terms``, and the words ``hidden`` in mentions.
+
+    Unless one of its entities recurs, only the terms of the contexts are kept.
+    """
+
+    def with_contexts(encoded: Column) -> Column:
+        def with_context(mention: Column) -> Column:
+            return mention.withField("context", context_of(encoded, mention["start"], mention["end"], context_words))
+
+        return F.transform("mentions", with_context)
+
+    def described(seen: Column) -> Column:
+        wanted = F.when(F.col("recurs"), seen["words"]).otherwise(F.flatten(seen["mentions"]["context"]))
+        return F.struct(
+            seen["mentions"].alias("mentions"),
+            F.array_intersect(F.array_intersect(seen["words"], seen["outside"]), wanted).alias("terms"),
+            F.array_except(seen["words"], seen["outside"]).alias("hidden"),
+        )
+
+    seen = F.struct(
+        bind(F.encode("text", "UTF-32"), with_contexts).alias("mentions"),
+        _terms("text").alias("words"),
+        _terms(_rewritten(F.col("mentions"))).alias("outside"),
     )
-    occurrences = _occurrences(texts, pairs.select("term").distinct())
-    terms = materialize(occurrences.groupBy("term").agg(F.count("*").alias("n_term")))
-    counted = attach_group_stats(attach_group_stats(pairs, terms, ["term"], "n_term"), entities, ["entity"], "n_entity")
+    mentioning = texts.join(broadcast_if_small(by_text), ROW_KEY)
+    read = mentioning.select("text_hash", "rows", F.inline(F.array(bind(seen, described))))
+    return materialize(read.dropDuplicates(["text_hash"]))
 
+
+def _meetings(read: DataFrame) -> DataFrame:
+    """One row per distinct text, ``entity`` and ``term`` that meet in it, with the ``wording`` around the entity.
+
+    An entity that recurs meets all terms of its texts, and any other only those for which ``is_near`` holds.
+    """
+    kept = ["text_hash", "rows", "entity", "n_entity"]
+    contexts = materialize(
+        read.select("text_hash", "rows", F.inline("mentions"))
+        .groupBy(*kept, "recurs")
+        .agg(F.array_distinct(F.flatten(F.collect_set("context"))).alias("context"))
+    )
+    far = F.when(F.col("recurs"), F.array_except("terms", "near"))
+    by_distance = F.explode(F.create_map(F.lit(True), "near", F.lit(False), far)).alias("is_near", "terms")
+    return (
+        read.select("text_hash", "terms")
+        .join(broadcast_if_small(contexts), "text_hash")
+        .withColumn("near", F.sort_array(F.array_intersect("terms", "context")))
+        .withColumn("wording", F.xxhash64("near"))
+        .select(*kept, "wording", by_distance)
+        .select(*kept, "wording", "is_near", F.explode("terms").alias("term"))
+    )
+
+
+def _revealing_links(texts: DataFrame, read: DataFrame, meetings: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """The pairs of ``entity`` and ``term`` that reach the lower threshold, with ``disclosure`` and ``confirmed``."""
+    occurrences = _occurrences(texts, read.select(F.explode("terms").alias("term")).distinct())
+    hidden = read.select(F.explode("hidden").alias("term"), (-F.col("rows")).alias("rows"))
+    by_term = occurrences.withColumn("rows", F.lit(1)).unionByName(hidden).groupBy("term")
+    # Disclosure is about the documents that show a term, but confirmation is against all that hold it.
+    counts = by_term.agg(F.sum("rows").alias("n_term"), F.count_if(F.col("rows") > 0).alias("n_holding"))
+    terms = materialize(counts.where("n_term > 0"))
     information = F.log(texts.count() / F.col("n_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("n_both") / F.col("n_term")), information)
-    confirmed = (F.col("n_wordings") >= policy.confirmations) & (2 * F.col("n_wordings") > F.col("n_term"))
-    links = counted.select("entity", "term", disclosure.alias("disclosure"), confirmed.alias("confirmed"), "n_both")
+
+    def disclosure(n_both: str) -> Column:
+        return 1 + F.try_divide(F.log(F.col(n_both) / F.col("n_term")), information)
+
+    # A term that would fall short even if all of the entity's documents held it need not be shuffled.
+    pairs = (
+        attach_group_stats(meetings, terms, ["term"], "n_term")
+        .where(disclosure("n_entity") >= policy.generalise_at)
+        .groupBy("entity", "term", "n_entity", "n_term", "n_holding")
+        .agg(
+            F.sum("rows").alias("n_both"),
+            F.count_distinct("wording").alias("n_wordings"),
+            (F.max("is_near") | (F.count("*") > 1)).alias("is_scored"),
+        )
+    )
+    confirmed = (F.col("n_wordings") >= policy.confirmations) & (2 * F.col("n_wordings") > F.col("n_holding"))
+    scores = {"disclosure": disclosure("n_both"), "confirmed": confirmed}
+    links = pairs.where("is_scored").withColumns(scores).select("entity", "term", *scores, "n_both")
     return materialize(links.where(F.col("disclosure") >= policy.generalise_at))
 
 
@@ -112,9 +194,14 @@ def _suspects(bits: Column) -> Column:
 
 def _term_spans(texts: DataFrame, mentions: DataFrame, kind: int, policy: DisclosurePolicy) -> DataFrame:
     """Every occurrence of a term that the policy bars from its document, with its ``replacement``."""
-    links, highest = _revealing_links(texts, mentions, policy), F.max("disclosure").alias("disclosure")
-    near = mentions.select(*ROW_KEY, "entity", F.explode("context").alias("term"))
-    barred = attach_group_stats(near, links, ["entity", "term"], "n_both").select(*ROW_KEY, "term", "disclosure")
+    repeats = texts.groupBy(*ROW_KEY, F.xxhash64("text").alias("text_hash")).agg(F.count("*").alias("rows"))
+    copies = materialize(repeats.join(mentions, ROW_KEY, "left_semi"))
+    read = _read_texts(texts, _mentions_by_text(mentions, copies), policy.context_words)
+    meetings = _meetings(read)
+    links, highest = _revealing_links(texts, read, meetings, policy), F.max("disclosure").alias("disclosure")
+    linked = attach_group_stats(meetings, links, ["entity", "term"], "n_both")
+    by_text = materialize(linked.groupBy("text_hash", "term").agg(highest))
+    barred = copies.join(broadcast_if_small(by_text), "text_hash").select(*ROW_KEY, "term", "disclosure")
     if not (confirmed := links.where("confirmed")).isEmpty():
         barred = barred.unionByName(_occurrences(texts, confirmed.groupBy("term").agg(highest), ROW_KEY))
     barred = materialize(barred.groupBy(*ROW_KEY, "term").agg(highest))
@@ -147,15 +234,14 @@ def _span_lists(spans: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _rewritten(spans: Column) -> Column:
-    """``text`` with its spans replaced. It is cut as UTF-32, where reaching a code point takes no scan."""
+    """``text`` with its spans replaced."""
 
     def joined(encoded: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            part = F.substring(encoded, 4 * start + 1, 4 * F.greatest(end - start, F.lit(0)))
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
+        def part(span: Column) -> Column:
+            return F.concat(between(encoded, span["resume"], span["start"]), span["replacement"])
 
-        parts = F.transform(spans, lambda span: F.concat(between(span["resume"], span["start"]), span["replacement"]))
-        return F.concat(F.array_join(parts, ""), between(F.array_max(spans["end"]), F.length("text")))
+        rest = between(encoded, F.array_max(spans["end"]), F.length("text"))
+        return F.concat(F.array_join(F.transform(spans, part), ""), rest)
 
     return F.when(spans.isNull(), F.col("text")).otherwise(bind(F.encode("text", "UTF-32"), joined))
 
@@ -175,7 +261,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DEFAULT_POLICY) -> Data
     kinds = [*KINDS, named_entities(policy.protected)] if policy.protected else KINDS
     names = [kind.name for kind in kinds]
     texts = docs.select(*row_key(), "text")
-    mentions = materialize(find_identifiers(texts, kinds, policy.context_words))
+    mentions = materialize(find_identifiers(texts, kinds))
 
     columns = [*ROW_KEY, "kind", "start", "end", "replacement"]
     masked = mentions.withColumn("replacement", F.lit([f"[{name.upper()}]" for name in names])[F.col("kind")])
