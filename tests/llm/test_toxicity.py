@@ -113,6 +113,17 @@ def test_texts_that_share_a_passage_all_teach_but_near_copies_only_once(spark):
     assert Counter(row.label for row in examples.collect()) == {0: 200, 1: 1}
 
 
+def test_every_term_with_enough_evidence_gets_a_weight(spark):
+    rng = random.Random(4)
+    insults = [f"q{number}" for number in range(2500)]
+    shuffled = [word for _ in range(5) for word in rng.sample(insults, len(insults))]
+    toxic = [" ".join(shuffled[start : start + 250]) for start in range(0, len(shuffled), 250)]
+    rows = list(enumerate([*toxic, *(text_with(rng, []) for _ in range(450))]))
+    labels = spark.createDataFrame(table_of([(doc_id, int(doc_id < len(toxic))) for doc_id, _ in rows], LABELS))
+    classifier = fit_toxicity(documents(spark, rows), labels).classifier
+    assert classifier.score(pa.array(insults)).min() > classifier.score(pa.array(["unheard"]))[0]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, "")]])
 def test_tables_with_nothing_to_learn_from(spark, rows):
     docs = documents(spark, rows)

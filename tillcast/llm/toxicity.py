@@ -30,7 +30,6 @@ from tillcast.workspace import materialize
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 50_000
-MAX_TERMS = 2_000
 
 # The log-likelihood ratio by which a term must beat chance. Four toxic documents out of four reach it at a rate of 10%.
 MIN_EVIDENCE = 8.0
@@ -121,7 +120,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([terms.dictionary, *sums], ["term", "texts", "toxic"])
 
 
-def _telling_terms(examples: DataFrame, docs: DataFrame, max_terms: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame, docs: DataFrame) -> np.ndarray:
     """The terms of texts whose ``target`` is beyond chance, and at least halfway from the overall rate to 1."""
     rate = examples.agg(F.round(F.avg("target"), 6)).first()[0]
     if rate in (None, 0, 1):
@@ -134,7 +133,7 @@ def _telling_terms(examples: DataFrame, docs: DataFrame, max_terms: int) -> np.n
 
     evidence = F.when(2 * toxic >= (1 + rate) * texts, surprise(toxic, rate) + surprise(texts - toxic, 1 - rate))
     telling = counts.groupBy("term").agg(evidence.alias("evidence")).where(F.col("evidence") >= MIN_EVIDENCE)
-    return np.array([row.term for row in telling.orderBy(F.desc("evidence"), "term").take(max_terms)], np.int64)
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def _lowest_hashes(rows: DataFrame, n_rows: int, count: int) -> pa.Table:
@@ -162,19 +161,18 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame | None = None,
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn a model from the documents and, if given, ``labels`` with ``doc_id`` and ``toxic`` for some of them.
 
     Lexicons are learned from all labelled families, and the label model from the votes on all families; only the counts
     of the vote patterns are collected. The classifier is trained on at most ``max_training_rows`` of them, chosen by
-    a hash of the text. Either step adds at most ``max_terms`` terms to the model.
+    a hash of the text. Either step adds every term that passes the evidence test to the model.
 
     A label that is null, not 0 or 1, or without a document is ignored. Where labels of one id disagree, or those of
     equal texts are tied, toxic wins. Null and empty texts have no terms, and repeated rows count once.
     """
     examples = materialize(_examples(docs, labels))
-    learned = _telling_terms(examples.withColumnRenamed("label", "target").dropna(), docs, max_terms)
+    learned = _telling_terms(examples.withColumnRenamed("label", "target").dropna(), docs)
 
     votes = _per_text(lambda texts: pa.array(cast_votes(texts, learned)), "long").alias("votes")
     ballots = docs.select(F.xxhash64("text").alias("text_hash"), votes).distinct()
@@ -186,7 +184,7 @@ def fit_toxicity(
     chosen = _lowest_hashes(voted.drop("label"), int(counts.sum()), max_training_rows)
     posterior = pa.array(label_model.posterior(chosen["votes"].to_numpy()))
     sample = materialize(docs.sparkSession.createDataFrame(chosen.append_column("target", posterior)).drop("votes"))
-    vocabulary = np.unique(np.concatenate([listed_terms()[0], learned, _telling_terms(sample, docs, max_terms)]))
+    vocabulary = np.unique(np.concatenate([listed_terms()[0], learned, _telling_terms(sample, docs)]))
     return ToxicityModel(_fit_classifier(sample, docs, vocabulary), label_model)
 
 
