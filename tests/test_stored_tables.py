@@ -36,6 +36,15 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
     assert kinds == ["full", "delta", "delta", "merged", "delta", "delta", "full", "delta"]
 
 
+def test_the_load_of_one_large_range_is_spread_over_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = KeyedTable(spark, str(tmp_path), ["id"], by_id("id"))
+    table.load("start", spark.range(20_000).union(spark.range(5000)).withColumn("value", 2 * F.col("id")))
+    assert sorted(table.read().collect()) == [(key, 2 * key) for key in range(20_000)]
+    assert len(list(tmp_path.glob("*-full-start/key_range=0/part-*"))) > 1
+
+
 def test_a_failed_batch_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], by_id("id"))
     amounts = spark.range(2).withColumn("amount", F.lit(5))

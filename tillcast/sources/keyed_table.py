@@ -25,9 +25,6 @@ IDS_PER_RANGE = 2**24
 _FULL, _MERGED, _DELTA = "full", "merged", "delta"
 _DELETED, _NUMBER, _RANGE = "_deleted", "_number", "key_range"
 
-# The copies of this many keys are combined before a load's shuffle, so no key left holds over a thousandth of it.
-_MOST_COPIED = 1000
-
 
 class Layout(NamedTuple):
     """The key ``column`` by which a table is partitioned, and the number of the range that a value lies in."""
@@ -157,15 +154,10 @@ class KeyedTable:
     def load(self, batch: str, rows: DataFrame) -> None:
         """Start an empty table from ``rows``, in which rows with the same key are exact copies. Otherwise do nothing.
 
-        Whole rows are shuffled once, into their ranges, and the copies are dropped there.
+        Copies are dropped by key, and a large range is written by many tasks.
         """
-        if self.batches():
-            return
-        copied = rows.groupBy(*self.keys).count().where("count > 1").orderBy(F.desc("count"), *self.keys)
-        hot = F.broadcast(copied.limit(_MOST_COPIED).select(*self.keys))
-        thinned = rows.join(hot, self.keys, "left_anti").union(rows.join(hot, self.keys, "left_semi").distinct())
-        distinct = self._ranged(thinned.select(*rows.columns)).repartition(_RANGE).distinct()
-        self._write(0, _FULL, batch, distinct.withColumns({_DELETED: F.lit(False), _NUMBER: F.lit(0)}))
+        if not self.batches():
+            self.upsert(batch, rows.dropDuplicates(self.keys))
 
     def upsert(self, batch: str, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Replace or add ``rows``, at most one per key, and remove ``deleted_keys``, unless ``batch`` is applied."""
