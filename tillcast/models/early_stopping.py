@@ -1,70 +1,69 @@
-"""Pooled squared-error boosting by MLlib, stopped where the test error no longer improves.
+"""Pooled squared-error boosting, stopped where the test error no longer improves.
 
-MLlib can neither wait for a patience nor continue a model. So a model is fitted, the patience is applied to its test
-error per round, and if it has not run out a longer model is fitted, which begins with the same trees. As always in
-MLlib, the first tree has full weight and takes the place of a starting constant.
+The model is lengthened to one patience past its best round until that round no longer moves, so every tree is grown
+once and none past the stop.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from contextlib import closing
+from functools import partial, reduce
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.pooled import CHECKPOINT_INTERVAL, stable_partitions
+from tillcast.models.binned_rows import BinnedRows
+from tillcast.models.pooled import stable_partitions
+from tillcast.models.residual_trees import BoostedTrees, Tree, add_trees, boost, cut_points
 from tillcast.models.settings import StoppingRule
 from tillcast.operators.columns import Keys
-from tillcast.operators.features import MODEL_FEATURES
 from tillcast.operators.folds import CalendarFold
 from tillcast.session import concurrently
 from tillcast.workspace import materialize, shared_folder
 
-# The first model is this many patiences long, and each further one this many times as long as the last.
-_FIRST_PATIENCES, _GROWTH = 10, 4
+# The first model is this many patiences long.
+_FIRST_PATIENCES = 1
 
 
 class StoppedModel(NamedTuple):
     """The trees up to the best round, and the mean squared test error after every round up to the stop."""
 
-    trees: GBTRegressionModel
+    trees: BoostedTrees
     test_errors: list[float]
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*MODEL_FEATURES)))
+def _errors_after_each(tests: BinnedRows, trees: Sequence[Tree]) -> list[float]:
+    """The mean squared errors that the predictions would have after each of some more trees."""
 
+    def measure(bins: np.ndarray, sales: np.ndarray, predictions: np.ndarray) -> np.ndarray:
+        squares = []
+        for tree in trees:
+            predictions = add_trees([tree], bins, predictions)
+            squares.append(np.square(sales - predictions).sum())
+        return np.array(squares)
 
-def _first_trees(model: GBTRegressionModel, count: int, rows: DataFrame) -> GBTRegressionModel:
-    """The model cut to ``count`` trees, through the constructor that MLlib offers on the JVM only."""
-    whole = model._java_obj
-    construct = rows.sparkSession._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    return GBTRegressionModel(construct(model.uid, whole.trees()[:count], whole.treeWeights()[:count]))
+    return (tests.total(measure) / tests.count).tolist()
 
 
 def fit_until_stalled(training: DataFrame, tests: DataFrame, rule: StoppingRule) -> StoppedModel:
     """Grow every tree on all ``training`` rows, and keep as many as give the lowest error on the ``tests``."""
+    if not 0 < rule.learning_rate <= 2 or min(rule.max_leaves, rule.min_leaf_rows, rule.max_trees, rule.patience) < 1:
+        raise ValueError(f"The rate must be above 0 and at most 2, and every count at least 1: {rule}")
     shared_folder(training.sparkSession)
-    regressor = GBTRegressor(
-        labelCol="sales",
-        lossType="squared",
-        # MLlib fits each tree to the gradient, which is twice the residual.
-        stepSize=rule.learning_rate / 2,
-        maxDepth=rule.max_leaves.bit_length() - 1,
-        minInstancesPerNode=rule.min_leaf_rows,
-        maxBins=rule.max_bins,
-        seed=rule.seed,
-        checkpointInterval=CHECKPOINT_INTERVAL,
-    )
-    n_trees = _FIRST_PATIENCES * rule.patience
-    while True:
-        model = regressor.setMaxIter(min(n_trees, rule.max_trees)).fit(_with_vector(training))
-        best_round, errors = rule.follow(model.evaluateEachIteration(_with_vector(tests), "squared"))
-        if len(errors) == min(best_round + rule.patience, rule.max_trees):
-            return StoppedModel(_first_trees(model, best_round, training), errors)
-        n_trees *= _GROWTH
+    cuts = cut_points(training, rule)
+    with closing(BinnedRows(training, cuts)) as known, closing(BinnedRows(tests, cuts)) as held_out:
+        coming, trees, errors = boost(known, rule), [], []
+        n_trees = min(_FIRST_PATIENCES * rule.patience, rule.max_trees)
+        while True:
+            added = list(islice(coming, n_trees - len(trees)))
+            trees += added
+            best_round, errors = rule.follow(errors + _errors_after_each(held_out, added))
+            n_trees = min(best_round + rule.patience, rule.max_trees)
+            if len(errors) == n_trees:
+                return StoppedModel(BoostedTrees(cuts, trees[:best_round]), errors)
+            held_out.update(partial(add_trees, added))
 
 
 def early_stopped_backtest(
@@ -82,7 +81,7 @@ def early_stopped_backtest(
     def run(fold: CalendarFold) -> DataFrame:
         training, tests = table.where(fold.is_train), table.where(fold.is_test)
         trees, _ = fit_until_stalled(stable_partitions(training, [*keys, "month_end"], training.count()), tests, rule)
-        return materialize(stamped(trees.transform(_with_vector(tests)), fold.number, trees.getNumTrees))
+        return materialize(stamped(trees.transform(tests), fold.number, trees.getNumTrees))
 
     nothing = stamped(table.withColumn("prediction", F.lit(0.0)), 0, 0).limit(0)
     return reduce(DataFrame.unionByName, concurrently(table.sparkSession, run, folds), nothing)
